@@ -47,11 +47,12 @@ def cluster_zones(readings: DataFrame, clusters: int = 5, starts: int = 8) -> Da
     K-means ends in a local optimum, so it is run from several ``starts`` at once and the best is kept.
     """
     profiles = materialize(daily_profiles(readings).withColumn("features", array_to_vector("profile")).orderBy("zone"))
-    if profiles.isEmpty():
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.select("zone", "readings", "avg_congestion", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=100, predictionCol="cluster").fit(profiles)
+        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=100, solver="row", predictionCol="cluster").fit(profiles)
         return (-sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost), model
 
     with ThreadPoolExecutor(starts) as pool:

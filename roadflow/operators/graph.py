@@ -7,13 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.session import materialize
 
 
-def node_id(*names: str):
+def node_id(*names: str) -> Column:
     """A node id for the values of these columns. Hashing scatters the ids, which keeps the passes few."""
     return F.md5(F.to_json(F.struct(*names), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
 

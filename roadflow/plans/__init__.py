@@ -3,3 +3,22 @@
 They wire the operators and jobs to the dataset's tables. Those that write do so in a fresh
 workspace and return what they wrote. ``sql/`` states most of them a second time in plain SQL.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from roadflow.plans import dashboards, forecasting, health, ingestion, jams, kpis, live, reports
+
+
+def available() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by its name."""
+    return {
+        name: function
+        for module in (kpis, reports, ingestion, dashboards, jams, health, live, forecasting)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

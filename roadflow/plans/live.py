@@ -61,6 +61,9 @@ def stream_hourly_from_files(spark: SparkSession, data_folder: str) -> DataFrame
     data, work, options = _prepare(spark, data_folder)
     readings = line_readings(watch_lines(spark, data.unpack("raw_lines", work)))
     wait_for(kpis.keep_hourly_congestion(readings, work.table("hourly"), options))
+    if not spark.catalog.tableExists(work.table("hourly")):
+        # No file has landed, so the stream has not had a batch.
+        return spark.createDataFrame([], "zone string, window_start timestamp, readings bigint, hourly_congestion double")
     return read_table(spark, work.table("hourly")).select(*ZONE_WINDOW, "readings", "hourly_congestion")
 
 

@@ -18,6 +18,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings that can only be made before a session starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -25,7 +33,7 @@ def open_session(
     app_name: str = "roadflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a Spark session that is ready for the library."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -22,6 +22,15 @@ def watch_parquet(
     return reader.parquet(path)
 
 
+def watch_records(spark: SparkSession, source: str) -> DataFrame:
+    """The record stream at ``kafka://SERVERS/TOPIC``, which needs Spark's Kafka connector, or in a Parquet folder."""
+    if not source.startswith("kafka://"):
+        return watch_parquet(spark, source)
+    servers, _, topic = source.removeprefix("kafka://").partition("/")
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    return from_broker(spark.readStream.format("kafka").options(**options).load())
+
+
 def from_broker(messages: DataFrame) -> DataFrame:
     """Stream records from the columns of Spark's Kafka source, for one topic with log-append timestamps."""
     return messages.select(

@@ -6,6 +6,7 @@ An *upsert* rewrites only the partitions that it touches. It stages them first a
 the catalog, so that whoever writes next can finish an upsert that was cut short.
 
 Everything is ordinary Spark SQL on the session's catalog. A table takes one writer at a time.
+Catalogs with a table format of their own replace atomically by themselves, and are left to it.
 """
 
 from __future__ import annotations
@@ -58,10 +59,10 @@ def by_hash(key: str, buckets: int = 8) -> Layout:
 
 
 class Table:
-    """A table of the session's catalog, named ``table`` or ``database.table``."""
+    """A table named ``table`` or ``database.table``; ``catalog.database.table`` can be read and replaced only."""
 
     def __init__(self, spark: SparkSession, name: str, layout: Layout | None = None):
-        database, _, self._short_name = name.rpartition(".")
+        database, _, self._short_name = name.removeprefix("spark_catalog.").rpartition(".")
         self._database = database or spark.catalog.currentDatabase()
         self.spark = spark
         self.name = f"{self._database}.{self._short_name}"
@@ -86,7 +87,10 @@ class Table:
 
         ``mark`` names the input that the table now includes, and is stored in the same step.
         """
-        self._publish(self._with_partitions(rows), list(self.layout.partitions), mark)
+        if "." in self._database and mark is None:
+            rows.writeTo(self.name).createOrReplace()
+        else:
+            self._publish(self._with_partitions(rows), list(self.layout.partitions), mark)
 
     def upsert(self, changes: DataFrame, removed: DataFrame | None = None, mark: str | None = None) -> None:
         """Store ``changes`` in place of the rows with their keys, and delete the keys of ``removed``.
@@ -182,6 +186,8 @@ class Table:
         return folders
 
     def _publish(self, rows: DataFrame, partition_columns: Sequence[str], mark: str | None) -> None:
+        if "." in self._database:
+            raise ValueError(f"{self.name} is not in the session's catalog")
         previous = self._current() if self.exists() else None
         if previous:
             self.recover()

@@ -24,7 +24,7 @@ def run_in_duckdb(folder: str | Path, sql: str) -> pa.Table:
         for name in TABLES:
             path = Path(folder) / f"{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -55,8 +55,8 @@ def assert_rows(result: DataFrame | pa.Table | list, expected: DataFrame | pa.Ta
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: str) -> None:
     """The same columns, types and rows as the statement gives in DuckDB."""
-    got, wanted = result.toArrow(), run_in_duckdb(folder, sql)
+    got, wanted = result.toArrow() if isinstance(result, DataFrame) else result, run_in_duckdb(folder, sql)
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert_rows(got, wanted)
