@@ -15,18 +15,18 @@ from roadflow.functions.columns import ColumnOrName, column
 from roadflow.functions.measures import finite
 from roadflow.schemas import READING
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+)
 
 _TEXT_FIELDS = [field.name for field in READING if field.dataType == StringType()]
 
-# Text fields are parsed as variants, which remember whether the value really was text.
-WIRE_READING = "struct<{}>".format(
-    ", ".join(f"{f.name}: {'variant' if f.name in _TEXT_FIELDS else f.dataType.simpleString()}" for f in READING)
-)
+# What an object, array, boolean or number looks like once it has been read as text.
+_OTHER_JSON_VALUE = r"\A(?:[{\[]|(?:true|false|[-0-9][-+0-9.eE]*+)\z)"
 
 
-def parse_sql(text: str, value_type: str) -> str:
-    """SQL that parses the column ``text`` inside an envelope; ``sole_value_sql`` opens the result.
+def parse_sql(text: str, value_type: str = READING.simpleString()) -> str:
+    """SQL that parses the column ``text`` inside an envelope, for the functions below to open.
 
     The envelope ends in a checksum of the text. The parser only gets that far if the text was a
     complete JSON value with nothing after it.
@@ -35,25 +35,31 @@ def parse_sql(text: str, value_type: str) -> str:
     return f"from_json({envelope}, 'items array<{value_type}>, seal bigint, fault string', {_STRICT_JSON})"
 
 
-def sole_value_sql(parsed: str, text: str) -> str:
-    """SQL for the one value in a parsed envelope; null if ``text`` held anything else."""
+def value_sql(parsed: str) -> str:
+    """SQL for the first value in a parsed envelope."""
+    return f"get({parsed}.items, 0)"
+
+
+def is_one_value_sql(parsed: str, text: str) -> str:
+    """SQL that is true if ``text`` was exactly one value of the type that it was parsed as."""
     return (
-        f"CASE WHEN {parsed}.fault IS NULL AND size({parsed}.items) = 2 AND get({parsed}.items, 1) IS NULL"
-        f" AND {parsed}.seal = crc32(cast({text} AS binary)) THEN get({parsed}.items, 0) END"
+        f"{parsed}.fault IS NULL AND size({parsed}.items) = 2 AND {value_sql(parsed)} IS NOT NULL"
+        f" AND get({parsed}.items, 1) IS NULL AND {parsed}.seal = crc32(cast({text} AS binary))"
     )
 
 
-def reading_sql(parsed: str, text: str) -> str:
-    """SQL for the reading in an envelope parsed as ``WIRE_READING``; null unless it is well-formed."""
-    value = f"get({parsed}.items, 0)"
-    rightly_typed = " AND ".join(
-        f"({value}.{name} IS NULL OR schema_of_variant({value}.{name}) IN ('STRING', 'VOID'))" for name in _TEXT_FIELDS
-    )
-    fields = ", ".join(
-        f"cast({value}.{name} AS string) AS {name}" if name in _TEXT_FIELDS else f"{value}.{name} AS {name}"
-        for name in READING.names
+def is_well_formed_sql(parsed: str, text: str) -> str:
+    """SQL that is true if ``text`` was exactly one rightly typed reading, and otherwise false.
+
+    Only if a text field looks like some other JSON value is the text parsed a second time, into
+    a variant, which remembers what the value really was.
+    """
+    not_text = " OR ".join(
+        f"({value_sql(parsed)}.{name} RLIKE r'{_OTHER_JSON_VALUE}' AND"
+        f" schema_of_variant(try_variant_get(try_parse_json({text}), '$.{name}')) IS DISTINCT FROM 'STRING')"
+        for name in _TEXT_FIELDS
     )
-    return f"CASE WHEN ({sole_value_sql(parsed, text)}) IS NOT NULL AND {rightly_typed} THEN struct({fields}) END"
+    return f"CASE WHEN {is_one_value_sql(parsed, text)} THEN ({not_text}) IS NOT TRUE ELSE false END"
 
 
 def reading_as_payload() -> Column:
@@ -69,4 +75,17 @@ def payload_text(payload: ColumnOrName) -> Column:
 
 def payload_line(payload: ColumnOrName) -> Column:
     """Any payload as one line: trailing line breaks go, and each inner one becomes a space."""
-    return F.regexp_replace(F.rtrim(payload_text(payload), F.lit("\r\n")), "[\r\n]", " ")
+    trimmed = F.rtrim(payload_text(payload), F.lit("\r\n"))
+    return F.replace(F.replace(trimmed, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+
+def line_hides_a_fault(payload: ColumnOrName) -> Column:
+    """Whether ``payload_line`` could make broken JSON look sound.
+
+    That is so for bytes that are not UTF-8, and for a line break inside a JSON string.
+    """
+    text = column(payload).cast("string")
+    trimmed = F.rtrim(text, F.lit("\r\n"))
+    open_string = r'"(?:[^"\\\r\n]++|\\[^\r\n])*+'
+    breaks_a_string = trimmed.rlike(rf'\A(?:[^"]++|{open_string}")*+{open_string}\\?[\r\n]')
+    return ~F.is_valid_utf8(text) | ((trimmed.contains("\n") | trimmed.contains("\r")) & breaks_a_string)

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.columns import evaluated_once, first_that_applies, holds, is_blank
 from roadflow.functions.payloads import (
-    WIRE_READING,
+    is_one_value_sql,
+    is_well_formed_sql,
     parse_sql,
     payload_text,
     reading_as_payload,
-    reading_sql,
-    sole_value_sql,
+    value_sql,
 )
 from roadflow.functions.times import HOUR, KPI_WINDOW, MINUTE, micros, micros_between, period_start
 from roadflow.operators.readings import ACCEPTED, parse_event_time
@@ -47,9 +47,10 @@ def _with_reading(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``well_formed``, the reading columns and ``event_time``, decoded from JSON ``text``."""
     decoded = (
         rows.withColumn("json", text)
-        .withColumn("parsed", evaluated_once(F.expr(parse_sql("json", WIRE_READING))))
-        .withColumn("reading", evaluated_once(F.expr(reading_sql("parsed", "json"))))
-        .select(*rows.columns, F.col("reading").isNotNull().alias("well_formed"), "reading.*")
+        .withColumn("parsed", evaluated_once(F.expr(parse_sql("json"))))
+        .withColumn("well_formed", evaluated_once(F.expr(is_well_formed_sql("parsed", "json"))))
+        .withColumn("reading", F.when(F.col("well_formed"), F.expr(value_sql("parsed"))))
+        .select(*rows.columns, "well_formed", "reading.*")
     )
     return parse_event_time(decoded)
 
@@ -102,7 +103,8 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     """
     values = (
         lines.select("line", evaluated_once(F.expr(parse_sql("line", "map<string, variant>"))).alias("parsed"))
-        .select(F.explode(F.expr(sole_value_sql("parsed", "line"))).alias("field_name", "value"))
+        .where(is_one_value_sql("parsed", "line"))
+        .select(F.explode(F.expr(value_sql("parsed"))).alias("field_name", "value"))
         .where(F.col("value").isNotNull() & ~F.is_variant_null("value"))
     )
     by_kind = values.groupBy("field_name", F.substring_index(F.schema_of_variant("value"), "<", 1).alias("kind")).agg(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.geo import distance_m, earth_centred, has_position
+from roadflow.functions.measures import to_units
 from roadflow.operators.graph import node_id
 from roadflow.session import materialize
 
@@ -84,7 +85,7 @@ def nearest_cameras(cameras: DataFrame, neighbours: int = 3, radius_m: float = 1
         F.col("latitude").alias("their_latitude"),
         F.col("longitude").alias("their_longitude"),
     )
-    nearest_first = (F.round("distance_m", 3), "neighbour_id")
+    nearest_first = (to_units("distance_m", 3), "neighbour_id")
     nearest_to_site = (
         searches.join(targets, ["reach", "block"])
         .withColumn("distance_m", distance_m(*_SITE, "their_latitude", "their_longitude"))

@@ -37,6 +37,17 @@ def in_time_blocks(
     return blocks.withColumn("own", F.col("block") == floor_micros(at, length))
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Repeat each row as often as its column ``times`` says.
+
+    A flood of n copies is dealt out to all tasks first, in lots of the square root of n.
+    """
+    lots = rows.withColumn("lot", F.ceil(F.sqrt(times)))
+    lots = lots.withColumn(times, F.explode(F.sequence(times, F.lit(1), -F.col("lot")))).hint("rebalance", *rows.columns)
+    copies = F.array_repeat(F.lit(True), F.least(times, "lot").cast("int"))
+    return lots.withColumn(times, F.explode(copies)).drop(times, "lot")
+
+
 def value_before(value: ColumnOrName, keys: Sequence[str], time: ColumnOrName, offset: timedelta) -> Column:
     """Window expression: the value exactly ``offset`` earlier in the series, null if there is no such row.
 

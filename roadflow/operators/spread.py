@@ -89,7 +89,9 @@ def zone_spillover_lag(
     """The correlation of each zone's congestion with each neighbour's, a number of minutes later.
 
     One side is repeated per neighbour and the other per lag, so their product is never shuffled.
-    ``correlation`` is null if either series is constant.
+    The joins multiply rows, so they are kept from turning into broadcasts, which would leave all
+    of that to the few tasks that hold the list of neighbours. ``correlation`` is null if either
+    series is constant.
     """
     known = kpis.where(is_finite("rolling_congestion_index"))
     at, congestion = F.unix_micros("window_start"), F.col("rolling_congestion_index")
@@ -103,8 +105,8 @@ def zone_spillover_lag(
     both_vary = (F.min("here") < F.max("here")) & (F.min("there") < F.max("there"))
     correlation = F.try_divide(F.covar_pop("here", "there"), F.stddev_pop("here") * F.stddev_pop("there"))
     return (
-        here.join(neighbouring_zones(cameras, radius_m), "zone")
-        .join(there, ["neighbour_zone", "at"])
+        here.join(neighbouring_zones(cameras, radius_m).hint("shuffle_hash"), "zone")
+        .join(there.hint("merge"), ["neighbour_zone", "at"])
         .groupBy("zone", "neighbour_zone", "lag_minutes")
         .agg(F.count("*").alias("window_pairs"), F.when(both_vary, correlation).alias("correlation"))
         .where(F.col("window_pairs") >= min_pairs)
