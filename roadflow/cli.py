@@ -100,7 +100,9 @@ def curate(spark: SparkSession, raw_table: str, curated_table: str, quarantine_t
 
 
 @_command
-def cameras(spark: SparkSession, sheet_folder: str, camera_table: str, quarantine_table: str, merge: bool = False) -> None:
+def cameras(
+    spark: SparkSession, sheet_folder: str, camera_table: str, quarantine_table: str, merge: bool = False
+) -> None:
     """Replace the camera register from its CSV sheets, or merge them into it."""
     job = ingest.merge_cameras if merge else ingest.load_cameras
     job(read_numbered_lines(spark, sheet_folder), camera_table, quarantine_table)
@@ -177,7 +179,9 @@ def chain(
 ) -> None:
     """Land, register, rebuild, publish and report in one go."""
     database = _database(jdbc_url, connections)
-    settings = ChainSettings(checkpoint, raw_folder, raw_table, kpi_table, alert_folder, database, target_table, report_folder)
+    settings = ChainSettings(
+        checkpoint, raw_folder, raw_table, kpi_table, alert_folder, database, target_table, report_folder
+    )
     run_chain(watch_records(spark, source), settings)
 
 
@@ -211,7 +215,9 @@ def live_alerts(
 
 
 @_command
-def live_hourly(spark: SparkSession, raw_folder: str, hourly_table: str, checkpoint: str, interval_seconds: float = 0) -> None:
+def live_hourly(
+    spark: SparkSession, raw_folder: str, hourly_table: str, checkpoint: str, interval_seconds: float = 0
+) -> None:
     """Keep hourly congestion current from raw files as they land."""
     readings = line_readings(watch_lines(spark, raw_folder))
     wait_for(live.keep_hourly_congestion(readings, hourly_table, _stream_options(checkpoint, interval_seconds)))
@@ -266,5 +272,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         logging.getLogger("roadflow").setLevel(logging.INFO)
         # Tables must outlive the process, which the default in-memory catalog's do not.
         catalog = {} if command == "query" else {"spark.sql.catalogImplementation": "hive"}
-        spark = open_session(f"roadflow {command}", master, {**catalog, **dict(pair.split("=", 1) for pair in settings)})
+        given = dict(pair.split("=", 1) for pair in settings)
+        spark = open_session(f"roadflow {command}", master, {**catalog, **given})
     _COMMANDS[command](spark, **options)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.levels import ALERT_ABOVE
-from roadflow.functions.times import HOUR, period_start
+from roadflow.functions.times import DAY, HOUR, period_start
 from roadflow.operators.feed import record_readings
 from roadflow.operators.joins import join_on_key
 from roadflow.operators.kpis import add_up, critical_alerts, hourly_from_totals, kpis_from_totals, window_totals
@@ -72,14 +72,13 @@ def backfill_kpis(readings: DataFrame, kpi_table: str) -> DataFrame:
     Returns the merged table with each row's ``origin``: ``replaced``, ``inserted`` or ``kept``.
     """
     table = Table(readings.sparkSession, kpi_table, BY_WINDOW_DAY)
-    computed = materialize(kpis_from_totals(window_totals(readings)))
-    stored = table.read_partitions_of(computed) if table.exists() else computed.limit(0)
-    origins = materialize(
-        join_on_key(
-            computed.select(*ZONE_WINDOW), stored.select(*ZONE_WINDOW, F.lit("replaced").alias("origin")), ZONE_WINDOW, "left"
-        ).fillna({"origin": "inserted"})
-    )
-    table.upsert(computed)
+    table.recover()
+    computed = kpis_from_totals(window_totals(readings))
+    stored = (table.read() if table.exists() else computed.limit(0)).select(*ZONE_WINDOW, F.lit(True).alias("stored"))
+    origin = F.when(F.col("stored"), "replaced").otherwise("inserted")
+    computed = materialize(join_on_key(computed, stored, ZONE_WINDOW, "left").withColumn("origin", origin))
+    table.upsert(computed.select(*KPI.names))
+    origins = computed.select(*ZONE_WINDOW, "origin")
     return join_on_key(table.read(), origins, ZONE_WINDOW, "left").fillna({"origin": "kept"})
 
 
@@ -102,12 +101,13 @@ class KpiRefresh:
 
     def merge_day(self, records: DataFrame, day: date) -> None:
         """Merge in the records that arrived on one UTC day, whatever days their readings are dated."""
-        midnight = F.lit(day).cast("timestamp")
-        arrived = records.where((F.col("arrival_time") >= midnight) & (F.col("arrival_time") < midnight + F.expr("INTERVAL 1 DAY")))
+        start, end = (F.lit(midnight).cast("timestamp") for midnight in (day, day + DAY))
+        arrived = records.where((F.col("arrival_time") >= start) & (F.col("arrival_time") < end))
         with cached(window_totals(record_readings(arrived))) as totals:
             self.ledger.overwrite_partitions(totals.withColumn("delivery", F.lit(day.isoformat())))
-            entries = join_on_key(self.ledger.read_partitions_of(totals), totals.select(*ZONE_WINDOW), ZONE_WINDOW, "left_semi")
-            self.kpis.upsert(kpis_from_totals(add_up(entries)))
+            entries = self.ledger.read_partitions_of(totals)
+            touched = join_on_key(entries, totals.select(*ZONE_WINDOW), ZONE_WINDOW, "left_semi")
+            self.kpis.upsert(kpis_from_totals(add_up(touched)))
         log.info("merged the records of %s into %s", day, self.kpis.name)
 
     def merge_all(self, records: DataFrame) -> None:

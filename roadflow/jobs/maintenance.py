@@ -38,7 +38,7 @@ def maintain(table: Table, keep_versions: int = 3, target_bytes: int = TARGET_FI
     statistics = file_statistics(table, target_bytes).first()
     if statistics.files > 2 * statistics.files_needed:
         log.info("compacting %s: %d files where %d would do", table.name, statistics.files, statistics.files_needed)
-        table.compact()
+        table.compact(statistics.files_needed)
     expired = table.expire(keep_versions)
     for folder in expired:
         log.info("%s is no longer in use", folder)

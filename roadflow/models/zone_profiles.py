@@ -15,6 +15,7 @@ from roadflow.operators.kpis import mean_congestion, reading_totals
 from roadflow.session import materialize
 
 _HOURS = 24
+_ZONE_COLUMNS = ("zone", "readings", "avg_congestion")
 
 
 def daily_profiles(readings: DataFrame, min_readings: int = 100) -> DataFrame:
@@ -38,7 +39,7 @@ def daily_profiles(readings: DataFrame, min_readings: int = 100) -> DataFrame:
         F.sequence(F.lit(0), F.lit(_HOURS - 1)),
         lambda hour: F.coalesce(F.try_element_at("by_hour", hour) - F.col("avg_congestion"), F.lit(0.0)),
     )
-    return zones.select("zone", "readings", "avg_congestion", profile.alias("profile"))
+    return zones.select(*_ZONE_COLUMNS, profile.alias("profile"))
 
 
 def cluster_zones(readings: DataFrame, clusters: int = 5, starts: int = 8) -> DataFrame:
@@ -49,7 +50,7 @@ def cluster_zones(readings: DataFrame, clusters: int = 5, starts: int = 8) -> Da
     profiles = materialize(daily_profiles(readings).withColumn("features", array_to_vector("profile")).orderBy("zone"))
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters < 2:
-        return profiles.select("zone", "readings", "avg_congestion", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        return profiles.select(*_ZONE_COLUMNS, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
         model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=100, solver="row", predictionCol="cluster").fit(profiles)
@@ -59,7 +60,8 @@ def cluster_zones(readings: DataFrame, clusters: int = 5, starts: int = 8) -> Da
         _, best = min(pool.map(fit, range(starts)), key=lambda outcome: outcome[0])
 
     assigned = best.transform(profiles)
-    centres = assigned.groupBy("cluster").agg(F.array(*[F.avg(F.col("profile")[h]) for h in range(_HOURS)]).alias("centre"))
+    centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(_HOURS)])
+    centres = assigned.groupBy("cluster").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(centres, "cluster").select("zone", "readings", "avg_congestion", "cluster", distance.alias("distance"))
+    return assigned.join(centres, "cluster").select(*_ZONE_COLUMNS, "cluster", distance.alias("distance"))

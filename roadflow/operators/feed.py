@@ -107,10 +107,15 @@ def discover_fields(lines: DataFrame) -> DataFrame:
         .select(F.explode(F.expr(value_sql("parsed"))).alias("field_name", "value"))
         .where(F.col("value").isNotNull() & ~F.is_variant_null("value"))
     )
-    by_kind = values.groupBy("field_name", F.substring_index(F.schema_of_variant("value"), "<", 1).alias("kind")).agg(
-        F.count("*").alias("lines"), F.schema_of_variant_agg("value").alias("shape")
-    )
     kind = F.col("kind")
+    by_kind = (
+        values.withColumn("kind", F.substring_index(F.schema_of_variant("value"), "<", 1))
+        .groupBy("field_name", "kind")
+        .agg(
+            F.count("*").alias("lines"),
+            F.schema_of_variant_agg(F.when(kind.isin("ARRAY", "OBJECT"), F.col("value"))).alias("shape"),
+        )
+    )
     field_type = first_that_applies(
         {
             "bigint": F.bool_and(kind == "BIGINT"),

@@ -55,14 +55,16 @@ def connected_components(links: DataFrame, locality: str = "a") -> DataFrame:
         least = pieces.groupBy("node").agg(F.min("root").alias("component"))
         passes.append(least)
         ties = pieces.join(least, "node").where(F.col("root") != F.col("component"))
-        links, locality = materialize(ties.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct()), "a"
+        links = materialize(ties.select(F.col("root").alias("a"), F.col("component").alias("b")).distinct())
+        locality = "a"
         if links.isEmpty():
             break
 
     labels = passes.pop()
     for earlier in reversed(passes):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        labels = earlier.join(later, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+        relabelled = earlier.join(later, "component", "left")
+        labels = relabelled.select("node", F.coalesce("merged", "component").alias("component"))
     return labels
 
 

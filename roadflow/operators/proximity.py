@@ -46,8 +46,9 @@ def _own_block(cell: str) -> Column:
 
 def _blocks_in_reach(cell: str) -> Column:
     blocks = [
-        "struct({})".format(", ".join(f"shiftright({cell}.{axis} + {step}, 2) AS {axis}" for axis, step in zip(_AXES, steps)))
-        for steps in product((-2, 2), repeat=len(_AXES))
+        f"struct(shiftright({cell}.x + {dx}, 2) AS x, shiftright({cell}.y + {dy}, 2) AS y,"
+        f" shiftright({cell}.z + {dz}, 2) AS z)"
+        for dx, dy, dz in product((-2, 2), repeat=3)
     ]
     return F.explode(F.expr(f"array({', '.join(blocks)})"))
 
@@ -150,7 +151,8 @@ def touching_patches(points: DataFrame, radius_m: float, within: Sequence[str] =
             break
         parts = boxes(depth).drop(*within).withColumn("parent", _coarser("cell", _SPLIT_BITS))
         for side in "ab":
-            pairs = pairs.withColumnRenamed(f"{side}_cell", "parent").join(as_side(parts, side), [side, "parent"]).drop("parent")
+            pairs = pairs.withColumnRenamed(f"{side}_cell", "parent")
+            pairs = pairs.join(as_side(parts, side), [side, "parent"]).drop("parent")
     return reduce(DataFrame.unionByName, found)
 
 
@@ -159,7 +161,8 @@ def neighbouring_zones(cameras: DataFrame, radius_m: float) -> DataFrame:
     placed = cameras.where(has_position() & F.col("zone").isNotNull()).select("zone", *_SITE)
     points = in_patches(placed, ["zone"], radius_m)
     zones = points.select("patch", "zone").distinct()
-    ends = F.array(F.struct("zone", "neighbour_zone"), F.struct(F.col("neighbour_zone").alias("zone"), F.col("zone").alias("neighbour_zone")))
+    reverse = F.struct(F.col("neighbour_zone").alias("zone"), F.col("zone").alias("neighbour_zone"))
+    ends = F.array(F.struct("zone", "neighbour_zone"), reverse)
     return (
         touching_patches(points, radius_m)
         .join(zones.toDF("a", "zone"), "a")

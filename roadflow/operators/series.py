@@ -43,7 +43,8 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     A flood of n copies is dealt out to all tasks first, in lots of the square root of n.
     """
     lots = rows.withColumn("lot", F.ceil(F.sqrt(times)))
-    lots = lots.withColumn(times, F.explode(F.sequence(times, F.lit(1), -F.col("lot")))).hint("rebalance", *rows.columns)
+    lots = lots.withColumn(times, F.explode(F.sequence(times, F.lit(1), -F.col("lot"))))
+    lots = lots.hint("rebalance", *rows.columns)
     copies = F.array_repeat(F.lit(True), F.least(times, "lot").cast("int"))
     return lots.withColumn(times, F.explode(copies)).drop(times, "lot")
 

@@ -23,7 +23,10 @@ def speed_sketches(readings: DataFrame) -> DataFrame:
     return (
         readings.where(is_finite("avg_speed"))
         .groupBy("zone", F.to_date("event_time").alias("day"))
-        .agg(F.count("*").alias("readings"), F.kll_sketch_agg_double("avg_speed", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.kll_sketch_agg_double("avg_speed", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
 
 
@@ -53,7 +56,10 @@ def active_cameras(sketches: DataFrame, grains: Sequence[str] = ("hour", "day",
     return (
         sketches.select(F.inline(F.array(*periods)), "readings", "sketch")
         .groupBy("grain", "period_start")
-        .agg(F.sum("readings").alias("readings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_cameras"))
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_cameras"),
+        )
     )
 
 

@@ -27,7 +27,8 @@ def raw_json_load(spark: SparkSession, data_folder: str) -> DataFrame:
 def raw_catalog_register(spark: SparkSession, data_folder: str) -> DataFrame:
     """Crawl the raw files, register a table over them, and return the fields that were found."""
     work = Workspace(spark)
-    return ingest.crawl_raw_files(spark, Dataset(spark, data_folder).unpack("raw_lines", work), work.table("raw_readings"))
+    raw_folder = Dataset(spark, data_folder).unpack("raw_lines", work)
+    return ingest.crawl_raw_files(spark, raw_folder, work.table("raw_readings"))
 
 
 def camera_metadata_load(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -47,7 +48,8 @@ def camera_metadata_merge(spark: SparkSession, data_folder: str) -> DataFrame:
 def readings_curate(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the sound readings by day and quarantine the rest; returns every reading with its verdict."""
     work = Workspace(spark)
-    return ingest.curate_readings(Dataset(spark, data_folder).read("readings"), work.table("curated"), work.table("quarantine"))
+    raw = Dataset(spark, data_folder).read("readings")
+    return ingest.curate_readings(raw, work.table("curated"), work.table("quarantine"))
 
 
 def readings_deduplicate(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -70,7 +72,8 @@ def enrich_with_cameras(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def keyed_record_encode(spark: SparkSession, data_folder: str) -> DataFrame:
     """The readings as keyed records for the broker; those that cannot be keyed are reported in a table."""
-    return ingest.prepare_replay(Dataset(spark, data_folder).read("readings"), Workspace(spark).table("unkeyed_readings"))
+    raw = Dataset(spark, data_folder).read("readings")
+    return ingest.prepare_replay(raw, Workspace(spark).table("unkeyed_readings"))
 
 
 def keyed_record_decode(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -63,7 +63,8 @@ def stream_hourly_from_files(spark: SparkSession, data_folder: str) -> DataFrame
     wait_for(kpis.keep_hourly_congestion(readings, work.table("hourly"), options))
     if not spark.catalog.tableExists(work.table("hourly")):
         # No file has landed, so the stream has not had a batch.
-        return spark.createDataFrame([], "zone string, window_start timestamp, readings bigint, hourly_congestion double")
+        columns = "zone string, window_start timestamp, readings bigint, hourly_congestion double"
+        return spark.createDataFrame([], columns)
     return read_table(spark, work.table("hourly")).select(*ZONE_WINDOW, "readings", "hourly_congestion")
 
 
@@ -81,7 +82,8 @@ def stream_baseline_deviation(spark: SparkSession, data_folder: str) -> DataFram
     data, work, options = _prepare(spark, data_folder)
     readings = record_readings(data.stream("stream_records"))
     wait_for(kpis.keep_baseline_deviation(readings, data.read("stored_kpis"), work.table("deviation"), options))
-    return read_table(spark, work.table("deviation")).select(*ZONE_WINDOW, "live_congestion", "usual_congestion", "unusual")
+    hours = read_table(spark, work.table("deviation"))
+    return hours.select(*ZONE_WINDOW, "live_congestion", "usual_congestion", "unusual")
 
 
 def stream_forecast_scoring(spark: SparkSession, data_folder: str, origin: datetime = FORECAST_ORIGIN) -> DataFrame:
@@ -117,7 +119,8 @@ def stream_feed_metrics(spark: SparkSession, data_folder: str) -> DataFrame:
 def stream_camera_state(spark: SparkSession, data_folder: str) -> DataFrame:
     """The newest reading and the position of every camera, for the live map."""
     data, work, options = _prepare(spark, data_folder)
-    wait_for(monitoring.keep_camera_state(data.stream("stream_records"), data.read("cameras"), work.table("state"), options))
+    records, cameras = data.stream("stream_records"), data.read("cameras")
+    wait_for(monitoring.keep_camera_state(records, cameras, work.table("state"), options))
     return Table(spark, work.table("state"), monitoring.PER_CAMERA).read()
 
 

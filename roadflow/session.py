@@ -26,7 +26,11 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# On one machine tasks and files are cheap, so small inputs are worth spreading over all cores.
+_LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def open_session(
@@ -43,8 +47,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on to a session that was started elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    if runs_in_one_process(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if runs_in_one_process(spark):
+        defaults = {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        for key, value in defaults.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
     return spark
 
 

@@ -51,20 +51,7 @@ class Database:
 
     def read_kpis(self, spark: SparkSession, table: str) -> DataFrame:
         """A serving table, read over several connections that each take an equal share of its windows."""
-        windows = spark.read.jdbc(self.url, f'(SELECT DISTINCT "window_start" FROM {table}) w', properties=self._options())
-        shares = [index / self.connections for index in range(self.connections)]
-        cuts = windows.select(F.percentile_approx("window_start", shares).cast("array<string>")).first()[0] or []
-        bounds = [None, *sorted(set(cuts[1:])), None]
-        predicates = [
-            " AND ".join(
-                [
-                    f"\"window_start\" >= '{low}'" if low else "1 = 1",
-                    f"\"window_start\" < '{high}'" if high else "1 = 1",
-                ]
-            )
-            for low, high in zip(bounds, bounds[1:])
-        ]
-        predicates[0] += ' OR "window_start" IS NULL'
+        predicates = self._window_ranges(spark, table)
         rows = spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options())
         return self._swap_stand_ins(rows, [(stored, real) for real, stored in _STAND_INS]).select(*KPI.names)
 
@@ -72,16 +59,18 @@ class Database:
         """Create ``table`` or replace it with ``rows``. Readers see the old rows until the new ones are complete."""
         spark, staging = rows.sparkSession, f"{table}_staging"
         self._load(rows, staging)
-        new_name = table.rpartition(".")[2]
-        rename = f"RENAME TABLE {staging} TO {new_name}" if self._is_derby else f"ALTER TABLE {staging} RENAME TO {new_name}"
-        self._transaction(spark, [f"DROP TABLE {table}", rename] if self.has_table(spark, table) else [rename])
+        rename = f"RENAME TABLE {staging} TO" if self._is_derby else f"ALTER TABLE {staging} RENAME TO"
+        drop_old = [f"DROP TABLE {table}"] if self.has_table(spark, table) else []
+        self._transaction(spark, [*drop_old, f"{rename} {table.rpartition('.')[2]}"])
 
     def apply_changes(self, changes: DataFrame, table: str) -> None:
         """Delete the served rows of every changed key, and insert the rows whose ``action`` is not ``delete``."""
         new_rows, old_keys = f"{table}_new_rows", f"{table}_old_keys"
         self._load(changes.where(F.col("action") != "delete").select(*KPI.names), new_rows)
         keys = changes.where(F.col("action") != "insert").select(
-            "window_start", F.coalesce("zone", F.lit("")).alias("zone"), F.col("zone").isNull().cast("int").alias("no_zone")
+            "window_start",
+            F.coalesce("zone", F.lit("")).alias("zone"),
+            F.col("zone").isNull().cast("int").alias("no_zone"),
         )
         self._load(keys, old_keys, createTableColumnTypes=f"zone {_COMPARABLE_TEXT}")
 
@@ -125,6 +114,18 @@ class Database:
             tuning["pushDownPredicate"] = "false"
         return {**tuning, **self.properties, **extra}
 
+    def _window_ranges(self, spark: SparkSession, table: str) -> list[str]:
+        """Conditions that split a table by quantiles of its windows. Even strides would be wasted on one from 1970."""
+        distinct = f'(SELECT DISTINCT "window_start" FROM {table}) windows'
+        shares = [index / self.connections for index in range(self.connections)]
+        quantiles = F.percentile_approx("window_start", shares).cast("array<string>")
+        starts = spark.read.jdbc(self.url, distinct, properties=self._options()).select(quantiles).first()[0] or []
+        cuts = sorted(set(starts[1:]))
+        lower = ["1 = 1", *[f"\"window_start\" >= '{cut}'" for cut in cuts]]
+        upper = [*[f"\"window_start\" < '{cut}'" for cut in cuts], "1 = 1"]
+        first, *others = [f"{low} AND {high}" for low, high in zip(lower, upper)]
+        return [f'{first} OR "window_start" IS NULL', *others]
+
     def _swap_stand_ins(self, rows: DataFrame, pairs: Sequence[tuple[float, float]]) -> DataFrame:
         if not self._is_derby:
             return rows

@@ -26,7 +26,8 @@ from roadflow.session import cached
 
 log = logging.getLogger(__name__)
 
-# Properties of a version: the version it replaced, its last input, and partitions that are staged.
+# Properties of a version: the version that it replaced, and its last input. The third is set while an
+# upsert is staged, and lists the partitions from which that may have removed every row.
 _PREVIOUS = "roadflow.previous"
 _MARK = "roadflow.mark"
 _PENDING = "roadflow.pending"
@@ -115,10 +116,10 @@ class Table:
             touched = self._partitions_of(outdated)
             if touched:
                 staged = self._with_partitions(merged(self._read_partitions(touched)))
-                staged.write.partitionBy(*self.layout.partitions).options(partitionOverwriteMode="static").parquet(
-                    self._folder("staged"), mode="overwrite"
-                )
-        self._set(self._current(), {_PENDING: json.dumps(touched) if touched else None, _MARK: mark})
+                writer = staged.write.partitionBy(*self.layout.partitions).options(partitionOverwriteMode="static")
+                writer.parquet(self._folder("staged"), mode="overwrite")
+        may_be_emptied = [] if removed is None else touched
+        self._set(self._current(), {_PENDING: json.dumps(may_be_emptied) if touched else None, _MARK: mark})
         self.recover()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -130,16 +131,19 @@ class Table:
 
     def recover(self) -> None:
         """Finish an upsert whose partitions are staged but perhaps not all in place."""
+        if not self.exists():
+            return
         version = self._current()
         pending = self._properties(version).get(_PENDING)
-        if not pending:
+        if pending is None:
             return
-        columns = self._partition_columns(version)
         staged = self.spark.read.schema(self.spark.table(version).schema).parquet(self._folder("staged"))
         self._overwrite(version, staged)
-        filled = {row[0] for row in staged.select(F.col(columns[0]).cast("string")).distinct().collect()}
-        for emptied in set(json.loads(pending)) - filled:
-            self.spark.sql(f"ALTER TABLE {version} DROP IF EXISTS PARTITION ({columns[0]} = '{emptied}')")
+        if may_be_emptied := set(json.loads(pending)):
+            name = self._partition_columns(version)[0]
+            filled = {row[0] for row in staged.select(F.col(name).cast("string")).distinct().collect()}
+            for value in may_be_emptied - filled:
+                self.spark.sql(f"ALTER TABLE {version} DROP IF EXISTS PARTITION ({name} = {sql_text(value)})")
         self.spark.sql(f"ALTER TABLE {version} UNSET TBLPROPERTIES ('{_PENDING}')")
 
     def mark(self) -> str | None:
@@ -162,12 +166,13 @@ class Table:
             raise ValueError(f"{self.name} has no earlier version")
         self._switch_to(history[1])
 
-    def compact(self) -> None:
-        """Write the same rows as a new version in few, evenly sized files."""
+    def compact(self, files: int) -> None:
+        """Write the same rows as a new version in about this many files, sorted so that they compress well."""
         self.recover()
         version = self._current()
-        columns = self._partition_columns(version)
-        self._publish(self.spark.table(version).hint("rebalance", *columns), columns, self.mark())
+        rows, partitions = self.spark.table(version), self._partition_columns(version)
+        order = [*partitions, *[name for name in rows.columns if name not in partitions]]
+        self._publish(rows.repartitionByRange(files, *order).sortWithinPartitions(*order), partitions, self.mark())
 
     def expire(self, keep: int) -> list[str]:
         """Drop all but the ``keep`` latest versions from the catalog, and return their folders.
@@ -189,8 +194,7 @@ class Table:
         if "." in self._database:
             raise ValueError(f"{self.name} is not in the session's catalog")
         previous = self._current() if self.exists() else None
-        if previous:
-            self.recover()
+        self.recover()
         label = f"v{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid4().hex[:8]}"
         version = f"{self.name}__{label}"
         # As a table option, the mode holds whatever the session's own setting is.

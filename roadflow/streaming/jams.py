@@ -54,25 +54,29 @@ def keep_congestion_sessions(
     """
     table = Table(readings.sparkSession, table_name, SESSIONS)
 
+    def stored_near(pieces: DataFrame) -> DataFrame:
+        # Plain bounds on both times let Parquet statistics skip the files of all other days.
+        days = pieces.select(floor_micros(F.unix_micros("first_time"), DAY)).distinct().collect()
+        near_a_day = [
+            (F.col("last_time") >= F.timestamp_micros(F.lit(day - micros(gap))))
+            & (F.col("first_time") <= F.timestamp_micros(F.lit(day + micros(DAY + 2 * gap))))
+            for (day,) in days
+        ]
+        return table.read().where(reduce(or_, near_a_day, F.lit(False))).join(pieces, "camera_id", "left_semi")
+
     def merge(batch: DataFrame, mark: str) -> None:
-        pieces = batch.groupBy("camera_id", period_start("event_time", gap).alias("slot")).agg(
+        slots = batch.groupBy("camera_id", period_start("event_time", gap).alias("slot")).agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             F.count("*").alias("readings"),
             F.max("congestion_index").alias("peak_congestion"),
         )
         if not table.exists():
-            table.replace(merge_sessions(pieces, gap), mark)
+            table.replace(merge_sessions(slots, gap), mark)
             return
-        # Plain bounds on both times let Parquet statistics skip the files of all other days.
-        days = batch.select(floor_micros(F.unix_micros("event_time"), DAY)).distinct().collect()
-        near_a_day = [
-            (F.col("last_time") >= F.timestamp_micros(F.lit(day - micros(gap))))
-            & (F.col("first_time") <= F.timestamp_micros(F.lit(day + micros(DAY + gap))))
-            for (day,) in days
-        ]
-        nearby = table.read().where(reduce(or_, near_a_day, F.lit(False))).join(batch, "camera_id", "left_semi")
-        table.upsert(merge_sessions(nearby.unionByName(pieces.drop("slot")), gap), removed=nearby, mark=mark)
+        with cached(slots.drop("slot")) as pieces:
+            nearby = stored_near(pieces)
+            table.upsert(merge_sessions(nearby.unionByName(pieces), gap), removed=nearby, mark=mark)
 
     critical = readings.where(F.col("camera_id").isNotNull() & (finite("congestion_index") > CRITICAL_ABOVE))
     return once_per_batch(table, critical.select("camera_id", "event_time", "congestion_index"), merge, options)
@@ -106,22 +110,25 @@ def keep_confirmed_jams(
     table = Table(readings.sparkSession, table_name, CRITICAL_READINGS)
     columns = ("record_id", "camera_id", "zone", "event_time")
 
-    def merge(batch: DataFrame, mark: str) -> None:
-        if not table.exists():
-            table.replace(confirm_readings(batch, within), mark)
-            return
+    def stored_near(batch: DataFrame) -> DataFrame:
         slot = period_start("event_time", within)
         around = F.explode(F.array(shifted(slot, -within), slot, shifted(slot, within)))
         slots = batch.select("zone", around.alias("slot")).distinct()
         slot_ends = F.explode(F.array("slot", shifted("slot", within - timedelta(microseconds=1))))
         stored = table.read_partitions_of(slots.select(slot_ends.alias("event_time")))
-        nearby = stored.withColumn("slot", slot).join(slots, ["zone", "slot"], "left_semi")
-        known = nearby.select(*columns, F.col("confirmed_at").alias("known"), F.lit(False).alias("is_new"))
-        with cached(known.unionByName(batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True)) as context:
-            # A stored reading's earlier confirmation may lie outside the nearby rows, so it only ever moves forward.
-            merged = confirm_readings(context, within).withColumn("confirmed_at", F.least("confirmed_at", "known"))
-            changed = merged.where(F.col("is_new") | ~F.col("confirmed_at").eqNullSafe(F.col("known")))
-            table.upsert(changed.select(*columns, "confirmed_at"), mark=mark)
+        return stored.withColumn("slot", slot).join(slots, ["zone", "slot"], "left_semi")
+
+    def changes(batch: DataFrame) -> DataFrame:
+        known = stored_near(batch).select(*columns, F.col("confirmed_at").alias("known"), F.lit(False).alias("is_new"))
+        together = known.unionByName(batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        # A stored reading's confirmation may lie outside the nearby rows, so it can only become earlier.
+        merged = confirm_readings(together, within).withColumn("confirmed_at", F.least("confirmed_at", "known"))
+        changed = merged.where(F.col("is_new") | ~F.col("confirmed_at").eqNullSafe(F.col("known")))
+        return changed.select(*columns, "confirmed_at")
+
+    def merge(batch: DataFrame, mark: str) -> None:
+        with cached(batch):
+            table.upsert(changes(batch) if table.exists() else confirm_readings(batch, within), mark=mark)
 
     critical = readings.dropna(subset=["camera_id", "zone"]).where(F.col("congestion_index") > CRITICAL_ABOVE)
     return once_per_batch(table, critical.select(*columns), merge, options)

@@ -38,7 +38,9 @@ def keep_feed_metrics(records: DataFrame, table_name: str, options: StreamOption
     return upsert_into(Table(records.sparkSession, table_name, FEED_METRICS), rows, options)
 
 
-def keep_camera_state(records: DataFrame, cameras: DataFrame, table_name: str, options: StreamOptions) -> StreamingQuery:
+def keep_camera_state(
+    records: DataFrame, cameras: DataFrame, table_name: str, options: StreamOptions
+) -> StreamingQuery:
     """Keep each camera's newest reading and its position. The state is one row per camera.
 
     Newest is by event time, so a late reading never replaces a newer one, and readings from a
@@ -83,8 +85,7 @@ def keep_silent_cameras(
     heard = records.groupBy(F.col("partition_key").alias("camera_id")).agg(F.max("arrival_time").alias("last_heard"))
 
     def update(batch: DataFrame, _: int) -> None:
-        if table.exists():
-            table.recover()
+        table.recover()
         table.upsert(silent_cameras(batch, cameras, limit), removed=table.read() if table.exists() else None)
 
     return for_each_batch(heard, update, options, "complete")

@@ -8,7 +8,6 @@ set to 2036 would close every window. Then the target table itself holds running
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -23,8 +22,6 @@ from roadflow.operators.kpis import add_up
 from roadflow.session import cached
 from roadflow.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -66,8 +63,9 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its number. After a restart it may get the last one again.
 
-    The batch is computed once, and handed over in the caller's session: the stream's own session
-    has adaptive execution switched off, and so could not split skewed joins and writes.
+    The batch is handed over in the caller's session, because the stream's own has adaptive execution
+    switched off and could not split skewed joins and writes. The output of a stateful stream, in
+    ``update`` or ``complete`` mode, is computed in full and only once, as its state store requires.
     """
     spark = rows.sparkSession
 
@@ -75,9 +73,14 @@ def for_each_batch(
         view = f"batch_{uuid4().hex}"
         batch.createGlobalTempView(view)
         try:
-            with cached(spark.table(f"global_temp.{view}")) as handed_over:
-                log.info("batch %d of %s has %d rows", batch_id, options.checkpoint, handed_over.count())
+            handed_over = spark.table(f"global_temp.{view}")
+            if mode == "append":
                 handle(handed_over, batch_id)
+                return
+            with cached(handed_over):
+                # The first batch is handled even if it is empty, so that the output comes to exist.
+                if handed_over.count() or batch_id == 0:
+                    handle(handed_over, batch_id)
         finally:
             spark.catalog.dropGlobalTempView(view)
 
@@ -91,6 +94,11 @@ def upsert_into(
     return for_each_batch(changes, lambda batch, _: table.upsert(finish(batch) if finish else batch), options, "update")
 
 
+def query_id(batch: DataFrame) -> str:
+    """While a batch is being handled: the id of its stream, which lasts as long as the checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def once_per_batch(
     table: Table, rows: DataFrame, merge: Callable[[DataFrame, str], None], options: StreamOptions
 ) -> StreamingQuery:
@@ -100,15 +108,14 @@ def once_per_batch(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        mark, stored_mark = f"{query_id}/{batch_id}", table.mark()
-        if table.exists():
-            table.recover()
+        table.recover()
+        stream, stored_mark = query_id(batch), table.mark()
+        mark = f"{stream}/{batch_id}"
         if stored_mark == mark:
             return
-        follows_on = stored_mark == f"{query_id}/{batch_id - 1}" if batch_id else not table.exists()
+        follows_on = stored_mark == f"{stream}/{batch_id - 1}" if batch_id else not table.exists()
         if not follows_on:
-            raise RuntimeError(f"{table.name} is at {stored_mark}, which batch {mark} of {options.checkpoint} does not follow")
+            raise RuntimeError(f"batch {mark} does not follow {stored_mark}, the last one in {table.name}")
         merge(batch, mark)
 
     return for_each_batch(rows, handle, options)

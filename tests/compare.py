@@ -35,7 +35,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def _order(row: Sequence) -> tuple:
     exact = [(value is not None, value) for value in row if value is not None and not isinstance(value, float)]
-    inexact = [(math.isnan(value), 0 if math.isnan(value) else round(value, 7)) for value in row if isinstance(value, float)]
+    inexact = [(math.isnan(v), 0 if math.isnan(v) else round(v, 7)) for v in row if isinstance(v, float)]
     return [value is None for value in row], exact, inexact
 
 
@@ -48,7 +48,8 @@ def _same(a: object, b: object) -> bool:
 def assert_rows(result: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
     """The same rows in any order, repeats included; floats may differ by one part in a billion."""
     got, wanted = (
-        sorted(rows_of(side) if isinstance(side, DataFrame | pa.Table) else side, key=_order) for side in (result, expected)
+        sorted(rows_of(side) if isinstance(side, DataFrame | pa.Table) else side, key=_order)
+        for side in (result, expected)
     )
     for found, due in zip(got, wanted):
         assert len(found) == len(due) and all(map(_same, found, due)), f"got {found}, expected {due}"

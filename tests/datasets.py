@@ -67,8 +67,11 @@ UNUSUAL_PAYLOADS = [
     b"{}",
     b' \t{"zone": "Ring", "timestamp": "2025-03-17 10:00:00", "avg_speed": 40, "congestion_index": 9e-1} \r\n',
     b'{\r\n "timestamp": "2025-03-17 10:00:00",\r\n "zone": "Qu\\"ay\\\\"\r\n}\r\n',
-    b'{"Zone": 1, "fault": "x", "seal": 1, "health": {"zone": 7, "fans": [{"on": true}]}, "timestamp": "2025-03-17 10:00:00"}\n',
-    b'{"lanes": [1, 2.5, "x"], "night": false, "signal": -3, "spare": null, "odd`name": {}, "timestamp": "2025-03-17 10:00:00"}\n',
+    b'{"Zone": 1, "fault": "x", "seal": 1, "health": {"zone": 7, "fans": [{"on": true}]},'
+    b' "timestamp": "2025-03-17 10:00:00"}\n',
+    b'{"lanes": [1, 2.5, "x"], "night": false, "signal": -3, "spare": null, "odd`name": {},'
+    b' "timestamp": "2025-03-17 10:00:00"}\n',
+    b'{"zone": "12", "camera_id": "true", "status": "[1]", "timestamp": "2025-03-17 10:00:00"}\n',
     b'{"lanes": [], "night": true, "signal": -3.0, "health": {"up": null}}\n',
 ]
 
@@ -141,7 +144,8 @@ def _awkward_readings(rng: random.Random) -> list[tuple]:
     """Fifteen nights around midnight, with times on and next to window edges, and a frozen camera."""
     first_night = utc("2025-03-02 22:00:00")
     times = [_near_a_boundary(rng, first_night + rng.randrange(15) * DAY, 48) for _ in range(3000)]
-    times += [_near_a_boundary(rng, utc(far), 24) for far in ("1969-12-31 23:00:00", "2036-02-07 00:00:00") for _ in range(20)]
+    for wrong_clock in (utc("1969-12-31 23:00:00"), utc("2036-02-07 00:00:00")):
+        times += [_near_a_boundary(rng, wrong_clock, 24) for _ in range(20)]
     rows = [_awkward_reading(rng, time) for time in times]
     for index in range(120):
         vehicles = 7 if index % 23 not in (6, 9, 10, 17) else index
@@ -156,8 +160,10 @@ def _awkward_records(rng: random.Random) -> list[tuple]:
     sent = []
     for _ in range(1200):
         arrival = _near_a_boundary(rng, start, 200)
-        drifts = [4 * HOUR, 4 * HOUR + TICK, -4 * HOUR, -4 * HOUR - TICK, -3 * DAY, 4000 * DAY, utc("1969-12-31 23:00:00") - arrival]
-        row = _awkward_reading(rng, arrival + _pick(rng, [0 * MINUTE, -5 * MINUTE, 25 * MINUTE], drifts, 0.2), finite=True)
+        reset = utc("1969-12-31 23:00:00") - arrival
+        drifts = [4 * HOUR, 4 * HOUR + TICK, -4 * HOUR, -4 * HOUR - TICK, -3 * DAY, 4000 * DAY, reset]
+        drift = _pick(rng, [0 * MINUTE, -5 * MINUTE, 25 * MINUTE], drifts, 0.2)
+        row = _awkward_reading(rng, arrival + drift, finite=True)
         sent.append((_pick(rng, [row[0] or "gateway"], ["gateway"]), arrival, payload(row)))
     sent += [("C1", _near_a_boundary(rng, start, 200), text) for text in MALFORMED_PAYLOADS + UNUSUAL_PAYLOADS]
     for key, arrival, text in rng.sample(sent, 60):
@@ -258,7 +264,11 @@ def write_awkward_dataset(folder: Path) -> str:
         stream_records=records,
         raw_lines=_awkward_lines(rng, records),
         cameras=AWKWARD_CAMERAS,
-        camera_csv_lines=[(name, n, line) for name, lines in AWKWARD_SHEETS.items() for n, line in enumerate([header, *lines], 1)],
+        camera_csv_lines=[
+            (name, number, line)
+            for name, lines in AWKWARD_SHEETS.items()
+            for number, line in enumerate([header, *lines], 1)
+        ],
         stored_kpis=kpis,
         served_kpis=_outdated(rng, kpis),
     )

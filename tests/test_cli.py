@@ -59,7 +59,8 @@ def test_daily_refresh_and_live_kpis(spark, work, run, source, small):
     run("refresh", day="2025-03-18", **tables)
     assert_matches_sql(read_kpis(spark, work.table("kpis")), small, sql.statement("kpi_incremental_refresh"))
 
-    run("live-kpis", source=source, kpi_table=work.table("live"), set_aside_folder=work.folder("a"), checkpoint=work.folder("c"))
+    folders = {"set_aside_folder": work.folder("aside"), "checkpoint": work.folder("checkpoint")}
+    run("live-kpis", source=source, kpi_table=work.table("live"), **folders)
     assert_matches_sql(read_kpis(spark, work.table("live")), small, sql.statement("stream_zone_kpis"))
 
 

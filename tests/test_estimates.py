@@ -94,7 +94,9 @@ def test_heavy_keys_among_more_keys_than_are_tracked(spark):
     number = F.col("id")
     key = F.when(number % 100 == 0, "at the limit").when(number % 250 == 1, "too light").when(number % 3 == 0, "hot")
     assert_heavy_keys(
-        spark.range(300_000, numPartitions=6).select(F.lit("s").alias("shard"), key.otherwise(number.cast("string")).alias("partition_key"))
+        spark.range(300_000, numPartitions=6).select(
+            F.lit("s").alias("shard"), key.otherwise(number.cast("string")).alias("partition_key")
+        )
     )
 
 
@@ -118,7 +120,8 @@ def test_the_sample_holds_real_readings_and_represents_each_zone(spark, folder):
 def test_the_sample_does_not_depend_on_order(spark, awkward):
     readings = Dataset(spark, awkward).timed_readings()
     shuffled = readings.orderBy(F.rand(2)).repartition(5)
-    assert Counter(rows_of(dashboard.sample_per_zone(readings))) == Counter(rows_of(dashboard.sample_per_zone(shuffled)))
+    first, second = (Counter(rows_of(dashboard.sample_per_zone(rows))) for rows in (readings, shuffled))
+    assert first == second
 
 
 def test_copies_of_one_reading_each_have_the_same_chance_as_any_other(spark):

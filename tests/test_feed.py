@@ -16,7 +16,7 @@ from roadflow.schemas import READING, STREAM_RECORD
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.records import from_broker, to_broker
 from tests.compare import assert_rows, rows_of
-from tests.datasets import MALFORMED_PAYLOADS, NOON, UNUSUAL_PAYLOADS, frame, payload, reading
+from tests.datasets import MALFORMED_PAYLOADS, NOON, UNUSUAL_PAYLOADS, frame, reading
 
 FIELD_TYPES = dict(zip(READING.names, [(str,), (str,), (str,), (int,), (int, float), (int, float), (str,)]))
 
@@ -55,7 +55,9 @@ def test_known_faults_are_malformed_and_odd_spellings_are_not(spark):
 def test_every_cut_and_every_single_corrupted_byte(spark):
     whole = b'{"camera_id": "C\\u00e9", "vehicle_count": 12, "avg_speed": 4.5, "x": [1, {"zone": 2}], "status": null}\n'
     cuts = [part for at in range(len(whole)) for part in (whole[:at], whole[at:], whole[:at] + whole[at + 1 :])]
-    corrupted = [whole[:at] + bytes([byte]) + whole[at + 1 :] for at in range(len(whole)) for byte in b'\x00\n",0:]{}\xff']
+    corrupted = [
+        whole[:at] + bytes([byte]) + whole[at + 1 :] for at in range(len(whole)) for byte in b'\x00\n",0:]{}\xff'
+    ]
     assert_decodes_like_python(spark, cuts + corrupted)
 
 
@@ -71,7 +73,8 @@ def finite_or_none(row) -> tuple:
 
 
 TEXT, NUMBER = st.none() | st.text(), st.none() | st.floats()
-READINGS = st.tuples(st.text(min_size=1), TEXT, TEXT, st.none() | st.integers(-(2**63), 2**63 - 1), NUMBER, NUMBER, TEXT)
+COUNT = st.none() | st.integers(-(2**63), 2**63 - 1)
+READINGS = st.tuples(st.text(min_size=1), TEXT, TEXT, COUNT, NUMBER, NUMBER, TEXT)
 
 
 @FEW_BIG_EXAMPLES
@@ -89,16 +92,22 @@ def test_replay_keys_every_reading_that_it_can_and_reports_the_rest(spark, work,
     for key, data in records:
         assert data.count(b"\n") == 1 and data.endswith(b"\n")
         assert list(json.loads(data)) == READING.names and json.loads(data)["camera_id"] == key
-    assert Counter(decode_in_python(data) for _, data in records) == Counter(finite_or_none(row) for row in rows if row[0])
+    keyed = [finite_or_none(row) for row in rows if row[0]]
+    assert Counter(decode_in_python(data) for _, data in records) == Counter(keyed)
     assert_rows(spark.table(work.table("unkeyed")), [row for row in rows if not row[0]])
 
 
 def test_records_pass_through_a_broker(spark):
     row = reading(NOON)
     messages = to_broker(feed.encode_keyed_records(frame(spark, READING, [row] * 2))).withColumns(
-        {"key": F.col("key").cast("binary"), "partition": F.lit(3), "offset": F.monotonically_increasing_id(), "timestamp": F.lit(NOON)}
+        {
+            "key": F.col("key").cast("binary"),
+            "partition": F.lit(3),
+            "offset": F.monotonically_increasing_id(),
+            "timestamp": F.lit(NOON),
+        }
     )
     records = from_broker(messages)
     assert records.dtypes == frame(spark, STREAM_RECORD, []).dtypes
     assert records.select("record_id").distinct().count() == 2
-    assert [decode_in_python(data) for (data,) in rows_of(records.select("payload"))] == [decode_in_python(payload(row))] * 2
+    assert [decode_in_python(data) for (data,) in rows_of(records.select("payload"))] == [row] * 2

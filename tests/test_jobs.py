@@ -41,7 +41,8 @@ def test_a_rebuild_writes_table_alerts_and_hours_that_agree_and_can_be_repeated(
     table = read_kpis(spark, work.table("kpis"))
     assert_matches_sql(table, awkward, sql.statement("kpi_etl_rebuild"))
     assert_rows(read_alerts(spark, work.folder("alerts")), kpis.critical_alerts(table))
-    assert_matches_sql(Table(spark, work.table("hourly"), BY_WINDOW_DAY).read(), awkward, sql.statement("hourly_congestion"))
+    hourly = Table(spark, work.table("hourly"), BY_WINDOW_DAY).read()
+    assert_matches_sql(hourly, awkward, sql.statement("hourly_congestion"))
 
 
 def test_a_missing_raw_table_is_logged_and_fails_the_rebuild(spark, work, caplog):
@@ -96,8 +97,9 @@ def test_a_second_backfill_changes_no_value(spark, work):
 
 
 def test_refresh_survives_repeats_any_order_and_a_stop(spark, work, monkeypatch):
-    late = [(NOON + DAY, reading(NOON, 0.6)), (NOON + 2 * DAY, reading(NOON, 0.4)), (NOON + 2 * DAY, reading(NOON + 2 * DAY))]
-    records = frame(spark, STREAM_RECORD, [(n, "s", "k", arrival, payload(row)) for n, (arrival, row) in enumerate(late)])
+    late = [(1, reading(NOON, 0.6)), (2, reading(NOON, 0.4)), (2, reading(NOON + 2 * DAY))]
+    sent = [(number, "shard", "C0", NOON + days * DAY, payload(row)) for number, (days, row) in enumerate(late)]
+    records = frame(spark, STREAM_RECORD, sent)
     refresh = KpiRefresh(spark, work.table("kpis"), work.table("ledger"))
     refresh.start_from(timed_frame(spark, [reading(NOON, 0.9), reading(NOON, 0.9), reading(NOON - DAY)]))
     untouched = {path for path in refresh.kpis.read().inputFiles() if "2025-03-16" in path}
@@ -115,7 +117,8 @@ def test_refresh_survives_repeats_any_order_and_a_stop(spark, work, monkeypatch)
 def raw_folder(tmp_path):
     # Made-up lines, two of them deliberately broken.
     (tmp_path / "2025/03/17").mkdir(parents=True)
-    lines = [payload(reading(NOON)), b"\n", b'{"zone": "cut\n', b'{"timestamp": "soon", "lanes": [1], "health": {"up": true}}\n']
+    no_time = b'{"timestamp": "soon", "lanes": [1], "health": {"up": true}}\n'
+    lines = [payload(reading(NOON)), b"\n", b'{"zone": "cut\n', no_time]
     (tmp_path / "2025/03/17/feed.json").write_bytes(b"".join(lines))
     return str(tmp_path)
 
@@ -134,7 +137,8 @@ def test_a_second_crawl_picks_up_drift_and_the_table_feeds_the_rebuild(spark, wo
     name = work.table("raw")
     ingest.crawl_raw_files(spark, raw_folder, name)
     types = dict(spark.table(name).dtypes)
-    assert (types["vehicle_count"], types["lanes"], types["health"]) == ("bigint", "array<bigint>", "struct<up:boolean>")
+    assert types["vehicle_count"] == "bigint"
+    assert (types["lanes"], types["health"]) == ("array<bigint>", "struct<up:boolean>")
 
     Path(raw_folder, "later.json").write_bytes(payload(reading(NOON, vehicles="twelve")))
     ingest.crawl_raw_files(spark, raw_folder, name)
@@ -198,10 +202,14 @@ def test_governed_views_show_only_granted_zones_and_columns(spark, work):
     grants = Table(spark, work.table("grants"))
 
     def grant(*zones):
-        grants.replace(spark.createDataFrame([("north", z) for z in zones] + [("south", "Quay")], "reader_group string, zone string"))
+        rows = [("north", zone) for zone in zones] + [("south", "Quay")]
+        grants.replace(spark.createDataFrame(rows, "reader_group string, zone string"))
 
     grant("Ring", "Ring", None)
-    groups = [ReaderGroup("north", {"kpis": ["zone", "critical_flag"]}), ReaderGroup("control", {"kpis": ["zone"]}, True)]
+    groups = [
+        ReaderGroup("north", {"kpis": ["zone", "critical_flag"]}),
+        ReaderGroup("control", {"kpis": ["zone"]}, all_zones=True),
+    ]
     views = create_governed_views(spark, work.database, sources, grants.name, groups)
     assert_rows(spark.table(views["north", "kpis"]), [("Ring", "NORMAL")])
     assert spark.table(views["control", "kpis"]).count() == 4

@@ -63,7 +63,8 @@ def test_hourly_congestion_is_a_mean_of_readings_not_of_windows(spark):
 def test_a_mean_that_floating_point_puts_above_the_threshold_is_no_alert(spark):
     timed = timed_frame(spark, [reading(NOON, 0.7)] * 7).coalesce(1)
     assert timed.agg(F.avg("congestion_index")).first()[0] > 0.7
-    assert rows_of(kpis.zone_window_kpis(timed).select("rolling_congestion_index", "critical_flag")) == [(0.7, "NORMAL")]
+    window = kpis.zone_window_kpis(timed).first()
+    assert (window.rolling_congestion_index, window.critical_flag) == (0.7, "NORMAL")
 
 
 def test_huge_measures_do_not_overflow(spark):
@@ -83,27 +84,35 @@ def test_halves_are_rounded_away_from_zero(spark):
 
 
 def test_readable_and_unreadable_times(spark):
-    readable = [" 2025-03-17 12:00:00 ", "2025-03-17T12:00:00Z", "2025-03-17T17:30:00.000+05:30", "2025-03-17 12:00:00.0000009"]
+    readable = [
+        " 2025-03-17 12:00:00 ",
+        "2025-03-17T12:00:00Z",
+        "2025-03-17T17:30:00.000+05:30",
+        "2025-03-17 12:00:00.0000009",
+    ]
     texts = spark.createDataFrame([(text,) for text in readable + UNREADABLE_TIMES], "text string")
     assert rows_of(texts.select(read_time("text"))) == [(NOON,)] * len(readable) + [(None,)] * len(UNREADABLE_TIMES)
 
 
 def test_status_bounds_are_strict(spark):
     values = [0.6, 0.61, 0.85, 0.86, None, math.nan, 2.55]
-    labelled = readings.classify_status(frame(spark, READING, [reading(NOON, value, status="BUSY") for value in values]))
+    rows = [reading(NOON, value, status="BUSY") for value in values]
+    labelled = readings.classify_status(frame(spark, READING, rows))
     statuses = ["NORMAL", "BUSY", "BUSY", "CRITICAL", "NORMAL", "NORMAL", "CRITICAL"]
     assert rows_of(labelled.select("status", "agrees")) == [(status, status == "BUSY") for status in statuses]
 
 
 def test_a_discovered_schema_is_brought_into_the_declared_one(spark):
-    raw = spark.createDataFrame([("12", "Ring", 1), ("twelve", "Quay", 2)], "vehicle_count string, Zone string, signal int")
+    discovered = "vehicle_count string, Zone string, signal int"
+    raw = spark.createDataFrame([("12", "Ring", 1), ("twelve", "Quay", 2)], discovered)
     conformed = readings.conform(raw)
     assert conformed.dtypes == frame(spark, READING, []).dtypes
     assert rows_of(conformed.select("zone", "vehicle_count", "status")) == [("Ring", 12, None), ("Quay", None, None)]
 
 
 def test_speed_report_is_slowest_first_with_nulls_last(windows):
-    assert rows_of(reports.avg_speed_per_zone(windows)) == [("Centre", 36.0), ("Park", 45.0), (None, 45.0), ("Ring", None)]
+    expected = [("Centre", 36.0), ("Park", 45.0), (None, 45.0), ("Ring", None)]
+    assert rows_of(reports.avg_speed_per_zone(windows)) == expected
 
 
 def test_vehicle_report_keeps_dates_apart_and_in_order(windows):

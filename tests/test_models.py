@@ -31,7 +31,8 @@ def mean_error(pairs) -> float:
 
 
 def with_a_jam_from(readings, time):
-    return readings.withColumn("congestion_index", F.when(F.col("event_time") >= time, 1.0).otherwise(F.col("congestion_index")))
+    jammed = F.when(F.col("event_time") >= time, 1.0).otherwise(F.col("congestion_index"))
+    return readings.withColumn("congestion_index", jammed)
 
 
 @pytest.fixture(scope="module")
@@ -42,16 +43,22 @@ def readings(spark, medium):
 def test_congestion_forecasts_beat_the_previous_hour_without_looking_ahead(spark, work, readings):
     forecasts = rows_of(hour_ahead.train_congestion_model(hourly_history(readings), TEST_FROM, work.folder("model")))
     hours = hourly_means(rows_of(readings.select("zone", "event_time", "congestion_index")))
-    testable = [(z, h, v, hours[z, h - HOUR]) for (z, h), v in hours.items() if h >= TEST_FROM and (z, h - HOUR) in hours]
+    testable = [
+        (zone, hour, value, hours[zone, hour - HOUR])
+        for (zone, hour), value in hours.items()
+        if hour >= TEST_FROM and (zone, hour - HOUR) in hours
+    ]
     assert_rows([row[:4] for row in forecasts], testable)
     assert len(forecasts) >= 1000 and all(0 <= row[4] <= 1 for row in forecasts)
     error, baseline = (mean_error((row[2], row[index]) for row in forecasts) for index in (4, 3))
     assert error < 0.9 * baseline
-    assert_rows(spark.read.json(work.folder("model/quality")).select("predicted_mae", "previous_mae"), [(error, baseline)])
+    quality = spark.read.json(work.folder("model/quality"))
+    assert_rows(quality.select("predicted_mae", "previous_mae"), [(error, baseline)])
 
     change = TEST_FROM + DAY
     jammed = hourly_history(with_a_jam_from(readings.repartition(3), change))
-    again = {row[:2]: row[4] for row in rows_of(hour_ahead.train_congestion_model(jammed, TEST_FROM, work.folder("again")))}
+    retrained = hour_ahead.train_congestion_model(jammed, TEST_FROM, work.folder("again"))
+    again = {row[:2]: row[4] for row in rows_of(retrained)}
     assert all(again[row[:2]] == row[4] for row in forecasts if row[1] <= change)
 
 
@@ -77,7 +84,8 @@ def test_critical_hours_are_told_from_calm_ones_without_looking_ahead(spark, wor
 
 def test_live_forecasts_beat_repeating_the_hour(spark, medium):
     forecasts = rows_of(live.stream_forecast_scoring(spark, medium))
-    sent = run_in_duckdb(medium, sql.statement("keyed_record_decode")).select(["zone", "event_time", "congestion_index"])
+    sent = run_in_duckdb(medium, sql.statement("keyed_record_decode"))
+    sent = sent.select(["zone", "event_time", "congestion_index"])
     hours = hourly_means(row for row in rows_of(sent) if row[1] and row[1] >= FORECAST_ORIGIN)
     assert_rows([row[:3] for row in forecasts], [(*key, value) for key, value in hours.items()])
     followed = [(hours[z, h + HOUR], now, predicted) for z, h, now, predicted in forecasts if (z, h + HOUR) in hours]
@@ -93,13 +101,14 @@ def test_a_zone_without_history_is_forecast_too(spark):
 def test_clusters_recover_planted_daily_shapes_whatever_the_level(spark):
     peaks = (2, 7, 12, 17, 21)
     rows = [
-        reading(NOON.replace(hour=hour), level / 20 + (0.5 + level / 100 if abs(hour - peak) <= 1 else 0), f"{peak}/{level}")
+        reading(NOON.replace(hour=hour), level / 20 + (0.5 + level / 100) * (abs(hour - peak) <= 1), f"{peak}/{level}")
         for peak in peaks
         for level in range(6)
         for hour in list(range(24)) * 5
     ]
     clusters = defaultdict(set)
-    for zone, _, _, cluster, _ in zone_profiles.cluster_zones(timed_frame(spark, [*rows, reading(NOON, zone="rare")])).collect():
+    readings = timed_frame(spark, [*rows, reading(NOON, zone="rare")])
+    for zone, _, _, cluster, _ in zone_profiles.cluster_zones(readings).collect():
         clusters[cluster].add(zone.partition("/")[0])
     assert sorted(clusters) == list(range(5))
     assert sorted(map(list, clusters.values())) == sorted([str(peak)] for peak in peaks)
@@ -120,8 +129,12 @@ def test_every_zone_is_nearest_to_the_mean_of_its_own_cluster(spark, request, da
         rows = by_zone[row.zone]
         mean = statistics.fmean(value for _, value in rows)
         assert (row.readings, row.avg_congestion) == (len(rows), pytest.approx(mean))
-        profiles[row.zone] = [statistics.fmean([v for h, v in rows if h == hour] or [mean]) - mean for hour in range(24)]
-    centres = {c: np.mean([profiles[r.zone] for r in found if r.cluster == c], axis=0) for c in {r.cluster for r in found}}
+        by_hour = [[value for at, value in rows if at == hour] for hour in range(24)]
+        profiles[row.zone] = [statistics.fmean(values or [mean]) - mean for values in by_hour]
+    centres = {
+        cluster: np.mean([profiles[row.zone] for row in found if row.cluster == cluster], axis=0)
+        for cluster in {row.cluster for row in found}
+    }
     assert len(centres) == min(5, len(found))
     for row in found:
         distances = {cluster: math.dist(profiles[row.zone], centre) for cluster, centre in centres.items()}

@@ -64,7 +64,8 @@ def test_a_sync_makes_the_tables_equal_and_a_second_finds_nothing(spark, work, a
     database, target = work.serving()
     database.replace(data.read("served_kpis"), target)
     kpi_table = data.register("stored_kpis", work)
-    assert {row.action for row in sync_kpis(spark, kpi_table, database, target).collect()} == {"insert", "update", "delete"}
+    changes = sync_kpis(spark, kpi_table, database, target)
+    assert {row.action for row in changes.collect()} == {"insert", "update", "delete"}
     assert_rows(database.read_kpis(spark, target), data.read("stored_kpis"))
     assert sync_kpis(spark, kpi_table, database, target).isEmpty()
 

@@ -32,27 +32,33 @@ def components(nodes, links) -> dict:
 
 @pytest.fixture(scope="module")
 def cameras():
-    """Scattered roads, crowds of several sizes, a shared mast, the pole, the date line, and crowds just in and out of reach."""
+    """Scattered roads, crowds, a shared mast, the pole, the date line, and crowds just in and out of reach."""
     rng = random.Random(3)
 
     def crowd(count, latitude, longitude, metres):
         return [
-            (latitude + rng.uniform(0, metres) * METRE, longitude + rng.uniform(0, metres) * METRE) for _ in range(count)
+            (latitude + rng.uniform(0, metres) * METRE, longitude + rng.uniform(0, metres) * METRE)
+            for _ in range(count)
         ]
 
-    places = crowd(150, 48, 11, 6000) + crowd(80, 48.01, 11.01, 40) + crowd(30, 48.02, 11.02, 0.5) + [(48.03, 11.03)] * 20
+    places = crowd(150, 48, 11, 6000) + crowd(80, 48.01, 11.01, 40) + crowd(30, 48.02, 11.02, 0.5)
+    places += [(48.03, 11.03)] * 20
     places += [(90 - rng.uniform(0, 900) * METRE, rng.uniform(-180, 180)) for _ in range(20)] + [(90.0, 0.0)]
     places += [(lat, (lon + 180) % 360 - 180) for lat, lon in crowd(30, -17, 179.99, 2500)]
     for index, gap in enumerate((498, 499.5, 500.2, 503)):
         places += crowd(25, 0, index, 10) + crowd(25, (10 + gap) * METRE, index, 10)
     rng.shuffle(places)
-    return [(f"C{n}", f"Z{rng.randrange(300)}", round(lat, 6), round(lon, 6), 2020) for n, (lat, lon) in enumerate(places)]
+    return [
+        (f"C{number}", f"Z{rng.randrange(300)}", round(latitude, 6), round(longitude, 6), 2020)
+        for number, (latitude, longitude) in enumerate(places)
+    ]
 
 
 def test_nearest_cameras(spark, cameras):
     expected = []
     for camera in cameras:
-        others = sorted((round(d, 3), o[0], d) for o in cameras if o is not camera and (d := distance(camera, o)) <= 1000)
+        distances = {other[0]: distance(camera, other) for other in cameras if other is not camera}
+        others = sorted((round(d, 3), other, d) for other, d in distances.items() if d <= 1000)
         expected += [(camera[0], rank, other, d) for rank, (_, other, d) in enumerate(others[:3], 1)]
     found = proximity.nearest_cameras(frame(spark, CAMERA, cameras)).collect()
     assert {row[:3]: pytest.approx(row[3], abs=1e-6) for row in found} == {row[:3]: row[3] for row in expected}

@@ -75,7 +75,9 @@ JOBS = {
     "stream_camera_state": Job(
         lambda s, data, out, o: [monitoring.keep_camera_state(s, data.read("cameras"), out, o)], in_order=False
     ),
-    "stream_silent_cameras": Job(lambda s, data, out, o: [monitoring.keep_silent_cameras(s, data.read("cameras"), out, o)]),
+    "stream_silent_cameras": Job(
+        lambda s, data, out, o: [monitoring.keep_silent_cameras(s, data.read("cameras"), out, o)]
+    ),
     "stream_baseline_deviation": Job(
         lambda s, data, out, o: [kpis.keep_baseline_deviation(record_readings(s), data.read("stored_kpis"), out, o)],
         in_order=False,
@@ -139,9 +141,11 @@ def test_landing_is_exactly_once_across_a_replay(spark, work, awkward):
         wait_for(landing.land_records(feed.stream(), work.folder("raw"), feed.options))
         feed.forget_last_commit()
     # What a task leaves behind when its executor is lost.
-    next(Path(work.folder("raw")).glob("*/*/intact=true")).joinpath("part-stray.txt").write_bytes(payload(reading(NOON)))
+    hour_folder = next(Path(work.folder("raw")).glob("*/*/intact=true"))
+    (hour_folder / "part-stray.txt").write_bytes(payload(reading(NOON)))
 
-    assert_rows(landing.read_landed(spark, work.folder("raw")), run_in_duckdb(awkward, sql.statement("stream_land_raw")))
+    expected = run_in_duckdb(awkward, sql.statement("stream_land_raw"))
+    assert_rows(landing.read_landed(spark, work.folder("raw")), expected)
     landing.register_landed_readings(spark, work.folder("raw"), work.table("raw"))
     sent = record_readings(Dataset(spark, awkward).read("stream_records"))
     assert_rows(timed(spark.table(work.table("raw"))), sent.select(*READING.names, "event_time"))
@@ -202,7 +206,8 @@ def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, work):
     feed.add([reading(NOON)])
     wait_for(kpis.keep_hourly_congestion(timed(feed.stream()), work.table("hourly"), feed.options))
     with pytest.raises(StreamingQueryException, match="does not follow"):
-        wait_for(kpis.keep_hourly_congestion(timed(feed.stream()), work.table("hourly"), StreamOptions(work.folder("new"))))
+        fresh = StreamOptions(work.folder("fresh"))
+        wait_for(kpis.keep_hourly_congestion(timed(feed.stream()), work.table("hourly"), fresh))
     assert spark.table(work.table("hourly")).agg(F.sum("readings")).first()[0] == 1
 
 

@@ -101,7 +101,7 @@ def test_maintenance_compacts_and_expires_without_deleting(spark, work):
 
 
 def test_compacting_keeps_the_partitions(spark, table):
-    Table(spark, table.name).compact()
+    Table(spark, table.name).compact(files=2)
     table.upsert(kpi_frame(spark, CHANGES))
     assert_rows(table.read(), MERGED)
 
