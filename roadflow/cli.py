@@ -8,7 +8,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,9 @@ from roadflow.functions.levels import ALERT_ABOVE
 from roadflow.jobs import ingest, maintenance, reporting, serving
 from roadflow.jobs.chain import ChainSettings, run_chain
 from roadflow.jobs.kpi_table import KpiRefresh, backfill_kpis, read_kpis, read_raw_readings, rebuild_kpis
-from roadflow.operators.feed import line_readings
+from roadflow.models.hour_ahead import train_congestion_model
+from roadflow.operators.feed import line_readings, record_readings
+from roadflow.operators.forecasts import hourly_history
 from roadflow.operators.readings import conform
 from roadflow.schemas import STREAM_RECORD
 from roadflow.session import open_session
@@ -27,6 +29,7 @@ from roadflow.sources.exports import write_report
 from roadflow.sources.files import read_numbered_lines, watch_lines
 from roadflow.sources.records import watch_records
 from roadflow.sources.tables import Table, read_table
+from roadflow.streaming import jams, monitoring
 from roadflow.streaming import kpis as live
 from roadflow.streaming.landing import land_records, register_landed_readings
 from roadflow.streaming.runner import StreamOptions, wait_for
@@ -43,6 +46,9 @@ _OPTION_HELP = {
     "connections": "how many tasks may talk to the database at once",
     "output": "a folder to save the result in as CSV; without one, the first rows are shown",
     "start_from": "a raw table to begin both tables anew from",
+    "day": "merge just this arrival day, such as 2025-03-17",
+    "test_from": "the first day that is held out for testing, such as 2025-03-13",
+    "model_folder": "where the model is stored; training needs a new folder",
 }
 
 _COMMANDS: dict[str, Callable[..., None]] = {}
@@ -129,13 +135,16 @@ def backfill(spark: SparkSession, raw_table: str, kpi_table: str) -> None:
 
 @_command
 def refresh(
-    spark: SparkSession, record_folder: str, day: str, kpi_table: str, ledger_table: str, start_from: str = ""
+    spark: SparkSession, record_folder: str, kpi_table: str, ledger_table: str, start_from: str = "", day: str = ""
 ) -> None:
-    """Merge the stream records that arrived on one day, such as 2025-03-17, into the KPI table."""
-    job = KpiRefresh(spark, kpi_table, ledger_table)
+    """Merge the stream records that have arrived since the last refresh into the KPI table."""
+    job, records = KpiRefresh(spark, kpi_table, ledger_table), spark.read.schema(STREAM_RECORD).parquet(record_folder)
     if start_from:
         job.start_from(read_raw_readings(spark, start_from))
-    job.merge_day(spark.read.schema(STREAM_RECORD).parquet(record_folder), date.fromisoformat(day))
+    if day:
+        job.merge_day(records, date.fromisoformat(day))
+    else:
+        job.catch_up(records)
 
 
 @_command
@@ -223,6 +232,52 @@ def live_hourly(
     wait_for(live.keep_hourly_congestion(readings, hourly_table, _stream_options(checkpoint, interval_seconds)))
 
 
+@_command
+def live_monitor(
+    spark: SparkSession, source: str, camera_table: str, database: str, checkpoint: str, interval_seconds: float = 0
+) -> None:
+    """Keep the tables feed_metrics, camera_state and silent_cameras of a catalog database current."""
+    records, fleet = watch_records(spark, source), read_table(spark, camera_table)
+    options = _stream_options(checkpoint, interval_seconds)
+    wait_for(
+        monitoring.keep_feed_metrics(records, f"{database}.feed_metrics", options.for_output("metrics")),
+        monitoring.keep_camera_state(records, fleet, f"{database}.camera_state", options.for_output("state")),
+        monitoring.keep_silent_cameras(records, fleet, f"{database}.silent_cameras", options.for_output("silent")),
+    )
+
+
+@_command
+def live_jams(spark: SparkSession, source: str, database: str, checkpoint: str, interval_seconds: float = 0) -> None:
+    """Keep the tables sliding_congestion, congestion_sessions and critical_readings of a catalog database current."""
+    readings, options = record_readings(watch_records(spark, source)), _stream_options(checkpoint, interval_seconds)
+    wait_for(
+        live.keep_sliding_congestion(readings, f"{database}.sliding_congestion", options.for_output("sliding")),
+        jams.keep_congestion_sessions(readings, f"{database}.congestion_sessions", options.for_output("sessions")),
+        jams.keep_confirmed_jams(readings, f"{database}.critical_readings", options.for_output("confirmed")),
+    )
+
+
+@_command
+def train(spark: SparkSession, raw_table: str, test_from: str, model_folder: str) -> None:
+    """Train, test and save the model of the next hour's congestion."""
+    hourly = hourly_history(read_raw_readings(spark, raw_table))
+    train_congestion_model(hourly, datetime.fromisoformat(test_from).replace(tzinfo=UTC), model_folder)
+
+
+@_command
+def live_forecasts(
+    spark: SparkSession,
+    source: str,
+    model_folder: str,
+    forecast_table: str,
+    checkpoint: str,
+    interval_seconds: float = 0,
+) -> None:
+    """Keep each zone's forecast for the next hour current, from a saved model."""
+    readings, options = record_readings(watch_records(spark, source)), _stream_options(checkpoint, interval_seconds)
+    wait_for(live.keep_forecasts(readings, model_folder, forecast_table, options))
+
+
 @_command
 def maintain(spark: SparkSession, table: str, keep_versions: int = 3) -> None:
     """Compact a table if it needs it, expire its old versions, and print their folders."""

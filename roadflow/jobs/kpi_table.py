@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.levels import ALERT_ABOVE
@@ -28,8 +28,11 @@ _FIRST_DELIVERY = "rebuild"
 
 
 def read_raw_readings(spark: SparkSession, raw_table: str) -> DataFrame:
-    """The readings of a raw catalog table that have a readable timestamp."""
-    return timed(conform(read_table(spark, raw_table)))
+    """The readings of a catalog table that have a readable timestamp. Those of a curated table are already parsed."""
+    raw = read_table(spark, raw_table)
+    if ("event_time", "timestamp") in raw.dtypes:
+        return raw.dropna(subset=["event_time"])
+    return timed(conform(raw))
 
 
 def read_kpis(spark: SparkSession, kpi_table: str) -> DataFrame:
@@ -99,18 +102,26 @@ class KpiRefresh:
         self.ledger.replace(window_totals(readings).withColumn("delivery", F.lit(_FIRST_DELIVERY)))
         self.kpis.replace(kpis_from_totals(self.ledger.read()))
 
-    def merge_day(self, records: DataFrame, day: date) -> None:
+    def merge_day(self, records: DataFrame, day: date, mark: str | None = None) -> None:
         """Merge in the records that arrived on one UTC day, whatever days their readings are dated."""
-        start, end = (F.lit(midnight).cast("timestamp") for midnight in (day, day + DAY))
-        arrived = records.where((F.col("arrival_time") >= start) & (F.col("arrival_time") < end))
+        arrived = records.where(_arrived_since(day) & ~_arrived_since(day + DAY))
         with cached(window_totals(record_readings(arrived))) as totals:
             self.ledger.overwrite_partitions(totals.withColumn("delivery", F.lit(day.isoformat())))
             entries = self.ledger.read_partitions_of(totals)
             touched = join_on_key(entries, totals.select(*ZONE_WINDOW), ZONE_WINDOW, "left_semi")
-            self.kpis.upsert(kpis_from_totals(add_up(touched)))
+            self.kpis.upsert(kpis_from_totals(add_up(touched)), mark=mark)
         log.info("merged the records of %s into %s", day, self.kpis.name)
 
-    def merge_all(self, records: DataFrame) -> None:
-        """Merge in every arrival day that ``records`` has, oldest first."""
+    def catch_up(self, records: DataFrame) -> None:
+        """Merge in each arrival day, oldest first, from where the last catch-up ended.
+
+        The last day that it merged is taken again, since more of it may have arrived since.
+        """
+        if last_day := self.kpis.mark():
+            records = records.where(_arrived_since(date.fromisoformat(last_day)))
         for (day,) in sorted(records.select(F.to_date("arrival_time")).distinct().collect()):
-            self.merge_day(records, day)
+            self.merge_day(records, day, mark=day.isoformat())
+
+
+def _arrived_since(day: date) -> Column:
+    return F.col("arrival_time") >= F.lit(day).cast("timestamp")

@@ -129,4 +129,6 @@ def with_latest_so_far(rows: DataFrame, order: Sequence[str], time: str, name: s
         carried.append(max((value for value in (carried[-1], latest.get(index)) if value is not None), default=None))
     before_range = F.timestamp_micros(F.from_json(F.lit(json.dumps(carried)), "array<bigint>")[F.col("range")])
     earlier = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return ranged.withColumn(name, F.greatest(before_range, F.max(time).over(earlier))).drop("range")
+    # Hashing the range numbers would put several ranges into some tasks and none into others.
+    one_range_per_task = ranged.repartitionById(len(carried), "range")
+    return one_range_per_task.withColumn(name, F.greatest(before_range, F.max(time).over(earlier))).drop("range")

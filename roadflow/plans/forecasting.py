@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,8 @@ from roadflow.operators import forecasts
 from roadflow.sources.dataset import Dataset, Workspace
 
 # The readings end, and the live stream begins, at the origin. Models are tested on the four days before it.
-FORECAST_ORIGIN = datetime(2025, 3, 17, tzinfo=timezone.utc)
-TEST_FROM = datetime(2025, 3, 13, tzinfo=timezone.utc)
+FORECAST_ORIGIN = datetime(2025, 3, 17, tzinfo=UTC)
+TEST_FROM = datetime(2025, 3, 13, tzinfo=UTC)
 
 
 def _hourly(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ def stream_deduplicate(spark: SparkSession, data_folder: str) -> DataFrame:
     """The records that are no producer retries."""
     data, work, options = _prepare(spark, data_folder)
     wait_for(landing.drop_retries(data.stream("stream_records"), work.table("records"), options))
-    return Table(spark, work.table("records"), landing.KEPT_RECORDS).read()
+    return Table(spark, work.table("records")).read()
 
 
 def stream_zone_kpis(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -99,21 +99,21 @@ def stream_congestion_sessions(spark: SparkSession, data_folder: str) -> DataFra
     """How long each camera kept seeing critical congestion, one row per session."""
     data, work, options = _prepare(spark, data_folder)
     wait_for(jams.keep_congestion_sessions(timed(data.stream("readings")), work.table("sessions"), options))
-    return Table(spark, work.table("sessions"), jams.SESSIONS).read()
+    return Table(spark, work.table("sessions")).read()
 
 
 def stream_confirmed_jams(spark: SparkSession, data_folder: str) -> DataFrame:
     """The critical readings that a second camera of the zone confirmed within five minutes."""
     data, work, options = _prepare(spark, data_folder)
     wait_for(jams.keep_confirmed_jams(record_readings(data.stream("stream_records")), work.table("critical"), options))
-    return Table(spark, work.table("critical"), jams.CRITICAL_READINGS).read().dropna(subset=["confirmed_at"])
+    return Table(spark, work.table("critical")).read().dropna(subset=["confirmed_at"])
 
 
 def stream_feed_metrics(spark: SparkSession, data_folder: str) -> DataFrame:
     """Records, bytes, rejects and clock faults per shard and five minutes."""
     data, work, options = _prepare(spark, data_folder)
     wait_for(monitoring.keep_feed_metrics(data.stream("stream_records"), work.table("metrics"), options))
-    return Table(spark, work.table("metrics"), monitoring.FEED_METRICS).read()
+    return Table(spark, work.table("metrics")).read()
 
 
 def stream_camera_state(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -121,7 +121,7 @@ def stream_camera_state(spark: SparkSession, data_folder: str) -> DataFrame:
     data, work, options = _prepare(spark, data_folder)
     records, cameras = data.stream("stream_records"), data.read("cameras")
     wait_for(monitoring.keep_camera_state(records, cameras, work.table("state"), options))
-    return Table(spark, work.table("state"), monitoring.PER_CAMERA).read()
+    return Table(spark, work.table("state")).read()
 
 
 def stream_silent_cameras(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -129,4 +129,4 @@ def stream_silent_cameras(spark: SparkSession, data_folder: str) -> DataFrame:
     data, work, options = _prepare(spark, data_folder)
     records, cameras = data.stream("stream_records"), data.read("cameras")
     wait_for(monitoring.keep_silent_cameras(records, cameras, work.table("silent"), options))
-    return Table(spark, work.table("silent"), monitoring.PER_CAMERA).read()
+    return Table(spark, work.table("silent")).read()

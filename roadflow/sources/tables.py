@@ -15,7 +15,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,9 +74,10 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        """The current rows, without the partition columns."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).drop(*self.layout.partitions)
+        """The current rows, without the partition columns that the catalog shows for the sake of pruning."""
+        rows = read_table(self.spark, self.name)
+        version = self._shown_version()
+        return rows.drop(*self._partition_columns(version)) if version else rows
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the partitions that ``rows`` would fall into."""
@@ -195,7 +196,7 @@ class Table:
             raise ValueError(f"{self.name} is not in the session's catalog")
         previous = self._current() if self.exists() else None
         self.recover()
-        label = f"v{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid4().hex[:8]}"
+        label = f"v{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid4().hex[:8]}"
         version = f"{self.name}__{label}"
         # As a table option, the mode holds whatever the session's own setting is.
         writer = rows.write.options(path=self._folder(label), partitionOverwriteMode="dynamic")
@@ -233,11 +234,16 @@ class Table:
     def _describe(self, name: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
 
+    def _shown_version(self) -> str | None:
+        if "." in self._database:
+            return None
+        shown = self._describe(self.name).get("view_text", "").rpartition(" ")[2]
+        return shown if "__v" in shown else None
+
     def _current(self) -> str:
-        version = self._describe(self.name).get("view_text", "").rpartition(" ")[2]
-        if "__v" not in version:
-            raise ValueError(f"{self.name} was not written by this library and is left alone")
-        return version
+        if version := self._shown_version():
+            return version
+        raise ValueError(f"{self.name} was not written by this library and is left alone")
 
     def _partition_columns(self, version: str) -> list[str]:
         return self._describe(version).get("partition_columns", [])

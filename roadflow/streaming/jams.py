@@ -19,14 +19,14 @@ from roadflow.functions.measures import finite
 from roadflow.functions.times import DAY, HOUR, MINUTE, floor_micros, micros, micros_between, period_start, shifted
 from roadflow.operators.series import in_time_blocks
 from roadflow.session import cached
-from roadflow.sources.tables import Table, by_day, by_hour
+from roadflow.sources.tables import Table, by_hour
 from roadflow.streaming.runner import StreamOptions, once_per_batch
 
 SESSION_GAP = 15 * MINUTE
 CONFIRM_WITHIN = 5 * MINUTE
 
-SESSIONS = by_day("first_time", ("camera_id", "first_time"))
-CRITICAL_READINGS = by_hour("event_time", ("record_id",))
+# This table has a row per reading, far too many to rewrite by the day.
+_CRITICAL_READINGS = by_hour("event_time", ("record_id",))
 
 
 def merge_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -52,7 +52,7 @@ def keep_congestion_sessions(
     Readings in one slot as long as the gap always share a session, so they are folded per slot
     first and a chatty camera weighs no more than any other. A late reading can bridge two sessions.
     """
-    table = Table(readings.sparkSession, table_name, SESSIONS)
+    table = Table(readings.sparkSession, table_name, options.partitioning("first_time", ("camera_id", "first_time")))
 
     def stored_near(pieces: DataFrame) -> DataFrame:
         # Plain bounds on both times let Parquet statistics skip the files of all other days.
@@ -107,7 +107,7 @@ def keep_confirmed_jams(
     readings: DataFrame, table_name: str, options: StreamOptions, within: timedelta = CONFIRM_WITHIN
 ) -> StreamingQuery:
     """Keep the critical readings of decoded records in a table, with ``confirmed_at`` set once they are confirmed."""
-    table = Table(readings.sparkSession, table_name, CRITICAL_READINGS)
+    table = Table(readings.sparkSession, table_name, _CRITICAL_READINGS)
     columns = ("record_id", "camera_id", "zone", "event_time")
 
     def stored_near(batch: DataFrame) -> DataFrame:

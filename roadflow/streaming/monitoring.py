@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.functions.times import KPI_WINDOW, interval_text, micros, micros_between, seconds_between
 from roadflow.operators.feed import decode_keyed_records, is_early, is_late, record_readings
 from roadflow.operators.quality import SILENCE_LIMIT
-from roadflow.sources.tables import Table, by_day, by_hash
+from roadflow.sources.tables import Table, by_hash
 from roadflow.streaming.runner import StreamOptions, for_each_batch, upsert_into
 
-FEED_METRICS = by_day("window_start", ("shard", "window_start"))
-PER_CAMERA = by_hash("camera_id")
+_PER_CAMERA = by_hash("camera_id")
 
 
 def keep_feed_metrics(records: DataFrame, table_name: str, options: StreamOptions) -> StreamingQuery:
@@ -35,7 +34,8 @@ def keep_feed_metrics(records: DataFrame, table_name: str, options: StreamOption
         )
     )
     rows = metrics.select("shard", F.col("window.start").alias("window_start"), *metrics.columns[2:])
-    return upsert_into(Table(records.sparkSession, table_name, FEED_METRICS), rows, options)
+    table = Table(records.sparkSession, table_name, options.partitioning("window_start", ("shard", "window_start")))
+    return upsert_into(table, rows, options)
 
 
 def keep_camera_state(
@@ -55,7 +55,7 @@ def keep_camera_state(
         .select("camera_id", "newest.*")
     )
     positions = cameras.select("camera_id", "latitude", "longitude")
-    table = Table(records.sparkSession, table_name, PER_CAMERA)
+    table = Table(records.sparkSession, table_name, _PER_CAMERA)
     return upsert_into(table, newest, options, lambda batch: batch.join(positions, "camera_id", "left"))
 
 
@@ -81,7 +81,7 @@ def keep_silent_cameras(
 
     A camera falls silent without any record of its own, so each batch looks at all keys.
     """
-    table = Table(records.sparkSession, table_name, PER_CAMERA)
+    table = Table(records.sparkSession, table_name, _PER_CAMERA)
     heard = records.groupBy(F.col("partition_key").alias("camera_id")).agg(F.max("arrival_time").alias("last_heard"))
 
     def update(batch: DataFrame, _: int) -> None:

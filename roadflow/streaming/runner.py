@@ -8,7 +8,7 @@ set to 2036 would close every window. Then the target table itself holds running
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from uuid import uuid4
@@ -20,7 +20,7 @@ from roadflow.functions.times import HOUR, interval_text
 from roadflow.operators.joins import join_on_key
 from roadflow.operators.kpis import add_up
 from roadflow.session import cached
-from roadflow.sources.tables import Table
+from roadflow.sources.tables import Layout, Table, by_day
 
 
 @dataclass(frozen=True)
@@ -29,12 +29,14 @@ class StreamOptions:
 
     ``checkpoint`` is a shared folder of the stream's own. With an ``interval`` the stream runs
     until it is stopped and buffers that long between batches; without one it catches up and ends.
-    ``shard_lag`` is how far one shard may be read behind another, in arrival time.
+    ``shard_lag`` is how far one shard may be read behind another, in arrival time. A batch rewrites
+    the partitions that it touches, so large feeds should use ``by_hour`` as their ``partitioning``.
     """
 
     checkpoint: str
     interval: timedelta | None = None
     shard_lag: timedelta = HOUR
+    partitioning: Callable[[str, Sequence[str]], Layout] = by_day
 
     def for_output(self, name: str) -> StreamOptions:
         """The options for one of several queries of a job, each of which needs its own checkpoint."""

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # Tests run many short plans, which the optimising compiler would never pay back.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     session = open_session("roadflow-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

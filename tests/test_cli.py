@@ -9,6 +9,7 @@ from roadflow.cli import main
 from roadflow.jobs.kpi_table import read_kpis
 from roadflow.plans import sql
 from roadflow.sources.dataset import Dataset
+from roadflow.sources.tables import Table
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -56,7 +57,7 @@ def test_from_the_stream_to_the_database_step_by_step_and_as_one_chain(spark, wo
 def test_daily_refresh_and_live_kpis(spark, work, run, source, small):
     tables = {"record_folder": source, "kpi_table": work.table("kpis"), "ledger_table": work.table("ledger")}
     run("refresh", day="2025-03-17", start_from=Dataset(spark, small).register("readings", work), **tables)
-    run("refresh", day="2025-03-18", **tables)
+    run("refresh", **tables)
     assert_matches_sql(read_kpis(spark, work.table("kpis")), small, sql.statement("kpi_incremental_refresh"))
 
     folders = {"set_aside_folder": work.folder("aside"), "checkpoint": work.folder("checkpoint")}
@@ -64,6 +65,21 @@ def test_daily_refresh_and_live_kpis(spark, work, run, source, small):
     assert_matches_sql(read_kpis(spark, work.table("live")), small, sql.statement("stream_zone_kpis"))
 
 
+def test_monitoring_jams_and_forecasts(spark, work, run, source, small):
+    data = Dataset(spark, small)
+    shared = {"source": source, "database": work.database}
+    run("live-monitor", camera_table=data.register("cameras", work), checkpoint=work.folder("monitor"), **shared)
+    for name in ("feed_metrics", "camera_state", "silent_cameras"):
+        assert_matches_sql(Table(spark, work.table(name)).read(), small, sql.statement(f"stream_{name}"))
+
+    run("live-jams", checkpoint=work.folder("jams"), **shared)
+    run("train", raw_table=data.register("readings", work), test_from="2025-03-13", model_folder=work.folder("model"))
+    folders = {"model_folder": work.folder("model"), "checkpoint": work.folder("scoring")}
+    run("live-forecasts", source=source, forecast_table=work.table("forecasts"), **folders)
+    for name in ("sliding_congestion", "congestion_sessions", "critical_readings", "forecasts"):
+        assert not spark.table(work.table(name)).isEmpty()
+
+
 def test_a_ready_made_query_is_saved_as_csv(run, small, tmp_path):
     run("query", name="report_critical_zones", data_folder=small, output=tmp_path)
     assert next(tmp_path.glob("*.csv")).read_text().startswith('"zone","critical_events"\n')

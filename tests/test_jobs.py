@@ -4,6 +4,7 @@ import csv
 import logging
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -104,8 +105,8 @@ def test_refresh_survives_repeats_any_order_and_a_stop(spark, work, monkeypatch)
     refresh.start_from(timed_frame(spark, [reading(NOON, 0.9), reading(NOON, 0.9), reading(NOON - DAY)]))
     untouched = {path for path in refresh.kpis.read().inputFiles() if "2025-03-16" in path}
 
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "upsert", lambda *_: 1 / 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "upsert", Mock(side_effect=InterruptedError))
         refresh.merge_day(records, date(2025, 3, 19))
     for day in (19, 18, 19):
         refresh.merge_day(records, date(2025, 3, day))
@@ -113,6 +114,18 @@ def test_refresh_survives_repeats_any_order_and_a_stop(spark, work, monkeypatch)
     assert untouched <= set(refresh.kpis.read().inputFiles())
 
 
+def test_catching_up_resumes_at_the_last_day_and_takes_the_rest_of_it(spark, work, monkeypatch):
+    sent = [(n, "shard", "C0", NOON + days * DAY, payload(reading(NOON))) for n, days in enumerate((0, 1, 1, 2))]
+    refresh = KpiRefresh(spark, work.table("kpis"), work.table("ledger"))
+    refresh.catch_up(frame(spark, STREAM_RECORD, sent[:2]))
+
+    merge_day = Mock(wraps=refresh.merge_day)
+    monkeypatch.setattr(refresh, "merge_day", merge_day)
+    refresh.catch_up(frame(spark, STREAM_RECORD, sent))
+    assert [call.kwargs["mark"] for call in merge_day.call_args_list] == ["2025-03-18", "2025-03-19"]
+    assert_rows(refresh.kpis.read(), [kpi(NOON, vehicles=40)])
+
+
 @pytest.fixture
 def raw_folder(tmp_path):
     # Made-up lines, two of them deliberately broken.
@@ -159,6 +172,8 @@ def test_curated_readings_lie_by_day_and_apart_from_the_quarantine(spark, work):
         ingest.curate_readings(frame(spark, READING, rows), work.table("curated"), work.table("quarantine"))
     assert_rows(spark.table(work.table("curated")).select("event_day"), [(date(2025, 3, 17),), (date(2025, 3, 18),)])
     assert_rows(spark.table(work.table("quarantine")).select("verdict"), [("bad_congestion",), ("bad_time",)])
+    rebuild_kpis(spark, work.table("curated"), work.table("kpis"), work.folder("alerts"))
+    assert_rows(read_kpis(spark, work.table("kpis")), [kpi(NOON), kpi(NOON + DAY, None)])
 
 
 def test_camera_sheets_are_read_from_files_and_merging_twice_alters_nothing(spark, work, tmp_path):
@@ -185,8 +200,8 @@ def test_the_chain_gives_the_same_outputs_after_a_stop_at_any_stage(spark, work,
     )
     records = Dataset(spark, small).stream("stream_records")
     for stage in ("register_landed_readings", "rebuild_kpis", "publish_kpis", "save_reports"):
-        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(chain, stage, lambda *_: 1 / 0)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(chain, stage, Mock(side_effect=InterruptedError))
             chain.run_chain(records, settings)
     chain.run_chain(records, settings)
 

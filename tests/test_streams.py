@@ -22,7 +22,7 @@ from roadflow.sources.dataset import TABLES, Dataset, Workspace
 from roadflow.sources.exports import read_alerts
 from roadflow.sources.files import watch_lines
 from roadflow.sources.records import watch_parquet
-from roadflow.sources.tables import Table
+from roadflow.sources.tables import Table, by_day, by_hour
 from roadflow.streaming import jams, kpis, landing, monitoring
 from roadflow.streaming.runner import StreamOptions, wait_for
 from tests.compare import assert_rows, run_in_duckdb
@@ -192,12 +192,14 @@ def test_records_that_do_not_count_are_set_aside_with_a_reason(spark, work):
     assert_rows(reasons, [("early",), ("late",), ("bad_time",), ("malformed",)])
 
 
-def test_a_late_reading_bridges_two_sessions_across_midnight(spark, work):
+@pytest.mark.parametrize("partitioning", [by_day, by_hour])
+def test_a_late_reading_bridges_two_sessions_across_midnight(spark, work, partitioning):
     feed, midnight = Feed(work, READING), NOON + 12 * HOUR
     feed.add([reading(midnight - 15 * MINUTE, 0.9), reading(midnight + 15 * MINUTE, 0.95)])
     feed.add([reading(midnight, 0.86)])
-    wait_for(jams.keep_congestion_sessions(timed(feed.stream()), work.table("sessions"), feed.options))
-    sessions = Table(spark, work.table("sessions"), jams.SESSIONS).read()
+    options = StreamOptions(work.folder("checkpoint"), partitioning=partitioning)
+    wait_for(jams.keep_congestion_sessions(timed(feed.stream()), work.table("sessions"), options))
+    sessions = Table(spark, work.table("sessions")).read()
     assert_rows(sessions, [("C0", midnight - 15 * MINUTE, midnight + 15 * MINUTE, 3, 0.95)])
 
 
@@ -219,5 +221,6 @@ def test_a_stream_with_an_interval_keeps_running(spark, work):
             feed.add(records((NOON, reading(NOON))))
             query.processAllAvailable()
             assert landing.read_landed(spark, work.folder("raw")).count() == sent
+        assert sum(p.observedMetrics["landed"].records for p in query.recentProgress if p.numInputRows) == 2
     finally:
         query.stop()
