@@ -17,7 +17,7 @@ from roadflow import plans
 from roadflow.functions.levels import ALERT_ABOVE
 from roadflow.jobs import ingest, maintenance, reporting, serving
 from roadflow.jobs.chain import ChainSettings, run_chain
-from roadflow.jobs.kpi_table import KpiRefresh, backfill_kpis, read_kpis, read_raw_readings, rebuild_kpis
+from roadflow.jobs.kpi_table import KpiRefresh, backfill_kpis, export_alerts, read_kpis, read_raw_readings, rebuild_kpis
 from roadflow.models.hour_ahead import train_congestion_model
 from roadflow.operators.feed import line_readings, record_readings
 from roadflow.operators.forecasts import hourly_history
@@ -127,6 +127,12 @@ def rebuild(
     rebuild_kpis(spark, raw_table, kpi_table, alert_folder, hourly_table or None, threshold)
 
 
+@_command
+def alerts(spark: SparkSession, kpi_table: str, alert_folder: str) -> None:
+    """Export the critical windows of the KPI table again, as after a backfill, refresh or rollback."""
+    export_alerts(spark, kpi_table, alert_folder)
+
+
 @_command
 def backfill(spark: SparkSession, raw_table: str, kpi_table: str) -> None:
     """Recompute the windows of the raw readings and upsert them, keeping older history."""

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from roadflow.sources.tables import sql_text
+from roadflow.sources.tables import sql_name, sql_text
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ def create_governed_views(
             if not group.columns.get(source):
                 spark.sql(f"DROP VIEW IF EXISTS {view}")
                 continue
-            columns = ", ".join(f"`{name.replace('`', '``')}`" for name in group.columns[source])
+            columns = ", ".join(map(sql_name, group.columns[source]))
             rows = "" if group.all_zones else f" WHERE zone IN ({granted})"
             spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table}{rows}")
             views[group.name, source] = view

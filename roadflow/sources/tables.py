@@ -6,13 +6,14 @@ An *upsert* rewrites only the partitions that it touches. It stages them first a
 the catalog, so that whoever writes next can finish an upsert that was cut short.
 
 Everything is ordinary Spark SQL on the session's catalog. A table takes one writer at a time.
-Catalogs with a table format of their own replace atomically by themselves, and are left to it.
+Catalogs with a table format of their own replace tables by themselves, and are left to it.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -32,12 +33,14 @@ _PREVIOUS = "roadflow.previous"
 _MARK = "roadflow.mark"
 _PENDING = "roadflow.pending"
 
+_VERSION_SUFFIX = r"__v\d{8}_\d{6}_[0-9a-f]{8}"
+
 
 @dataclass(frozen=True)
 class Layout:
     """The columns that identify a table's rows, and its partition columns as SQL over a row.
 
-    Upserts rewrite whole values of the first partition column, which must follow from the key.
+    Upserts rewrite whole values of the first partition column, so a key must always stay in the same one.
     """
 
     key: Sequence[str] = ()
@@ -59,15 +62,38 @@ def by_hash(key: str, buckets: int = 8) -> Layout:
     return Layout((key,), {"bucket": f"pmod(hash({key}), {buckets})"})
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """``name`` as a quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Any table or view by its catalog name. A failure is logged, and fails the job."""
+    try:
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+    except Exception:
+        log.exception("cannot read table %s", name)
+        raise
+
+
 class Table:
     """A table named ``table`` or ``database.table``; ``catalog.database.table`` can be read and replaced only."""
 
     def __init__(self, spark: SparkSession, name: str, layout: Layout | None = None):
-        database, _, self._short_name = name.removeprefix("spark_catalog.").rpartition(".")
-        self._database = database or spark.catalog.currentDatabase()
+        name = name.removeprefix("spark_catalog.")
+        if "." not in name:
+            name = f"{spark.catalog.currentDatabase()}.{name}"
+        self._in_other_catalog = name.count(".") > 1
         self.spark = spark
-        self.name = f"{self._database}.{self._short_name}"
+        self.name = name if self._in_other_catalog else name.lower()
         self.layout = layout or Layout()
+        self._database, _, self._short_name = self.name.rpartition(".")
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -80,7 +106,7 @@ class Table:
         return rows.drop(*self._partition_columns(version)) if version else rows
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the partitions that ``rows`` would fall into."""
+        """For writers: the stored rows of just the partitions that ``rows`` would fall into."""
         self.recover()
         return self._read_partitions(self._partitions_of(rows))
 
@@ -89,7 +115,7 @@ class Table:
 
         ``mark`` names the input that the table now includes, and is stored in the same step.
         """
-        if "." in self._database and mark is None:
+        if self._in_other_catalog and mark is None:
             rows.writeTo(self.name).createOrReplace()
         else:
             self._publish(self._with_partitions(rows), list(self.layout.partitions), mark)
@@ -100,10 +126,10 @@ class Table:
         Both may be derived from the table itself. Nothing is stored unless all of it, and the
         ``mark``, will be.
         """
-        if not self.exists():
-            self.replace(changes, mark)
+        version = self._writable_version()
+        if version is None:
+            self._publish(self._with_partitions(changes), list(self.layout.partitions), mark)
             return
-        self.recover()
         key = list(self.layout.key)
         with cached(changes):
             outdated = changes if removed is None else changes.unionByName(removed, allowMissingColumns=True)
@@ -115,40 +141,29 @@ class Table:
                 self.replace(merged(self.read()), mark)
                 return
             touched = self._partitions_of(outdated)
-            if touched:
-                staged = self._with_partitions(merged(self._read_partitions(touched)))
-                writer = staged.write.partitionBy(*self.layout.partitions).options(partitionOverwriteMode="static")
-                writer.parquet(self._folder("staged"), mode="overwrite")
+            if not touched:
+                self._set(version, {_MARK: mark})
+                return
+            staged = self._with_partitions(merged(self._read_partitions(touched)))
+            writer = staged.write.partitionBy(*self.layout.partitions).options(partitionOverwriteMode="static")
+            writer.parquet(self._folder("staged"), mode="overwrite")
         may_be_emptied = [] if removed is None else touched
-        self._set(self._current(), {_PENDING: json.dumps(may_be_emptied) if touched else None, _MARK: mark})
-        self.recover()
+        self._set(version, {_PENDING: json.dumps(may_be_emptied), _MARK: mark})
+        self._apply_staged(version, may_be_emptied)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, for rows that a rerun can produce again."""
-        if self.exists():
-            self._overwrite(self._current(), self._with_partitions(rows))
+        if version := self._writable_version():
+            self._overwrite(version, self._with_partitions(rows))
         else:
-            self.replace(rows)
+            self._publish(self._with_partitions(rows), list(self.layout.partitions), mark=None)
 
     def recover(self) -> None:
-        """Finish an upsert whose partitions are staged but perhaps not all in place."""
-        if not self.exists():
-            return
-        version = self._current()
-        pending = self._properties(version).get(_PENDING)
-        if pending is None:
-            return
-        staged = self.spark.read.schema(self.spark.table(version).schema).parquet(self._folder("staged"))
-        self._overwrite(version, staged)
-        if may_be_emptied := set(json.loads(pending)):
-            name = self._partition_columns(version)[0]
-            filled = {row[0] for row in staged.select(F.col(name).cast("string")).distinct().collect()}
-            for value in may_be_emptied - filled:
-                self.spark.sql(f"ALTER TABLE {version} DROP IF EXISTS PARTITION ({name} = {sql_text(value)})")
-        self.spark.sql(f"ALTER TABLE {version} UNSET TBLPROPERTIES ('{_PENDING}')")
+        """Finish an upsert whose partitions are staged but perhaps not all in place. Every write does this first."""
+        self._writable_version()
 
     def mark(self) -> str | None:
-        """The mark of the last write that gave one."""
+        """The mark of the last write that gave one, unless the table has been replaced since."""
         return self._properties(self._current()).get(_MARK) if self.exists() else None
 
     def history(self) -> list[str]:
@@ -183,19 +198,16 @@ class Table:
         """
         if keep < 1:
             raise ValueError("the current version must be kept")
-        kept = set(self.history()[:keep])
         listed = self.spark.sql(f"SHOW TABLES IN {self._database} LIKE '{self._short_name}__v*'").collect()
-        expired = sorted({f"{self._database}.{row.tableName}" for row in listed} - kept)
+        versions = {name for row in listed if self._is_version(name := f"{self._database}.{row.tableName}")}
+        expired = sorted(versions - set(self.history()[:keep]))
         folders = [self._describe(version)["location"] for version in expired]
         for version in expired:
             self.spark.sql(f"DROP TABLE {version}")
         return folders
 
     def _publish(self, rows: DataFrame, partition_columns: Sequence[str], mark: str | None) -> None:
-        if "." in self._database:
-            raise ValueError(f"{self.name} is not in the session's catalog")
-        previous = self._current() if self.exists() else None
-        self.recover()
+        previous = self._writable_version()
         label = f"v{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid4().hex[:8]}"
         version = f"{self.name}__{label}"
         # As a table option, the mode holds whatever the session's own setting is.
@@ -208,6 +220,28 @@ class Table:
         self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.name} AS SELECT * FROM {version}")
         log.info("%s now shows %s", self.name, version)
 
+    def _writable_version(self) -> str | None:
+        """The current version, if there is one, with any staged upsert completed."""
+        if self._in_other_catalog:
+            raise ValueError(f"{self.name} is not in the session's catalog, so it can only be read and replaced")
+        if not self.exists():
+            return None
+        version = self._current()
+        if (pending := self._properties(version).get(_PENDING)) is not None:
+            log.warning("finishing an upsert of %s that was cut short", self.name)
+            self._apply_staged(version, json.loads(pending))
+        return version
+
+    def _apply_staged(self, version: str, may_be_emptied: Sequence[str]) -> None:
+        staged = self.spark.read.schema(self.spark.table(version).schema).parquet(self._folder("staged"))
+        self._overwrite(version, staged)
+        if may_be_emptied:
+            name = self._partition_columns(version)[0]
+            filled = {row[0] for row in staged.select(F.col(name).cast("string")).distinct().collect()}
+            for value in set(may_be_emptied) - filled:
+                self.spark.sql(f"ALTER TABLE {version} DROP IF EXISTS PARTITION ({name} = {sql_text(value)})")
+        self.spark.sql(f"ALTER TABLE {version} UNSET TBLPROPERTIES ('{_PENDING}')")
+
     def _overwrite(self, version: str, rows: DataFrame) -> None:
         rows.select(*self.spark.table(version).columns).write.insertInto(version, overwrite=True)
 
@@ -219,6 +253,7 @@ class Table:
         return rows.withColumns(columns).hint("rebalance", *columns)
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values of the first partition column: days, hours or buckets, and so never many."""
         sql = next(iter(self.layout.partitions.values()))
         return sorted(row[0] for row in rows.select(F.expr(sql).cast("string")).distinct().collect())
 
@@ -231,20 +266,23 @@ class Table:
     def _folder(self, label: str) -> str:
         return f"{self.spark.catalog.getDatabase(self._database).locationUri}/{self._short_name}/{label}"
 
-    def _describe(self, name: str) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+    def _is_version(self, name: str) -> bool:
+        return re.fullmatch(re.escape(self.name) + _VERSION_SUFFIX, name) is not None
 
     def _shown_version(self) -> str | None:
-        if "." in self._database:
+        if self._in_other_catalog:
             return None
-        shown = self._describe(self.name).get("view_text", "").rpartition(" ")[2]
-        return shown if "__v" in shown else None
+        shown = self._describe(self.name).get("view_text", "").removeprefix("SELECT * FROM ")
+        return shown if self._is_version(shown) else None
 
     def _current(self) -> str:
         if version := self._shown_version():
             return version
         raise ValueError(f"{self.name} was not written by this library and is left alone")
 
+    def _describe(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
     def _partition_columns(self, version: str) -> list[str]:
         return self._describe(version).get("partition_columns", [])
 
@@ -255,18 +293,3 @@ class Table:
         pairs = ", ".join(f"'{key}' = {sql_text(value)}" for key, value in properties.items() if value is not None)
         if pairs:
             self.spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({pairs})")
-
-
-def sql_text(value: str) -> str:
-    """``value`` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Any table or view by its catalog name. A failure is logged, and fails the job."""
-    try:
-        spark.catalog.refreshTable(name)
-        return spark.table(name)
-    except Exception:
-        log.exception("cannot read table %s", name)
-        raise

@@ -72,6 +72,8 @@ UNUSUAL_PAYLOADS = [
     b'{"lanes": [1, 2.5, "x"], "night": false, "signal": -3, "spare": null, "odd`name": {},'
     b' "timestamp": "2025-03-17 10:00:00"}\n',
     b'{"zone": "12", "camera_id": "true", "status": "[1]", "timestamp": "2025-03-17 10:00:00"}\n',
+    b'{"fans": [{"rpm": 1}, {"RPM": 2.5, "": null, "a b`<c>": [[]], "OBJECT<": 1, "VOID": 1}], "": 1}\n',
+    b'{"probe": {"": null, "a b`<c>": [[]], "OBJECT<": 1, "VOID": 1e400, "select": 0.000001}}\n',
     b'{"lanes": [], "night": true, "signal": -3.0, "health": {"up": null}}\n',
 ]
 

@@ -7,8 +7,10 @@ import pytest
 
 from roadflow.cli import main
 from roadflow.jobs.kpi_table import read_kpis
+from roadflow.operators.kpis import critical_alerts
 from roadflow.plans import sql
 from roadflow.sources.dataset import Dataset
+from roadflow.sources.exports import read_alerts
 from roadflow.sources.tables import Table
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -39,6 +41,8 @@ def test_from_the_stream_to_the_database_step_by_step_and_as_one_chain(spark, wo
 
     run("rebuild", raw_table=raw, kpi_table=kpis, alert_folder=folder("alerts"), threshold=0.1)
     run("roll-back", table=kpis)
+    run("alerts", kpi_table=kpis, alert_folder=folder("alerts"))
+    assert_rows(read_alerts(spark, folder("alerts")), critical_alerts(read_kpis(spark, kpis)))
     run("maintain", table=kpis, keep_versions=1)
     assert capsys.readouterr().out.count("/kpis/v") == 1
     run("backfill", raw_table=raw, kpi_table=kpis)

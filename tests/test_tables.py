@@ -100,6 +100,15 @@ def test_maintenance_compacts_and_expires_without_deleting(spark, work):
     assert maintain(table, keep_versions=2) == []
 
 
+def test_expiry_spares_the_current_version_and_other_tables_whatever_their_names(spark, work):
+    mixed_case, look_alike = Table(spark, work.table("Kpis")), Table(spark, work.table("kpis__vehicles"))
+    for table in (mixed_case, mixed_case, look_alike):
+        table.replace(kpi_frame(spark, OLD))
+    assert len(mixed_case.expire(keep=1)) == 1
+    assert_rows(mixed_case.read(), OLD)
+    assert_rows(look_alike.read(), OLD)
+
+
 def test_compacting_keeps_the_partitions(spark, table):
     Table(spark, table.name).compact(files=2)
     table.upsert(kpi_frame(spark, CHANGES))
@@ -120,3 +129,5 @@ def test_another_catalog_replaces_tables_itself(spark, work):
     for rows in (OLD, CHANGES):
         table.replace(kpi_frame(spark, rows))
         assert_rows(table.read(), rows)
+    with pytest.raises(ValueError, match="only be read and replaced"):
+        table.upsert(kpi_frame(spark, OLD))
