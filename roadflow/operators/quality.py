@@ -12,7 +12,8 @@ from pyspark.sql.types import StringType, StructField
 from roadflow.functions.columns import first_that_applies, holds, is_blank
 from roadflow.functions.levels import CRITICAL, NORMAL, flag_of
 from roadflow.functions.measures import KPI_PLACES, is_finite, rounded
-from roadflow.functions.times import HOUR, micros, micros_between, period_start, read_time, seconds_between
+from roadflow.functions.times import HOUR, MINUTE, micros, micros_between, period_start, read_time, seconds_between
+from roadflow.operators.percentiles import histogram, percentiles_of
 from roadflow.operators.series import consecutive_runs
 
 # How long a camera may send nothing before it counts as down.
@@ -94,6 +95,36 @@ def camera_zone_mismatch(readings: DataFrame, cameras: DataFrame) -> DataFrame:
     )
 
 
+def zone_spelling_variants(readings: DataFrame) -> DataFrame:
+    """The zones that are another spelling of a more common one, which is given as ``usual_spelling``.
+
+    Zones compare exactly everywhere else, so each variant splits readings off its road's KPIs.
+    Spellings count as one if they differ only in case, surrounding spaces or Unicode form.
+    """
+    spellings = readings.where(~is_blank("zone")).groupBy("zone").agg(F.count("*").alias("readings"))
+    most_common_first = Window.partitionBy(F.collate(F.trim("zone"), "UNICODE_CI")).orderBy(F.desc("readings"), "zone")
+    return spellings.withColumn("usual_spelling", F.first("zone").over(most_common_first)).where(
+        F.col("zone") != F.col("usual_spelling")
+    )
+
+
+def camera_clock_offsets(records: DataFrame, tolerance: timedelta = 5 * MINUTE) -> DataFrame:
+    """By how many whole minutes each camera's decoded records are dated ahead of their arrival.
+
+    A reading cannot arrive before it is taken, so a camera is ``ahead`` if its median offset is
+    above the tolerance. It is ``behind`` if even its promptest readings, the 95th percentile, are
+    older than that; a slow link delays only some. Otherwise its clock is ``ok``.
+    """
+    minutes = F.floor(micros_between("arrival_time", "event_time") / micros(MINUTE))
+    offsets = records.where(F.col("camera_id").isNotNull()).withColumn("minutes", minutes)
+    cameras = percentiles_of(histogram(offsets, ["camera_id"], "minutes"), ["camera_id"], "minutes", [5, 50, 95])
+    limit = tolerance / MINUTE
+    clock = first_that_applies({"ahead": F.col("p50") > limit, "behind": F.col("p95") < -limit}, otherwise="ok")
+    return cameras.select(
+        "camera_id", "readings", *[F.col(p).alias(f"{p}_minutes") for p in ("p5", "p50", "p95")], clock.alias("clock")
+    )
+
+
 def camera_outages(readings: DataFrame, cameras: DataFrame, limit: timedelta = SILENCE_LIMIT) -> DataFrame:
     """The stretches between two readings of a camera that are longer than ``limit``.
 

@@ -65,6 +65,11 @@ def speed_percentiles(spark: SparkSession, data_folder: str) -> DataFrame:
     return flow.speed_percentiles(Dataset(spark, data_folder).timed_readings())
 
 
+def travel_time_reliability(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How much longer than in free flow a trip through each zone takes, usually and on a bad day, by hour."""
+    return flow.travel_time_reliability(Dataset(spark, data_folder).timed_readings())
+
+
 def speed_flow_curve(spark: SparkSession, data_folder: str) -> DataFrame:
     """How speed and flow change with congestion in each zone, and where the road carries most."""
     return flow.speed_flow_curve(Dataset(spark, data_folder).read("readings"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import quality
+from roadflow.operators import feed, quality
 from roadflow.sources.dataset import Dataset
 
 
@@ -24,6 +24,16 @@ def camera_zone_mismatch(spark: SparkSession, data_folder: str) -> DataFrame:
     return quality.camera_zone_mismatch(data.read("readings"), data.read("cameras"))
 
 
+def zone_spelling_variants(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The zones that are only another spelling of a more common one, and so split its KPIs."""
+    return quality.zone_spelling_variants(Dataset(spark, data_folder).read("readings"))
+
+
+def camera_clock_offsets(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How far each camera's clock is from the broker's, to find those that need setting."""
+    return quality.camera_clock_offsets(feed.record_readings(Dataset(spark, data_folder).read("stream_records")))
+
+
 def camera_outages(spark: SparkSession, data_folder: str) -> DataFrame:
     """The periods in which a camera sent nothing for more than three hours."""
     data = Dataset(spark, data_folder)
