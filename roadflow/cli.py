@@ -3,6 +3,8 @@
 Each command is a function below. Its parameters become its options, and its docstring its help.
 """
 
+from __future__ import annotations
+
 import argparse
 import inspect
 import logging
@@ -310,7 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        for parameter in list(inspect.signature(function, eval_str=True).parameters.values())[1:]:
             option = {"help": _OPTION_HELP.get(parameter.name)}
             if parameter.annotation is bool:
                 option["action"] = "store_true"

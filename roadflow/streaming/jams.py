@@ -25,6 +25,9 @@ from roadflow.streaming.runner import StreamOptions, once_per_batch
 SESSION_GAP = 15 * MINUTE
 CONFIRM_WITHIN = 5 * MINUTE
 
+# A batch that touches more days than this reads all sessions between the first and the last.
+_DAYS_LISTED_SINGLY = 50
+
 # This table has a row per reading, far too many to rewrite by the day.
 _CRITICAL_READINGS = by_hour("event_time", ("record_id",))
 
@@ -56,11 +59,12 @@ def keep_congestion_sessions(
 
     def stored_near(pieces: DataFrame) -> DataFrame:
         # Plain bounds on both times let Parquet statistics skip the files of all other days.
-        days = pieces.select(floor_micros(F.unix_micros("first_time"), DAY)).distinct().collect()
+        days = [day for (day,) in pieces.select(floor_micros(F.unix_micros("first_time"), DAY)).distinct().collect()]
+        stretches = [(day, day) for day in days] if len(days) <= _DAYS_LISTED_SINGLY else [(min(days), max(days))]
         near_a_day = [
-            (F.col("last_time") >= F.timestamp_micros(F.lit(day - micros(gap))))
-            & (F.col("first_time") <= F.timestamp_micros(F.lit(day + micros(DAY + 2 * gap))))
-            for (day,) in days
+            (F.col("last_time") >= F.timestamp_micros(F.lit(first - micros(gap))))
+            & (F.col("first_time") <= F.timestamp_micros(F.lit(last + micros(DAY + 2 * gap))))
+            for first, last in stretches
         ]
         return table.read().where(reduce(or_, near_a_day, F.lit(False))).join(pieces, "camera_id", "left_semi")
 
@@ -114,8 +118,8 @@ def keep_confirmed_jams(
         slot = period_start("event_time", within)
         around = F.explode(F.array(shifted(slot, -within), slot, shifted(slot, within)))
         slots = batch.select("zone", around.alias("slot")).distinct()
-        slot_ends = F.explode(F.array("slot", shifted("slot", within - timedelta(microseconds=1))))
-        stored = table.read_partitions_of(slots.select(slot_ends.alias("event_time")))
+        hours = F.sequence(period_start("slot", HOUR), shifted("slot", within), F.lit(HOUR))
+        stored = table.read_partitions_of(slots.select(F.explode(hours).alias("event_time")))
         return stored.withColumn("slot", slot).join(slots, ["zone", "slot"], "left_semi")
 
     def changes(batch: DataFrame) -> DataFrame:

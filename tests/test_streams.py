@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import HOUR, MINUTE
+from roadflow.functions.times import DAY, HOUR, MINUTE
 from roadflow.operators.feed import line_readings, record_readings
 from roadflow.operators.readings import timed
 from roadflow.plans import sql
@@ -203,6 +203,22 @@ def test_a_late_reading_bridges_two_sessions_across_midnight(spark, work, partit
     assert_rows(sessions, [("C0", midnight - 15 * MINUTE, midnight + 15 * MINUTE, 3, 0.95)])
 
 
+def test_a_batch_that_spans_many_days_extends_their_sessions(spark, work):
+    feed = Feed(work, READING)
+    for minutes in (0, 15):
+        feed.add([reading(NOON + day * DAY + minutes * MINUTE, 0.9) for day in range(52)])
+    wait_for(jams.keep_congestion_sessions(timed(feed.stream()), work.table("sessions"), feed.options))
+    assert_rows(spark.table(work.table("sessions")).select("readings"), [(2,)] * 52)
+
+
+def test_a_confirmation_may_arrive_batches_and_hours_after_its_reading(spark, work):
+    feed, later = Feed(work), NOON + 100 * MINUTE
+    feed.add(records((NOON, reading(NOON, 0.9))))
+    feed.add(records((later, reading(later, 0.9, camera="C1"))))
+    wait_for(jams.keep_confirmed_jams(record_readings(feed.stream()), work.table("critical"), feed.options, 3 * HOUR))
+    assert_rows(spark.table(work.table("critical")).select("camera_id", "confirmed_at"), [("C0", later), ("C1", None)])
+
+
 def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, work):
     feed = Feed(work, READING)
     feed.add([reading(NOON)])
