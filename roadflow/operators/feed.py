@@ -27,6 +27,9 @@ from roadflow.operators.series import with_latest_so_far
 # How far a camera's clock may be from the broker's before its readings are not believed.
 CLOCK_TOLERANCE = 4 * HOUR
 
+# Landing keeps the lines that may look sounder than their payloads were in subfolders of this name.
+DAMAGED_FOLDER = "/intact=false/"
+
 LINE_VERDICTS = ("blank", "malformed", "bad_time", ACCEPTED)
 LATENESS_ALLOWANCES_MINUTES = (10, 60, 180, 240, 480, 1440)
 
@@ -76,12 +79,13 @@ def is_late(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Decode each raw ``line`` and give it one of the ``LINE_VERDICTS``."""
+    """Decode each ``line`` of the raw files and give it one of the ``LINE_VERDICTS``."""
+    text = F.when(~F.col("file_name").contains(DAMAGED_FOLDER), F.try_validate_utf8("line"))
     verdict = first_that_applies(
         {"blank": is_blank("line"), "malformed": ~F.col("well_formed"), "bad_time": F.col("event_time").isNull()},
         otherwise=ACCEPTED,
     )
-    return _with_reading(lines, F.try_validate_utf8("line")).withColumn("verdict", verdict)
+    return _with_reading(lines, text).withColumn("verdict", verdict)
 
 
 def line_readings(lines: DataFrame) -> DataFrame:

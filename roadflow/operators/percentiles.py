@@ -1,12 +1,14 @@
-"""Exact percentiles of values that come in steps, such as speeds to one decimal or whole minutes."""
+"""Exact percentiles, without gathering or sorting the values of a group in one place."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.operators.joins import join_on_key
+
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """How often each value is ``seen`` in each group. Its size follows the distinct values, not the rows."""
@@ -16,16 +18,28 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def percentiles_of(counts: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """From a ``histogram``: each group's number of ``readings`` and, as ``p<percent>``, its percentiles.
 
-    A percentile is the least value with at least that share of the group at or below it, so it
-    is a value that occurs. ``keys`` may be fewer than the histogram's.
+    A percentile is the least value with at least that share of the group at or below it, so it is
+    a value that occurs. Counts per whole number locate it first, and only the values of that one
+    bin are sorted. ``keys`` may be fewer than the histogram's.
     """
+
+    def reaches(count: Column, percent: int) -> Column:
+        return count * 100 >= F.col("readings") * percent
+
+    binned = counts.withColumn("bin", F.floor(value))
     group = Window.partitionBy(*keys)
-    ranked = counts.withColumns(
-        {"at_or_below": F.sum("seen").over(group.orderBy(value)), "readings": F.sum("seen").over(group)}
+    bins = (
+        binned.groupBy(*keys, "bin")
+        .agg(F.sum("seen").alias("in_bin"))
+        .withColumn("readings", F.sum("in_bin").over(group))
+        .withColumn("below", F.sum("in_bin").over(group.orderBy("bin")) - F.col("in_bin"))
     )
-    return ranked.groupBy(*keys, "readings").agg(
-        *[
-            F.min(F.when(F.col("at_or_below") * 100 >= F.col("readings") * percent, F.col(value))).alias(f"p{percent}")
-            for percent in percents
-        ]
+    below, through = F.col("below"), F.col("below") + F.col("in_bin")
+    holds_one = F.array_contains(F.array(*[~reaches(below, p) & reaches(through, p) for p in percents]), True)
+    at_or_below = below + F.sum("seen").over(Window.partitionBy(*keys, "bin").orderBy(value))
+    return (
+        join_on_key(binned, bins.where(holds_one), [*keys, "bin"])
+        .withColumn("at_or_below", at_or_below)
+        .groupBy(*keys, "readings")
+        .agg(*[F.min(F.when(reaches(F.col("at_or_below"), p), F.col(value))).alias(f"p{p}") for p in percents])
     )

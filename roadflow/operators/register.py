@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import evaluated_once, first_that_applies, holds, is_blank
@@ -29,7 +29,7 @@ def parse_camera_sheets(lines: DataFrame) -> DataFrame:
     text = F.col("fields")
     typed = {field.name: text[field.name].try_cast(field.dataType) for field in CAMERA}
 
-    def invalid(name: str, pattern: str, limit: int):
+    def invalid(name: str, pattern: str, limit: int) -> Column:
         return text[name].isNotNull() & ~holds(text[name].rlike(pattern) & typed[name].between(-limit, limit))
 
     fault = first_that_applies(

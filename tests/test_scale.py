@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import random
 import re
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadflow import plans
 from roadflow.functions.times import HOUR, KPI_WINDOW, MINUTE
-from roadflow.operators import dashboard, feed, reports, series
+from roadflow.operators import dashboard, feed, flow, reports, series
 from roadflow.plans import sql
 from roadflow.session import shared_folder
 from roadflow.sources.database import embedded_database
@@ -93,6 +94,13 @@ def test_an_absurd_value_does_not_spoil_the_frames_after_it(spark):
     assert_rows(averages, [(1, 3.4e38), (2, 1.7e38), (2, 25.25)])
 
 
+def test_percentiles_are_exact_when_no_two_speeds_are_equal(spark):
+    rng = random.Random(4)
+    speeds = sorted([rng.gauss(40, 3) for _ in range(2000)] + [-1e300, 1e300, 3.4e38])
+    result = flow.speed_percentiles(timed_frame(spark, [reading(NOON, speed=speed) for speed in speeds]), [1, 50, 100])
+    assert rows_of(result) == [("Ring", 12, 2003, speeds[20], speeds[1001], 1e300)]
+
+
 def test_a_run_is_whole_across_many_blocks(spark):
     rows = [reading(NOON + step * KPI_WINDOW, vehicles=1 if step != 70 else 2) for step in range(100)]
     runs = series.consecutive_runs(timed_frame(spark, rows), ["camera_id"], "event_time", HOUR, same=["vehicle_count"])

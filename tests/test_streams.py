@@ -20,7 +20,7 @@ from roadflow.plans import sql
 from roadflow.schemas import READING, STREAM_RECORD
 from roadflow.sources.dataset import TABLES, Dataset, Workspace
 from roadflow.sources.exports import read_alerts
-from roadflow.sources.files import watch_lines
+from roadflow.sources.files import read_json_readings, watch_lines
 from roadflow.sources.records import watch_parquet
 from roadflow.sources.tables import Table, by_day, by_hour
 from roadflow.streaming import jams, kpis, landing, monitoring
@@ -148,7 +148,8 @@ def test_landing_is_exactly_once_across_a_replay(spark, work, awkward):
     assert_rows(landing.read_landed(spark, work.folder("raw")), expected)
     landing.register_landed_readings(spark, work.folder("raw"), work.table("raw"))
     sent = record_readings(Dataset(spark, awkward).read("stream_records"))
-    assert_rows(timed(spark.table(work.table("raw"))), sent.select(*READING.names, "event_time"))
+    for landed in (timed(spark.table(work.table("raw"))), read_json_readings(spark, work.folder("raw"))):
+        assert_rows(landed, sent.select(*READING.names, "event_time"))
 
 
 def test_hourly_congestion_takes_each_file_once_whenever_it_lands(spark, work, tmp_path):
