@@ -62,6 +62,14 @@ def finite_mean(value: ColumnOrName) -> Column:
     return F.avg(finite(value))
 
 
+def count_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the sum of counts that devices report, or null if error codes take it beyond 64 bits.
+
+    A plain sum would fail there, and one reading would stop every rebuild and stream for good.
+    """
+    return F.try_sum(value)
+
+
 def clamp_to_unit(value: Column) -> Column:
     """The value, limited to the range 0 to 1."""
     return F.greatest(F.lit(0.0), F.least(F.lit(1.0), value))

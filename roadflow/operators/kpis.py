@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.columns import first_that_applies, holds
 from roadflow.functions.levels import ALERT_ABOVE, CRITICAL, flag_of, is_flagged
-from roadflow.functions.measures import finite, mean_of_units, to_units
+from roadflow.functions.measures import count_sum, finite, mean_of_units, to_units
 from roadflow.functions.times import HOUR, KPI_WINDOW, period_start, shifted
 from roadflow.operators.joins import join_on_key
 from roadflow.schemas import KPI, ZONE_WINDOW
@@ -26,7 +26,7 @@ def reading_totals() -> list[Column]:
     """Aggregates: the ``TOTALS`` of a group of readings."""
     return [
         F.count("*").alias("readings"),
-        F.sum("vehicle_count").alias("vehicles"),
+        count_sum("vehicle_count").alias("vehicles"),
         F.sum(to_units("avg_speed")).alias("speed_units"),
         F.count(finite("avg_speed")).alias("speed_count"),
         F.sum(to_units("congestion_index")).alias("congestion_units"),
@@ -54,7 +54,8 @@ def window_totals(readings: DataFrame, length: timedelta = KPI_WINDOW, by: Seque
 
 def add_up(totals: DataFrame, key: Sequence[str] = ZONE_WINDOW) -> DataFrame:
     """Combine rows of totals that share a key."""
-    return totals.groupBy(*key).agg(*[F.sum(name).alias(name) for name in TOTALS])
+    sums = [(count_sum if name == "vehicles" else F.sum)(name).alias(name) for name in TOTALS]
+    return totals.groupBy(*key).agg(*sums)
 
 
 def flag_critical(kpis: DataFrame, threshold: float = ALERT_ABOVE) -> DataFrame:

@@ -255,9 +255,9 @@ AWKWARD_SHEETS = {
 }
 
 
-def write_awkward_dataset(folder: Path) -> str:
+def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
     """A dataset crowded with ties, boundaries, nulls, repeats and every known kind of fault."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     records, kpis = _awkward_records(rng), _awkward_kpis(rng)
     header = "camera_id,zone,latitude,longitude,installation_year"
     return write_dataset(

@@ -10,13 +10,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadflow.functions.payloads import payload_line
+from roadflow.functions.times import MINUTE
 from roadflow.jobs.ingest import prepare_replay
 from roadflow.operators import feed
+from roadflow.operators.quality import camera_clock_offsets
 from roadflow.schemas import READING, STREAM_RECORD
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.records import from_broker, to_broker
 from tests.compare import assert_rows, rows_of
-from tests.datasets import MALFORMED_PAYLOADS, NOON, UNUSUAL_PAYLOADS, frame, reading
+from tests.datasets import MALFORMED_PAYLOADS, NOON, UNUSUAL_PAYLOADS, frame, payload, reading
 
 FIELD_TYPES = dict(zip(READING.names, [(str,), (str,), (str,), (int,), (int, float), (int, float), (str,)]))
 
@@ -97,6 +99,13 @@ def test_replay_keys_every_reading_that_it_can_and_reports_the_rest(spark, work,
     assert_rows(spark.table(work.table("unkeyed")), [row for row in rows if not row[0]])
 
 
+def test_a_wrong_clock_is_told_from_a_slow_link(spark):
+    offsets = {"ahead": [60, 60, -1], "behind": [-60, -61, -90], "ok": [0, -200, -300]}
+    sent = [payload(reading(NOON + m * MINUTE, camera=camera)) for camera, minutes in offsets.items() for m in minutes]
+    clocks = camera_clock_offsets(feed.record_readings(records_of(spark, sent)))
+    assert_rows(clocks.select("camera_id", "clock"), [(camera, camera) for camera in offsets])
+
+
 def test_records_pass_through_a_broker(spark):
     row = reading(NOON)
     messages = to_broker(feed.encode_keyed_records(frame(spark, READING, [row] * 2))).withColumns(

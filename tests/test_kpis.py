@@ -67,9 +67,10 @@ def test_a_mean_that_floating_point_puts_above_the_threshold_is_no_alert(spark):
     assert (window.rolling_congestion_index, window.critical_flag) == (0.7, "NORMAL")
 
 
-def test_huge_measures_do_not_overflow(spark):
-    result = kpis.zone_window_kpis(timed_frame(spark, [reading(NOON, 3e38, speed=-1e200)] * 2))
-    assert_rows(result, [kpi(NOON, 3e38, vehicles=20, speed=-1e200)])
+def test_huge_measures_do_not_stop_the_job(spark):
+    rows = [reading(NOON, 3e38, speed=-1e200)] * 2 + [reading(NOON, zone="Quay", vehicles=2**63 - 1)] * 2
+    expected = [kpi(NOON, 3e38, vehicles=20, speed=-1e200), kpi(NOON, zone="Quay", vehicles=None)]
+    assert_rows(kpis.zone_window_kpis(timed_frame(spark, rows)), expected)
 
 
 def test_kpis_are_the_same_to_the_bit_in_any_order(spark, small):
@@ -78,6 +79,20 @@ def test_kpis_are_the_same_to_the_bit_in_any_order(spark, small):
     assert set(rows_of(kpis.zone_window_kpis(timed))) == set(rows_of(kpis.zone_window_kpis(shuffled)))
 
 
+def test_late_readings_add_raise_and_withdraw_alerts(spark):
+    earlier = [reading(NOON, 0.7, "raised"), reading(NOON, 0.9, "withdrawn"), reading(NOON, 0.9, "stands")]
+    added = [reading(NOON, 0.8, zone) for zone in ("new", "raised", "stands")]
+    added += [reading(NOON, 0.5, "withdrawn"), reading(NOON, None, "withdrawn")]
+    assert_rows(
+        kpis.alert_revisions(timed_frame(spark, earlier), timed_frame(spark, added)),
+        [
+            ("new", NOON, "new", None, 0.8, 1),
+            ("raised", NOON, "raised", 0.7, 0.75, 1),
+            ("withdrawn", NOON, "withdrawn", 0.9, 0.7, 2),
+        ],
+    )
+
+
 def test_halves_are_rounded_away_from_zero(spark):
     values = spark.createDataFrame([(0.7000005,), (0.7000004,), (-0.0000025,), (math.inf,)], "value double")
     assert rows_of(values.select(rounded("value", 6))) == [(0.700001,), (0.7,), (-0.000003,), (None,)]
