@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from roadflow.functions.columns import first_that_applies, holds
 from roadflow.functions.levels import ALERT_ABOVE, CRITICAL, flag_of, is_flagged
 from roadflow.functions.measures import count_sum, finite, mean_of_units, to_units
-from roadflow.functions.times import HOUR, KPI_WINDOW, period_start, shifted
+from roadflow.functions.times import HOUR, KPI_WINDOW, floor_micros, micros, period_start, shifted
 from roadflow.operators.joins import join_on_key
+from roadflow.operators.series import in_time_blocks
 from roadflow.schemas import KPI, ZONE_WINDOW
 
 TOTALS = ("readings", "vehicles", "speed_units", "speed_count", "congestion_units", "congestion_count")
@@ -58,6 +59,25 @@ def add_up(totals: DataFrame, key: Sequence[str] = ZONE_WINDOW) -> DataFrame:
     return totals.groupBy(*key).agg(*sums)
 
 
+def sliding_totals(readings: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
+    """The totals of each zone over windows of ``length`` that start at every ``step``.
+
+    Readings are added up per step first. Those totals are shuffled once, in blocks of time, and
+    only then copied into the windows that hold them.
+    """
+    if length % step:
+        raise ValueError("the window length must be a multiple of the step")
+    block, at = 12 * length, F.unix_micros("window_start")
+    steps = in_time_blocks(window_totals(readings, step), "window_start", block, after=length - step)
+    copies = (
+        steps.repartition("zone", "block")
+        .withColumn("start", F.explode(F.sequence(at - micros(length - step), at, F.lit(micros(step)))))
+        .where(floor_micros(F.col("start"), block) == F.col("block"))
+        .withColumn("window_start", F.timestamp_micros("start"))
+    )
+    return add_up(copies, ("zone", "block", "window_start")).drop("block")
+
+
 def flag_critical(kpis: DataFrame, threshold: float = ALERT_ABOVE) -> DataFrame:
     """Set ``critical_flag`` from each window's mean congestion."""
     return kpis.withColumn("critical_flag", flag_of("rolling_congestion_index", threshold))
