@@ -29,7 +29,7 @@ from roadflow.session import open_session
 from roadflow.sources.database import Database
 from roadflow.sources.exports import write_report
 from roadflow.sources.files import read_numbered_lines, watch_lines
-from roadflow.sources.records import watch_records
+from roadflow.sources.records import send_records, watch_records
 from roadflow.sources.tables import Table, read_table
 from roadflow.streaming import jams, monitoring
 from roadflow.streaming import kpis as live
@@ -41,6 +41,7 @@ _CREDENTIAL_VARIABLES = {"user": "ROADFLOW_JDBC_USER", "password": "ROADFLOW_JDB
 
 _OPTION_HELP = {
     "source": "the record stream: a folder of Parquet files, or kafka://SERVERS/TOPIC",
+    "target": "kafka://SERVERS/TOPIC, or a new folder for Parquet files",
     "checkpoint": "a shared folder that only this stream uses",
     "interval_seconds": "keep running and buffer this long between batches; 0 catches up and ends",
     "lateness_minutes": "how far event time may be from arrival time",
@@ -77,6 +78,12 @@ def _deliver(result: DataFrame, output: str) -> None:
         result.show(50, truncate=False)
 
 
+@_command
+def replay(spark: SparkSession, raw_table: str, target: str, unkeyed_table: str) -> None:
+    """Feed the readings of a table into the broker, keyed by camera, and report those that have none."""
+    send_records(ingest.prepare_replay(conform(read_table(spark, raw_table)), unkeyed_table), target)
+
+
 @_command
 def land(spark: SparkSession, source: str, raw_folder: str, checkpoint: str, interval_seconds: float = 0) -> None:
     """Land the record stream as raw JSON-lines files in hourly folders."""

@@ -52,11 +52,6 @@ def exact_sum(value: ColumnOrName, places: int = READING_PLACES) -> Column:
     return F.sum(to_units(value, places)) / 10.0**places
 
 
-def exact_mean(value: ColumnOrName, places: int = READING_PLACES) -> Column:
-    """Aggregate: the exact mean of the finite values, each rounded to ``places`` decimals."""
-    return mean_of_units(F.sum(to_units(value, places)), F.count(finite(value)), places)
-
-
 def finite_mean(value: ColumnOrName) -> Column:
     """Aggregate: the floating-point mean of the finite values, for figures that decide nothing."""
     return F.avg(finite(value))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -52,10 +53,12 @@ def cluster_zones(readings: DataFrame, clusters: int = 5, starts: int = 8) -> Da
     if clusters < 2:
         return profiles.select(*_ZONE_COLUMNS, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
+    @inheritable_thread_target(readings.sparkSession)
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
         model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=100, solver="row", predictionCol="cluster").fit(profiles)
         return (-sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost), model
 
+    # The fewest empty clusters win, and then the lowest cost.
     with ThreadPoolExecutor(starts) as pool:
         _, best = min(pool.map(fit, range(starts)), key=lambda outcome: outcome[0])
 

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from roadflow.schemas import STREAM_RECORD
 
+_KAFKA = "kafka://"
+
 # A record id holds the broker's partition in its low bits and the offset above them.
 _PARTITION_BITS = 16
 
@@ -22,13 +24,30 @@ def watch_parquet(
     return reader.parquet(path)
 
 
+def _broker(address: str) -> tuple[dict[str, str], str]:
+    servers, _, topic = address.removeprefix(_KAFKA).partition("/")
+    return {"kafka.bootstrap.servers": servers}, topic
+
+
 def watch_records(spark: SparkSession, source: str) -> DataFrame:
     """The record stream at ``kafka://SERVERS/TOPIC``, which needs Spark's Kafka connector, or in a Parquet folder."""
-    if not source.startswith("kafka://"):
+    if not source.startswith(_KAFKA):
         return watch_parquet(spark, source)
-    servers, _, topic = source.removeprefix("kafka://").partition("/")
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_broker(spark.readStream.format("kafka").options(**options).load())
+    connection, topic = _broker(source)
+    messages = spark.readStream.format("kafka").options(**connection, subscribe=topic, startingOffsets="earliest")
+    return from_broker(messages.load())
+
+
+def send_records(records: DataFrame, target: str) -> None:
+    """Send keyed records to ``kafka://SERVERS/TOPIC``, or write them to a new Parquet folder for another producer.
+
+    A retried task sends its records again, as any producer may.
+    """
+    if not target.startswith(_KAFKA):
+        records.write.parquet(target)
+        return
+    connection, topic = _broker(target)
+    to_broker(records).write.format("kafka").options(**connection, topic=topic).save()
 
 
 def from_broker(messages: DataFrame) -> DataFrame:

@@ -84,6 +84,14 @@ def test_monitoring_jams_and_forecasts(spark, work, run, source, small):
         assert not spark.table(work.table(name)).isEmpty()
 
 
+def test_replayed_readings_are_either_sent_or_reported(spark, work, run, small):
+    raw = Dataset(spark, small).register("readings", work)
+    run("replay", raw_table=raw, target=work.folder("sent"), unkeyed_table=work.table("unkeyed"))
+    sent, unkeyed = spark.read.parquet(work.folder("sent")), spark.table(work.table("unkeyed"))
+    assert sent.columns == ["partition_key", "payload"]
+    assert sent.count() + unkeyed.count() == spark.table(raw).count()
+
+
 def test_a_ready_made_query_is_saved_as_csv(run, small, tmp_path):
     run("query", name="report_critical_zones", data_folder=small, output=tmp_path)
     assert next(tmp_path.glob("*.csv")).read_text().startswith('"zone","critical_events"\n')
