@@ -1,6 +1,7 @@
 WITH lags AS (
     SELECT (zone, time_bucket(INTERVAL 5 MINUTE, event_time)) AS zone_window,
-           max(epoch_us(event_time)) OVER (ORDER BY arrival_time, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           max(epoch_us(event_time)) OVER (ORDER BY arrival_time, record_id
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                - epoch_us(event_time) AS lag_us
     FROM record_readings WHERE hours_ahead <= 4
 )

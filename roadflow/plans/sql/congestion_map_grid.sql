@@ -1,4 +1,5 @@
-SELECT floor(latitude::DECIMAL(9, 6) * 100)::INTEGER AS cell_lat, floor(longitude::DECIMAL(9, 6) * 100)::INTEGER AS cell_lon,
+SELECT floor(latitude::DECIMAL(9, 6) * 100)::INTEGER AS cell_lat,
+       floor(longitude::DECIMAL(9, 6) * 100)::INTEGER AS cell_lon,
        hour(event_time)::INTEGER AS hour_of_day, count(DISTINCT camera_id) AS cameras, count(*) AS readings,
        avg(congestion_index) AS avg_congestion
 FROM timed_readings JOIN cameras USING (camera_id)

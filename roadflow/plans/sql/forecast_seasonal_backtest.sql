@@ -5,4 +5,5 @@ WITH errors AS (
     JOIN hourly_history p ON p.zone IS NOT DISTINCT FROM h.zone AND p.window_start = h.window_start - to_hours(hours)
     QUALIFY count(*) OVER (PARTITION BY h.zone, h.window_start) = 3
 )
-SELECT zone, method, count(*) AS tested_hours, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse FROM errors GROUP BY ALL
+SELECT zone, method, count(*) AS tested_hours, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse FROM errors
+GROUP BY ALL

@@ -1,9 +1,11 @@
 WITH RECURSIVE series AS MATERIALIZED (
-    SELECT zone, value, hour(window_start) + 1 AS slot, row_number() OVER (PARTITION BY zone ORDER BY window_start) AS n,
+    SELECT zone, value, hour(window_start) + 1 AS slot,
+           row_number() OVER (PARTITION BY zone ORDER BY window_start) AS n,
            count(*) OVER (PARTITION BY zone) AS total
     FROM recent_hours
 ), states AS (
-    SELECT zone, 0::BIGINT AS n, total, value AS level, list_resize([]::DOUBLE[], 24, 0) AS offsets FROM series WHERE n = 1
+    SELECT zone, 0::BIGINT AS n, total, value AS level, list_resize([]::DOUBLE[], 24, 0) AS offsets FROM series
+    WHERE n = 1
     UNION ALL
     SELECT s.zone, h.n, s.total, level + 0.05 * (value - level - offsets[slot]),
            offsets[:slot - 1] || [offsets[slot] + 0.3 * (value - level - offsets[slot])] || offsets[slot + 1:]

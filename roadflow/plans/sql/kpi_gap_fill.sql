@@ -5,10 +5,12 @@ framed AS (
            last_value(k.congestion IGNORE NULLS) OVER earlier AS v0, max(epoch(k.window_start)) OVER earlier AS t0,
            first_value(k.congestion IGNORE NULLS) OVER later AS v1, min(epoch(k.window_start)) OVER later AS t1
     FROM slots s
-    LEFT JOIN finite_kpis k ON k.zone IS NOT DISTINCT FROM s.zone AND k.window_start = s.window_start AND k.congestion IS NOT NULL
+    LEFT JOIN finite_kpis k
+      ON k.zone IS NOT DISTINCT FROM s.zone AND k.window_start = s.window_start AND k.congestion IS NOT NULL
     WINDOW earlier AS (PARTITION BY s.zone ORDER BY s.window_start ROWS UNBOUNDED PRECEDING),
            later AS (PARTITION BY s.zone ORDER BY s.window_start ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 )
-SELECT zone, window_start, coalesce(stored, if(t1 - t0 <= 1800, v0 + (v1 - v0) * (t - t0) / (t1 - t0), NULL)) AS congestion,
+SELECT zone, window_start,
+       coalesce(stored, if(t1 - t0 <= 1800, v0 + (v1 - v0) * (t - t0) / (t1 - t0), NULL)) AS congestion,
        CASE WHEN stored IS NOT NULL THEN 'stored' WHEN t1 - t0 <= 1800 THEN 'interpolated' ELSE 'missing' END AS source
 FROM framed

@@ -1,5 +1,6 @@
 WITH levels AS (
-    SELECT 'zone_hour' AS level, zone AS level_zone, date_trunc('hour', window_start) AS period_start, * FROM finite_kpis
+    SELECT 'zone_hour' AS level, zone AS level_zone, date_trunc('hour', window_start) AS period_start, *
+    FROM finite_kpis
     UNION ALL SELECT 'zone_day', zone, date_trunc('day', window_start), * FROM finite_kpis
     UNION ALL SELECT 'zone', zone, NULL, * FROM finite_kpis
     UNION ALL SELECT 'day', NULL, date_trunc('day', window_start), * FROM finite_kpis

@@ -22,6 +22,7 @@ WITH texts AS (
     FROM checked
 )
 SELECT *,
-       CASE WHEN regexp_full_match("timestamp", ' *\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)? *')
+       CASE WHEN regexp_full_match("timestamp",
+           ' *\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)? *')
             THEN try_cast(trim("timestamp") AS TIMESTAMPTZ) END AS event_time
 FROM fields

@@ -1,5 +1,6 @@
 WITH instants AS (
-    SELECT camera_id, epoch_us(event_time) AS start_us, event_time::DATE AS first_day, max(congestion_index) AS congestion
+    SELECT camera_id, epoch_us(event_time) AS start_us, event_time::DATE AS first_day,
+           max(congestion_index) AS congestion
     FROM timed_readings WHERE camera_id IS NOT NULL AND congestion_index IS NOT NULL GROUP BY ALL
 ), spells AS (
     SELECT *, least(lead(start_us) OVER (PARTITION BY camera_id ORDER BY start_us), start_us + 900000000) AS end_us,

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT zone, event_time::DATE AS day, sum(vehicle_count)::BIGINT AS vehicles, avg(congestion_index) AS avg_congestion
+    SELECT zone, event_time::DATE AS day, sum(vehicle_count)::BIGINT AS vehicles,
+           avg(congestion_index) AS avg_congestion
     FROM timed_readings GROUP BY ALL
 )
 SELECT d.*, p.vehicles AS vehicles_week_before, p.avg_congestion AS congestion_week_before,

@@ -1,5 +1,6 @@
 SELECT n.zone, n.neighbour_zone, lag::INTEGER AS lag_minutes, count(*) AS window_pairs,
-       if(count(DISTINCT a.congestion) > 1 AND count(DISTINCT b.congestion) > 1, corr(a.congestion, b.congestion), NULL) AS correlation
+       if(count(DISTINCT a.congestion) > 1 AND count(DISTINCT b.congestion) > 1,
+          corr(a.congestion, b.congestion), NULL) AS correlation
 FROM zone_neighbours n
 CROSS JOIN range(0, 35, 5) AS lags (lag)
 JOIN finite_kpis a ON a.zone = n.zone

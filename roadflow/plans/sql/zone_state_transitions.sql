@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT *, CASE WHEN exact_congestion > 0.85 THEN 'CRITICAL' WHEN exact_congestion > 0.6 THEN 'BUSY' ELSE 'NORMAL' END AS state
+    SELECT *, CASE WHEN exact_congestion > 0.85 THEN 'CRITICAL' WHEN exact_congestion > 0.6 THEN 'BUSY'
+        ELSE 'NORMAL' END AS state
     FROM finite_kpis WHERE congestion IS NOT NULL
 ), moves AS (
     SELECT a.zone, a.state AS from_state, b.state AS to_state, count(*) AS transitions
