@@ -35,7 +35,8 @@ def watch_records(spark: SparkSession, source: str) -> DataFrame:
         return watch_parquet(spark, source)
     connection, topic = _broker(source)
     messages = spark.readStream.format("kafka").options(**connection, subscribe=topic, startingOffsets="earliest")
-    return from_broker(messages.load())
+    # Without this, each shard would be decoded by one task, however busy it is and however large the cluster.
+    return from_broker(messages.option("minPartitions", spark.sparkContext.defaultParallelism).load())
 
 
 def send_records(records: DataFrame, target: str) -> None:
