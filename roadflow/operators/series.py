@@ -82,6 +82,7 @@ def consecutive_runs(
     totals = {"first_time": F.min, "last_time": F.max, "length": F.sum, **(totals or {})}
 
     def join_up(pieces: DataFrame, may_continue: Column, kept: Totals) -> DataFrame:
+        """Within each ``part`` of a key, merge every piece with the one before it that it continues."""
         order = Window.partitionBy(*keys, "part").orderBy("first_time")
         previous_end = F.lag("last_time").over(order)
         continues = may_continue & previous_end.isNotNull()
@@ -109,6 +110,7 @@ def consecutive_runs(
     )
     in_blocks = join_up(pieces, F.lit(True), {**totals, "opens_part": F.bool_or, "closes_part": F.bool_or})
     at_seam = F.col("opens_part") | F.col("closes_part")
+    # The runs at seams share the null part of their key; every other run is final, and a part of its own.
     candidates = in_blocks.where(at_seam | (F.col("length") >= min_length)).withColumns(
         {"part": F.when(~at_seam, F.col("first_time")), "opens_block": F.col("opens_part")}
     )

@@ -126,6 +126,8 @@ class Table:
         Both may be derived from the table itself. Nothing is stored unless all of it, and the
         ``mark``, will be.
         """
+        if not self.layout.key:
+            raise ValueError(f"an upsert into {self.name} needs a layout with a key")
         version = self._writable_version()
         if version is None:
             self._publish(self._with_partitions(changes), list(self.layout.partitions), mark)
@@ -153,6 +155,8 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, for rows that a rerun can produce again."""
+        if not self.layout.partitions:
+            raise ValueError(f"overwriting partitions of {self.name} needs a layout with partitions")
         if version := self._writable_version():
             self._overwrite(version, self._with_partitions(rows))
         else:

@@ -75,6 +75,14 @@ def test_a_table_without_partitions_takes_upserts_too(spark, work):
     assert_rows(table.read(), MERGED)
 
 
+def test_a_partial_write_without_a_layout_is_refused(spark, table):
+    without_layout = Table(spark, table.name)
+    for write in (without_layout.upsert, without_layout.overwrite_partitions):
+        with pytest.raises(ValueError, match="needs a layout"):
+            write(kpi_frame(spark, CHANGES))
+    assert_rows(table.read(), OLD)
+
+
 def test_rolling_back_skips_versions_that_were_rolled_back(spark, table):
     for rows in (CHANGES, []):
         table.replace(kpi_frame(spark, rows))
