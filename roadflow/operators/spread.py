@@ -45,28 +45,51 @@ def hotspot_clusters(
     return members.join(hotspots, "component").select("window_start", "camera_id", "hotspot_id", "hotspot_cameras")
 
 
+def _places(cameras: DataFrame) -> DataFrame:
+    """Each ``zone`` and position of the register, with the ``place`` that the position belongs to.
+
+    A place is the part of a zone that it has to itself, or one position that several zones share.
+    However many zones were registered on one default position, they are then never paired.
+    """
+    site = ["latitude", "longitude"]
+    placed = cameras.where(has_position() & F.col("zone").isNotNull()).select("zone", *site)
+    sites = placed.groupBy(*site).agg((F.min("zone") != F.max("zone")).alias("shared"))
+    place = F.when(F.col("shared"), node_id(*site)).otherwise(node_id("zone"))
+    return placed.join(sites, site).select("zone", *site, place.alias("place"))
+
+
 def congestion_spread_events(kpis: DataFrame, cameras: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M) -> DataFrame:
     """Join jams of neighbouring zones that overlap or follow each other at once into events.
 
-    The nodes are whole episodes. Two episodes meet exactly if one starts during the other or as it
-    ends, so looking each start up among the neighbours' occupied windows finds every link.
+    The nodes are whole episodes, each occupying its zone's places from its start to its end. All
+    that occupy a place at one time are linked to one of them, the leader. Two episodes meet exactly
+    if one starts while the other occupies, so leaders of neighbouring places are linked at starts.
     """
     episodes = congestion_episodes(kpis.where(F.col("zone").isNotNull()))
     episodes = materialize(episodes.withColumn("episode", node_id("zone", "episode_start")))
+    places = _places(cameras)
+    neighbours = neighbouring_zones(places.withColumn("zone", F.col("place")), radius_m).toDF("place", "neighbour")
+
     start, end = F.unix_micros("episode_start"), F.unix_micros("episode_end")
-    starts = episodes.select(F.col("episode").alias("a"), "zone", start.alias("at"))
-    occupied = episodes.select(
-        F.col("episode").alias("b"),
-        F.col("zone").alias("neighbour_zone"),
-        F.explode(F.sequence(start, end, F.lit(micros(KPI_WINDOW)))).alias("at"),
+    occupied = episodes.join(places.select("zone", "place").distinct(), "zone").withColumn(
+        "at", F.explode(F.sequence(start, end, F.lit(micros(KPI_WINDOW))))
+    )
+    leaders = materialize(
+        occupied.groupBy("place", "at").agg(
+            F.min("episode").alias("leader"), F.bool_or(F.col("at") == start).alias("has_start")
+        )
     )
-    links = (
-        starts.join(neighbouring_zones(cameras, radius_m), "zone")
-        .join(occupied, ["neighbour_zone", "at"])
-        .select("a", "b", floor_micros(F.col("at"), DAY).alias("day"))
+    in_one_place = occupied.join(leaders, ["place", "at"]).selectExpr("episode AS a", "leader AS b", "at")
+    across_places = (
+        leaders.where("has_start")
+        .selectExpr("leader AS a", "place", "at")
+        .join(neighbours, "place")
+        .join(leaders.selectExpr("leader AS b", "place AS neighbour", "at"), ["neighbour", "at"])
+        .select("a", "b", "at")
     )
+    links = in_one_place.unionByName(across_places).where(F.col("a") != F.col("b"))
     return (
-        with_component(episodes, "episode", links, locality="day")
+        with_component(episodes, "episode", links.withColumn("day", floor_micros(F.col("at"), DAY)), locality="day")
         .groupBy("component")
         .agg(
             F.min_by("zone", F.struct("episode_start", "zone")).alias("origin_zone"),

@@ -4,13 +4,15 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.functions.geo import EARTH_RADIUS_M
+from roadflow.functions.times import KPI_WINDOW
 from roadflow.operators import proximity, spread
 from roadflow.operators.graph import connected_components
 from roadflow.schemas import CAMERA
 from tests.compare import assert_rows
-from tests.datasets import NOON, frame, reading, timed_frame
+from tests.datasets import NOON, frame, kpi, kpi_frame, reading, timed_frame
 
 METRE = math.degrees(1 / EARTH_RADIUS_M)
 
@@ -81,6 +83,28 @@ def test_hotspots(spark, cameras, settings):
     )
 
 
+def test_spread_events(spark, cameras):
+    rng = random.Random(9)
+    windows = sorted({(rng.randrange(40), f"Z{rng.randrange(310)}") for _ in range(700)})
+    near = {(a[1], b[1]) for a in cameras for b in cameras if distance(a, b) <= 500}
+    near |= {(zone, zone) for _, zone in windows}
+    links = [(a, b) for a in windows for b in windows if abs(a[0] - b[0]) <= 1 and (a[1], b[1]) in near]
+    expected = []
+    for event in {frozenset(group) for group in components(windows, links).values()}:
+        (first, origin), (last, _) = min(event), max(event)
+        bounds = NOON + first * KPI_WINDOW, NOON + (last + 1) * KPI_WINDOW
+        expected.append((origin, *bounds, len(event), len({zone for _, zone in event})))
+    kpis = kpi_frame(spark, [kpi(NOON + step * KPI_WINDOW, 0.9, zone) for step, zone in windows])
+    assert_rows(spread.congestion_spread_events(kpis, frame(spark, CAMERA, cameras)), expected)
+
+
+def test_thousands_of_zones_on_one_position_form_one_event_without_being_paired(spark):
+    zones = spark.range(20_000).select(F.col("id").cast("string").alias("zone"))
+    register = zones.withColumns({"latitude": F.lit(0.0), "longitude": F.lit(0.0)})
+    kpis = kpi_frame(spark, [kpi(NOON, 0.9, str(zone)) for zone in range(20_000)])
+    assert_rows(spread.congestion_spread_events(kpis, register), [("0", NOON, NOON + KPI_WINDOW, 20_000, 20_000)])
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links_across_many_tasks(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     settings("spark.sql.shuffle.partitions", 6)
