@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import evaluated_once
-from roadflow.llm.staging import prepare
+from roadflow.llm.staging import Scratch, prepare
 from roadflow.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -87,23 +87,21 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
     forward = links.select(F.lit(ALLOW).alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"))
     backward = links.select(F.lit(BLOCK).alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"))
     edges = forward.unionAll(backward)
-    edges = materialize(edges.join(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")), _NODE))
-
     start = seeds.select("verdict", "host").dropna().distinct().toDF(*_NODE)
-    moving = arrived = materialize(start.withColumn("mass", F.lit(1.0)))
-    units = moving.count()
-    steps = 0
-    while (moving.agg(F.sum("mass")).first()[0] or 0) > tolerance * units:
-        sent = edges.join(moving, _NODE).groupBy("kind", F.col("to").alias("host"))
-        moving = materialize(sent.agg((damping * F.sum(F.col("mass") / F.col("degree"))).alias("mass")))
-        arrived = arrived.unionAll(moving)
-        if (steps := steps + 1) % 8 == 0:
-            arrived = materialize(arrived.groupBy(*_NODE).agg(F.sum("mass").alias("mass")))
 
     def total(kind: str) -> Column:
         return F.round(F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)), 9)
 
-    return arrived.groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.table(edges.join(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")), _NODE))
+        moving = arrived = scratch.table(start.withColumn("mass", F.lit(1.0)))
+        units = mass = moving.count()
+        while mass > tolerance * units:
+            sent = edges.join(moving, _NODE).groupBy("kind", F.col("to").alias("host"))
+            moving = scratch.table(sent.agg((damping * F.sum(F.col("mass") / F.col("degree"))).alias("mass")))
+            arrived = arrived.unionAll(moving)
+            mass = moving.agg(F.sum("mass")).first()[0] or 0
+        return materialize(arrived.groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust")))
 
 
 def judge_urls(
@@ -121,13 +119,14 @@ def judge_urls(
     """
     prepare(pages.sparkSession)
     located = pages.select("page_id", _lower_ascii(_url_part(1)).alias("host"), _url_part(2).alias("path"))
-    links = materialize(host_links(pages))
-    hosts = located.select("host").union(links.select("target")).distinct()
-    all_seeds = rule_seeds(hosts, rules)
-    if seeds is not None:
-        all_seeds = all_seeds.unionAll(seeds.select(_lower_ascii(F.col("host")), "verdict"))
-
-    scored = located.join(host_scores(links, all_seeds), "host", "left").fillna(0.0, ["trust", "distrust"])
+    with Scratch(pages.sparkSession) as scratch:
+        links = scratch.table(host_links(pages))
+        all_seeds = rule_seeds(located.select("host").unionAll(links.select("target")), rules)
+        if seeds is not None:
+            all_seeds = all_seeds.unionAll(seeds.select(_lower_ascii(F.col("host")), "verdict"))
+        scores = host_scores(links, all_seeds)
+
+    scored = located.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
     ruled = scored.withColumn("ruling", _longest_rule(rules))
     by_links = F.when(F.col("distrust") - F.col("trust") > threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("ruling.verdict", by_links).alias("verdict")
