@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from roadflow.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, runs, sums
 
 # Tasks work on about this much text at a time, which keeps their arrays in the processor's cache.
-BATCH_BYTES = 1 << 19
+BATCH_BYTES = 192 << 10
 BATCH_ROWS = 4096
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -104,6 +104,8 @@ class Texts:
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "data") -> Iterator[pa.RecordBatch]:
     """Cut batches into non-empty ones with about ``BATCH_BYTES`` in ``column``. No row is ever split."""
+    # Once it has freed a block this large, the C library reuses memory instead of mapping each array anew.
+    np.empty(31 << 20, np.uint8)
     for batch in batches:
         ends = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         first = 0
