@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm import sieve
 from roadflow.llm.arrays import (
     GOLDEN,
     changes,
@@ -38,7 +37,6 @@ from roadflow.llm.documents import (
     NO_ID,
     Columns,
     keyed,
-    map_texts,
     merged_spans,
     or_empty,
     total_length,
@@ -47,11 +45,13 @@ from roadflow.llm.documents import (
     with_findings,
     without_spans,
 )
+from roadflow.llm.recurrence import recurring_records
 from roadflow.llm.staging import Scratch
 from roadflow.llm.texts import Spans, Texts, small_batches
 from roadflow.session import materialize
 
 _SOURCE = ["source_no", "source_key"]
+_CELL = {"signature": "int64", "first": "int32", "count": "int32", "anchor": "int32"}
 # Candidates are verified in stretches of this many passage starts, which bounds every excerpt.
 _STRETCH = 512
 # Multiplying by the first scatters 32-bit positions, and by the second restores them.
@@ -128,14 +128,11 @@ def _cells(column: pa.Array, rule: PassageRule) -> Columns:
         beyond = np.minimum(np.append(first[1:], len(shingles)), words.offsets[of + 1] - rule.min_words + 1)
         bands.append((of, signature[new].view(np.int64), first - words.offsets[of], beyond - first, anchor - first))
     found = np.hstack([np.stack(band) for band in bands])
-    found = found[:, np.argsort(found[0], kind="stable")]
-    return dict(zip(("of", "signature", "first", "count", "anchor"), (*found[:2], *found[2:].astype(np.int32))))
+    return dict(zip(("of", *_CELL), found[:, np.argsort(found[0], kind="stable")]))
 
 
-def _candidates(cells: DataFrame, scratch: Scratch, rule: PassageRule) -> DataFrame:
+def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
     """Word ranges to verify, each with the earlier document that seems to hold it ``shift`` words further on."""
-    recurring = cells.groupBy("signature").count().where("count > 1")
-    shared = scratch.table(sieve.sifted(cells, recurring, ["signature"]))
     anchor = F.col("first") + F.col("anchor")
     earliest = shared.groupBy("signature").agg(F.min(F.struct(*KEY, anchor.alias("anchor"))).alias("source"))
     shift = F.col("source.anchor") - anchor
@@ -152,7 +149,7 @@ def _candidates(cells: DataFrame, scratch: Scratch, rule: PassageRule) -> DataFr
         F.greatest(F.min("low"), F.col("stretch") * _STRETCH).alias("start"),
         (F.least(F.max("high"), (F.col("stretch") + 1) * _STRETCH) + rule.min_words - 1).alias("end"),
     )
-    return scratch.table(bounds.drop("stretch"))
+    return bounds.drop("stretch")
 
 
 def _stretch_of(position: str | Column) -> Column:
@@ -239,10 +236,8 @@ def _findings(docs: DataFrame, rule: PassageRule) -> DataFrame:
         raise ValueError("a passage must hold a shingle, and the similarity must be above 0 and at most 1")
     rows = keyed(docs)
     with Scratch(docs.sparkSession) as scratch:
-        with Scratch(docs.sparkSession) as index:
-            columns = "signature long, first int, count int, anchor int"
-            cells = index.table(map_texts(rows, lambda batch: _cells(batch["data"], rule), columns, KEY))
-            candidates = _candidates(cells, scratch, rule)
+        shared = recurring_records(rows, lambda batch: _cells(batch["data"], rule), _CELL, KEY, scratch)
+        candidates = scratch.table(_candidates(shared, rule))
         spans = scratch.table(_verified(rows, candidates, rule))
         named = F.when(F.col("source_no") != NO_ID, F.col("source_no"))
         sources = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(named)).alias("source_ids"))
