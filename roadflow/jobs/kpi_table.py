@@ -75,7 +75,6 @@ def backfill_kpis(readings: DataFrame, kpi_table: str) -> DataFrame:
     Returns the merged table with each row's ``origin``: ``replaced``, ``inserted`` or ``kept``.
     """
     table = Table(readings.sparkSession, kpi_table, BY_WINDOW_DAY)
-    table.recover()
     computed = kpis_from_totals(window_totals(readings))
     stored = (table.read() if table.exists() else computed.limit(0)).select(*ZONE_WINDOW, F.lit(True).alias("stored"))
     origin = F.when(F.col("stored"), "replaced").otherwise("inserted")

@@ -31,12 +31,15 @@ def file_statistics(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Data
 
 
 def maintain(table: Table, keep_versions: int = 3, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Compact the table if it has over twice the files it needs, then expire old versions.
+    """Compact the table if it has upserts to fold in or over twice the files it needs, then expire old versions.
 
     Returns the folders of the expired versions, which no table refers to any more.
     """
     statistics = file_statistics(table, target_bytes).first()
-    if statistics.files > 2 * statistics.files_needed:
+    if upserts := table.unfolded_upserts():
+        log.info("folding %d upserts into %s", upserts, table.name)
+        table.compact()
+    elif statistics.files > 2 * statistics.files_needed:
         log.info("compacting %s: %d files where %d would do", table.name, statistics.files, statistics.files_needed)
         table.compact(statistics.files_needed)
     expired = table.expire(keep_versions)

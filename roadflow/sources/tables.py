@@ -2,11 +2,12 @@
 
 Overwriting a Parquet table in place leaves nothing to read if the job dies halfway. So the name
 that readers use is a view, and a *replace* writes a new table and then switches the view over.
-An *upsert* rewrites only the partitions that it touches. It stages them first and notes that in
-the catalog, so that whoever writes next can finish an upsert that was cut short.
+An *upsert* appends just its rows, under a number, to a second table, and then switches the view to one that shows
+the latest row of each key. So every write is whole or absent for readers, and can be rolled back. Now and then
+the upserts are folded into a new table.
 
 Everything is ordinary Spark SQL on the session's catalog. A table takes one writer at a time.
-Catalogs with a table format of their own replace tables by themselves, and are left to it.
+Catalogs with a table format of their own replace and merge tables by themselves, and are left to it.
 """
 
 from __future__ import annotations
@@ -17,30 +18,44 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadflow.operators.joins import join_on_key
-from roadflow.session import cached
-
 log = logging.getLogger(__name__)
 
-# Properties of a version: the version that it replaced, and its last input. The third is set while an
-# upsert is staged, and lists the partitions from which that may have removed every row.
+# Properties of a version: what it replaced, whether it only compacts that, its last input, the key of its upserts
+# and the last number given to one. The mark of an upsert has its number appended.
 _PREVIOUS = "roadflow.previous"
+_COMPACTS = "roadflow.compacts"
 _MARK = "roadflow.mark"
-_PENDING = "roadflow.pending"
+_KEY = "roadflow.key"
+_LAST_UPSERT = "roadflow.last_upsert"
 
 _VERSION_SUFFIX = r"__v\d{8}_\d{6}_[0-9a-f]{8}"
+_UPSERTS_SUFFIX = "_upserts"
+
+# After every so many upserts they are folded in if they have grown to this share of the table, and at last anyway.
+_FOLD_EVERY = 16
+_FOLD_AT_SHARE = 0.25
+_FOLD_AT_LATEST = 256
+
+
+class _State(NamedTuple):
+    """What the view shows: a version, and the numbers of the upserts on top of it."""
+
+    version: str
+    upserts: Sequence[int] = ()
 
 
 @dataclass(frozen=True)
 class Layout:
     """The columns that identify a table's rows, and its partition columns as SQL over a row.
 
-    Upserts rewrite whole values of the first partition column, so a key must always stay in the same one.
+    A key must always stay in the same partition.
     """
 
     key: Sequence[str] = ()
@@ -53,7 +68,7 @@ def by_day(time: str, key: Sequence[str] = ()) -> Layout:
 
 
 def by_hour(time: str, key: Sequence[str] = ()) -> Layout:
-    """One partition per UTC hour of ``time``, for tables whose days are too large to rewrite often."""
+    """One partition per UTC hour of ``time``, for tables whose days are too large to look up rows in."""
     return Layout(key, {"event_hour": f"date_format({time}, 'yyyy-MM-dd-HH')"})
 
 
@@ -83,7 +98,7 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 class Table:
-    """A table named ``table`` or ``database.table``; ``catalog.database.table`` can be read and replaced only."""
+    """A table named ``table`` or ``database.table``; ``catalog.database.table`` takes no marks and keeps no history."""
 
     def __init__(self, spark: SparkSession, name: str, layout: Layout | None = None):
         name = name.removeprefix("spark_catalog.")
@@ -102,12 +117,11 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows, without the partition columns that the catalog shows for the sake of pruning."""
         rows = read_table(self.spark, self.name)
-        version = self._shown_version()
-        return rows.drop(*self._partition_columns(version)) if version else rows
+        state = self._shown()
+        return rows.drop(*self._partition_columns(state.version)) if state else rows
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """For writers: the stored rows of just the partitions that ``rows`` would fall into."""
-        self.recover()
+        """The stored rows of just the partitions that ``rows`` would fall into."""
         return self._read_partitions(self._partitions_of(rows))
 
     def replace(self, rows: DataFrame, mark: str | None = None) -> None:
@@ -121,81 +135,83 @@ class Table:
             self._publish(self._with_partitions(rows), list(self.layout.partitions), mark)
 
     def upsert(self, changes: DataFrame, removed: DataFrame | None = None, mark: str | None = None) -> None:
-        """Store ``changes`` in place of the rows with their keys, and delete the keys of ``removed``.
+        """Store ``changes`` in place of the rows with their keys, and delete the other keys of ``removed``.
 
-        Both may be derived from the table itself. Nothing is stored unless all of it, and the
-        ``mark``, will be.
+        Only these rows are written. Both may be derived from the table itself. Readers see all of it, and the
+        ``mark``, or none.
         """
         if not self.layout.key:
             raise ValueError(f"an upsert into {self.name} needs a layout with a key")
-        version = self._writable_version()
-        if version is None:
-            self._publish(self._with_partitions(changes), list(self.layout.partitions), mark)
+        if not self.exists():
+            self.replace(changes, mark)
+            return
+        rows = changes.withColumn("upsert_removes", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.withColumn("upsert_removes", F.lit(True)), allowMissingColumns=True)
+        if self._in_other_catalog and mark is None:
+            self._merge(rows, changes.columns)
             return
-        key = list(self.layout.key)
-        with cached(changes):
-            outdated = changes if removed is None else changes.unionByName(removed, allowMissingColumns=True)
-
-            def merged(stored: DataFrame) -> DataFrame:
-                return join_on_key(stored, outdated.select(*key), key, "left_anti").unionByName(changes)
-
-            if not self.layout.partitions:
-                self.replace(merged(self.read()), mark)
-                return
-            touched = self._partitions_of(outdated)
-            if not touched:
-                self._set(version, {_MARK: mark})
-                return
-            staged = self._with_partitions(merged(self._read_partitions(touched)))
-            writer = staged.write.partitionBy(*self.layout.partitions).options(partitionOverwriteMode="static")
-            writer.parquet(self._folder("staged"), mode="overwrite")
-        may_be_emptied = [] if removed is None else touched
-        self._set(version, {_PENDING: json.dumps(may_be_emptied), _MARK: mark})
-        self._apply_staged(version, may_be_emptied)
+
+        version, upserts = self._writable()
+        number = self._next_upsert(version, mark)
+        numbered = self._with_partitions(rows).withColumn("upsert_no", F.lit(number))
+        numbered.select(*self.spark.table(version + _UPSERTS_SUFFIX).columns).write.insertInto(version + _UPSERTS_SUFFIX)
+        self._switch_to(state := _State(version, [*upserts, number]))
+        if self._is_due_to_fold(state):
+            self.compact()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, for rows that a rerun can produce again."""
+        """Replace the partitions that ``rows`` fall into, in place, for rows that a rerun can produce again."""
         if not self.layout.partitions:
             raise ValueError(f"overwriting partitions of {self.name} needs a layout with partitions")
-        if version := self._writable_version():
-            self._overwrite(version, self._with_partitions(rows))
+        if state := self._writable():
+            columns = self.spark.table(state.version).columns
+            self._with_partitions(rows).select(*columns).write.insertInto(state.version, overwrite=True)
         else:
             self._publish(self._with_partitions(rows), list(self.layout.partitions), mark=None)
 
-    def recover(self) -> None:
-        """Finish an upsert whose partitions are staged but perhaps not all in place. Every write does this first."""
-        self._writable_version()
-
     def mark(self) -> str | None:
         """The mark of the last write that gave one, unless the table has been replaced since."""
-        return self._properties(self._current()).get(_MARK) if self.exists() else None
+        if not self.exists():
+            return None
+        version, upserts = self._current()
+        properties = self._properties(version)
+        names = [*(f"{_MARK}.{number}" for number in reversed(upserts)), _MARK]
+        return next((properties[name] for name in names if name in properties), None)
+
+    def unfolded_upserts(self) -> int:
+        """How many upserts readers have to merge into the current version."""
+        return len(self._current().upserts)
 
     def history(self) -> list[str]:
         """The versions that can be rolled back to, as catalog names, starting with the current one."""
         versions = []
-        version = self._current()
-        while version and self.spark.catalog.tableExists(version):
-            versions.append(version)
-            version = self._properties(version).get(_PREVIOUS)
+        state = self._current()
+        while state:
+            versions.append(state.version)
+            state = self._replaced_by(state.version)
         return versions
 
     def roll_back(self) -> None:
-        """Undo the last replace. Upserts change a version in place, and go with it."""
-        history = self.history()
-        if len(history) < 2:
+        """Undo the last replace or upsert. A compaction changes no row, and does not count."""
+        state = self._current()
+        while state and not state.upserts and _COMPACTS in self._properties(state.version):
+            state = self._replaced_by(state.version)
+        if state:
+            state = _State(state.version, state.upserts[:-1]) if state.upserts else self._replaced_by(state.version)
+        if not state:
             raise ValueError(f"{self.name} has no earlier version")
-        self._switch_to(history[1])
+        self._switch_to(state)
 
-    def compact(self, files: int) -> None:
-        """Write the same rows as a new version in about this many files, sorted so that they compress well."""
-        self.recover()
-        version = self._current()
-        rows, partitions = self.spark.table(version), self._partition_columns(version)
+    def compact(self, files: int | None = None) -> None:
+        """Write the same rows as a new version: in about this many sorted files, or else in files of even size."""
+        rows, partitions = read_table(self.spark, self.name), self._partition_columns(self._current().version)
         order = [*partitions, *[name for name in rows.columns if name not in partitions]]
-        self._publish(rows.repartitionByRange(files, *order).sortWithinPartitions(*order), partitions, self.mark())
+        spread = rows.repartitionByRange(files, *order) if files else rows.hint("rebalance", *partitions)
+        self._publish(spread.sortWithinPartitions(*order), partitions, self.mark(), compacts=True)
 
     def expire(self, keep: int) -> list[str]:
-        """Drop all but the ``keep`` latest versions from the catalog, and return their folders.
+        """Drop all but the ``keep`` latest versions from the catalog, with their upserts, and return their folders.
 
         No file is deleted: a long query may still be reading one. Hand the folders to the
         storage's own retention rules.
@@ -203,51 +219,82 @@ class Table:
         if keep < 1:
             raise ValueError("the current version must be kept")
         listed = self.spark.sql(f"SHOW TABLES IN {self._database} LIKE '{self._short_name}__v*'").collect()
-        versions = {name for row in listed if self._is_version(name := f"{self._database}.{row.tableName}")}
-        expired = sorted(versions - set(self.history()[:keep]))
-        folders = [self._describe(version)["location"] for version in expired]
-        for version in expired:
-            self.spark.sql(f"DROP TABLE {version}")
+        versions = {(name := f"{self._database}.{row.tableName}"): name.removesuffix(_UPSERTS_SUFFIX) for row in listed}
+        kept = self.history()[:keep]
+        expired = sorted(name for name, version in versions.items() if self._is_version(version) and version not in kept)
+        folders = [self._describe(name)["location"] for name in expired]
+        for name in expired:
+            self.spark.sql(f"DROP TABLE {name}")
         return folders
 
-    def _publish(self, rows: DataFrame, partition_columns: Sequence[str], mark: str | None) -> None:
-        previous = self._writable_version()
+    def _publish(self, rows: DataFrame, partitions: Sequence[str], mark: str | None, compacts: bool = False) -> None:
+        previous = self._writable()
         label = f"v{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid4().hex[:8]}"
         version = f"{self.name}__{label}"
         # As a table option, the mode holds whatever the session's own setting is.
         writer = rows.write.options(path=self._folder(label), partitionOverwriteMode="dynamic")
-        writer.saveAsTable(version, format="parquet", partitionBy=list(partition_columns) or None)
-        self._set(version, {_PREVIOUS: previous, _MARK: mark})
-        self._switch_to(version)
-
-    def _switch_to(self, version: str) -> None:
-        self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.name} AS SELECT * FROM {version}")
-        log.info("%s now shows %s", self.name, version)
-
-    def _writable_version(self) -> str | None:
-        """The current version, if there is one, with any staged upsert completed."""
+        writer.saveAsTable(version, format="parquet", partitionBy=list(partitions) or None)
+        replaced = previous and json.dumps(previous)
+        self._set(version, {_PREVIOUS: replaced, _MARK: mark, _COMPACTS: "true" if compacts else None})
+        self._switch_to(_State(version))
+
+    def _next_upsert(self, version: str, mark: str | None) -> int:
+        """Take a new number. One whose upsert fails or is rolled back is never shown, and never used again."""
+        number = int(self._properties(version).get(_LAST_UPSERT, 0)) + 1
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {version}{_UPSERTS_SUFFIX}"
+            f" ({', '.join(f'{sql_name(name)} {kind}' for name, kind in self.spark.table(version).dtypes)},"
+            " upsert_removes boolean, upsert_no int) USING parquet PARTITIONED BY (upsert_no)"
+            f" LOCATION {sql_text(self._describe(version)['location'] + _UPSERTS_SUFFIX)}"
+        )
+        self._set(version, {_LAST_UPSERT: str(number), _KEY: json.dumps(self.layout.key), f"{_MARK}.{number}": mark})
+        return number
+
+    def _is_due_to_fold(self, state: _State) -> bool:
+        if len(state.upserts) % _FOLD_EVERY:
+            return False
+        stored, upserted = (self.spark.table(state.version + suffix).count() for suffix in ("", _UPSERTS_SUFFIX))
+        return upserted >= _FOLD_AT_SHARE * stored or len(state.upserts) >= _FOLD_AT_LATEST
+
+    def _merge(self, rows: DataFrame, columns: Sequence[str]) -> None:
+        """Leave an upsert to the ``MERGE INTO`` of the table's own catalog."""
+        first = Window.partitionBy(*self.layout.key).orderBy("upsert_removes")
+        source = rows.withColumn("rank", F.row_number().over(first)).where("rank = 1").alias("source")
+        same_key = [F.col(f"source.{name}").eqNullSafe(F.col(f"{self.name}.{name}")) for name in self.layout.key]
+        values, removes = {name: F.col(f"source.{name}") for name in columns}, F.col("source.upsert_removes")
+        merge = source.mergeInto(self.name, reduce(Column.__and__, same_key)).whenMatched(removes).delete()
+        merge.whenMatched().update(values).whenNotMatched(~removes).insert(values).merge()
+
+    def _switch_to(self, state: _State) -> None:
+        self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.name} AS {self._view_sql(state)}")
+        log.info("%s now shows %s with %d upserts", self.name, state.version, len(state.upserts))
+
+    def _view_sql(self, state: _State) -> str:
+        stored = f"SELECT * FROM {state.version}"
+        if not state.upserts:
+            return stored
+        # With the partition columns in the key, a filter on them reaches the upserts too.
+        key = [*json.loads(self._properties(state.version)[_KEY]), *self._partition_columns(state.version)]
+        key, columns = list(map(sql_name, key)), map(sql_name, self.spark.table(state.version).columns)
+        upserted = f"{state.version}{_UPSERTS_SUFFIX} WHERE upsert_no IN ({', '.join(map(str, state.upserts))})"
+        rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY upsert_no DESC, upsert_removes)"
+        return (
+            f"{stored} AS stored LEFT ANTI JOIN (SELECT * FROM {upserted}) AS upserted"
+            f" ON {' AND '.join(f'stored.{name} <=> upserted.{name}' for name in key)}"
+            f" UNION ALL SELECT {', '.join(columns)} FROM (SELECT *, {rank} AS upsert_rank FROM {upserted})"
+            " WHERE upsert_rank = 1 AND NOT upsert_removes"
+        )
+
+    def _writable(self) -> _State | None:
         if self._in_other_catalog:
-            raise ValueError(f"{self.name} is not in the session's catalog, so it can only be read and replaced")
-        if not self.exists():
-            return None
-        version = self._current()
-        if (pending := self._properties(version).get(_PENDING)) is not None:
-            log.warning("finishing an upsert of %s that was cut short", self.name)
-            self._apply_staged(version, json.loads(pending))
-        return version
-
-    def _apply_staged(self, version: str, may_be_emptied: Sequence[str]) -> None:
-        staged = self.spark.read.schema(self.spark.table(version).schema).parquet(self._folder("staged"))
-        self._overwrite(version, staged)
-        if may_be_emptied:
-            name = self._partition_columns(version)[0]
-            filled = {row[0] for row in staged.select(F.col(name).cast("string")).distinct().collect()}
-            for value in set(may_be_emptied) - filled:
-                self.spark.sql(f"ALTER TABLE {version} DROP IF EXISTS PARTITION ({name} = {sql_text(value)})")
-        self.spark.sql(f"ALTER TABLE {version} UNSET TBLPROPERTIES ('{_PENDING}')")
-
-    def _overwrite(self, version: str, rows: DataFrame) -> None:
-        rows.select(*self.spark.table(version).columns).write.insertInto(version, overwrite=True)
+            raise ValueError(f"{self.name} is not in the session's catalog, so it takes no marks and no overwrites")
+        return self._current() if self.exists() else None
+
+    def _replaced_by(self, version: str) -> _State | None:
+        """What the view showed before ``version``, unless that has expired."""
+        previous = self._properties(version).get(_PREVIOUS)
+        state = previous and (_State(*json.loads(previous)) if previous.startswith("[") else _State(previous))
+        return state if state and self.spark.catalog.tableExists(state.version) else None
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns, and gather each partition into tasks of even size to avoid small files."""
@@ -273,15 +320,17 @@ class Table:
     def _is_version(self, name: str) -> bool:
         return re.fullmatch(re.escape(self.name) + _VERSION_SUFFIX, name) is not None
 
-    def _shown_version(self) -> str | None:
+    def _shown(self) -> _State | None:
         if self._in_other_catalog:
             return None
-        shown = self._describe(self.name).get("view_text", "").removeprefix("SELECT * FROM ")
-        return shown if self._is_version(shown) else None
-
-    def _current(self) -> str:
-        if version := self._shown_version():
-            return version
+        view = self._describe(self.name).get("view_text", "")
+        version = view.removeprefix("SELECT * FROM ").partition(" ")[0]
+        upserts = re.search(r"upsert_no IN \(([\d, ]+)\)", view)
+        return _State(version, json.loads(f"[{upserts[1]}]") if upserts else ()) if self._is_version(version) else None
+
+    def _current(self) -> _State:
+        if state := self._shown():
+            return state
         raise ValueError(f"{self.name} was not written by this library and is left alone")
 
     def _describe(self, name: str) -> dict:

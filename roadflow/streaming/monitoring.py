@@ -85,7 +85,6 @@ def keep_silent_cameras(
     heard = records.groupBy(F.col("partition_key").alias("camera_id")).agg(F.max("arrival_time").alias("last_heard"))
 
     def update(batch: DataFrame, _: int) -> None:
-        table.recover()
         table.upsert(silent_cameras(batch, cameras, limit), removed=table.read() if table.exists() else None)
 
     return for_each_batch(heard, update, options, "complete")

@@ -29,8 +29,8 @@ class StreamOptions:
 
     ``checkpoint`` is a shared folder of the stream's own. With an ``interval`` the stream runs
     until it is stopped and buffers that long between batches; without one it catches up and ends.
-    ``shard_lag`` is how far one shard may be read behind another, in arrival time. A batch rewrites
-    the partitions that it touches, so large feeds should use ``by_hour`` as their ``partitioning``.
+    ``shard_lag`` is how far one shard may be read behind another, in arrival time. A batch looks up
+    stored totals in the partitions that it touches, so large feeds should use ``by_hour`` as their ``partitioning``.
     """
 
     checkpoint: str
@@ -110,7 +110,6 @@ def once_per_batch(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.recover()
         stream, stored_mark = query_id(batch), table.mark()
         mark = f"{stream}/{batch_id}"
         if stored_mark == mark:

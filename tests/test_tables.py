@@ -39,8 +39,8 @@ def test_a_failed_replace_or_upsert_leaves_the_old_rows(spark, table):
         assert_rows(table.read(), OLD)
 
 
-def test_upsert_matches_null_keys_and_rewrites_only_touched_partitions(spark, table):
-    untouched = {path for path in table.read().inputFiles() if "2025-03-18" in path}
+def test_upsert_matches_null_keys_and_leaves_the_stored_files_alone(spark, table):
+    untouched = set(table.read().inputFiles())
     table.upsert(kpi_frame(spark, CHANGES))
     assert_rows(table.read(), MERGED)
     assert untouched and untouched <= set(table.read().inputFiles())
@@ -53,19 +53,50 @@ def test_upsert_can_empty_a_partition_and_fill_it_again(spark, table):
     assert_rows(table.read(), [*OLD[:2], kpi(NOON + DAY + KPI_WINDOW)])
 
 
-def test_an_upsert_that_stops_while_overwriting_is_finished_by_the_next_writer(spark, table, monkeypatch):
-    def lose_a_partition(_, version, rows):
-        spark.sql(f"ALTER TABLE {version} DROP PARTITION (event_day = '2025-03-17')")
+def test_an_upsert_that_stops_before_its_switch_is_never_seen(spark, table, monkeypatch):
+    def stop(*_):
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "_overwrite", lose_a_partition)
+        patch.setattr(Table, "_switch_to", stop)
         table.upsert(kpi_frame(spark, CHANGES), mark="second")
+    assert_rows(table.read(), OLD)
 
     later = kpi(NOON + 3 * DAY)
     Table(spark, table.name, BY_WINDOW_DAY).upsert(kpi_frame(spark, [later]))
-    assert_rows(table.read(), [*MERGED, later])
-    assert table.mark() == "second"
+    assert_rows(table.read(), [*OLD, later])
+    assert table.mark() is None
+
+
+def test_an_upsert_writes_only_its_own_rows_however_full_the_day_is(spark, work):
+    table = Table(spark, work.table("kpis"), BY_WINDOW_DAY)
+    table.replace(kpi_frame(spark, [kpi(NOON, zone=f"zone {n}") for n in range(500)]))
+    before = set(table.read().inputFiles())
+    table.upsert(kpi_frame(spark, [kpi(NOON, 0.9, zone="zone 7")]))
+    assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() == 1
+    assert table.read().count() == 500
+
+
+@pytest.mark.parametrize("compact_after", [None, "good", "bad"])
+def test_rolling_back_a_bad_upsert_keeps_the_good_one(spark, table, compact_after):
+    for mark, rows in (("good", CHANGES), ("bad", [kpi(NOON, 77.0), kpi(NOON + 9 * DAY)])):
+        table.upsert(kpi_frame(spark, rows), mark=mark)
+        if compact_after == mark:
+            table.compact()
+    Table(spark, table.name).roll_back()
+    assert_rows(table.read(), MERGED)
+    assert table.mark() == "good"
+    table.roll_back()
+    assert_rows(table.read(), OLD)
+
+
+def test_upserts_are_folded_in_now_and_then_and_expire_with_their_version(spark, table, monkeypatch):
+    monkeypatch.setattr("roadflow.sources.tables._FOLD_EVERY", 2)
+    for row in CHANGES:
+        table.upsert(kpi_frame(spark, [row]), mark="kept")
+    assert (table.unfolded_upserts(), table.mark()) == (0, "kept")
+    assert len(table.expire(keep=1)) == 2
+    assert_rows(table.read(), MERGED)
 
 
 def test_a_table_without_partitions_takes_upserts_too(spark, work):
@@ -137,5 +168,8 @@ def test_another_catalog_replaces_tables_itself(spark, work):
     for rows in (OLD, CHANGES):
         table.replace(kpi_frame(spark, rows))
         assert_rows(table.read(), rows)
-    with pytest.raises(ValueError, match="only be read and replaced"):
+    # This catalog has no row-level operations; the statement reaches it and is refused there.
+    with pytest.raises(Exception, match="MERGE INTO"):
         table.upsert(kpi_frame(spark, OLD))
+    with pytest.raises(ValueError, match="takes no marks"):
+        table.upsert(kpi_frame(spark, OLD), mark="first")
