@@ -1,7 +1,7 @@
 """Building blocks for ordered work on time series.
 
 A window partitioned by camera or zone alone puts all of a chatty camera or a trunk road into one
-task. These helpers partition by key and by block of time, and then repair the seams.
+task. These helpers partition by key and by block of time, cut crowded blocks into parts, and then repair the seams.
 """
 
 from __future__ import annotations
@@ -9,18 +9,81 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import ColumnOrName, holds
 from roadflow.functions.times import floor_micros, micros, micros_between
+from roadflow.operators.joins import join_on_key
 from roadflow.session import materialize
 
 Totals = Mapping[str, Callable[[str], Column]]
 
 _NO_MARGIN = timedelta(0)
 
+# A part has about this many rows at least. Of the blocks with more, only the fullest so many are cut, which keeps
+# their list small enough for Spark to broadcast; any other then holds less than one in so many of all rows.
+PART_ROWS = 250_000
+_CROWDED_BLOCKS = 20_000
+
+UNTIL, BEFORE, AFTER = "until", "before", "after"
+
+
+class Running(NamedTuple):
+    """``F.sum``, ``F.min`` or ``F.max`` of a column over the rows ``UNTIL``, ``BEFORE`` or ``AFTER`` the current one.
+
+    Rows with an equal position are included only by ``UNTIL``.
+    """
+
+    aggregate: Callable[[ColumnOrName], Column]
+    column: str
+    side: str
+
+    def over(self, column: str, keys: Sequence[str], position: str, side: str) -> Column:
+        order = F.desc(position) if side == AFTER else F.asc(position)
+        frame = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -(side != UNTIL))
+        return self.aggregate(column).over(frame)
+
+    def combine(self, one: str, other: str) -> Column:
+        if self.aggregate is F.sum:
+            return F.coalesce(F.col(one) + F.col(other), one, other)
+        return (F.least if self.aggregate is F.min else F.greatest)(one, other)
+
+
+def with_parts(rows: DataFrame, block: Sequence[str], position: str) -> DataFrame:
+    """Add ``part``: null in an ordinary ``block``, and in a crowded one the start of a stretch of ``position``.
+
+    The fuller a block is, the more equal stretches it is cut into, from its first row to its last.
+    """
+    extent = F.count("*").alias("part_count"), F.min(position).alias("part_from"), F.max(position).alias("part_to")
+    crowded = rows.groupBy(*block).agg(*extent).where(F.col("part_count") > PART_ROWS)
+    crowded = crowded.orderBy(F.desc("part_count"), *block).limit(_CROWDED_BLOCKS)
+    size = F.greatest(F.lit(PART_ROWS), F.sum("part_count").over(Window.partitionBy(F.lit(0))) / _CROWDED_BLOCKS)
+    length = F.ceil((F.col("part_to") - F.col("part_from") + 1) / F.ceil(F.col("part_count") / size))
+    cuts = crowded.select(*block, "part_from", length.alias("part_length"))
+    part = F.col(position) - (F.col(position) - F.col("part_from")) % F.col("part_length")
+    return join_on_key(rows, cuts, block, "left").withColumn("part", part).drop("part_from", "part_length")
+
+
+def with_running(rows: DataFrame, block: Sequence[str], position: str, totals: Mapping[str, Running]) -> DataFrame:
+    """Add running ``totals`` in the order of the whole number ``position`` within each ``block``.
+
+    Each part of a crowded block runs in a task of its own, and starts from the total of the parts on that side.
+    Where no block is crowded, adaptive execution drops both joins.
+    """
+    parts, key = with_parts(rows, block, position), [*block, "part"]
+    whole = [total.aggregate(total.column).alias(name) for name, total in totals.items()]
+    others = [
+        total.over(name, block, "part", AFTER if total.side == AFTER else BEFORE).alias(f"{name}_carried")
+        for name, total in totals.items()
+    ]
+    carried = parts.where(F.col("part").isNotNull()).groupBy(*key).agg(*whole).select(*key, *others)
+    own = parts.withColumns({name: t.over(t.column, key, position, t.side) for name, t in totals.items()})
+    both = join_on_key(own, carried, key, "left")
+    return both.select(*rows.columns, *[t.combine(name, f"{name}_carried").alias(name) for name, t in totals.items()])
+
 
 def in_time_blocks(
     rows: DataFrame, time: str, length: timedelta, before: timedelta = _NO_MARGIN, after: timedelta = _NO_MARGIN
@@ -76,8 +139,8 @@ def consecutive_runs(
     be applied to their own results, such as ``sum`` and ``max``. The result has the keys, the
     ``same`` columns, ``first_time``, ``last_time``, ``length`` and the totals.
 
-    Runs are found within blocks of time first. Only the first and last run of a block can
-    continue in another, so joining those up moves at most two rows per key and block.
+    Runs are found within blocks of time, or the parts of crowded ones, first. Only the first and last run
+    of each can continue in another, so joining those up moves at most two rows per key and part.
     """
     totals = {"first_time": F.min, "last_time": F.max, "length": F.sum, **(totals or {})}
 
@@ -100,12 +163,13 @@ def consecutive_runs(
         numbered = marked.withColumn("run", F.sum("starts_run").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         return numbered.groupBy(*keys, "part", "run", *same).agg(*[total(n).alias(n) for n, total in kept.items()])
 
-    pieces = rows.withColumns(
+    timed = rows.withColumns({"at": F.unix_micros(time), "block": floor_micros(F.unix_micros(time), block)})
+    pieces = with_parts(timed, [*keys, "block"], "at").withColumns(
         {
             "first_time": F.col(time),
             "last_time": F.col(time),
             "length": F.lit(1).cast("long"),
-            "part": floor_micros(F.unix_micros(time), block),
+            "part": F.coalesce("part", "block"),
         }
     )
     in_blocks = join_up(pieces, F.lit(True), {**totals, "opens_part": F.bool_or, "closes_part": F.bool_or})

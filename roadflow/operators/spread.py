@@ -108,17 +108,19 @@ def zone_spillover_lag(
     lags_minutes: Sequence[int] = SPILLOVER_LAGS_MINUTES,
     radius_m: float = NEIGHBOUR_RADIUS_M,
     min_pairs: int = 12,
+    salts: int = 16,
 ) -> DataFrame:
     """The correlation of each zone's congestion with each neighbour's, a number of minutes later.
 
     One side is repeated per neighbour and the other per lag, so their product is never shuffled.
     The joins multiply rows, so they are kept from turning into broadcasts, which would leave all
-    of that to the few tasks that hold the list of neighbours. ``correlation`` is null if either
-    series is constant.
+    of that to the few tasks that hold the list of neighbours. A zone's windows are dealt out
+    over ``salts`` tasks for the same reason. ``correlation`` is null if either series is constant.
     """
     known = kpis.where(is_finite("rolling_congestion_index"))
     at, congestion = F.unix_micros("window_start"), F.col("rolling_congestion_index")
-    here = known.select("zone", at.alias("at"), congestion.alias("here"))
+    here = known.select("zone", at.alias("at"), congestion.alias("here"), F.pmod(F.hash(at), salts).alias("salt"))
+    neighbours = neighbouring_zones(cameras, radius_m).withColumn("salt", F.explode(F.lit(list(range(salts)))))
     there = known.withColumn("lag_minutes", F.explode(F.lit(list(lags_minutes)))).select(
         F.col("zone").alias("neighbour_zone"),
         "lag_minutes",
@@ -128,7 +130,7 @@ def zone_spillover_lag(
     both_vary = (F.min("here") < F.max("here")) & (F.min("there") < F.max("there"))
     correlation = F.try_divide(F.covar_pop("here", "there"), F.stddev_pop("here") * F.stddev_pop("there"))
     return (
-        here.join(neighbouring_zones(cameras, radius_m).hint("shuffle_hash"), "zone")
+        here.join(neighbours.hint("shuffle_hash"), ["zone", "salt"])
         .join(there.hint("merge"), ["neighbour_zone", "at"])
         .groupBy("zone", "neighbour_zone", "lag_minutes")
         .agg(F.count("*").alias("window_pairs"), F.when(both_vary, correlation).alias("correlation"))

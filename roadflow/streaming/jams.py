@@ -6,10 +6,8 @@ Both jobs merge each batch with the nearby rows of their table, so readings may
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,21 +15,25 @@ from roadflow.functions.columns import holds
 from roadflow.functions.levels import CRITICAL_ABOVE
 from roadflow.functions.measures import finite
 from roadflow.functions.times import DAY, HOUR, MINUTE, floor_micros, micros, micros_between, period_start, shifted
-from roadflow.operators.series import in_time_blocks
-from roadflow.session import cached
+from roadflow.operators.series import AFTER, BEFORE, Running, in_time_blocks, with_running
+from roadflow.session import cached, materialize
 from roadflow.sources.tables import Table, by_hour
 from roadflow.streaming.runner import StreamOptions, once_per_batch
 
 SESSION_GAP = 15 * MINUTE
 CONFIRM_WITHIN = 5 * MINUTE
 
-# A batch that touches more days than this reads all sessions between the first and the last.
-_DAYS_LISTED_SINGLY = 50
-
-# This table has a row per reading, far too many to rewrite by the day.
+# This table has a row per reading, far too many to look up by the day.
 _CRITICAL_READINGS = by_hour("event_time", ("record_id",))
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """The conditions joined by "or" as a balanced tree, which stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 def merge_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join a camera's pieces of sessions that overlap or are at most ``gap`` apart."""
     reach = (micros_between("first_time", "last_time") + micros(gap)).cast("decimal(18, 0)") * F.expr("0.000001")
@@ -60,13 +62,15 @@ def keep_congestion_sessions(
     def stored_near(pieces: DataFrame) -> DataFrame:
         # Plain bounds on both times let Parquet statistics skip the files of all other days.
         days = [day for (day,) in pieces.select(floor_micros(F.unix_micros("first_time"), DAY)).distinct().collect()]
-        stretches = [(day, day) for day in days] if len(days) <= _DAYS_LISTED_SINGLY else [(min(days), max(days))]
         near_a_day = [
-            (F.col("last_time") >= F.timestamp_micros(F.lit(first - micros(gap))))
-            & (F.col("first_time") <= F.timestamp_micros(F.lit(last + micros(DAY + 2 * gap))))
-            for first, last in stretches
+            (F.col("last_time") >= F.timestamp_micros(F.lit(day - micros(gap))))
+            & (F.col("first_time") <= F.timestamp_micros(F.lit(day + micros(DAY + 2 * gap))))
+            for day in days
         ]
-        return table.read().where(reduce(or_, near_a_day, F.lit(False))).join(pieces, "camera_id", "left_semi")
+        reach = pieces.select("camera_id", shifted("first_time", -gap), shifted("last_time", gap))
+        touches = F.expr("camera_id = piece_camera AND last_time >= reach_start AND first_time <= reach_end")
+        stored = table.read().where(_any_of(near_a_day))
+        return stored.join(reach.toDF("piece_camera", "reach_start", "reach_end"), touches, "left_semi")
 
     def merge(batch: DataFrame, mark: str) -> None:
         slots = batch.groupBy("camera_id", period_start("event_time", gap).alias("slot")).agg(
@@ -94,12 +98,14 @@ def confirm_readings(critical: DataFrame, within: timedelta = CONFIRM_WITHIN) ->
     """
     alone = F.min("camera_id") == F.max("camera_id")
     instants = critical.groupBy("zone", "event_time").agg(F.when(alone, F.min("camera_id")).alias("only_camera"))
-    backwards = Window.partitionBy("zone", "block").orderBy(F.desc("event_time"))
-    takes_over = ~holds(F.col("only_camera") == F.lead("only_camera").over(backwards))
-    next_takeover = F.min("takeover").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = in_time_blocks(instants, "event_time", HOUR, after=within).withColumn("at", F.unix_micros("event_time"))
+    blocks = blocks.withColumn("report", F.struct("at", "only_camera"))
+    blocks = with_running(blocks, ["zone", "block"], "at", {"previous": Running(F.max, "report", BEFORE)})
+    takes_over = ~holds(F.col("only_camera") == F.col("previous.only_camera"))
+    blocks = blocks.withColumn("takeover", F.when(takes_over, F.col("event_time"))).drop("report", "previous")
+    next_takeover = F.col("next_takeover")
     confirmations = (
-        in_time_blocks(instants, "event_time", HOUR, after=within)
-        .withColumn("takeover", F.when(takes_over, F.col("event_time")))
+        with_running(materialize(blocks), ["zone", "block"], "at", {"next_takeover": Running(F.min, "takeover", AFTER)})
         .withColumn("confirmed_at", F.when(F.col("only_camera").isNull(), F.col("event_time")).otherwise(next_takeover))
         .where(F.col("own") & (micros_between("event_time", "confirmed_at") <= micros(within)))
         .select("zone", "event_time", "confirmed_at")

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from roadflow import plans
 from roadflow.functions.times import HOUR, KPI_WINDOW, MINUTE
-from roadflow.operators import dashboard, feed, flow, reports, series
+from roadflow.operators import congestion, dashboard, feed, flow, quality, reports, series
 from roadflow.plans import sql
 from roadflow.session import shared_folder
 from roadflow.sources.database import embedded_database
 from roadflow.sources.dataset import Dataset
+from roadflow.streaming import jams
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.datasets import NOON, reading, timed_frame
 
@@ -129,3 +130,37 @@ def test_a_cluster_is_never_given_a_folder_or_database_on_one_machine():
         shared_folder(cluster)
     with pytest.raises(RuntimeError, match="embedded database"):
         embedded_database(cluster, "serving")
+
+
+def test_rolling_averages_equal_plain_means_among_huge_values(spark, monkeypatch):
+    monkeypatch.setattr("roadflow.operators.series.PART_ROWS", 20)
+    rng = random.Random(9)
+    speeds = [3.4028235e38, 2147483647.0, -1e15, *[20.5, 33.0, 47.5] * 30]
+    rows = [(NOON + rng.randrange(240) * MINUTE / 4, rng.choice(speeds)) for _ in range(400)]
+    rows += [(NOON - 30 * MINUTE, 3.4028235e38), (NOON - 20 * MINUTE, 2147483647.0)]
+    readings = timed_frame(spark, [reading(time, speed=speed) for time, speed in rows])
+    found = dashboard.rolling_averages(readings).orderBy("event_time").collect()
+    frames = [[speed for other, speed in rows if time - 5 * MINUTE < other <= time] for time, _ in sorted(rows)]
+    assert [row.frame_readings for row in found] == list(map(len, frames))
+    assert [row.rolling_speed for row in found] == pytest.approx([sum(f) / len(f) for f in frames], rel=1e-6)
+    assert found[1].rolling_speed == 2147483647.0
+
+
+def test_a_burst_is_cut_into_parts_of_which_none_holds_much(spark, monkeypatch):
+    monkeypatch.setattr("roadflow.operators.series.PART_ROWS", 1000)
+    rows = spark.range(30_000).select(F.when(F.col("id") >= 10_000, F.col("id") % 50).alias("camera"), "id")
+    parts = series.with_parts(rows, ["camera"], "id").groupBy("camera", "part").count().collect()
+    assert max(row["count"] for row in parts) == 1000
+    assert all((row.part is None) == (row.camera is not None) for row in parts)
+
+
+@pytest.mark.parametrize("operator", [quality.stuck_sensor_runs, congestion.status_time_share, jams.confirm_readings])
+def test_cutting_a_burst_changes_no_result(spark, monkeypatch, operator):
+    rng = random.Random(2)
+    levels = [level for _ in range(60) for level in [rng.choice([0.2, 0.7, 0.9])] * rng.randint(1, 9)]
+    times = sorted(NOON + rng.randrange(7200) * MINUTE / 60 for _ in levels)
+    readings = timed_frame(spark, [reading(time, level) for time, level in zip(times, levels)])
+    readings = readings.withColumn("camera_id", F.when(F.second("event_time") < 9, "C1").otherwise("C0"))
+    whole = operator(readings).collect()
+    monkeypatch.setattr("roadflow.operators.series.PART_ROWS", 7)
+    assert whole and sorted(map(str, operator(readings).collect())) == sorted(map(str, whole))
