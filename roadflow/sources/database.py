@@ -26,10 +26,10 @@ log = logging.getLogger(__name__)
 
 _LOAD_ATTEMPTS = 3
 
-# The longest text that both databases can compare and index as VARCHAR.
-_COMPARABLE_TEXT = "VARCHAR(32672)"
+# Derby cannot compare its unbounded text type, and this is its longest other one.
+_DERBY_TEXT = "VARCHAR(32672)"
 
-# Derby has no NaN or infinity, so there the greatest doubles stand in for them.
+# Derby has no NaN or infinity, so there the greatest doubles stand in for them, and are refused as values.
 _STAND_INS = (
     (math.inf, sys.float_info.max),
     (-math.inf, -sys.float_info.max),
@@ -61,7 +61,10 @@ class Database:
         self._load(rows, staging)
         rename = f"RENAME TABLE {staging} TO" if self._is_derby else f"ALTER TABLE {staging} RENAME TO"
         drop_old = [f"DROP TABLE {table}"] if self.has_table(spark, table) else []
-        self._transaction(spark, [*drop_old, f"{rename} {table.rpartition('.')[2]}"])
+        name = table.rpartition(".")[2]
+        # Reads by range and the deletes of a sync both look rows up by their window.
+        index = [f'CREATE INDEX {name}_windows ON {table} ("window_start")'] if "window_start" in rows.columns else []
+        self._transaction(spark, [*drop_old, f"{rename} {name}", *index])
 
     def apply_changes(self, changes: DataFrame, table: str) -> None:
         """Delete the served rows of every changed key, and insert the rows whose ``action`` is not ``delete``."""
@@ -72,17 +75,19 @@ class Database:
             F.coalesce("zone", F.lit("")).alias("zone"),
             F.col("zone").isNull().cast("int").alias("no_zone"),
         )
-        self._load(keys, old_keys, createTableColumnTypes=f"zone {_COMPARABLE_TEXT}")
+        self._load(keys, old_keys, **({"createTableColumnTypes": f"zone {_DERBY_TEXT}"} if self._is_derby else {}))
 
         columns = ", ".join(f'"{name}"' for name in KPI.names)
-        zone = f'CAST({table}."zone" AS {_COMPARABLE_TEXT})'
+        zone = f'CAST({table}."zone" AS {_DERBY_TEXT})' if self._is_derby else f'{table}."zone"'
         listed = f'SELECT 1 FROM {old_keys} k WHERE k."window_start" = {table}."window_start"'
         # Derby ignores trailing spaces when it compares text, hence the lengths.
         same_zone = f'k."no_zone" = 0 AND k."zone" = {zone} AND LENGTH(k."zone") = LENGTH({zone})'
+        # Other databases bound the length of what they index.
+        lookup = '"window_start", "zone"' if self._is_derby else '"window_start"'
         self._transaction(
             changes.sparkSession,
             [
-                f'CREATE INDEX {old_keys.rpartition(".")[2]}_index ON {old_keys} ("window_start", "zone")',
+                f'CREATE INDEX {old_keys.rpartition(".")[2]}_index ON {old_keys} ({lookup})',
                 f"DELETE FROM {table} WHERE EXISTS ({listed} AND {same_zone})",
                 f'DELETE FROM {table} WHERE "zone" IS NULL AND EXISTS ({listed} AND k."no_zone" = 1)',
                 f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {new_rows}",
@@ -134,6 +139,9 @@ class Database:
             swapped[name] = F.col(name)
             for old, new in pairs:
                 swapped[name] = F.when(F.col(name) == old, new).otherwise(swapped[name])
+            collides = F.col(name).isin([new for _, new in pairs])
+            refusal = F.raise_error(f"{name} has a value that stands for NaN or infinity in this database")
+            swapped[name] = F.when(collides, refusal).otherwise(swapped[name])
         return rows.withColumns(swapped)
 
     def _load(self, rows: DataFrame, table: str, **options: str) -> None:

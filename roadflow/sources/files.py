@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.feed import line_readings
 from roadflow.operators.register import latest_entries, parse_camera_sheets
 from roadflow.schemas import READING
+from roadflow.sources.records import file_stream_options
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
+def own_file_name(file_name: str) -> Column:
+    """The path of a file as its writer knew it: unescaped, and for one that ``unpack_lines`` made, the original name."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    path = unescaped(F.col(file_name))
+    original = F.regexp_extract(path, "/file_name=([^/]*)/[^/]*$", 1)
+    return F.when(original != "", unescaped(original)).otherwise(path)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line`` for every line below ``folder``. Large files are split among tasks."""
     return _as_lines(spark.read.text(folder, recursiveFileLookup=True))
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """The same as a stream, which takes each file once, whenever it appears and however old it is."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(recursiveFileLookup=True, **file_stream_options(files_per_batch, batch_bytes))
     return _as_lines(reader.text(folder))
 
 

@@ -13,15 +13,29 @@ _KAFKA = "kafka://"
 # A record id holds the broker's partition in its low bits and the offset above them.
 _PARTITION_BITS = 16
 
+# What a stream takes per batch at most, unless told otherwise. The rest of a backlog waits for the next batches.
+BATCH_BYTES = 4 << 30
+
+# A broker limits a batch by records, which are about this large.
+_RECORD_BYTES = 200
+
+
+def file_stream_options(files_per_batch: int | None, batch_bytes: int | None) -> dict[str, str | int]:
+    """Options for a file stream that skips no file for its age, with batches bounded by files or else by bytes."""
+    if files_per_batch:
+        return {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+    return {"maxFileAge": "36500d"} | ({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
+
 
 def watch_parquet(
-    spark: SparkSession, path: str, schema: StructType = STREAM_RECORD, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType = STREAM_RECORD,
+    files_per_batch: int | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Parquet files as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**file_stream_options(files_per_batch, batch_bytes)).parquet(path)
 
 
 def _broker(address: str) -> tuple[dict[str, str], str]:
@@ -29,12 +43,13 @@ def _broker(address: str) -> tuple[dict[str, str], str]:
     return {"kafka.bootstrap.servers": servers}, topic
 
 
-def watch_records(spark: SparkSession, source: str) -> DataFrame:
+def watch_records(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The record stream at ``kafka://SERVERS/TOPIC``, which needs Spark's Kafka connector, or in a Parquet folder."""
     if not source.startswith(_KAFKA):
-        return watch_parquet(spark, source)
+        return watch_parquet(spark, source, batch_bytes=batch_bytes)
     connection, topic = _broker(source)
     messages = spark.readStream.format("kafka").options(**connection, subscribe=topic, startingOffsets="earliest")
+    messages = messages.option("maxOffsetsPerTrigger", max(batch_bytes // _RECORD_BYTES, 1))
     # Without this, each shard would be decoded by one task, however busy it is and however large the cluster.
     return from_broker(messages.option("minPartitions", spark.sparkContext.defaultParallelism).load())
 

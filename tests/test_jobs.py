@@ -1,13 +1,16 @@
 """What the batch jobs leave behind, and that running them again changes nothing."""
 
 import csv
+import json
 import logging
+import sys
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from roadflow.functions.times import DAY, HOUR
 from roadflow.jobs import chain, ingest, reporting
@@ -19,7 +22,7 @@ from roadflow.plans import sql
 from roadflow.schemas import CAMERA, KPI, READING, STREAM_RECORD
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.exports import read_alerts, write_report
-from roadflow.sources.files import read_camera_sheets, read_json_readings, read_numbered_lines
+from roadflow.sources.files import read_camera_sheets, read_json_readings, read_numbered_lines, unpack_lines
 from roadflow.sources.tables import Table
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_in_duckdb
 from tests.datasets import NOON, frame, kpi, kpi_frame, payload, reading, timed_frame
@@ -235,3 +238,42 @@ def test_governed_views_show_only_granted_zones_and_columns(spark, work):
     assert not spark.catalog.tableExists(views["north", "kpis"])
     with pytest.raises(ValueError, match="group name"):
         create_governed_views(spark, work.database, sources, grants.name, [ReaderGroup("x; DROP VIEW y")])
+
+
+def test_a_crawl_shows_every_field_and_only_lines_of_one_object(spark, work, tmp_path):
+    wide = {f"extra{n}": n for n in range(1100)} | {"Zone": "upper", "zone_2": "taken", "it's\\": True, "": 1}
+    sound = payload(reading(NOON)).decode().strip()
+    # Made-up faults of delivery: two objects on a line, an array of objects, and a cut line.
+    lines = [json.dumps(json.loads(sound) | wide), sound + sound, f"[{sound},{sound}]", sound[:-9]]
+    (tmp_path / "a+b c.json").write_text("\n".join(lines))
+    ingest.crawl_raw_files(spark, str(tmp_path), work.table("crawled"))
+    (row,) = spark.table(work.table("crawled")).collect()
+    assert len(row) == 1110
+    assert (row.extra1099, row.Zone_3, row.zone_2, row["it's\\"], row["_2"]) == (1099, "upper", "taken", True, 1)
+
+    ingest.load_raw_files(spark, str(tmp_path), work.table("loaded"), work.table("quarantine"))
+    for raw in ("crawled", "loaded"):
+        rebuild_kpis(spark, work.table(raw), work.table("kpis"), work.folder("alerts"))
+        assert_rows(read_kpis(spark, work.table("kpis")), [kpi(NOON)])
+    assert {Path(row.file_name).name for row in spark.table(work.table("quarantine")).collect()} == {"a+b c.json"}
+
+
+def test_the_quarantine_names_unpacked_files_as_they_were_delivered(spark, work):
+    lines = spark.createDataFrame([("2025/03/17/09/part 1.json", "{")], "file_name string, line string")
+    unpack_lines(lines, work.folder("raw"))
+    ingest.load_raw_files(spark, work.folder("raw"), work.table("loaded"), work.table("quarantine"))
+    assert_rows(spark.table(work.table("quarantine")), [("2025/03/17/09/part 1.json", "{", "malformed")])
+
+
+def test_the_quarantine_keeps_the_value_that_it_refuses(spark, work):
+    readings = frame(spark, READING, [reading(NOON, speed=float("inf"))])
+    returned = ingest.curate_readings(readings, work.table("curated"), work.table("quarantine"))
+    assert spark.table(work.table("quarantine")).first().avg_speed == float("inf")
+    assert returned.first().avg_speed is None
+
+
+def test_the_embedded_database_refuses_a_value_that_it_would_read_back_as_another(spark, work):
+    rows = kpi_frame(spark, [kpi(NOON)]).withColumn("avg_speed", F.lit(sys.float_info.max))
+    database, target = work.serving()
+    with pytest.raises(Exception, match="stands for NaN or infinity"):
+        database.replace(rows, target)
