@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -19,6 +20,7 @@ from roadflow import plans
 from roadflow.functions.levels import ALERT_ABOVE
 from roadflow.jobs import ingest, maintenance, reporting, serving
 from roadflow.jobs.chain import ChainSettings, run_chain
+from roadflow.jobs.governance import ReaderGroup, create_governed_views
 from roadflow.jobs.kpi_table import KpiRefresh, backfill_kpis, export_alerts, read_kpis, read_raw_readings, rebuild_kpis
 from roadflow.models.hour_ahead import train_congestion_model
 from roadflow.operators.feed import line_readings, record_readings
@@ -29,7 +31,7 @@ from roadflow.session import open_session
 from roadflow.sources.database import Database
 from roadflow.sources.exports import write_report
 from roadflow.sources.files import read_numbered_lines, watch_lines
-from roadflow.sources.records import send_records, watch_records
+from roadflow.sources.records import BATCH_BYTES, send_records, watch_records
 from roadflow.sources.tables import Table, read_table
 from roadflow.streaming import jams, monitoring
 from roadflow.streaming import kpis as live
@@ -44,6 +46,9 @@ _OPTION_HELP = {
     "target": "kafka://SERVERS/TOPIC, or a new folder for Parquet files",
     "checkpoint": "a shared folder that only this stream uses",
     "interval_seconds": "keep running and buffer this long between batches; 0 catches up and ends",
+    "batch_megabytes": "how much input one batch takes at most; the rest waits for the next",
+    "files_per_hour": "how many tasks write each hour of a batch",
+    "policy_file": 'JSON: {"sources": {NAME: TABLE}, "groups": [{"name", "columns": {NAME: [...]}, "all_zones"}]}',
     "lateness_minutes": "how far event time may be from arrival time",
     "jdbc_url": f"the serving database; log in with {' and '.join(_CREDENTIAL_VARIABLES.values())}",
     "connections": "how many tasks may talk to the database at once",
@@ -85,9 +90,18 @@ def replay(spark: SparkSession, raw_table: str, target: str, unkeyed_table: str)
 
 
 @_command
-def land(spark: SparkSession, source: str, raw_folder: str, checkpoint: str, interval_seconds: float = 0) -> None:
+def land(
+    spark: SparkSession,
+    source: str,
+    raw_folder: str,
+    checkpoint: str,
+    files_per_hour: int = 4,
+    interval_seconds: float = 0,
+    batch_megabytes: int = BATCH_BYTES >> 20,
+) -> None:
     """Land the record stream as raw JSON-lines files in hourly folders."""
-    wait_for(land_records(watch_records(spark, source), raw_folder, _stream_options(checkpoint, interval_seconds)))
+    records = watch_records(spark, source, batch_megabytes << 20)
+    wait_for(land_records(records, raw_folder, _stream_options(checkpoint, interval_seconds), files_per_hour))
 
 
 @_command
@@ -218,10 +232,12 @@ def live_kpis(
     checkpoint: str,
     lateness_minutes: float = 240,
     interval_seconds: float = 0,
+    batch_megabytes: int = BATCH_BYTES >> 20,
 ) -> None:
     """Keep the KPI table current from the record stream."""
     options, lateness = _stream_options(checkpoint, interval_seconds), timedelta(minutes=lateness_minutes)
-    wait_for(*live.keep_zone_kpis(watch_records(spark, source), kpi_table, set_aside_folder, options, lateness))
+    records = watch_records(spark, source, batch_megabytes << 20)
+    wait_for(live.keep_zone_kpis(records, kpi_table, set_aside_folder, options, lateness))
 
 
 @_command
@@ -232,27 +248,40 @@ def live_alerts(
     checkpoint: str,
     lateness_minutes: float = 240,
     interval_seconds: float = 0,
+    batch_megabytes: int = BATCH_BYTES >> 20,
 ) -> None:
     """Append a final alert for every critical window once it has closed."""
     options, lateness = _stream_options(checkpoint, interval_seconds), timedelta(minutes=lateness_minutes)
-    wait_for(live.emit_critical_alerts(watch_records(spark, source), alert_folder, options, lateness))
+    records = watch_records(spark, source, batch_megabytes << 20)
+    wait_for(live.emit_critical_alerts(records, alert_folder, options, lateness))
 
 
 @_command
 def live_hourly(
-    spark: SparkSession, raw_folder: str, hourly_table: str, checkpoint: str, interval_seconds: float = 0
+    spark: SparkSession,
+    raw_folder: str,
+    hourly_table: str,
+    checkpoint: str,
+    interval_seconds: float = 0,
+    batch_megabytes: int = BATCH_BYTES >> 20,
 ) -> None:
     """Keep hourly congestion current from raw files as they land."""
-    readings = line_readings(watch_lines(spark, raw_folder))
+    readings = line_readings(watch_lines(spark, raw_folder, batch_bytes=batch_megabytes << 20))
     wait_for(live.keep_hourly_congestion(readings, hourly_table, _stream_options(checkpoint, interval_seconds)))
 
 
 @_command
 def live_monitor(
-    spark: SparkSession, source: str, camera_table: str, database: str, checkpoint: str, interval_seconds: float = 0
+    spark: SparkSession,
+    source: str,
+    camera_table: str,
+    database: str,
+    checkpoint: str,
+    interval_seconds: float = 0,
+    batch_megabytes: int = BATCH_BYTES >> 20,
 ) -> None:
     """Keep the tables feed_metrics, camera_state and silent_cameras of a catalog database current."""
-    records, fleet = watch_records(spark, source), read_table(spark, camera_table)
+    records, fleet = watch_records(spark, source, batch_megabytes << 20), read_table(spark, camera_table)
     options = _stream_options(checkpoint, interval_seconds)
     wait_for(
         monitoring.keep_feed_metrics(records, f"{database}.feed_metrics", options.for_output("metrics")),
@@ -262,9 +291,17 @@ def live_monitor(
 
 
 @_command
-def live_jams(spark: SparkSession, source: str, database: str, checkpoint: str, interval_seconds: float = 0) -> None:
+def live_jams(
+    spark: SparkSession,
+    source: str,
+    database: str,
+    checkpoint: str,
+    interval_seconds: float = 0,
+    batch_megabytes: int = BATCH_BYTES >> 20,
+) -> None:
     """Keep the tables sliding_congestion, congestion_sessions and critical_readings of a catalog database current."""
-    readings, options = record_readings(watch_records(spark, source)), _stream_options(checkpoint, interval_seconds)
+    readings = record_readings(watch_records(spark, source, batch_megabytes << 20))
+    options = _stream_options(checkpoint, interval_seconds)
     wait_for(
         live.keep_sliding_congestion(readings, f"{database}.sliding_congestion", options.for_output("sliding")),
         jams.keep_congestion_sessions(readings, f"{database}.congestion_sessions", options.for_output("sessions")),
@@ -287,9 +324,11 @@ def live_forecasts(
     forecast_table: str,
     checkpoint: str,
     interval_seconds: float = 0,
+    batch_megabytes: int = BATCH_BYTES >> 20,
 ) -> None:
     """Keep each zone's forecast for the next hour current, from a saved model."""
-    readings, options = record_readings(watch_records(spark, source)), _stream_options(checkpoint, interval_seconds)
+    readings = record_readings(watch_records(spark, source, batch_megabytes << 20))
+    options = _stream_options(checkpoint, interval_seconds)
     wait_for(live.keep_forecasts(readings, model_folder, forecast_table, options))
 
 
@@ -302,10 +341,19 @@ def maintain(spark: SparkSession, table: str, keep_versions: int = 3) -> None:
 
 @_command
 def roll_back(spark: SparkSession, table: str) -> None:
-    """Undo the last run that replaced a table."""
+    """Undo the last run that replaced a table or upserted into it."""
     Table(spark, table).roll_back()
 
 
+@_command
+def govern(spark: SparkSession, policy_file: str, grants_table: str, database: str) -> None:
+    """Create the views that show each group of readers only its zones and columns."""
+    policy = json.loads(Path(policy_file).read_text())
+    groups = [ReaderGroup(**group) for group in policy["groups"]]
+    for view in create_governed_views(spark, database, policy["sources"], grants_table, groups).values():
+        print(view)
+
+
 @_command
 def query(spark: SparkSession, name: str, data_folder: str, output: str = "") -> None:
     """Run one of the ready-made queries on a dataset folder."""

@@ -45,7 +45,7 @@ def stream_deduplicate(spark: SparkSession, data_folder: str) -> DataFrame:
 def stream_zone_kpis(spark: SparkSession, data_folder: str) -> DataFrame:
     """The live KPI table, open windows included."""
     data, work, options = _prepare(spark, data_folder)
-    wait_for(*kpis.keep_zone_kpis(data.stream("stream_records"), work.table("kpis"), work.folder("set_aside"), options))
+    wait_for(kpis.keep_zone_kpis(data.stream("stream_records"), work.table("kpis"), work.folder("set_aside"), options))
     return read_kpis(spark, work.table("kpis"))
 
 

@@ -21,7 +21,7 @@ from roadflow.schemas import READING, STREAM_RECORD
 from roadflow.sources.dataset import TABLES, Dataset, Workspace
 from roadflow.sources.exports import read_alerts
 from roadflow.sources.files import read_json_readings, watch_lines
-from roadflow.sources.records import watch_parquet
+from roadflow.sources.records import watch_parquet, watch_records
 from roadflow.sources.tables import Table, by_day, by_hour
 from roadflow.streaming import jams, kpis, landing, monitoring
 from roadflow.streaming.runner import StreamOptions, wait_for
@@ -70,7 +70,7 @@ class Job:
 
 JOBS = {
     "stream_deduplicate": Job(lambda s, data, out, o: [landing.drop_retries(s, out, o)]),
-    "stream_zone_kpis": Job(lambda s, data, out, o: kpis.keep_zone_kpis(s, out, f"{o.checkpoint}_aside", o)),
+    "stream_zone_kpis": Job(lambda s, data, out, o: [kpis.keep_zone_kpis(s, out, f"{o.checkpoint}_aside", o)]),
     "stream_feed_metrics": Job(lambda s, data, out, o: [monitoring.keep_feed_metrics(s, out, o)]),
     "stream_camera_state": Job(
         lambda s, data, out, o: [monitoring.keep_camera_state(s, data.read("cameras"), out, o)], in_order=False
@@ -187,7 +187,7 @@ def test_records_that_do_not_count_are_set_aside_with_a_reason(spark, work):
     feed = Feed(work)
     sent = records(*[(NOON, reading(time)) for time in (NOON + HOUR, NOON + HOUR + MINUTE, NOON - 2 * HOUR, "soon")])
     feed.add([*sent, (1, "shard", "C0", NOON, b"ping")])
-    wait_for(*kpis.keep_zone_kpis(feed.stream(), work.table("kpis"), work.folder("aside"), feed.options, lateness=HOUR))
+    wait_for(kpis.keep_zone_kpis(feed.stream(), work.table("kpis"), work.folder("aside"), feed.options, lateness=HOUR))
     assert_rows(spark.table(work.table("kpis")).drop("event_day"), [kpi(NOON + HOUR)])
     reasons = spark.read.parquet(work.folder("aside")).select("reason")
     assert_rows(reasons, [("early",), ("late",), ("bad_time",), ("malformed",)])
@@ -241,3 +241,15 @@ def test_a_stream_with_an_interval_keeps_running(spark, work):
         assert sum(p.observedMetrics["landed"].records for p in query.recentProgress if p.numInputRows) == 2
     finally:
         query.stop()
+
+
+def test_a_backlog_is_landed_in_several_batches_and_few_files(spark, work):
+    feed = Feed(work)
+    for part in range(3):
+        feed.add(records(*[(NOON + n % 2 * HOUR, reading(NOON + (50 * part + n) * MINUTE)) for n in range(50)]))
+    backlog = watch_records(spark, str(feed.folder), batch_bytes=1)
+    wait_for(query := landing.land_records(backlog, work.folder("raw"), feed.options, files_per_hour=2))
+    landed = spark.read.text(work.folder("raw"))
+    assert [progress.numInputRows for progress in query.recentProgress] == [50, 50, 50]
+    assert landed.select("value").distinct().count() == landed.count() == 150
+    assert len(landed.inputFiles()) <= 3 * 2 * 2
