@@ -58,11 +58,13 @@ def finite_mean(value: ColumnOrName) -> Column:
 
 
 def count_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum of counts that devices report, or null if error codes take it beyond 64 bits.
+    """Aggregate: the sum of counts that devices report, held at the ends of the 64-bit range by huge error codes.
 
-    A plain sum would fail there, and one reading would stop every rebuild and stream for good.
+    A plain sum would fail there, and one reading would stop every rebuild and stream for good. A null
+    would be skipped by the next sum, whose total would then look sound.
     """
-    return F.try_sum(value)
+    rough = F.sum(column(value).cast("double"))
+    return F.coalesce(F.try_sum(value), F.when(rough >= 0, 2**63 - 1).when(rough < 0, -(2**63)))
 
 
 def clamp_to_unit(value: Column) -> Column:

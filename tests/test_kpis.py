@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.measures import rounded
 from roadflow.functions.times import DAY, HOUR, KPI_WINDOW, MINUTE, read_time
 from roadflow.operators import kpis, readings, reports
+from roadflow.operators.dashboard import zone_kpi_summary
 from roadflow.schemas import READING
 from roadflow.sources.dataset import Dataset
 from tests.compare import assert_rows, rows_of, utc
@@ -69,10 +70,15 @@ def test_a_mean_that_floating_point_puts_above_the_threshold_is_no_alert(spark):
 
 def test_huge_measures_do_not_stop_the_job(spark):
     rows = [reading(NOON, 3e38, speed=-1e200)] * 2 + [reading(NOON, zone="Quay", vehicles=2**63 - 1)] * 2
-    expected = [kpi(NOON, 3e38, vehicles=20, speed=-1e200), kpi(NOON, zone="Quay", vehicles=None)]
+    expected = [kpi(NOON, 3e38, vehicles=20, speed=-1e200), kpi(NOON, zone="Quay", vehicles=2**63 - 1)]
     assert_rows(kpis.zone_window_kpis(timed_frame(spark, rows)), expected)
 
 
+def test_a_total_that_overflowed_is_not_skipped_by_the_next_sum(spark):
+    rows = [reading(NOON, vehicles=2**63 - 1), reading(NOON, vehicles=5), reading(NOON + KPI_WINDOW, vehicles=7)]
+    assert zone_kpi_summary(kpis.zone_window_kpis(timed_frame(spark, rows))).first().vehicles == 2**63 - 1
+
+
 def test_kpis_are_the_same_to_the_bit_in_any_order(spark, small):
     timed = Dataset(spark, small).timed_readings()
     shuffled = timed.orderBy(F.rand(1)).repartition(7)
