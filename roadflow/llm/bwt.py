@@ -1,177 +1,102 @@
 """The Burrows-Wheeler transform and common prefixes of a string collection, built a column at a time.
 
-This is the construction of Bauer, Cox and Rosone (2011) with its extension to common prefixes (2012).
-Strings are read from their ends. Each step inserts the next longer suffix of every string, and only ever
-reads and writes the partial transform front to back, block by block, in files.
+This is the construction of Bauer, Cox and Rosone (2011) with its extension to common prefixes (2012). The strings
+lie side by side and are read from their ends. Each step takes one symbol of every string from a file of columns,
+and inserts the next longer suffix of every string into the transform.
+
+Here the strings are aligned, so only suffixes that start in one column can be equal, and a symbol is taken to be its
+column together with its byte. The suffixes of a step then sort next to each other, as in the positional transform of
+Durbin (2014). A step therefore appends a segment to the transform's file, where it would otherwise rewrite all of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from tempfile import SpooledTemporaryFile
+from typing import NamedTuple
 
 import numpy as np
 
-from roadflow.llm.arrays import offsets_of, range_minima
-
-_BLOCK = 1 << 16
-# A file stays in memory up to this size. It is private to its task, which starts over if it is lost.
-_SPOOL_BYTES = 8 << 20
-_END = 0
-
+from roadflow.llm.arrays import range_minima
 
-class _Tape:
-    """A sequential file of blocks, each with the symbols and the common-prefix lengths of some suffixes."""
+# Stands outside a string, and equals nothing, not even itself.
+NO_SYMBOL = 256
 
-    def __init__(self, dtype: np.dtype):
-        self._file = SpooledTemporaryFile(_SPOOL_BYTES)
-        self._dtype = dtype
-        self._sizes: list[int] = []
-
-    def __enter__(self) -> _Tape:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._file.close()
+# A file stays in memory up to this size. It is private to its task, which starts over if it is lost.
+_SPOOL_BYTES = 48 << 20
+_RECORD = (np.int32, np.int32, np.uint16)
 
-    def rewind(self) -> None:
-        self._file.seek(0)
-        self._sizes = []
 
-    def append(self, symbols: np.ndarray, prefixes: np.ndarray, block: int) -> None:
-        parts = -(-len(symbols) // block)
-        for part in range(parts):
-            piece = slice(part * len(symbols) // parts, (part + 1) * len(symbols) // parts)
-            self._file.write(symbols[piece])
-            self._file.write(prefixes[piece])
-            self._sizes.append(piece.stop - piece.start)
+class Segment(NamedTuple):
+    """The suffixes that start in one column, in sorted order."""
 
-    def blocks(self) -> Iterator[np.ndarray]:
-        self._file.seek(0)
-        for size in self._sizes:
-            yield np.frombuffer(self._file.read(2 * size * self._dtype.itemsize), self._dtype).reshape(2, size)
+    strings: np.ndarray
+    """The string that each belongs to: this part of the suffix array."""
+    prefixes: np.ndarray
+    """The length of the prefix that each shares with the one before."""
+    symbols: np.ndarray
+    """The symbol before each: this part of the transform."""
 
 
-def _scan(tape: _Tape, newest: np.ndarray, totals: np.ndarray, cap: int) -> tuple[np.ndarray, ...]:
-    """One pass that finds where the suffixes at ``newest`` (ascending) go once their symbol is put before them.
+def _extend(segment: Segment, column: np.ndarray) -> Segment:
+    """Put each suffix's symbol before it. ``column`` holds the symbol before that, by string.
 
-    Returns those rows, and the rows and values of all common prefixes that change: those of the new suffixes
-    and of their successors. Two suffixes that begin with one symbol share it, and then the least common prefix
-    between the places of that symbol in the transform.
-    """
-    alphabet = np.arange(len(totals))
-    next_row = offsets_of(totals)[:-1]
-    since_last = np.full(len(totals), -1)
-    after_new = np.zeros(len(totals), bool)
-    targets, changed, values = [], [], []
-    base = 0
-    for symbols, prefixes in tape.blocks():
-        size = len(symbols)
-        prefixes = np.append(prefixes, prefixes.dtype.type(cap))
-        order = np.argsort(symbols, kind="stable")
-        firsts = np.searchsorted(symbols, alphabet.astype(symbols.dtype), sorter=order)
-        counts = np.append(firsts[1:], size) - firsts
-        present = alphabet[counts > 0]
-        lasts = (firsts + counts - 1)[present]
-
-        is_new = np.zeros(size, bool)
-        is_new[newest[np.searchsorted(newest, base) : np.searchsorted(newest, base + size)] - base] = True
-        is_new = is_new.take(order)
-        affected = np.empty(size, bool)
-        affected[1:] = is_new[:-1]
-        affected[firsts[present]] = after_new[present]
-        ranks = np.flatnonzero(affected | is_new)
-        ranks = ranks[np.argsort(order[ranks])]
-
-        at = order[ranks]
-        symbol = symbols[at]
-        opens = ranks == firsts[symbol]
-        least = range_minima(prefixes, np.where(opens, 0, order[ranks - 1] + 1), at + 1).astype(np.int64)
-        least = np.where(opens, np.minimum(least, since_last[symbol]), least)
-        rows = next_row[symbol] + ranks - firsts[symbol]
-        real = symbol != _END
-        targets.append(rows[is_new[ranks]])
-        changed.append(rows[real])
-        values.append(np.minimum(least[real] + 1, cap))
-
-        since_last = np.minimum(since_last, prefixes.min())
-        tails = order[lasts] + 1
-        since_last[present] = range_minima(np.append(prefixes, prefixes[-1]), tails, np.full(len(tails), size + 1))
-        after_new[present] = is_new[lasts]
-        next_row += counts
-        base += size
-    return np.concatenate(targets), np.concatenate(changed), np.concatenate(values)
-
-
-def _merge(old: _Tape, new: _Tape, rows, inserted, changed, values, block: int) -> None:
-    """Copy the transform with the symbols ``inserted`` at ``rows`` (ascending), and the ``changed`` prefixes set."""
-    new.rewind()
-    kept_before = rows - np.arange(len(rows))
-    read = done = 0
-    for symbols, prefixes in old.blocks():
-        base = read + done
-        read += len(symbols)
-        upto = np.searchsorted(kept_before, read, "right")
-        at = rows[done:upto] - base
-        is_old = np.ones(len(symbols) + len(at), bool)
-        is_old[at] = False
-        merged_symbols, merged_prefixes = np.empty((2, len(is_old)), symbols.dtype)
-        merged_symbols[is_old], merged_symbols[at] = symbols, inserted[done:upto]
-        merged_prefixes[is_old] = prefixes
-        here = (changed >= base) & (changed < base + len(is_old))
-        merged_prefixes[changed[here] - base] = values[here]
-        new.append(merged_symbols, merged_prefixes, block)
-        done = upto
-
-
-def collection_transform(data: np.ndarray, offsets: np.ndarray, cap: int, block: int = _BLOCK) -> np.ndarray:
-    """The transform and the common prefixes of the byte strings between ``offsets``, as two rows.
-
-    There is a column for every suffix in sorted order, the empty ones first. Symbols are the ranks of the bytes
-    that occur, from 1, and 0 stands before a whole string. Prefixes are shared with the suffix before, never run
-    past the end of a string, and are counted up to ``cap``.
+    The longer suffixes sort by their first symbol, and then as they did. Two that begin alike share that symbol,
+    and after it the least common prefix between their former places.
     """
-    occurs = np.bincount(data, minlength=256) > 0
-    dtype = np.min_scalar_type(max(int(occurs.sum()), cap))
-    coded = np.append(np.cumsum(occurs).astype(dtype)[data], dtype.type(_END))
-
-    def column(strings: np.ndarray, step: int) -> np.ndarray:
-        at = offsets[strings + 1] - 1 - step
-        return coded[np.where(at >= offsets[strings], at, -1)]
-
-    strings = newest = np.arange(len(offsets) - 1)
-    symbols = column(strings, 0)
-    totals = np.zeros(occurs.sum() + 1, np.int64)
-    with _Tape(dtype) as current, _Tape(dtype) as spare:
-        current.append(symbols, np.zeros(len(strings), dtype), block)
-        for step in range(1, np.diff(offsets).max() + 1):
-            totals += np.bincount(symbols, minlength=len(totals))
-            totals[_END] = len(offsets) - 1
-            growing = symbols != _END
-            rows, changed, values = _scan(current, newest[growing], totals, cap)
-            order = np.argsort(rows)
-            strings, newest = strings[growing][order], rows[order]
-            symbols = column(strings, step)
-            _merge(current, spare, newest, symbols, changed, values, block)
-            current, spare = spare, current
-        return np.hstack(list(current.blocks()))
-
-
-def suffix_array(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where each suffix starts in the collection, by walking the transform back from the ends of the strings."""
-    longer = np.empty(len(symbols), np.int64)
-    longer[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
-    starts = np.empty(len(symbols), np.int64)
-    rows, positions = np.arange(len(offsets) - 1), offsets[1:]
-    while len(rows):
-        starts[rows] = positions
-        going = symbols[rows] != _END
-        rows, positions = longer[rows[going]], positions[going] - 1
-    return starts
-
-
-def repeated_positions(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """The sorted positions at which a string of ``length`` bytes starts that also starts elsewhere."""
-    symbols, prefixes = collection_transform(data, offsets, length)
-    shares = prefixes >= length
-    return np.sort(suffix_array(symbols, offsets)[shares | np.append(shares[1:], False)])
+    order = np.argsort(segment.symbols, kind="stable")
+    first = segment.symbols[order]
+    alike = (first[1:] == first[:-1]) & (first[1:] != NO_SYMBOL)
+    before, after = order[:-1], order[1:]
+    breaks = np.cumsum(segment.prefixes == 0, dtype=np.int32)[order]
+    least = segment.prefixes[after] * (breaks[1:] == breaks[:-1])
+    apart = np.flatnonzero(alike & (after - before > 1) & (least > 0))
+    apart = apart[np.argsort(after[apart])]
+    least[apart] = range_minima(np.append(segment.prefixes, 0), before[apart] + 1, after[apart] + 1)
+    prefixes = np.zeros(len(order), np.int32)
+    prefixes[1:] = (least + 1) * alike
+    strings = segment.strings[order]
+    return Segment(strings, prefixes, column[strings])
+
+
+def collection_transform(data: np.ndarray, offsets: np.ndarray, indents: np.ndarray) -> Iterator[tuple[int, Segment]]:
+    """Each column, from the last, with its segment, for the strings between ``offsets`` that start at ``indents``."""
+    count, lengths = len(indents), np.diff(offsets)
+    width = int((indents + lengths).max())
+    padded = np.append(data.astype(np.uint16), np.uint16(NO_SYMBOL))
+
+    def read(file, dtype: type) -> np.ndarray:
+        return np.frombuffer(file.read(count * np.dtype(dtype).itemsize), dtype)
+
+    with SpooledTemporaryFile(_SPOOL_BYTES) as columns, SpooledTemporaryFile(_SPOOL_BYTES) as transform:
+        for column in range(width - 1, -2, -1):
+            at = column - indents
+            columns.write(padded[np.where((at >= 0) & (at < lengths), offsets[:-1] + at, -1)])
+        columns.seek(0)
+        segment = Segment(np.arange(count, dtype=np.int32), np.zeros(count, np.int32), read(columns, np.uint16))
+        for _ in range(width):
+            segment = _extend(segment, read(columns, np.uint16))
+            transform.writelines(segment)
+        transform.seek(0)
+        for column in reversed(range(width)):
+            yield column, Segment(*(read(transform, dtype) for dtype in _RECORD))
+
+
+def repeated_spans(
+    data: np.ndarray, offsets: np.ndarray, indents: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The string, start and end of each run of ``length``-byte windows that another string has in the same columns."""
+    found = []
+    repeats = np.zeros(len(indents), bool)
+    last = np.zeros(len(indents), np.int64)
+    for column, segment in collection_transform(data, offsets, indents):
+        shares = np.flatnonzero(segment.prefixes >= length)
+        later, repeats = repeats, np.zeros(len(indents), bool)
+        repeats[segment.strings[shares]] = repeats[segment.strings[shares - 1]] = True
+        last[repeats & ~later] = column
+        ended = np.flatnonzero(later & ~repeats)
+        found.append((ended, np.full(len(ended), column + 1), last[ended]))
+    ended = np.flatnonzero(repeats)
+    found.append((ended, np.zeros(len(ended), np.int64), last[ended]))
+    strings, firsts, lasts = np.hstack(found)
+    return strings, firsts - indents[strings], lasts - indents[strings] + length

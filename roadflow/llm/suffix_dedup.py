@@ -1,9 +1,10 @@
 """Exact repeated substrings, from suffix arrays of bounded size that Spark deals the corpus out to.
 
-Every window of ``length`` bytes has an *anchor*: the least hash among its shorter substrings. Equal windows
-have equal anchors, so texts are cut into *pieces*, runs of windows with one anchor, and pieces only need to
-meet those with the same anchor. Identical pieces travel once, with their number. The others are gathered
-into collections, whose suffix arrays and common prefixes (see ``bwt``) tell which windows recur.
+Every window of ``length`` bytes has an *anchor*: the first of its shorter substrings with the least hash. Equal
+windows have equal anchors at equal places. So texts are cut into *pieces*, runs of windows around one anchor, and a
+piece only needs to meet those with the same anchor, aligned on it. Identical pieces, known by a 64-bit digest within
+their anchor, travel once with their number. They are gathered into collections, whose suffix arrays and common
+prefixes (see ``bwt``) tell which windows recur.
 
 A frequent line is the anchor of any number of different pieces. Such a group is cut again with longer anchors,
 and at last by whole windows, so no collection is unbounded and nothing is left out.
@@ -18,13 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm import bwt, sieve
-from roadflow.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, ranges, sliding
+from roadflow.llm import bwt
+from roadflow.llm.arrays import GOLDEN, changes, mix, offsets_of, sliding
 from roadflow.llm.documents import (
     KEY,
     Columns,
     keyed,
-    map_texts,
     merged_spans,
     or_empty,
     total_length,
@@ -32,15 +32,17 @@ from roadflow.llm.documents import (
     with_findings,
     without_spans,
 )
+from roadflow.llm.recurrence import recurring_records
 from roadflow.llm.staging import Scratch
 from roadflow.llm.texts import Texts
 from roadflow.session import materialize
 
 # The lengths of the anchors as shares of the window, from the first cut to the last.
 _ANCHOR_SHARES = (0.32, 0.8, 1.0)
-_MAX_PIECE_WINDOWS = 256
-_COLLECTION_PIECES = 512
-_PIECE = ["anchor", "piece_key"]
+_COLLECTION_PIECES = 4096
+_PIECE = ["anchor", "digest"]
+_FIELDS = dict.fromkeys(_PIECE, "int64") | dict.fromkeys(["start", "size", "indent", "times", "reach"], "int32")
+_POSITION_BITS = np.uint64((1 << 32) - 1)
 
 
 def _substring_hashes(texts: Texts, length: int) -> np.ndarray:
@@ -56,51 +58,42 @@ def _substring_hashes(texts: Texts, length: int) -> np.ndarray:
     return hashes
 
 
-def _cut(column: pa.Array, length: int, anchor_length: int) -> Columns:
-    """The pieces of each text. One ``recurs`` if its anchor is found twice, as it must be if it repeats in itself."""
-    texts = Texts(column)
+def _cut(batch: pa.RecordBatch, length: int, anchor_length: int) -> Columns:
+    """The pieces of each text, each with the ``indent`` that puts its anchor into the same column as all others.
+
+    Periodic text gives one piece many ``times`` in a row. That is a single record, with the ``reach`` of them all.
+    """
+    texts = Texts(batch["data"])
     hashes = _substring_hashes(texts, anchor_length)
     choices = length - anchor_length + 1
-    anchors = sliding(hashes, choices)
-    # Runs end where the anchor changes, and where the windows of a text begin or end.
+    least = sliding(hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64), choices)
+    # Pieces end where the anchor moves, and where the windows of a text begin or end.
     firsts, beyond = texts.offsets[:-1], texts.offsets[:-1] + np.maximum(texts.lengths - length + 1, 0)
-    bounds = np.union1d(changes(anchors), np.concatenate((firsts, beyond)))
+    bounds = np.sort(np.concatenate((changes(least), firsts, beyond)))
     of = np.searchsorted(firsts, bounds[:-1], "right") - 1
-    inside = bounds[:-1] < beyond[of]
-    starts, ends, of = bounds[:-1][inside], bounds[1:][inside], of[inside]
-
-    parts = -(-(ends - starts) // _MAX_PIECE_WINDOWS)
-    run = owners(parts)
-    starts, of = starts[run] + _MAX_PIECE_WINDOWS * ranges(0, parts), of[run]
-    ends = np.minimum(starts + _MAX_PIECE_WINDOWS, ends[run])
-
-    covering = sliding(np.pad(anchors, choices - 1), choices, np.maximum)
-    chosen = np.sort(hashes[covering == hashes]) if len(anchors) else anchors
-    recurring = chosen[1:][chosen[1:] == chosen[:-1]]
+    inside = (bounds[:-1] < beyond[of]) & (bounds[:-1] < bounds[1:])
+    starts, ends, of = bounds[:-1][inside], bounds[1:][inside] + length - 1, of[inside]
+
+    at = (least[starts] & _POSITION_BITS).view(np.int64)
+    indents = choices - 1 - (at - starts)
+    digests = (indents << 32 | ends - starts).view(np.uint64)
+    for step in range(0, length + choices - 1, anchor_length):
+        digests = mix(digests) + hashes[np.minimum(starts + step, ends - anchor_length)]
+    new = changes(digests, of)
+    times = np.diff(new, append=len(of))
     return {
-        "of": of,
-        "anchor": mix(anchors[starts]).view(np.int64),
-        "start": (starts - firsts[of]).astype(np.int32),
-        "size": (ends - starts + length - 1).astype(np.int32),
-        "recurs": np.isin(anchors[starts], recurring[changes(recurring)]),
+        "of": of[new],
+        "anchor": mix(hashes[at[new]]).view(np.int64),
+        "digest": digests[new].view(np.int64),
+        "start": (starts - firsts[of])[new],
+        "size": (ends - starts)[new],
+        "indent": indents[new],
+        "times": times,
+        "reach": ends[new + times - 1] - ends[new],
+        "recurs": (times > 1) | (batch["copies"].to_numpy()[of[new]] > 1),
     }
 
 
-def _shared_pieces(strings: DataFrame, scratch: Scratch, length: int, anchor_length: int) -> DataFrame:
-    """The pieces whose anchor occurs more than once, each with its bytes and the number of ``copies`` it stands for."""
-    with Scratch(strings.sparkSession) as index:
-        columns = "anchor long, start int, size int, recurs boolean"
-        cuts = map_texts(strings, lambda batch: _cut(batch["data"], length, anchor_length), columns, [*KEY, "copies"])
-        cuts = index.table(cuts)
-        weights = cuts.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("weight"))
-        shared = index.table(weights.where("weight > 1").select("anchor"))
-        wanted = sieve.sifted(cuts, shared, ["anchor"]).join(shared, "anchor", "semi")
-        wanted = wanted.groupBy(*KEY, "anchor", "start", (F.col("start") + F.col("size")).alias("end"))
-        requests = index.table(wanted.agg(F.sum("copies").alias("copies")))
-        pieces = with_excerpts(requests, strings).withColumn("piece_key", F.xxhash64("excerpt"))
-        return scratch.table(pieces.select(*KEY, "start", *_PIECE, "copies", "excerpt"))
-
-
 def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Pack rows sorted by anchor into collections of about ``_COLLECTION_PIECES``, never parting an anchor."""
     held = None
@@ -118,48 +111,46 @@ def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _search(pieces: DataFrame, length: int) -> DataFrame:
-    """The spans of each piece that lie in windows which its collection holds twice."""
+    """The spans of each piece that lie in windows which another piece of its collection has too."""
     names = [*_PIECE, "start", "end"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in _collections(batches):
             strings = collection["excerpt"].to_pylist()
-            offsets = offsets_of([len(string) for string in strings])
-            found = bwt.repeated_positions(np.frombuffer(b"".join(strings), np.uint8), offsets, length)
-            of = np.searchsorted(offsets, found, "right") - 1
-            new = changes(found - np.arange(len(found)), of)
-            starts = (found - offsets[of])[new]
-            ends = starts + np.diff(new, append=len(found)) + length - 1
-            keys = [collection[name].to_numpy()[of[new]] for name in _PIECE]
-            yield pa.record_batch([*keys, starts, ends], names=names)
-
-    dealt = pieces.select(*_PIECE, "excerpt").repartition("anchor").sortWithinPartitions("anchor")
+            data, offsets = np.frombuffer(b"".join(strings), np.uint8), offsets_of(list(map(len, strings)))
+            of, starts, ends = bwt.repeated_spans(data, offsets, collection["indent"].to_numpy(), length)
+            yield pa.record_batch([*(collection[name].to_numpy()[of] for name in _PIECE), starts, ends], names=names)
+
+    dealt = pieces.select(*_PIECE, "indent", "excerpt").repartition("anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(search, ", ".join(f"{name} long" for name in names))
 
 
 def _repeats(strings: DataFrame, scratch: Scratch, length: int, anchors: list[int], max_group: int) -> DataFrame:
     """The ``start`` and ``end`` of repeated bytes in ``strings``, each of which stands for so many ``copies``."""
-    pieces = _shared_pieces(strings, scratch, length, anchors[0])
-    distinct = pieces.groupBy(*_PIECE, "excerpt").agg(F.sum("copies").alias("copies"))
-    distinct = scratch.table(distinct)
+    pieces = recurring_records(strings, lambda batch: _cut(batch, length, anchors[0]), _FIELDS, [*KEY, "copies"], scratch)
+    place = F.struct(*KEY, "start", (F.col("start") + F.col("size")).alias("end"), "indent")
+    copies = F.sum(F.col("copies") * F.col("times")).alias("copies")
+    distinct = scratch.table(pieces.groupBy(*_PIECE).agg(copies, F.min(place).alias("place")))
+
     # A piece with copies is repeated as a whole. Its group needs a search only for the sake of the others.
-    zero, size = F.lit(0).cast("long"), F.octet_length("excerpt").cast("long")
-    found = distinct.where("copies > 1").select(*_PIECE, zero.alias("start"), size.alias("end"))
     groups = distinct.groupBy("anchor").agg(F.count("*").alias("pieces"), F.min("copies").alias("fewest"))
-    groups = materialize(groups.where("fewest = 1"))
     crowded = (F.col("pieces") > max_group) & F.lit(len(anchors) > 1)
-
-    found = found.unionAll(_search(distinct.join(groups.where(~crowded), "anchor", "semi"), length))
-    if not groups.where(crowded).isEmpty():
-        again = distinct.join(groups.where(crowded), "anchor", "semi").select(*_PIECE, "copies", "excerpt")
-        again = scratch.table(again.toDF(*KEY, "copies", "data"))
+    groups = groups.where("pieces > 1 and fewest = 1").select("anchor", crowded.alias("crowded"))
+    requests = scratch.table(distinct.join(groups, "anchor").select("place.*", *_PIECE, "copies", "crowded"))
+    searched = scratch.table(with_excerpts(requests, strings).select(*_PIECE, "indent", "copies", "crowded", "excerpt"))
+
+    found = distinct.where("copies > 1").select(*_PIECE, F.lit(None).alias("start"), F.lit(None).alias("end"))
+    found = found.unionAll(_search(searched.where("not crowded"), length))
+    if not searched.where("crowded").isEmpty():
+        again = searched.where("crowded").select(*_PIECE, "copies", "excerpt").toDF(*KEY, "copies", "data")
         found = found.unionAll(_repeats(again, scratch, length, anchors[1:], max_group))
 
-    placed = pieces.select(*KEY, *_PIECE, F.col("start").alias("offset")).join(found, _PIECE)
-    return placed.select(*KEY, *((F.col(bound) + F.col("offset")).alias(bound) for bound in ("start", "end")))
+    placed = pieces.withColumnRenamed("start", "offset").join(found, _PIECE)
+    start, end = F.coalesce("start", F.lit(0)), F.coalesce("end", F.col("size") + F.col("reach"))
+    return placed.select(*KEY, (F.col("offset") + start).alias("start"), (F.col("offset") + end).alias("end"))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_group: int = 2048) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_group: int = 4096) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
     Texts are UTF-8 bytes. Matches never cross documents, but may lie in the same one and may overlap, and all
