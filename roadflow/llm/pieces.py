@@ -253,9 +253,12 @@ def decode(token_ids: str | Column, model: PieceModel) -> Column:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.whole.unk_id())
         counts = lists.value_lengths().fill_null(0).to_numpy()
-        texts = pc.binary_join(as_lists(counts, model.surfaces.take(ids)), pa.scalar(b"", pa.large_binary()))
+        surfaces = model.surfaces.take(ids)
+        texts = pc.binary_join(as_lists(counts, surfaces), pa.scalar(b"", pa.large_binary()))
         if model.whole.normalize("a").startswith(_SPACE):
-            firsts = np.append(ids, 0)[offsets_of(counts)[:-1]].tolist()
+            # The space that encoding put before the text is in the first piece that is no control symbol.
+            shown = np.flatnonzero(pc.binary_length(surfaces).to_numpy())
+            firsts = np.append(ids[shown], -1)[np.searchsorted(shown, offsets_of(counts)[:-1])].tolist()
             prefixed = [model.spellings.get(first, "").startswith(_SPACE) for first in firsts]
             texts = pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, b""), texts)
         return pc.if_else(lists.is_valid(), texts, None).cast(pa.binary())
