@@ -85,8 +85,8 @@ def recurring_records(
         records = compute(batch)
         offsets = offsets_of(np.bincount(records["of"], minlength=batch.num_rows))
         doubled = np.flatnonzero(records.get("recurs", []))
-        again = _packed(records[hashed][doubled], np.searchsorted(doubled, offsets))
-        return {name: _packed(records[name].astype(dtype), offsets) for name, dtype in fields.items()} | {"again": again}
+        arrays = {name: _packed(records[name].astype(dtype), offsets) for name, dtype in fields.items()}
+        return arrays | {"again": _packed(records[hashed][doubled], np.searchsorted(doubled, offsets))}
 
     with Scratch(rows.sparkSession) as index:
         packed = index.table(map_texts(rows, pack, ", ".join(f"{name} binary" for name in [*fields, "again"]), keep))

@@ -13,6 +13,7 @@ and at last by whole windows, so no collection is unbounded and nothing is left
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -127,7 +128,8 @@ def _search(pieces: DataFrame, length: int) -> DataFrame:
 
 def _repeats(strings: DataFrame, scratch: Scratch, length: int, anchors: list[int], max_group: int) -> DataFrame:
     """The ``start`` and ``end`` of repeated bytes in ``strings``, each of which stands for so many ``copies``."""
-    pieces = recurring_records(strings, lambda batch: _cut(batch, length, anchors[0]), _FIELDS, [*KEY, "copies"], scratch)
+    cut = partial(_cut, length=length, anchor_length=anchors[0])
+    pieces = recurring_records(strings, cut, _FIELDS, [*KEY, "copies"], scratch)
     place = F.struct(*KEY, "start", (F.col("start") + F.col("size")).alias("end"), "indent")
     copies = F.sum(F.col("copies") * F.col("times")).alias("copies")
     distinct = scratch.table(pieces.groupBy(*_PIECE).agg(copies, F.min(place).alias("place")))
