@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow import plans
 from roadflow.functions.levels import ALERT_ABOVE
-from roadflow.jobs import ingest, maintenance, reporting, serving
+from roadflow.jobs import ingest, maintenance, raw_zone, reporting, serving
 from roadflow.jobs.chain import ChainSettings, run_chain
 from roadflow.jobs.governance import ReaderGroup, create_governed_views
 from roadflow.jobs.kpi_table import KpiRefresh, backfill_kpis, export_alerts, read_kpis, read_raw_readings, rebuild_kpis
@@ -30,10 +30,10 @@ from roadflow.schemas import STREAM_RECORD
 from roadflow.session import open_session
 from roadflow.sources.database import Database
 from roadflow.sources.exports import write_report
-from roadflow.sources.files import read_numbered_lines, watch_lines
+from roadflow.sources.files import read_numbered_lines, read_raw_files, watch_lines
 from roadflow.sources.records import BATCH_BYTES, send_records, watch_records
 from roadflow.sources.tables import Table, read_table
-from roadflow.streaming import jams, monitoring
+from roadflow.streaming import backlog, jams, monitoring
 from roadflow.streaming import kpis as live
 from roadflow.streaming.landing import land_records, register_landed_readings
 from roadflow.streaming.runner import StreamOptions, wait_for
@@ -122,6 +122,24 @@ def load(spark: SparkSession, raw_folder: str, readings_table: str, quarantine_t
     ingest.load_raw_files(spark, raw_folder, readings_table, quarantine_table)
 
 
+@_command
+def salvage(spark: SparkSession, raw_folder: str, salvaged_table: str) -> None:
+    """Recover the readings of JSON-lines files that were glued together or spread over lines."""
+    raw_zone.salvage_raw_files(read_raw_files(spark, raw_folder), salvaged_table)
+
+
+@_command
+def compact_raw(
+    spark: SparkSession,
+    raw_folder: str,
+    target_folder: str,
+    copies_table: str,
+    file_megabytes: int = raw_zone.FILE_BYTES >> 20,
+) -> None:
+    """Rewrite small raw files as large ones, and list those that were delivered twice."""
+    raw_zone.compact_raw_files(read_raw_files(spark, raw_folder), target_folder, copies_table, file_megabytes << 20)
+
+
 @_command
 def curate(spark: SparkSession, raw_table: str, curated_table: str, quarantine_table: str) -> None:
     """Store the sound readings by day, and quarantine the others."""
@@ -240,6 +258,15 @@ def live_kpis(
     wait_for(live.keep_zone_kpis(records, kpi_table, set_aside_folder, options, lateness))
 
 
+@_command
+def catch_up(
+    spark: SparkSession, source: str, kpi_table: str, log_table: str, checkpoint: str, batch_records: int = 10_000_000
+) -> None:
+    """Work a backlog of records into a KPI table in bounded batches, and log the progress of each."""
+    records, options = watch_records(spark, source), StreamOptions(checkpoint)
+    wait_for(backlog.work_off_backlog(records, kpi_table, log_table, options, batch_records))
+
+
 @_command
 def live_alerts(
     spark: SparkSession,

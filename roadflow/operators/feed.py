@@ -46,7 +46,7 @@ def encode_keyed_records(readings: DataFrame) -> DataFrame:
     )
 
 
-def _with_reading(rows: DataFrame, text: Column) -> DataFrame:
+def with_reading(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``well_formed``, the reading columns and ``event_time``, decoded from JSON ``text``."""
     decoded = (
         rows.withColumn("json", text)
@@ -60,7 +60,7 @@ def _with_reading(rows: DataFrame, text: Column) -> DataFrame:
 
 def decode_keyed_records(records: DataFrame) -> DataFrame:
     """Decode each record's payload. A malformed one is marked and gets nulls; it never fails the job."""
-    return _with_reading(records, F.try_validate_utf8(F.col("payload").cast("string")))
+    return with_reading(records, F.try_validate_utf8(F.col("payload").cast("string")))
 
 
 def record_readings(records: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         {"blank": is_blank("line"), "malformed": ~F.col("well_formed"), "bad_time": F.col("event_time").isNull()},
         otherwise=ACCEPTED,
     )
-    return _with_reading(lines, text).withColumn("verdict", verdict)
+    return with_reading(lines, text).withColumn("verdict", verdict)
 
 
 def line_readings(lines: DataFrame) -> DataFrame:

@@ -83,8 +83,10 @@ def flag_critical(kpis: DataFrame, threshold: float = ALERT_ABOVE) -> DataFrame:
     return kpis.withColumn("critical_flag", flag_of("rolling_congestion_index", threshold))
 
 
-def kpis_from_totals(totals: DataFrame, length: timedelta = KPI_WINDOW, threshold: float = ALERT_ABOVE) -> DataFrame:
-    """Turn window totals into rows of the KPI table."""
+def kpis_from_totals(
+    totals: DataFrame, length: timedelta = KPI_WINDOW, threshold: float = ALERT_ABOVE, keep_totals: bool = False
+) -> DataFrame:
+    """Turn window totals into rows of the KPI table. With ``keep_totals``, more readings can be added to them."""
     unflagged = totals.withColumns(
         {
             "avg_speed": mean_speed(),
@@ -93,7 +95,7 @@ def kpis_from_totals(totals: DataFrame, length: timedelta = KPI_WINDOW, threshol
             "window_end": shifted("window_start", length),
         }
     )
-    return flag_critical(unflagged, threshold).select(*KPI.names)
+    return flag_critical(unflagged, threshold).select(*KPI.names, *(TOTALS if keep_totals else ()))
 
 
 def zone_window_kpis(readings: DataFrame, length: timedelta = KPI_WINDOW, threshold: float = ALERT_ABOVE) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -182,18 +183,36 @@ def consecutive_runs(
     return runs.where(F.col("length") >= min_length).select(*keys, *same, *totals)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``range``, the number of one of the stretches of about equal size that ``order`` is cut into."""
+    return materialize(materialize(rows).repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+
+
+def _of_range(numbers: Sequence[int | None]) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")[F.col("range")]
+
+
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: how many rows of the whole table come earlier in ``order``. One count per range is collected."""
+    ranged = _in_ranges(rows, order)
+    sizes = dict(ranged.groupBy("range").count().collect())
+    before = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
+    position = _of_range(before) + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    return ranged.repartitionById(len(before), "range").withColumn(name, position).drop("range")
+
+
 def with_latest_so_far(rows: DataFrame, order: Sequence[str], time: str, name: str) -> DataFrame:
     """Add ``name``: the greatest ``time`` among all rows of the whole table that come earlier in ``order``.
 
     The rows are cut into ranges of about equal size. Each range finds its own running maximum,
     starting from that of the ranges before it; only one number per range is collected.
     """
-    ranged = materialize(materialize(rows).repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = _in_ranges(rows, order)
     latest = dict(ranged.groupBy("range").agg(F.max(F.unix_micros(time))).collect())
     carried: list[int | None] = [None]
     for index in range(max(latest, default=0)):
         carried.append(max((value for value in (carried[-1], latest.get(index)) if value is not None), default=None))
-    before_range = F.timestamp_micros(F.from_json(F.lit(json.dumps(carried)), "array<bigint>")[F.col("range")])
+    before_range = F.timestamp_micros(_of_range(carried))
     earlier = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     # Hashing the range numbers would put several ranges into some tasks and none into others.
     one_range_per_task = ranged.repartitionById(len(carried), "range")

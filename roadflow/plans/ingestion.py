@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import holds
-from roadflow.jobs import ingest
+from roadflow.jobs import ingest, raw_zone
 from roadflow.operators import feed, readings
 from roadflow.sources.dataset import Dataset, Workspace
 from roadflow.sources.tables import Table, by_day
@@ -31,6 +31,18 @@ def raw_catalog_register(spark: SparkSession, data_folder: str) -> DataFrame:
     return ingest.crawl_raw_files(spark, raw_folder, work.table("raw_readings"))
 
 
+def raw_readings_salvage(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Recover the readings that delivery glued together or spread over several lines."""
+    return raw_zone.salvage_raw_files(Dataset(spark, data_folder).read("raw_lines"), Workspace(spark).table("salvaged"))
+
+
+def raw_zone_compact(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Rewrite each hour's raw files as few large ones, without those delivered twice, and read them back."""
+    work, lines = Workspace(spark), Dataset(spark, data_folder).read("raw_lines")
+    raw_zone.compact_raw_files(lines, work.folder("compacted"), work.table("file_copies"))
+    return raw_zone.read_compacted(spark, work.folder("compacted"))
+
+
 def camera_metadata_load(spark: SparkSession, data_folder: str) -> DataFrame:
     """Validate the camera sheets and store one row per camera."""
     work = Workspace(spark)

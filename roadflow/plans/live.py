@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from roadflow.sources.dataset import Dataset, Workspace
 from roadflow.sources.exports import read_alerts
 from roadflow.sources.files import watch_lines
 from roadflow.sources.tables import Table, read_table
-from roadflow.streaming import jams, kpis, landing, monitoring
+from roadflow.streaming import backlog, jams, kpis, landing, monitoring
 from roadflow.streaming.runner import StreamOptions, wait_for
 
 
@@ -49,6 +50,15 @@ def stream_zone_kpis(spark: SparkSession, data_folder: str) -> DataFrame:
     return read_kpis(spark, work.table("kpis"))
 
 
+def stream_backlog_catchup(spark: SparkSession, data_folder: str, batches: int = 10) -> DataFrame:
+    """Work off the waiting records in ten batches that each update the KPI table, and return the progress log."""
+    data, work, options = _prepare(spark, data_folder)
+    size = max(ceil(data.read("stream_records").count() / batches), 1)
+    records = data.stream("stream_records")
+    wait_for(backlog.work_off_backlog(records, work.table("kpis"), work.table("progress"), options, size))
+    return read_table(spark, work.table("progress"))
+
+
 def stream_critical_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The final alerts of the critical windows that have closed."""
     data, work, options = _prepare(spark, data_folder)

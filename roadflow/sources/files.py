@@ -10,13 +10,15 @@ from roadflow.operators.register import latest_entries, parse_camera_sheets
 from roadflow.schemas import READING
 from roadflow.sources.records import file_stream_options
 
+_LINE_END = "\r\n|\n|\r"
+
 
 def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
 def own_file_name(file_name: str) -> Column:
-    """The path of a file as its writer knew it: unescaped, and for one that ``unpack_lines`` made, the original name."""
+    """The path of a file as its writer knew it: unescaped, and after ``unpack_lines`` the original name."""
 
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -40,12 +42,21 @@ def watch_lines(
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line``. Numbering takes a whole file at a time, so it suits hand-kept sheets."""
+    """``file_name``, ``line_no`` and ``line``. Numbering takes a whole file at a time, so it suits small files."""
     files = _as_lines(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
-    lines = files.select("file_name", F.posexplode(F.split("line", "\r\n|\n|\r")).alias("index", "line"))
+    text = F.regexp_replace("line", rf"({_LINE_END})\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(text, _LINE_END)).alias("index", "line"))
     return lines.select("file_name", (F.col("index") + 1).cast("long").alias("line_no"), "line")
 
 
+def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the files below ``folder``, which are named by their path from there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toUri().getPath()
+    relative = F.regexp_replace(own_file_name("file_name"), rf"(?s)\A.*?\Q{root}/\E", "")
+    return read_numbered_lines(spark, folder).withColumn("file_name", relative)
+
+
 def unpack_lines(lines: DataFrame, folder: str) -> None:
     """Turn a table of lines back into text files, with one subfolder per ``file_name``."""
     lines.select("file_name", "line").write.partitionBy("file_name").text(folder)

@@ -155,7 +155,8 @@ class Table:
         version, upserts = self._writable()
         number = self._next_upsert(version, mark)
         numbered = self._with_partitions(rows).withColumn("upsert_no", F.lit(number))
-        numbered.select(*self.spark.table(version + _UPSERTS_SUFFIX).columns).write.insertInto(version + _UPSERTS_SUFFIX)
+        target = version + _UPSERTS_SUFFIX
+        numbered.select(*self.spark.table(target).columns).write.insertInto(target)
         self._switch_to(state := _State(version, [*upserts, number]))
         if self._is_due_to_fold(state):
             self.compact()
@@ -221,7 +222,7 @@ class Table:
         listed = self.spark.sql(f"SHOW TABLES IN {self._database} LIKE '{self._short_name}__v*'").collect()
         versions = {(name := f"{self._database}.{row.tableName}"): name.removesuffix(_UPSERTS_SUFFIX) for row in listed}
         kept = self.history()[:keep]
-        expired = sorted(name for name, version in versions.items() if self._is_version(version) and version not in kept)
+        expired = sorted(name for name, owner in versions.items() if self._is_version(owner) and owner not in kept)
         folders = [self._describe(name)["location"] for name in expired]
         for name in expired:
             self.spark.sql(f"DROP TABLE {name}")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import DAY, HOUR, MINUTE
+from roadflow.jobs.kpi_table import read_kpis
 from roadflow.operators.feed import line_readings, record_readings
 from roadflow.operators.readings import timed
 from roadflow.plans import sql
@@ -23,7 +24,7 @@ from roadflow.sources.exports import read_alerts
 from roadflow.sources.files import read_json_readings, watch_lines
 from roadflow.sources.records import watch_parquet, watch_records
 from roadflow.sources.tables import Table, by_day, by_hour
-from roadflow.streaming import jams, kpis, landing, monitoring
+from roadflow.streaming import backlog, jams, kpis, landing, monitoring
 from roadflow.streaming.runner import StreamOptions, wait_for
 from tests.compare import assert_rows, run_in_duckdb
 from tests.datasets import NOON, as_arrow, kpi, payload, reading
@@ -253,3 +254,25 @@ def test_a_backlog_is_landed_in_several_batches_and_few_files(spark, work):
     assert [progress.numInputRows for progress in query.recentProgress] == [50, 50, 50]
     assert landed.select("value").distinct().count() == landed.count() == 150
     assert len(landed.inputFiles()) <= 3 * 2 * 2
+
+
+def test_a_backlog_is_worked_off_in_exact_batches_across_a_stop(spark, work, monkeypatch):
+    sent = [reading(NOON, 0.8), reading(NOON, 0.9, None), reading(NOON, 0.6), reading(NOON + 5 * HOUR), reading("soon")]
+    feed = Feed(work)
+    feed.add(records(*[(NOON + n * MINUTE, row) for n, row in enumerate(sent)])[::-1])
+
+    def run():
+        wait_for(backlog.work_off_backlog(feed.stream(), work.table("kpis"), work.table("log"), feed.options, 2))
+
+    def stop_in_second_batch(table, changes, mark=None):
+        if mark and table.mark():
+            raise RuntimeError("stopped")
+        upsert(table, changes, mark=mark)
+
+    upsert = Table.upsert
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Table, "upsert", stop_in_second_batch)
+        run()
+    run()
+    assert_rows(spark.table(work.table("log")), [(1, 2, 2, 3, 2, 2, 2), (2, 2, 1, 1, 1, 2, 1), (3, 1, 0, 0, 0, 2, 1)])
+    assert_rows(read_kpis(spark, work.table("kpis")), [kpi(NOON, 0.7, vehicles=20), kpi(NOON, 0.9, None)])
