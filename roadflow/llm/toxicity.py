@@ -25,6 +25,10 @@ _STEM_BYTES = 6
 _STEPS = 400
 _RATE = 0.1
 _PENALTY = 1e-4
+# Each step hides this share of the terms found, so that one insult counts without the company of others.
+_DROPOUT = 0.25
+# The least likelihood-ratio statistic of a term, which is three standard deviations.
+_SIGNIFICANT = 9
 
 
 class ToxicityModel(NamedTuple):
@@ -71,9 +75,10 @@ def _vocabulary(sample: DataFrame, toxic: int, unlabelled: int, size: int) -> np
     counted = map_texts(sample, count, "term long, p long, u long", ["confirmed"])
     totals = counted.groupBy("term").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
     p, u, share = F.col("p"), F.col("u"), toxic / (toxic + unlabelled)
-    z_score = (p - share * (p + u)) / F.sqrt((p + u) * share * (1 - share))
-    enriched = totals.where((p >= 2) & (z_score >= 3) & (p / toxic >= 3 * u / unlabelled))
-    best = enriched.orderBy(z_score.desc(), "term").limit(size)
+    surprises = [F.coalesce(n * F.ln(n / ((p + u) * part)), F.lit(0.0)) for n, part in ((p, share), (u, 1 - share))]
+    statistic = 2 * (surprises[0] + surprises[1])
+    enriched = totals.where((p >= 2) & (statistic >= _SIGNIFICANT) & (p / toxic >= 3 * u / unlabelled))
+    best = enriched.orderBy(statistic.desc(), "term").limit(size)
     return np.sort(best.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
@@ -88,12 +93,13 @@ def fit_non_negative(
     toxic_share = prior * confirmed / confirmed.sum()
     clean_share = ~confirmed / (~confirmed).sum() - toxic_share
     weights, bias = np.zeros(size), np.array([np.log(prior / (1 - prior))])
-    optimiser = Adam([weights, bias])
+    optimiser, random = Adam([weights, bias]), np.random.default_rng(0)
     for _ in range(_STEPS):
-        scores = sigmoid(np.bincount(rows, weights[terms], len(confirmed)) + bias)
+        shown = random.random(len(rows)) >= _DROPOUT
+        scores = sigmoid(np.bincount(rows, weights[terms] * shown, len(confirmed)) + bias)
         pull = clean_share - toxic_share if clean_share @ scores >= 0 else -clean_share
         slope = pull * scores * (1 - scores)
-        gradient = np.bincount(terms, slope[rows], size) + _PENALTY * prior * weights
+        gradient = np.bincount(terms, slope[rows] * shown, size) + _PENALTY * prior * weights
         optimiser.step([gradient, slope.sum(keepdims=True)], _RATE)
         weights.clip(min=0, out=weights)
     return weights, float(bias[0])
