@@ -62,7 +62,8 @@ def connected_components(links: DataFrame, locality: str = "a") -> DataFrame:
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        # Spark only splits the join of a giant component if the other side is no aggregate.
+        later = materialize(labels.select(F.col("node").alias("component"), F.col("component").alias("merged")))
         relabelled = earlier.join(later, "component", "left")
         labels = relabelled.select("node", F.coalesce("merged", "component").alias("component"))
     return labels
