@@ -131,10 +131,12 @@ def _cells(column: pa.Array, rule: PassageRule) -> Columns:
     return dict(zip(("of", *_CELL), found[:, np.argsort(found[0], kind="stable")]))
 
 
-def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
+def _candidates(shared: DataFrame, scratch: Scratch, rule: PassageRule) -> DataFrame:
     """Word ranges to verify, each with the earlier document that seems to hold it ``shift`` words further on."""
     anchor = F.col("first") + F.col("anchor")
-    earliest = shared.groupBy("signature").agg(F.min(F.struct(*KEY, anchor.alias("anchor"))).alias("source"))
+    first = F.min(F.struct(*KEY, anchor.alias("anchor"))).alias("source")
+    groups = shared.groupBy("signature").agg(first, F.count("*").alias("cells"))
+    earliest = scratch.table(groups.where("cells > 1").drop("cells"))
     shift = F.col("source.anchor") - anchor
     source = [F.col(f"source.{ours}").alias(theirs) for ours, theirs in zip(KEY, _SOURCE)]
     linked = shared.join(earliest, "signature").select(*KEY, *source, shift.alias("shift"), "first", "count")
@@ -237,7 +239,7 @@ def _findings(docs: DataFrame, rule: PassageRule) -> DataFrame:
     rows = keyed(docs)
     with Scratch(docs.sparkSession) as scratch:
         shared = recurring_records(rows, lambda batch: _cells(batch["data"], rule), _CELL, KEY, scratch)
-        candidates = scratch.table(_candidates(shared, rule))
+        candidates = scratch.table(_candidates(shared, scratch, rule))
         spans = scratch.table(_verified(rows, candidates, rule))
         named = F.when(F.col("source_no") != NO_ID, F.col("source_no"))
         sources = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(named)).alias("source_ids"))

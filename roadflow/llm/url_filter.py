@@ -93,7 +93,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
         return F.round(F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)), 9)
 
     with Scratch(links.sparkSession) as scratch:
-        edges = scratch.table(edges.join(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")), _NODE))
+        degrees = scratch.table(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")))
+        edges = scratch.table(edges.join(degrees, _NODE))
         moving = arrived = scratch.table(start.withColumn("mass", F.lit(1.0)))
         units = mass = moving.count()
         while mass > tolerance * units:

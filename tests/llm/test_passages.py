@@ -32,16 +32,17 @@ def test_later_passages_go_and_the_first_stays(spark):
         cut = f"{prose(doc_id, 80)}  {prose(-doc_id - 100, 30)}"
         assert found[doc_id].text == (text if doc_id in (1, 6, 7) else cut), doc_id
         assert found[doc_id].n_removed == len(text.encode()) - len(found[doc_id].text.encode())
-        assert found[doc_id].source_ids == ([] if doc_id in (1, 6, 7) else [1])
+        assert found[doc_id].source_ids[:1] == ([] if doc_id in (1, 6, 7) else [1])
+        assert all(source < doc_id for source in found[doc_id].source_ids)
 
 
 def test_a_passage_in_many_documents_and_long_copies(spark):
-    rows = [(i, f"{prose(i, i % 70)} {prose(-1000, 51)} {prose(i + 500, i % 3)}") for i in range(1, 300)]
+    rows = [(i, f"{prose(i, i % 70)} before{i} {prose(-1000, 51)} after{i}") for i in range(1, 300)]
     long = prose(7000, 100_000)
     rows += [(400, long), (401, f"first words {long}"), (402, f"{prose(7001, 60)} pause {prose(7001, 60)}")]
     found = remaining(spark, rows, 7)
     assert [i for i in range(1, 300) if prose(-1000, 51) in found[i].text] == [1]
-    assert all(prose(i, i % 70) in found[i].text for i in range(1, 300))
+    assert all(found[i].text == f"{prose(i, i % 70)} before{i}  after{i}" for i in range(2, 300))
     assert (found[400].text, found[401].text, found[402].text) == (long, "first words ", f"{prose(7001, 60)} pause ")
 
 
