@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators.raw_files import file_copies, salvage_readings
 from roadflow.session import materialize
+from roadflow.sources.files import partition_value, read_lines
 from roadflow.sources.tables import Table
 
 FILE_BYTES = 128 << 20
@@ -31,8 +32,7 @@ def compact_raw_files(lines: DataFrame, target: str, copies_table: str, file_byt
 
 def read_compacted(spark: SparkSession, target: str) -> DataFrame:
     """The ``folder`` and ``line`` of everything that ``compact_raw_files`` wrote."""
-    written = spark.read.schema("value string, folder string").text(target)
-    return written.select(F.coalesce("folder", F.lit("")).alias("folder"), F.col("value").alias("line"))
+    return read_lines(spark, target).select(partition_value("file_name", "folder").alias("folder"), "line")
 
 
 def salvage_raw_files(lines: DataFrame, salvaged_table: str) -> DataFrame:

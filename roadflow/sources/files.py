@@ -17,15 +17,20 @@ def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
-def own_file_name(file_name: str) -> Column:
-    """The path of a file as its writer knew it: unescaped, and after ``unpack_lines`` the original name."""
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
 
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def partition_value(file_name: str, name: str) -> Column:
+    """The value of the partition column ``name`` that a file's folder stands for; empty if there is none."""
+    value = _unescaped(F.regexp_extract(_unescaped(F.col(file_name)), f"/{name}=([^/]*)/[^/]*$", 1))
+    return F.when(value == "__HIVE_DEFAULT_PARTITION__", "").otherwise(value)
 
-    path = unescaped(F.col(file_name))
-    original = F.regexp_extract(path, "/file_name=([^/]*)/[^/]*$", 1)
-    return F.when(original != "", unescaped(original)).otherwise(path)
+
+def own_file_name(file_name: str) -> Column:
+    """The path of a file as its writer knew it: unescaped, and after ``unpack_lines`` the original name."""
+    original = partition_value(file_name, "file_name")
+    return F.when(original != "", original).otherwise(_unescaped(F.col(file_name)))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
