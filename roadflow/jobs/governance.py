@@ -9,8 +9,10 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.sources.tables import sql_name, sql_text
 
@@ -20,11 +22,33 @@ class ReaderGroup:
     """What one group may see: for each source the permitted ``columns``, and all zones or only granted ones.
 
     A source that is not listed is closed to the group, as is any column that is added later.
+    ``name`` begins the names of its views. ``grantee`` is its name in the grants, if that is another.
     """
 
     name: str
     columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
     all_zones: bool = False
+    grantee: str | None = None
+
+
+def granted_groups(zone_grants: DataFrame, column_grants: DataFrame, sources: Mapping[str, str]) -> list[ReaderGroup]:
+    """The groups that are granted any column, with one collected row for each.
+
+    Names of groups, tables and columns compare exactly and have no wildcards; a grant that names nothing grants
+    nothing. A group's views are named after it, with a digest that keeps similar names apart.
+    """
+    spark = zone_grants.sparkSession
+    known = {source: spark.table(table).columns for source, table in sources.items()}
+    everywhere = zone_grants.groupBy("reader_group").agg(F.bool_or("all_zones").alias("all_zones"))
+    pair = F.struct("table_name", "column_name")
+    granted = column_grants.groupBy("reader_group").agg(F.collect_set(pair).alias("on"))
+    groups = []
+    for row in granted.join(everywhere, "reader_group", "left").collect():
+        letters = re.findall("[a-z0-9]+", row.reader_group.lower()[:40])
+        name = "_".join(["group", *letters, sha256(row.reader_group.encode()).hexdigest()[:8]])
+        columns = {source: [c for c in names if (source, c) in row.on] for source, names in known.items()}
+        groups.append(ReaderGroup(name, columns, bool(row.all_zones), row.reader_group))
+    return groups
 
 
 def create_governed_views(
@@ -33,8 +57,8 @@ def create_governed_views(
     """Create or update the view ``<group>__<source>`` for everything that a group may read.
 
     ``sources`` maps short names to catalog tables with a ``zone`` column. ``grants_table`` has one
-    row per ``reader_group`` and ``zone``; views look it up when they are read, so a changed grant
-    applies at once. Views of these groups that are no longer permitted are dropped.
+    row per ``reader_group`` and ``zone``, where null is the null zone; views look it up when they are read,
+    so a changed grant applies at once. Views of these groups that are no longer permitted are dropped.
     Returns the views by group and source.
     """
     views = {}
@@ -43,14 +67,15 @@ def create_governed_views(
             raise ValueError(f"{group.name!r} is not a valid group name")
         if unknown := set(group.columns) - set(sources):
             raise ValueError(f"{group.name} is given unknown sources: {sorted(unknown)}")
-        granted = f"SELECT zone FROM {grants_table} WHERE reader_group = {sql_text(group.name)}"
+        grantee = sql_text(group.name if group.grantee is None else group.grantee)
+        granted = f"SELECT 1 FROM {grants_table} AS g WHERE g.reader_group = {grantee} AND g.zone <=> shown.zone"
         for source, table in sources.items():
             view = f"{database}.{group.name}__{source}"
             if not group.columns.get(source):
                 spark.sql(f"DROP VIEW IF EXISTS {view}")
                 continue
             columns = ", ".join(map(sql_name, group.columns[source]))
-            rows = "" if group.all_zones else f" WHERE zone IN ({granted})"
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table}{rows}")
+            rows = "" if group.all_zones else f" WHERE EXISTS ({granted})"
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table} AS shown{rows}")
             views[group.name, source] = view
     return views

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -60,5 +61,12 @@ KPI = _schema(
     window_end=TimestampType(),
 )
 
+# One row that a run upserts into the KPI table.
+KPI_RUN = _schema(run_time=TimestampType(), **{field.name: field.dataType for field in KPI})
+
+# What a group of readers is granted: one zone or all, and one column of a table.
+ZONE_GRANT = _schema(reader_group=StringType(), zone=StringType(), all_zones=BooleanType())
+COLUMN_GRANT = _schema(reader_group=StringType(), table_name=StringType(), column_name=StringType())
+
 # What identifies a row of the KPI table, and of the other tables by zone and time.
 ZONE_WINDOW = ("zone", "window_start")

@@ -22,6 +22,9 @@ TABLES = {
     "camera_csv_lines": schemas.FILE_LINE,
     "stored_kpis": schemas.KPI,
     "served_kpis": schemas.KPI,
+    "kpi_runs": schemas.KPI_RUN,
+    "reader_zones": schemas.ZONE_GRANT,
+    "reader_columns": schemas.COLUMN_GRANT,
 }
 
 # Session settings under this prefix name the serving database: url, user, password and so on.

@@ -273,4 +273,21 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
         ],
         stored_kpis=kpis,
         served_kpis=_outdated(rng, kpis),
+        kpi_runs=[
+            (NOON + run * HOUR, *kpi(row[5] + late * 400 * DAY, run / 4, row[0]))
+            for run in range(3)
+            for late in (0, 1)
+            for row in rng.sample(kpis, 100)
+        ],
+        reader_zones=[
+            *[("north", zone, False) for zone in ("Ring", "Ring", None, "*", "%")],
+            ("North", "Quay", False),
+            ("it's \\ all", "Ring", True),
+            ("no columns", None, True),
+        ],
+        reader_columns=[
+            *[("north", "readings", column) for column in ("status", "camera_id", "status", "Zone", "*")],
+            *[(group, "stored_kpis", "zone") for group in ("north", "North", "it's \\ all", "no zones")],
+            ("North", "Readings", "zone"),
+        ],
     )

@@ -229,7 +229,7 @@ def test_governed_views_show_only_granted_zones_and_columns(spark, work):
         ReaderGroup("control", {"kpis": ["zone"]}, all_zones=True),
     ]
     views = create_governed_views(spark, work.database, sources, grants.name, groups)
-    assert_rows(spark.table(views["north", "kpis"]), [("Ring", "NORMAL")])
+    assert_rows(spark.table(views["north", "kpis"]), [("Ring", "NORMAL"), (None, "NORMAL")])
     assert spark.table(views["control", "kpis"]).count() == 4
 
     grant("Quay")
