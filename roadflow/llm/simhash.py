@@ -128,7 +128,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         return {"bits": np.array([_fingerprint(text, shingle_words) for text in batch["data"].to_pylist()])}
 
     prints = materialize(map_texts(keyed(docs), fingerprints, "bits long", ["doc_id", *KEY]))
-    linked = link_fingerprints(prints, max_distance)
+    # Spark only splits a hot key of a join if the other side is no aggregate, hence the checkpoints before joins.
+    linked = materialize(link_fingerprints(prints, max_distance))
     grouped = prints.withColumn("fingerprint", _hex("bits")).join(linked, "fingerprint", "left")
     return materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
 
@@ -145,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     never the least; a component with no other has a null ``component_id``.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
-    least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = materialize(grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return grouped.join(least, "component").select("doc_id", "fingerprint", "component_id")
 
 
@@ -153,7 +154,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Exactly one row of each of the ``near_duplicate_groups``, the one with the least id, with all its columns."""
     grouped = _grouped(docs, shingle_words, max_distance)
     firsts = grouped.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("rows"))
-    members = grouped.join(firsts.where("rows > 1"), "component")
+    members = grouped.join(materialize(firsts.where("rows > 1")), "component")
     stays = materialize(members.select(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")).distinct())
     judged = with_findings(keyed(docs, whole_row()).select(*KEY, "row"), stays)
     chosen = judged.where("stays").groupBy(*KEY).agg(F.any_value("row").alias("row"))
