@@ -43,11 +43,12 @@ class Running(NamedTuple):
     side: str
 
     def over(self, column: str, keys: Sequence[str], position: str, side: str) -> Column:
-        order = F.desc(position) if side == AFTER else F.asc(position)
-        frame = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -(side != UNTIL))
-        return self.aggregate(column).over(frame)
+        """The aggregate of any column over one side. Frames only ever grow, so no row is added twice."""
+        ordered = Window.partitionBy(*keys).orderBy(F.desc(position) if side == AFTER else F.asc(position))
+        return self.aggregate(column).over(ordered.rangeBetween(Window.unboundedPreceding, 0 if side == UNTIL else -1))
 
     def combine(self, one: str, other: str) -> Column:
+        """The total of two partial totals, either of which may be null."""
         if self.aggregate is F.sum:
             return F.coalesce(F.col(one) + F.col(other), one, other)
         return (F.least if self.aggregate is F.min else F.greatest)(one, other)
