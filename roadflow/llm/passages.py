@@ -146,7 +146,8 @@ def _candidates(shared: DataFrame, scratch: Scratch, rule: PassageRule) -> DataF
     low = F.greatest(F.col("first") - rule.width, -F.col("shift"), F.lit(0))
     high = F.col("first") + F.col("count") + rule.width
     widened = linked.where(elsewhere).select(*KEY, *_SOURCE, "shift", low.alias("low"), high.alias("high"))
-    stretches = widened.withColumn("stretch", F.explode(F.sequence(_stretch_of("low"), _stretch_of("high"))))
+    touched = F.sequence(_stretch_of(F.col("low")), _stretch_of(F.col("high")))
+    stretches = widened.withColumn("stretch", F.explode(touched))
     bounds = stretches.groupBy(*KEY, *_SOURCE, "shift", "stretch").agg(
         F.greatest(F.min("low"), F.col("stretch") * _STRETCH).alias("start"),
         (F.least(F.max("high"), (F.col("stretch") + 1) * _STRETCH) + rule.min_words - 1).alias("end"),
@@ -154,8 +155,8 @@ def _candidates(shared: DataFrame, scratch: Scratch, rule: PassageRule) -> DataF
     return bounds.drop("stretch")
 
 
-def _stretch_of(position: str | Column) -> Column:
-    return F.floor((F.col(position) if isinstance(position, str) else position) / _STRETCH)
+def _stretch_of(position: Column) -> Column:
+    return F.floor(position / _STRETCH)
 
 
 def _word_ranges(texts: Texts, of: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +26,7 @@ _REPEAT_WINDOW = 3
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars")
 
 
-def _repeated_grams(words: Spans, hashes: np.ndarray, lengths: list[int]):
+def _repeated_grams(words: Spans, hashes: np.ndarray, lengths: list[int]) -> Iterator[tuple]:
     """For each length in ascending order: the first words of the n-grams that recur in their text, and their hashes.
 
     The hash of an n-gram rolls on from that of the one a word shorter. Only n-grams whose beginning
