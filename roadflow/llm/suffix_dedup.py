@@ -137,7 +137,7 @@ def _repeats(strings: DataFrame, scratch: Scratch, length: int, anchors: list[in
     # A piece with copies is repeated as a whole. Its group needs a search only for the sake of the others.
     groups = distinct.groupBy("anchor").agg(F.count("*").alias("pieces"), F.min("copies").alias("fewest"))
     crowded = (F.col("pieces") > max_group) & F.lit(len(anchors) > 1)
-    groups = groups.where("pieces > 1 and fewest = 1").select("anchor", crowded.alias("crowded"))
+    groups = scratch.table(groups.where("pieces > 1 and fewest = 1").select("anchor", crowded.alias("crowded")))
     requests = scratch.table(distinct.join(groups, "anchor").select("place.*", *_PIECE, "copies", "crowded"))
     searched = scratch.table(with_excerpts(requests, strings).select(*_PIECE, "indent", "copies", "crowded", "excerpt"))
 
