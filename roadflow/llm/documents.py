@@ -42,11 +42,16 @@ def whole_row() -> Column:
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], adds: str, keep: Sequence[str] = ("doc_id",)
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Columns],
+    adds: str,
+    keep: Sequence[str] = ("doc_id",),
+    reads: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``compute`` over small batches of ``data``, and return the ``keep`` columns followed by its ``adds``.
 
     It returns a value for each row, or else any number of rows, with the input row of each under ``"of"``.
+    Any further columns that it ``reads`` are not returned.
     """
     keep = list(keep)
     schema = StructType([*rows.select(*keep).schema, *StructType.fromDDL(adds)])
@@ -58,7 +63,7 @@ def map_texts(
             kept = batch.select(keep).take(found["of"]) if "of" in found else batch.select(keep)
             yield pa.record_batch([*kept.columns, *(found[name] for name in names)], names=keep + names)
 
-    return rows.select(*dict.fromkeys([*keep, "data"])).mapInArrow(run, schema)
+    return rows.select(*dict.fromkeys([*keep, *reads, "data"])).mapInArrow(run, schema)
 
 
 def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:

@@ -7,18 +7,24 @@ those subsequences, and a text has only about ``2n / width`` windows wide enough
 The windows of the ``agreeing`` hash functions of a band are joined on their intervals. Each overlap is a
 *cell*: a range of passages that share all those min-hashes. Cells with one signature are grouped over the
 corpus, and each is verified against the earliest of its group, so no group is ever expanded into pairs.
+
+The earliest cell of a group may share only a common phrase with the others, and so hide two that are equal.
+Passages of recurring cells that verification leaves standing are therefore grouped once more, by all their shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm import sieve
 from roadflow.llm.arrays import (
     GOLDEN,
     changes,
@@ -51,7 +57,8 @@ from roadflow.llm.texts import Spans, Texts, small_batches
 from roadflow.session import materialize
 
 _SOURCE = ["source_no", "source_key"]
-_CELL = {"signature": "int64", "first": "int32", "count": "int32", "anchor": "int32"}
+_CELL = {"signature": "int64", "first": "int32", "count": "int32", "anchor": "int32", "band": "int32"}
+_PASSAGE = {"signature": "int64", "anchor": "int32", "start": "int32", "end": "int32"}
 # Candidates are verified in stretches of this many passage starts, which bounds every excerpt.
 _STRETCH = 512
 # Multiplying by the first scatters 32-bit positions, and by the second restores them.
@@ -106,13 +113,13 @@ def _shingles(texts: Texts, rule: PassageRule) -> tuple[Spans, np.ndarray]:
 
 
 def _cells(column: pa.Array, rule: PassageRule) -> Columns:
-    """Every band's cells: the ``signature``, the range of passage starts, and where the first min-hash lies."""
+    """Every band's cells: the ``signature``, the range of passage starts, and how far in the first min-hash lies."""
     words, shingles = _shingles(Texts(column, lower=True), rule)
     long = words.counts >= rule.min_words
     starts, ends = words.offsets[:-1][long], words.offsets[1:][long] - rule.shingle_words + 1
     seeds = mix(np.arange(1, rule.bands * rule.agreeing + 1, dtype=np.uint64)) | np.uint64(1)
     bands = []
-    for band in seeds.reshape(rule.bands, rule.agreeing):
+    for number, band in enumerate(seeds.reshape(rule.bands, rule.agreeing)):
         trees = [compact_windows(shingles * seed >> np.uint64(32), starts, ends, rule.width) for seed in band]
         # The windows of one tree divide the passage starts among them, so the overlaps begin where any window does.
         entries = [np.maximum(left, least - rule.width + 1) for left, least, _ in trees]
@@ -126,26 +133,33 @@ def _cells(column: pa.Array, rule: PassageRule) -> Columns:
         new = changes(signature, of)
         first, of, anchor = first[new], of[new], holders[0][new]
         beyond = np.minimum(np.append(first[1:], len(shingles)), words.offsets[of + 1] - rule.min_words + 1)
-        bands.append((of, signature[new].view(np.int64), first - words.offsets[of], beyond - first, anchor - first))
+        place = first - words.offsets[of], beyond - first, anchor - first
+        bands.append((of, signature[new].view(np.int64), *place, np.full(len(of), number)))
     found = np.hstack([np.stack(band) for band in bands])
     return dict(zip(("of", *_CELL), found[:, np.argsort(found[0], kind="stable")]))
 
 
-def _candidates(shared: DataFrame, scratch: Scratch, rule: PassageRule) -> DataFrame:
-    """Word ranges to verify, each with the earlier document that seems to hold it ``shift`` words further on."""
-    anchor = F.col("first") + F.col("anchor")
-    first = F.min(F.struct(*KEY, anchor.alias("anchor"))).alias("source")
-    groups = shared.groupBy("signature").agg(first, F.count("*").alias("cells"))
-    earliest = scratch.table(groups.where("cells > 1").drop("cells"))
-    shift = F.col("source.anchor") - anchor
-    source = [F.col(f"source.{ours}").alias(theirs) for ours, theirs in zip(KEY, _SOURCE)]
-    linked = shared.join(earliest, "signature").select(*KEY, *source, shift.alias("shift"), "first", "count")
-    elsewhere = (F.struct(*KEY) != F.struct(*_SOURCE)) | (F.col("shift") <= -rule.min_words)
+def _earliest(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``signature`` that recurs, the ``source``: the first document that has it, and the ``anchor`` there."""
+    first = F.min(F.struct(*KEY, "anchor")).alias("source")
+    groups = records.groupBy("signature").agg(first, F.count("*").alias("records"))
+    return scratch.table(groups.where("records > 1").drop("records"))
+
+
+def _followers(records: DataFrame, earliest: DataFrame, rule: PassageRule) -> DataFrame:
+    """The records that lie apart from their source, with its key and the ``shift`` from their anchor to its own."""
+    source = {theirs: F.col(f"source.{ours}") for ours, theirs in zip(KEY, _SOURCE)}
+    shift = F.col("source.anchor") - F.col("anchor")
+    linked = records.join(earliest, "signature").withColumns({**source, "shift": shift})
+    return linked.where((F.struct(*KEY) != F.struct(*_SOURCE)) | (F.col("shift") <= -rule.min_words))
 
+
+def _candidates(followers: DataFrame, rule: PassageRule) -> DataFrame:
+    """Word ranges to verify, each with the earlier document that seems to hold it ``shift`` words further on."""
     # A passage's neighbours overlap it, and are verified with it.
     low = F.greatest(F.col("first") - rule.width, -F.col("shift"), F.lit(0))
     high = F.col("first") + F.col("count") + rule.width
-    widened = linked.where(elsewhere).select(*KEY, *_SOURCE, "shift", low.alias("low"), high.alias("high"))
+    widened = followers.select(*KEY, *_SOURCE, "shift", low.alias("low"), high.alias("high"))
     touched = F.sequence(_stretch_of(F.col("low")), _stretch_of(F.col("high")))
     stretches = widened.withColumn("stretch", F.explode(touched))
     bounds = stretches.groupBy(*KEY, *_SOURCE, "shift", "stretch").agg(
@@ -234,14 +248,53 @@ def _verified(rows: DataFrame, candidates: DataFrame, rule: PassageRule) -> Data
     return pairs.mapInArrow(verify, ", ".join(f"{name} long" for name in names))
 
 
+def _standing_passages(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The passages of each text's ``cells`` that lie in none of its ``spans``, signed by all their shingles."""
+    words, shingles = _shingles(texts := Texts(batch["data"], lower=True), rule)
+    cells, of = batch["cells"].flatten(), pc.list_parent_indices(batch["cells"]).to_numpy()
+    counts = cells.field("count").to_numpy()
+    at, of = ranges(words.offsets[of] + cells.field("first").to_numpy(), counts), np.repeat(of, counts)
+
+    spans, base = batch["spans"].flatten(), texts.offsets[pc.list_parent_indices(batch["spans"]).to_numpy()]
+    begun = np.searchsorted(base + spans.field("start").to_numpy(), words.starts[at], "right")
+    standing = np.append(0, base + spans.field("end").to_numpy())[begun] < words.ends[at + rule.min_words - 1]
+    at, of = at[standing], of[standing]
+
+    totals = np.append(np.uint64(0), np.cumsum(shingles))
+    return {
+        "of": of,
+        "signature": mix(totals[at + rule.width] - totals[at]).view(np.int64),
+        "anchor": at - words.offsets[of],
+        "start": words.starts[at] - texts.offsets[of],
+        "end": words.ends[at + rule.min_words - 1] - texts.offsets[of],
+    }
+
+
+def _hidden_repeats(
+    rows: DataFrame, cells: DataFrame, spans: DataFrame, scratch: Scratch, rule: PassageRule
+) -> DataFrame:
+    """The byte spans of passages in ``cells`` that outlast the verified ``spans``, as does an earlier equal one."""
+    listed = scratch.table(cells.groupBy(*KEY).agg(F.collect_set(F.struct("first", "count")).alias("cells")))
+    texts = sieve.sifted(rows.select(*KEY, "data"), listed, KEY).dropDuplicates(KEY)
+    asked = texts.join(listed, KEY).join(merged_spans(spans), KEY, "left").withColumn("spans", or_empty("spans"))
+    compute = partial(_standing_passages, rule=rule)
+    standing = recurring_records(asked, compute, _PASSAGE, KEY, scratch, reads=["cells", "spans"])
+    return _followers(standing, _earliest(standing, scratch), rule).select(*spans.columns)
+
+
 def _findings(docs: DataFrame, rule: PassageRule) -> DataFrame:
     if rule.width < 1 or not 0 < rule.similarity <= 1:
         raise ValueError("a passage must hold a shingle, and the similarity must be above 0 and at most 1")
     rows = keyed(docs)
     with Scratch(docs.sparkSession) as scratch:
         shared = recurring_records(rows, lambda batch: _cells(batch["data"], rule), _CELL, KEY, scratch)
-        candidates = scratch.table(_candidates(shared, scratch, rule))
-        spans = scratch.table(_verified(rows, candidates, rule))
+        cells = shared.withColumn("anchor", F.col("first") + F.col("anchor"))
+        earliest = _earliest(cells, scratch)
+        candidates = scratch.table(_candidates(_followers(cells, earliest, rule), rule))
+        verified = scratch.table(_verified(rows, candidates, rule))
+        # Equal passages share their signature in every band, so one band names them all.
+        recurring = cells.where("band = 0").join(earliest, "signature", "semi")
+        spans = verified.unionAll(scratch.table(_hidden_repeats(rows, recurring, verified, scratch, rule)))
         named = F.when(F.col("source_no") != NO_ID, F.col("source_no"))
         sources = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(named)).alias("source_ids"))
         return materialize(merged_spans(spans).join(sources, KEY))
@@ -253,7 +306,8 @@ def deduplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     Words are separated by ASCII white space, with A to Z lower-cased. A passage is earlier if its document has
     the lesser id (null ids come last, and texts that share an id are ordered by a hash), or if it ends before
     the other starts in the same text. A removed span has at least ``rule.min_words`` words, begins and ends
-    with shingles that the source has too, and is covered by passages of ``rule.similarity`` or more.
+    with shingles that the source has too, and is covered by passages of ``rule.similarity`` or more. No
+    passage stays word for word in two documents.
 
     Returns ``doc_id``, the remaining ``text``, the removed byte ``spans``, ``n_removed`` (their bytes) and the
     ``source_ids`` that they repeat. Null, empty and short texts come back as they are. Rows equal in both id

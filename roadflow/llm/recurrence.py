@@ -73,11 +73,13 @@ def recurring_records(
     fields: dict[str, str],
     keep: Sequence[str],
     scratch: Scratch,
+    reads: Sequence[str] = (),
 ) -> DataFrame:
     """A table in ``scratch`` of all records whose hash recurs, and of a few others, beside the ``keep`` columns.
 
     ``compute`` turns a batch of texts into records in the order of the texts: ``of`` and the ``fields``, which map
     names to NumPy types. The first field is a well-mixed 64-bit hash. Records flagged as ``"recurs"`` count twice.
+    Beside the texts and the ``keep`` columns, a batch has those that ``compute`` ``reads``.
     """
     keep, hashed = list(keep), next(iter(fields))
 
@@ -89,7 +91,8 @@ def recurring_records(
         return arrays | {"again": _packed(records[hashed][doubled], np.searchsorted(doubled, offsets))}
 
     with Scratch(rows.sparkSession) as index:
-        packed = index.table(map_texts(rows, pack, ", ".join(f"{name} binary" for name in [*fields, "again"]), keep))
+        arrays = ", ".join(f"{name} binary" for name in [*fields, "again"])
+        packed = index.table(map_texts(rows, pack, arrays, keep, reads))
         hashes = packed.select(F.concat(hashed, "again").alias("hashes"))
         count = hashes.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0
         bits = sieve.bit_array(_recurring_hashes(hashes, count // 8), "hash")

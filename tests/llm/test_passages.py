@@ -59,3 +59,26 @@ def test_the_stage_keeps_all_columns_and_drops_emptied_rows(spark):
 
 def test_no_documents(spark):
     assert deduplicate_passages(documents(spark, [])).collect() == []
+
+
+def shadowed(seed):
+    """A passage, and texts that each hold 40 of its words: enough to share min-hashes, too few to be similar."""
+    passage = words(seed, 51)
+    parts = [" ".join([prose(seed + 1 + at, 60), *passage[at : at + 40], prose(seed + 20 + at, 60)]) for at in (0, 11)]
+    return " ".join(passage), parts
+
+
+def test_an_exact_repeat_goes_even_if_earlier_texts_share_its_signatures(spark):
+    rows, expected = [], {}
+    for seed in range(100, 6100, 100):
+        passage, parts = shadowed(seed)
+        rows += [(seed, parts[0]), (seed + 1, parts[1]), (seed + 2, f"one {passage} end"), (seed + 3, f"two {passage}")]
+        expected |= dict(rows[-4:-1]) | {seed + 3: "two "}
+    assert {doc_id: row.text for doc_id, row in remaining(spark, rows).items()} == expected
+
+
+def test_a_run_of_one_word_goes_whole_from_later_texts(spark):
+    lengths = {1: 55, 2: 900, 3: 300}
+    rows = [(i, f"{prose(i, 20)} {'again ' * length}{prose(-i - 9, 20)}") for i, length in lengths.items()]
+    found = remaining(spark, rows)
+    assert [found[i].text.count("again") for i in (1, 2, 3)] == [55, 0, 0]
