@@ -86,11 +86,19 @@ def range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return np.minimum.reduceat(values[: ends.max() + 1], bounds)[::2][::-1]
 
 
-def previous_equal(values: np.ndarray) -> np.ndarray:
-    """For each position, the latest earlier one with the same value, or -1."""
-    order = np.argsort(values, kind="stable")
-    same = np.flatnonzero(values[order[1:]] == values[order[:-1]])
-    previous = np.full(len(values), -1)
+def previous_equal(hashes: np.ndarray) -> np.ndarray:
+    """For each position, the latest earlier one with the same 64-bit hash, or -1.
+
+    With its position in place of its low bits, a hash needs only a plain sort, which is several times faster than
+    a stable one. That is left for the rare hashes that differ in those bits alone.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    placed = np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64))
+    order, same = (placed & low).view(np.int64), np.flatnonzero(placed[1:] ^ placed[:-1] <= low)
+    if not np.array_equal(hashes[order[same]], hashes[order[same + 1]]):
+        order = np.argsort(hashes, kind="stable")
+        same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    previous = np.full(len(hashes), -1)
     previous[order[same + 1]] = order[same]
     return previous
 
