@@ -86,15 +86,15 @@ class PassageRule(NamedTuple):
 
 
 def compact_windows(
-    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
+    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, ties: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The Cartesian-tree nodes over each range of 32-bit ``hashes`` whose subtrees span ``width`` or more.
 
     Returns ``left``, ``least`` and ``right`` (exclusive) in the order of the text. All trees grow a level at a
-    time. Ties are broken by scattered positions, which keeps the trees of repetitive texts shallow.
+    time. Several hash functions over the same ranges can share their ``ties``.
     """
-    keys = np.append(hashes.astype(np.uint64) << np.uint64(32), np.uint64(0))
-    keys[ranges(starts, ends - starts)] |= ranges(0, ends - starts).astype(np.uint32) * np.uint32(_SCATTER)
+    keys = _tie_breakers(len(hashes), starts, ends) if ties is None else ties.copy()
+    keys[:-1] |= hashes.astype(np.uint64, copy=False) << np.uint64(32)
     left, right, origin = starts, ends, starts
     levels = [np.empty((3, 0), np.int64)]
     while (wide := right - left >= width).any():
@@ -107,6 +107,13 @@ def compact_windows(
     return tuple(nodes[:, np.argsort(nodes[1])])
 
 
+def _tie_breakers(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Scattered positions within each range, which keep the trees of repetitive texts shallow."""
+    ties = np.zeros(size + 1, np.uint64)
+    ties[ranges(starts, ends - starts)] = ranges(0, ends - starts).astype(np.uint32) * np.uint32(_SCATTER)
+    return ties
+
+
 def _shingles(texts: Texts, rule: PassageRule) -> tuple[Spans, np.ndarray]:
     words = texts.words()
     return words, grams(texts.hashes(words.starts, words.ends), rule.shingle_words)
@@ -118,9 +125,9 @@ def _cells(column: pa.Array, rule: PassageRule) -> Columns:
     long = words.counts >= rule.min_words
     starts, ends = words.offsets[:-1][long], words.offsets[1:][long] - rule.shingle_words + 1
     seeds = mix(np.arange(1, rule.bands * rule.agreeing + 1, dtype=np.uint64)) | np.uint64(1)
-    bands = []
+    ties, bands = _tie_breakers(len(shingles), starts, ends), []
     for number, band in enumerate(seeds.reshape(rule.bands, rule.agreeing)):
-        trees = [compact_windows(shingles * seed >> np.uint64(32), starts, ends, rule.width) for seed in band]
+        trees = [compact_windows(shingles * seed >> np.uint64(32), starts, ends, rule.width, ties) for seed in band]
         # The windows of one tree divide the passage starts among them, so the overlaps begin where any window does.
         entries = [np.maximum(left, least - rule.width + 1) for left, least, _ in trees]
         first = np.sort(np.concatenate(entries))
@@ -209,7 +216,9 @@ def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     # A gap of one position after each candidate keeps their runs apart.
     place = similar + of[similar]
     starts, ends = runs(depth(len(ours) + len(counts), place, place + rule.width) > 0)
-    shared = np.flatnonzero(np.isin(ours, theirs))
+    held, known = ours == theirs, np.sort(theirs)
+    held[~held] = known.take(np.searchsorted(known, ours[~held]), mode="clip") == ours[~held]
+    shared = np.flatnonzero(held)
     shared_place = shared + of[shared]
     first = shared[np.searchsorted(shared_place, starts)]
     last = shared[np.searchsorted(shared_place, ends) - 1]
