@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
@@ -82,3 +84,17 @@ def test_a_run_of_one_word_goes_whole_from_later_texts(spark):
     rows = [(i, f"{prose(i, 20)} {'again ' * length}{prose(-i - 9, 20)}") for i, length in lengths.items()]
     found = remaining(spark, rows)
     assert [found[i].text.count("again") for i in (1, 2, 3)] == [55, 0, 0]
+
+
+def test_no_passage_stays_in_two_texts_made_of_the_same_few_phrases(spark):
+    chance = random.Random(0)
+    phrases = [prose(seed, chance.randint(8, 30)) for seed in range(6)]
+    rows = [(i, " ".join(chance.choices(phrases, k=7))) for i in range(150)]
+    found, holders = remaining(spark, rows), {}
+    for doc_id, text in rows:
+        data = text.encode()
+        bounds = [0, *(bound for span in found[doc_id].spans for bound in span), len(data)]
+        for kept in (data[start:end].split() for start, end in zip(bounds[::2], bounds[1::2])):
+            for at in range(len(kept) - 49):
+                assert holders.setdefault(tuple(kept[at : at + 50]), doc_id) == doc_id
+    assert holders
