@@ -137,4 +137,5 @@ def without_spans(data: str, spans: str) -> Column:
         pairs = zip(texts.to_pylist(), removed.to_pylist())
         return pa.array([text and remainder(text, ranges) for text, ranges in pairs], pa.binary())
 
-    return F.coalesce(cut(F.when(F.size(spans) > 0, F.col(data)), spans), data)
+    # As a nondeterministic function it is evaluated once, and not by a second worker for a filter on its result.
+    return F.coalesce(cut.asNondeterministic()(F.when(F.size(spans) > 0, F.col(data)), spans), data)

@@ -28,6 +28,7 @@ from roadflow.llm.documents import Columns, map_texts
 from roadflow.llm.staging import prepare
 
 MAX_MODEL_BYTES = 64 << 20
+CHUNK_CHARS = 1 << 15
 
 _SPACE = "▁"
 # Appended to a model, these protobuf bytes turn off its normaliser's add_dummy_prefix and remove_extra_whitespaces.
@@ -223,22 +224,43 @@ def _encode_giants(giants: DataFrame, model: PieceModel, chunk_chars: int) -> Da
     return whole.select(*_DOCUMENT, "token_ids", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
 
 
-def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 1 << 15) -> DataFrame:
+def _by_size(docs: DataFrame, chunk_chars: int) -> tuple[DataFrame, DataFrame]:
+    """The texts that are a single chunk, and the giant ones."""
+    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    is_giant = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) > chunk_chars
+    columns = [F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_key"), text.alias("data")]
+    return docs.where(~is_giant).select(*columns), docs.where(is_giant).select(*columns)
+
+
+def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``doc_id``, the ``token_ids`` of each whole text, and ``text_key``, the ``xxhash64`` of the text encoded.
 
     A text of up to ``chunk_chars`` bytes is a single chunk with both its states known, so it is traced back where
     it lies. A null text is an empty one and has no ids, and invalid UTF-8 becomes U+FFFD. No ids for the beginning
     or end of a text are added. Repeated rows each get their result.
     """
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    is_giant = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) > chunk_chars
-    columns = [F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_key"), text.alias("data")]
+    singles, giants = _by_size(docs, chunk_chars)
 
     def trace_back(batch: pa.RecordBatch) -> Columns:
         return {"token_ids": _encoded(model.whole, batch["data"].to_pylist())}
 
-    single = map_texts(docs.where(~is_giant).select(*columns), trace_back, "token_ids array<int>", _DOCUMENT)
-    return single.unionByName(_encode_giants(docs.where(is_giant).select(*columns), model, chunk_chars))
+    single = map_texts(singles, trace_back, "token_ids array<int>", _DOCUMENT)
+    return single.unionByName(_encode_giants(giants, model, chunk_chars))
+
+
+def _decoded(lists: pa.Array, model: PieceModel) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    ids = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.whole.unk_id())
+    counts = lists.value_lengths().fill_null(0).to_numpy()
+    surfaces = model.surfaces.take(ids)
+    texts = pc.binary_join(as_lists(counts, surfaces), pa.scalar(b"", pa.large_binary()))
+    if model.whole.normalize("a").startswith(_SPACE):
+        # The space that encoding put before the text is in the first piece that is no control symbol.
+        shown = np.flatnonzero(pc.binary_length(surfaces).to_numpy())
+        firsts = np.append(ids[shown], -1)[np.searchsorted(shown, offsets_of(counts)[:-1])].tolist()
+        prefixed = [model.spellings.get(first, "").startswith(_SPACE) for first in firsts]
+        texts = pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, b""), texts)
+    return pc.if_else(lists.is_valid(), texts, None).cast(pa.binary())
 
 
 def decode(token_ids: str | Column, model: PieceModel) -> Column:
@@ -250,27 +272,25 @@ def decode(token_ids: str | Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.whole.unk_id())
-        counts = lists.value_lengths().fill_null(0).to_numpy()
-        surfaces = model.surfaces.take(ids)
-        texts = pc.binary_join(as_lists(counts, surfaces), pa.scalar(b"", pa.large_binary()))
-        if model.whole.normalize("a").startswith(_SPACE):
-            # The space that encoding put before the text is in the first piece that is no control symbol.
-            shown = np.flatnonzero(pc.binary_length(surfaces).to_numpy())
-            firsts = np.append(ids[shown], -1)[np.searchsorted(shown, offsets_of(counts)[:-1])].tolist()
-            prefixed = [model.spellings.get(first, "").startswith(_SPACE) for first in firsts]
-            texts = pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, b""), texts)
-        return pc.if_else(lists.is_valid(), texts, None).cast(pa.binary())
+        return _decoded(lists, model)
 
     return F.make_valid_utf8(joined(token_ids).cast("string"))
 
 
-def encode_checked(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens``, with ``lossless`` true where decoding restores the text."""
-    return encode(docs, model).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.xxhash64(decode("token_ids", model)) == F.col("text_key")).alias("lossless"),
-    )
+def encode_checked(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """``doc_id``, ``token_ids`` and ``n_tokens``, with ``lossless`` true where decoding restores the text.
+
+    The ids are those of ``encode``. A single chunk is decoded in the step that encodes it, so that a task needs
+    only one Python worker.
+    """
+    singles, giants = _by_size(docs, chunk_chars)
+
+    def round_trip(batch: pa.RecordBatch) -> Columns:
+        ids = _encoded(model.whole, batch["data"].to_pylist())
+        return {"token_ids": ids, "lossless": pc.equal(_decoded(ids, model), batch["data"].cast(pa.binary()))}
+
+    single = map_texts(singles, round_trip, "token_ids array<int>, lossless boolean")
+    restored = F.xxhash64(decode("token_ids", model)) == F.col("text_key")
+    chunked = _encode_giants(giants, model, chunk_chars).select("doc_id", "token_ids", restored.alias("lossless"))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return single.unionByName(chunked).select("doc_id", "token_ids", n_tokens, "lossless")
