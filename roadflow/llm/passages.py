@@ -7,6 +7,7 @@ those subsequences, and a text has only about ``2n / width`` windows wide enough
 The windows of the ``agreeing`` hash functions of a band are joined on their intervals. Each overlap is a
 *cell*: a range of passages that share all those min-hashes. Cells with one signature are grouped over the
 corpus, and each is verified against the earliest of its group, so no group is ever expanded into pairs.
+Verification takes every passage of the least length, and every longer one from one shared shingle to another.
 
 The earliest cell of a group may share only a common phrase with the others, and so hide two that are equal.
 Passages of recurring cells that verification leaves standing are therefore grouped once more, by all their shingles.
@@ -21,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm import sieve
@@ -59,8 +60,6 @@ from roadflow.session import materialize
 _SOURCE = ["source_no", "source_key"]
 _CELL = {"signature": "int64", "first": "int32", "count": "int32", "anchor": "int32", "band": "int32"}
 _PASSAGE = {"signature": "int64", "anchor": "int32", "start": "int32", "end": "int32"}
-# Candidates are verified in stretches of this many passage starts, which bounds every excerpt.
-_STRETCH = 512
 # Multiplying by the first scatters 32-bit positions, and by the second restores them.
 _SCATTER = 0x9E3779B1
 _RESTORE = pow(_SCATTER, -1, 1 << 32)
@@ -84,6 +83,11 @@ class PassageRule(NamedTuple):
         """The shingles in a passage of the least length."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def margin(self) -> int:
+        """The words on either side of a cell that are read with it, as longer passages run on into them."""
+        return 2 * self.width
+
 
 def compact_windows(
     hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, ties: np.ndarray | None = None
@@ -163,21 +167,11 @@ def _followers(records: DataFrame, earliest: DataFrame, rule: PassageRule) -> Da
 
 def _candidates(followers: DataFrame, rule: PassageRule) -> DataFrame:
     """Word ranges to verify, each with the earlier document that seems to hold it ``shift`` words further on."""
-    # A passage's neighbours overlap it, and are verified with it.
-    low = F.greatest(F.col("first") - rule.width, -F.col("shift"), F.lit(0))
-    high = F.col("first") + F.col("count") + rule.width
-    widened = followers.select(*KEY, *_SOURCE, "shift", low.alias("low"), high.alias("high"))
-    touched = F.sequence(_stretch_of(F.col("low")), _stretch_of(F.col("high")))
-    stretches = widened.withColumn("stretch", F.explode(touched))
-    bounds = stretches.groupBy(*KEY, *_SOURCE, "shift", "stretch").agg(
-        F.greatest(F.min("low"), F.col("stretch") * _STRETCH).alias("start"),
-        (F.least(F.max("high"), (F.col("stretch") + 1) * _STRETCH) + rule.min_words - 1).alias("end"),
-    )
-    return bounds.drop("stretch")
-
-
-def _stretch_of(position: Column) -> Column:
-    return F.floor(position / _STRETCH)
+    low, high = F.min("first"), F.max(F.col("first") + F.col("count")) + rule.min_words
+    # The longer a match, the more words that differ it can carry a passage across.
+    margin = rule.margin + F.ceil((high - low) * (1 / rule.similarity - 1))
+    bounds = F.greatest(low - margin, F.lit(0)).alias("start"), (high + margin).alias("end")
+    return followers.groupBy(*KEY, *_SOURCE, "shift").agg(*bounds)
 
 
 def _word_ranges(texts: Texts, of: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,57 +188,151 @@ def _distinct_in_windows(tokens: np.ndarray, width: int) -> np.ndarray:
     return depth(len(tokens), np.maximum(previous_equal(tokens), at - width) + 1, at + 1)
 
 
-def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """The byte spans of each candidate's excerpt that near-duplicate passages cover.
+def _dense_reach(foreign: np.ndarray, of: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """For each of a series of shared shingles, the last with which a passage from it can still be similar.
+
+    Each has a running count of the ``foreign`` shingles before it, and no passage leaves its group ``of``.
+    """
+    gain = 1 - rule.similarity
+    balance = np.arange(len(of)) * gain - foreign * rule.similarity - of * (len(of) + 2.0)
+    return len(of) - 1 - np.searchsorted(np.maximum.accumulate(balance[::-1]), balance - gain - 1e-3)
+
+
+def _counterparts(ours: np.ndarray, theirs: np.ndarray, aligned: np.ndarray, latest: np.ndarray) -> np.ndarray:
+    """For each of ``ours``, the equal one of ``theirs`` nearest to ``aligned`` and not after ``latest``, or -1."""
+    found = np.full(len(ours), -1)
+    if not len(theirs):
+        return found
+    aligned = aligned.clip(0, len(theirs) - 1)
+    level = (theirs[aligned] == ours) & (aligned <= latest)
+    found[level] = aligned[level]
+    rest = np.flatnonzero(~level)
+    ours, aligned, latest = ours[rest], aligned[rest], latest[rest]
+    low = np.uint64((1 << len(theirs).bit_length()) - 1)
+    placed = np.sort(theirs & ~low | np.arange(len(theirs), dtype=np.uint64))
+    after = np.searchsorted(placed, ours & ~low | aligned.astype(np.uint64))
+    sides = (placed.take(np.stack((after - 1, after)), mode="clip") & low).view(np.int64)
+    fits = (theirs[sides] == ours) & (sides <= latest)
+    nearer = np.where(fits, np.abs(sides - aligned), len(theirs)).argmin(0)
+    found[rest] = np.where(fits.any(0), sides[nearer, np.arange(len(rest))], -1)
+    return found
+
+
+def _similar_windows(ours: np.ndarray, theirs: np.ndarray, counts: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Where similar passages of the least length start, in aligned excerpts of ``counts`` shingles each.
 
     The exact Jaccard similarity of every passage and its counterpart follows from sliding counts of distinct
     shingles: in the one, in the other, and in both interleaved.
     """
-    words, ours = _shingles(texts := Texts(batch["excerpt"], lower=True), rule)
-    source_words, theirs = _shingles(Texts(batch["source_excerpt"], lower=True), rule)
-    skipped = batch["skipped"].to_numpy()
-    counts = np.maximum(np.minimum(words.counts, source_words.counts - skipped) - rule.shingle_words + 1, 0)
-    of, word = owners(counts), ranges(words.offsets[:-1], counts)
-    salt = mix(of.astype(np.uint64))
-    ours, theirs = ours[word] + salt, theirs[ranges(source_words.offsets[:-1] + skipped, counts)] + salt
-
     either = _distinct_in_windows(np.column_stack((ours, theirs)).ravel(), 2 * rule.width)[::2]
     both = _distinct_in_windows(ours, rule.width) + _distinct_in_windows(theirs, rule.width) - either
     passages = ranges(offsets_of(counts)[:-1], np.maximum(counts - rule.width + 1, 0))
-    similar = passages[both[passages] / either[passages] >= rule.similarity]
+    return passages[both[passages] / either[passages] >= rule.similarity]
+
+
+def _longest_similar(ours: np.ndarray, theirs: np.ndarray, matches: list, limit: int, rule: PassageRule) -> int:
+    """The end of the longest similar passage from the first of the ``matches`` to any of them, or 0.
+
+    A match is a range of ``ours`` and an equal one of ``theirs``. A counterpart ends at ``limit`` at the latest.
+    """
+    start, _, first_low, first_high = matches[0]
+    longest, read, source_start, source_read = 0, start, first_low, first_low
+    mine, other, either = set(), set(), set()
+    for _, end, low, high in matches:
+        low, high = min(low, first_low), max(high, first_high)
+        if min(end - start, high - low) < rule.width or high > limit:
+            continue
+        if low != source_start or high < source_read:
+            other, either, source_start, source_read = set(), set(mine), low, low
+        for held, shingles in ((mine, ours[read:end].tolist()), (other, theirs[source_read:high].tolist())):
+            held.update(shingles)
+            either.update(shingles)
+        read, source_read = end, high
+        if (len(mine) + len(other) - len(either)) / len(either) >= rule.similarity:
+            longest = end
+    return longest
+
+
+def _longer_passages(
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    of: np.ndarray,
+    counterparts: np.ndarray,
+    latest: np.ndarray,
+    covered: np.ndarray,
+    rule: PassageRule,
+) -> np.ndarray:
+    """The first and last shingles of similar passages of any length that reach beyond what is ``covered``.
+
+    A passage only gains by running on along a match, so it is enough to try those made of whole matches.
+    """
+    shared = np.flatnonzero(counterparts >= 0)
+    steps = np.arange(len(shared))
+    heads = changes(shared - steps, counterparts[shared] - steps, of[shared])
+    starts, lengths = shared[heads], np.diff(heads, append=len(shared))
+    matches = np.column_stack((starts, starts + lengths, counterparts[starts], counterparts[starts] + lengths))
+    foreign = np.cumsum((counterparts < 0) & (previous_equal(ours) < 0))[shared]
+    lasts = np.searchsorted(heads, _dense_reach(foreign, of[shared], rule)[heads], "right") - 1
+    ends, bare = matches[lasts, 1], offsets_of(~covered)
+    found, done = [], 0
+    for head in np.flatnonzero((ends - starts >= rule.width) & (bare[ends] > bare[starts])):
+        if ends[head] > done:
+            tried = matches[head : lasts[head] + 1].tolist()
+            end = _longest_similar(ours, theirs, tried, latest[starts[head]] + rule.width, rule)
+            if end > done:
+                found.append((starts[head], end - 1))
+                done = end
+    return np.array(found, np.int64).reshape(-1, 2).T
+
+
+def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The byte spans of each candidate's excerpt that near-duplicate passages cover."""
+    words, ours = _shingles(texts := Texts(batch["excerpt"], lower=True), rule)
+    source_words, theirs = _shingles(Texts(batch["source_excerpt"], lower=True), rule)
+    counts, source_counts = (np.maximum(side.counts - rule.shingle_words + 1, 0) for side in (words, source_words))
+    of, word = owners(counts), words.windows(rule.shingle_words)
+    salt = mix(np.arange(batch.num_rows, dtype=np.uint64))
+    ours, theirs = ours[word] + salt[of], theirs[source_words.windows(rule.shingle_words)] + salt.repeat(source_counts)
+
+    skipped = batch["skipped"].to_numpy()
+    aligned = ranges(offsets_of(source_counts)[:-1] + skipped, counts)
+    latest = aligned + batch["leeway"].to_numpy()[of]
+    counterparts = _counterparts(ours, theirs, aligned, latest)
+    lead = np.maximum(-skipped, 0)
+    overlaps = np.maximum(np.minimum(counts, source_counts - skipped) - lead, 0)
+    at = ranges(offsets_of(counts)[:-1] + lead, overlaps)
+    similar = at[_similar_windows(ours[at], theirs[aligned[at]], overlaps, rule)]
 
     # A gap of one position after each candidate keeps their runs apart.
     place = similar + of[similar]
     starts, ends = runs(depth(len(ours) + len(counts), place, place + rule.width) > 0)
-    held, known = ours == theirs, np.sort(theirs)
-    held[~held] = known.take(np.searchsorted(known, ours[~held]), mode="clip") == ours[~held]
-    shared = np.flatnonzero(held)
+    shared = np.flatnonzero(counterparts >= 0)
     shared_place = shared + of[shared]
     first = shared[np.searchsorted(shared_place, starts)]
     last = shared[np.searchsorted(shared_place, ends) - 1]
     long = last - first + 1 >= rule.width
     first, last = first[long], last[long]
+    covered = depth(len(ours), first, last + 1) > 0
+    first, last = np.hstack(([first, last], _longer_passages(ours, theirs, of, counterparts, latest, covered, rule)))
     offset = (batch["offset"].to_numpy() - texts.offsets[:-1])[of[first]]
     end = words.ends[word[last] + rule.shingle_words - 1]
     return {"of": of[first], "start": words.starts[word[first]] + offset, "end": end + offset}
 
 
 def _verified(rows: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """The confirmed byte spans. Sources are fetched in fixed stretches, however many documents repeat them."""
-    source_start = F.col("start") + F.col("shift")
-    ours = with_excerpts(candidates, rows, _word_ranges).select(
-        *KEY,
-        *_SOURCE,
-        "offset",
-        "excerpt",
-        (_stretch_of(source_start) * _STRETCH).alias("source_start"),
-        (source_start % _STRETCH).alias("skipped"),
-    )
-    source = [F.col(theirs).alias(ours) for ours, theirs in zip(KEY, _SOURCE)]
-    wanted = candidates.select(*source, (_stretch_of(source_start) * _STRETCH).alias("start")).distinct()
-    wanted = wanted.withColumn("end", F.col("start") + 2 * _STRETCH + rule.min_words)
-    theirs = with_excerpts(wanted, rows, _word_ranges).select(*KEY, "start", "excerpt")
-    theirs = theirs.toDF(*_SOURCE, "source_start", "source_excerpt")
+    """The confirmed byte spans. Sources are fetched in rounded stretches, however many documents repeat them."""
+    low, high = F.col("start") + F.col("shift"), F.col("end") + F.col("shift")
+    step = F.pow(2, F.floor(F.log2(high - low)) - 1).cast("long")
+    bounds = F.greatest(F.floor(low / step), F.lit(0)) * step, F.ceil(high / step) * step
+    stretch = dict(zip(("source_start", "source_end"), bounds))
+    # How far beyond its aligned place a counterpart may lie. Within one text, it must end before the passage starts.
+    leeway = F.when(F.struct(*KEY) == F.struct(*_SOURCE), -F.col("shift") - rule.min_words).otherwise(1 << 40)
+    ours = with_excerpts(candidates, rows, _word_ranges).withColumns(stretch)
+    placing = (low - F.col("source_start")).alias("skipped"), leeway.alias("leeway")
+    ours = ours.select(*KEY, *_SOURCE, *stretch, "offset", "excerpt", *placing)
+    wanted = candidates.withColumns(stretch).select(*_SOURCE, *stretch).distinct().toDF(*KEY, "start", "end")
+    theirs = with_excerpts(wanted, rows, _word_ranges).select(*KEY, "start", "end", "excerpt")
+    theirs = theirs.toDF(*_SOURCE, *stretch, "source_excerpt")
     names = [*KEY, "source_no", "start", "end"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,7 +341,7 @@ def _verified(rows: DataFrame, candidates: DataFrame, rule: PassageRule) -> Data
             documents = batch.select(names[:3]).take(found["of"])
             yield pa.record_batch([*documents.columns, found["start"], found["end"]], names=names)
 
-    pairs = ours.join(theirs, [*_SOURCE, "source_start"])
+    pairs = ours.join(theirs, [*_SOURCE, *stretch])
     return pairs.mapInArrow(verify, ", ".join(f"{name} long" for name in names))
 
 

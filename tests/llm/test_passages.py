@@ -98,3 +98,24 @@ def test_no_passage_stays_in_two_texts_made_of_the_same_few_phrases(spark):
             for at in range(len(kept) - 49):
                 assert holders.setdefault(tuple(kept[at : at + 50]), doc_id) == doc_id
     assert holders
+
+
+def test_a_longer_passage_goes_even_if_none_of_the_least_length_is_similar(spark):
+    rows, expected = [], {}
+    for seed, (length, dropped) in enumerate([(60, 2), (76, 2), (90, 2), (90, 0), (90, 3)], 1):
+        passage, half = words(seed, length), length // 2 - 1
+        edited = [*passage[:half], "first", "second", *passage[half + dropped :]]
+        before, after = prose(seed + 100, 470), prose(seed + 200, 30)
+        rows += [(seed, " ".join(passage)), (seed + 10, " ".join([before, *edited, after]))]
+        expected |= {seed: " ".join(passage), seed + 10: f"{before}  {after}"}
+    # With eight words changed, the similarity is 74 / 98 and the copy stays.
+    passage = words(20, 90)
+    rows += [(20, " ".join(passage)), (21, " ".join([*passage[:41], *words(21, 8), *passage[49:]]))]
+    assert {doc_id: row.text for doc_id, row in remaining(spark, rows).items()} == expected | dict(rows[-2:])
+
+
+def test_a_longer_passage_goes_from_the_text_that_already_has_it(spark):
+    passage = words(3, 90)
+    kept = " ".join([prose(1, 30), *passage, "pause"])
+    text = " ".join([kept, *passage[:44], "first", "second", *passage[46:], "end"])
+    assert remaining(spark, [(1, text)])[1].text == f"{kept}  end"
