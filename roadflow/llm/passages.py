@@ -6,11 +6,15 @@ those subsequences, and a text has only about ``2n / width`` windows wide enough
 
 The windows of the ``agreeing`` hash functions of a band are joined on their intervals. Each overlap is a
 *cell*: a range of passages that share all those min-hashes. Cells with one signature are grouped over the
-corpus, and each is verified against the earliest of its group, so no group is ever expanded into pairs.
+corpus, and each is verified against the earliest of its group, which settles most without any pairs.
 Verification takes every passage of the least length, and every longer one from one shared shingle to another.
 
 The earliest cell of a group may share only a common phrase with the others, and so hide two that are equal.
 Passages of recurring cells that verification leaves standing are therefore grouped once more, by all their shingles.
+
+It may hide an edited copy too, so the shingles around the cells of groups of three or more are indexed. Each that
+still stands among enough repeated ones is verified against its earliest holder. A passage that outlasts this as
+well is verified against every earlier holder of its rarest shingles, and any similar passage is among those.
 """
 
 from __future__ import annotations
@@ -60,6 +64,7 @@ from roadflow.session import materialize
 _SOURCE = ["source_no", "source_key"]
 _CELL = {"signature": "int64", "first": "int32", "count": "int32", "anchor": "int32", "band": "int32"}
 _PASSAGE = {"signature": "int64", "anchor": "int32", "start": "int32", "end": "int32"}
+_PROBE = ["signature", "anchor", "first", "count"]
 # Multiplying by the first scatters 32-bit positions, and by the second restores them.
 _SCATTER = 0x9E3779B1
 _RESTORE = pow(_SCATTER, -1, 1 << 32)
@@ -151,18 +156,19 @@ def _cells(column: pa.Array, rule: PassageRule) -> Columns:
 
 
 def _earliest(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each ``signature`` that recurs, the ``source``: the first document that has it, and the ``anchor`` there."""
+    """For each ``signature`` that recurs, its ``records`` and its ``source``: the first document and ``anchor``."""
     first = F.min(F.struct(*KEY, "anchor")).alias("source")
     groups = records.groupBy("signature").agg(first, F.count("*").alias("records"))
-    return scratch.table(groups.where("records > 1").drop("records"))
+    return scratch.table(groups.where("records > 1"))
 
 
 def _followers(records: DataFrame, earliest: DataFrame, rule: PassageRule) -> DataFrame:
-    """The records that lie apart from their source, with its key and the ``shift`` from their anchor to its own."""
+    """The records that lie after their source, with its key and the ``shift`` from their anchor to its own."""
     source = {theirs: F.col(f"source.{ours}") for ours, theirs in zip(KEY, _SOURCE)}
     shift = F.col("source.anchor") - F.col("anchor")
     linked = records.join(earliest, "signature").withColumns({**source, "shift": shift})
-    return linked.where((F.struct(*KEY) != F.struct(*_SOURCE)) | (F.col("shift") <= -rule.min_words))
+    ours, theirs = F.struct(*KEY), F.struct(*_SOURCE)
+    return linked.where((ours > theirs) | (ours == theirs) & (F.col("shift") <= -rule.min_words))
 
 
 def _candidates(followers: DataFrame, rule: PassageRule) -> DataFrame:
@@ -367,18 +373,111 @@ def _standing_passages(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     }
 
 
+def _texts_with_cells(rows: DataFrame, cells: DataFrame, scratch: Scratch) -> DataFrame:
+    listed = scratch.table(cells.groupBy(*KEY).agg(F.collect_set(F.struct("first", "count")).alias("cells")))
+    return sieve.sifted(rows.select(*KEY, "data"), listed, KEY).dropDuplicates(KEY).join(listed, KEY)
+
+
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    return rows.join(merged_spans(spans), KEY, "left").withColumn("spans", or_empty("spans"))
+
+
 def _hidden_repeats(
     rows: DataFrame, cells: DataFrame, spans: DataFrame, scratch: Scratch, rule: PassageRule
 ) -> DataFrame:
     """The byte spans of passages in ``cells`` that outlast the verified ``spans``, as does an earlier equal one."""
-    listed = scratch.table(cells.groupBy(*KEY).agg(F.collect_set(F.struct("first", "count")).alias("cells")))
-    texts = sieve.sifted(rows.select(*KEY, "data"), listed, KEY).dropDuplicates(KEY)
-    asked = texts.join(listed, KEY).join(merged_spans(spans), KEY, "left").withColumn("spans", or_empty("spans"))
+    asked = _with_spans(_texts_with_cells(rows, cells, scratch), spans)
     compute = partial(_standing_passages, rule=rule)
     standing = recurring_records(asked, compute, _PASSAGE, KEY, scratch, reads=["cells", "spans"])
     return _followers(standing, _earliest(standing, scratch), rule).select(*spans.columns)
 
 
+def _shingles_around(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The shingles in and around each text's ``cells``, each as its own signature."""
+    words, shingles = _shingles(texts := Texts(batch["data"], lower=True), rule)
+    cells, of = batch["cells"].flatten(), pc.list_parent_indices(batch["cells"]).to_numpy()
+    first = words.offsets[of] + cells.field("first").to_numpy()
+    beyond = first + cells.field("count").to_numpy() + rule.width
+    low = np.maximum(first - rule.margin, words.offsets[of])
+    high = np.minimum(beyond + rule.margin, words.offsets[of + 1] - rule.shingle_words + 1)
+    at = np.flatnonzero(depth(len(shingles), low, high))
+    of = words.texts[at]
+    return {
+        "of": of,
+        "signature": shingles[at].view(np.int64),
+        "anchor": at - words.offsets[of],
+        "start": words.starts[at] - texts.offsets[of],
+        "end": words.ends[at + rule.shingle_words - 1] - texts.offsets[of],
+    }
+
+
+def _probes(batch: pa.RecordBatch, rule: PassageRule, exhaustive: bool) -> Columns:
+    """Those of each text's recurring ``shingles`` by whose holders more could be cut, with the range to verify.
+
+    They are the ones outside the ``spans`` that lie among enough repeated ones for a similar passage. If
+    ``exhaustive``, the passage must stand whole, and those others must be about as frequent or more so: that
+    leaves out a common line in rare surroundings, but never the rarest shingle that a passage shares with another.
+    """
+    shingles, of = batch["shingles"].flatten(), pc.list_parent_indices(batch["shingles"]).to_numpy().astype(np.int64)
+    anchor, signature, start, end, holders = (shingles.field(i).to_numpy() for i in range(5))
+    start, end = start + (of << 32), end + (of << 32)
+    spans, base = batch["spans"].flatten(), pc.list_parent_indices(batch["spans"]).to_numpy().astype(np.int64) << 32
+    cut_starts, cut_ends = (base + spans.field(name).to_numpy() for name in ("start", "end"))
+    begun = np.searchsorted(cut_starts, end)
+    standing = np.append(0, cut_ends)[begun] < (start + 1 if exhaustive else end)
+    stretch = of + begun if exhaustive else of
+    levels = np.where(standing, np.frexp(holders)[1], 0) if exhaustive else np.minimum(holders, 1)
+    place = anchor + of * (int(anchor.max()) + 1)
+    again = previous_equal(signature.view(np.uint64) + mix(of.astype(np.uint64))) >= 0
+
+    found = [np.empty((3, 0), np.int64)]
+    for level in np.unique(levels[levels > 0]):
+        held = np.flatnonzero(levels >= level)
+        foreign = place[held] - np.cumsum((levels >= level) | again)[held]
+        lasts = _dense_reach(foreign, stretch[held], rule)
+        firsts = np.flatnonzero(place[held[lasts]] - place[held] + 1 >= rule.width)
+        dense = np.flatnonzero(depth(len(held), firsts, lasts[firsts] + 1))
+        dense = dense[(levels[held[dense]] == level) & standing[held[dense]]]
+        reach = np.maximum.accumulate(lasts[firsts])
+        low, high = firsts[np.searchsorted(reach, dense)], reach[np.searchsorted(firsts, dense, "right") - 1]
+        found.append(held[np.stack((dense, low, high) if exhaustive else (dense,) * 3)])
+    at, low, high = np.hstack(found)
+    values = signature[at], anchor[at], anchor[low], anchor[high] - anchor[low]
+    return {"of": of[at]} | {name: column.astype(np.int64) for name, column in zip(_PROBE, values)}
+
+
+def _probed(listed: DataFrame, spans: DataFrame, rule: PassageRule, exhaustive: bool) -> DataFrame:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            found = _probes(batch, rule, exhaustive)
+            documents = batch.select(KEY).take(found["of"])
+            yield pa.record_batch([*documents.columns, *(found[name] for name in _PROBE)], names=[*KEY, *_PROBE])
+
+    return _with_spans(listed, spans).mapInArrow(probe, ", ".join(f"{name} long" for name in [*KEY, *_PROBE]))
+
+
+def _with_hidden_edits(
+    rows: DataFrame, cells: DataFrame, spans: DataFrame, scratch: Scratch, rule: PassageRule
+) -> DataFrame:
+    """The ``spans``, and those of the passages around ``cells`` that nearly repeat any earlier one there."""
+    asked, compute = _texts_with_cells(rows, cells, scratch), partial(_shingles_around, rule=rule)
+    shingles = recurring_records(asked, compute, _PASSAGE, KEY, scratch, reads=["cells"])
+    earliest = _earliest(shingles, scratch)
+    place = F.struct(*KEY, "anchor")
+    holders = F.when(place == F.col("source"), 0).otherwise(F.col("records")).alias("holders")
+    entries = F.sort_array(F.collect_list(F.struct("anchor", "signature", "start", "end", holders)))
+    listed = scratch.table(shingles.join(earliest, "signature").groupBy(*KEY).agg(entries.alias("shingles")))
+    for exhaustive in (False, True):
+        probes = scratch.table(_probed(listed, spans, rule, exhaustive))
+        if probes.isEmpty():
+            break
+        every = sieve.sifted(shingles, probes, ["signature"]).select("signature", place.alias("source"))
+        candidates = scratch.table(_candidates(_followers(probes, every if exhaustive else earliest, rule), rule))
+        if not candidates.isEmpty():
+            spans = spans.unionAll(scratch.table(_verified(rows, candidates, rule)))
+    return spans
+
+
 def _findings(docs: DataFrame, rule: PassageRule) -> DataFrame:
     if rule.width < 1 or not 0 < rule.similarity <= 1:
         raise ValueError("a passage must hold a shingle, and the similarity must be above 0 and at most 1")
@@ -392,6 +491,9 @@ def _findings(docs: DataFrame, rule: PassageRule) -> DataFrame:
         # Equal passages share their signature in every band, so one band names them all.
         recurring = cells.where("band = 0").join(earliest, "signature", "semi")
         spans = verified.unionAll(scratch.table(_hidden_repeats(rows, recurring, verified, scratch, rule)))
+        # In a group of two, the later cell has met its only partner.
+        crowded = cells.join(earliest.where("records > 2"), "signature", "semi")
+        spans = _with_hidden_edits(rows, crowded, spans, scratch, rule)
         named = F.when(F.col("source_no") != NO_ID, F.col("source_no"))
         sources = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(named)).alias("source_ids"))
         return materialize(merged_spans(spans).join(sources, KEY))
@@ -404,7 +506,7 @@ def deduplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     the lesser id (null ids come last, and texts that share an id are ordered by a hash), or if it ends before
     the other starts in the same text. A removed span has at least ``rule.min_words`` words, begins and ends
     with shingles that the source has too, and is covered by passages of ``rule.similarity`` or more. No
-    passage stays word for word in two documents.
+    passage stays word for word in two documents, and no third text hides an edited copy from its source.
 
     Returns ``doc_id``, the remaining ``text``, the removed byte ``spans``, ``n_removed`` (their bytes) and the
     ``source_ids`` that they repeat. Null, empty and short texts come back as they are. Rows equal in both id

@@ -119,3 +119,17 @@ def test_a_longer_passage_goes_from_the_text_that_already_has_it(spark):
     kept = " ".join([prose(1, 30), *passage, "pause"])
     text = " ".join([kept, *passage[:44], "first", "second", *passage[46:], "end"])
     assert remaining(spark, [(1, text)])[1].text == f"{kept}  end"
+
+
+def test_an_edited_copy_goes_even_if_earlier_texts_share_its_signatures_and_shingles(spark):
+    rows, expected = [], {}
+    for seed in range(100, 4100, 100):
+        passage = words(seed, 56)
+        # Each of these earlier texts has too few of the words to be similar, but together they have every shingle.
+        for at in range(0, 13, 2):
+            parts = [prose(seed + 1 + at, 60), *passage[at : at + 44], prose(seed + 20 + at, 60)]
+            rows.append((seed + at, " ".join(parts)))
+        rows.append((seed + 20, " ".join(["one", *passage, "end"])))
+        rows.append((seed + 21, " ".join(["two", *passage[:28], "edit", *passage[29:]])))
+        expected |= dict(rows[-9:-1]) | {seed + 21: "two "}
+    assert {doc_id: row.text for doc_id, row in remaining(spark, rows).items()} == expected
