@@ -81,8 +81,9 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
 
     Every seed starts with one unit. At each step a host passes ``damping`` of what has just arrived to its
     neighbours in equal parts, and a score is all that ever arrived. That is personalised PageRank times a
-    constant, in units that do not shrink as the graph grows. Steps end when no more than ``tolerance`` of the
-    seeds' units is still moving. Each is one join, which adaptive execution splits for hubs, and one partial sum.
+    constant, in units that do not shrink as the graph grows. Steps end when no more than ``tolerance`` of one
+    unit is still moving in the whole graph, so no score lacks more than ``tolerance * damping / (1 - damping)``,
+    however many seeds there are. Each is one join, which adaptive execution splits for hubs, and one partial sum.
     """
     forward = links.select(F.lit(ALLOW).alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"))
     backward = links.select(F.lit(BLOCK).alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"))
@@ -96,8 +97,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
         degrees = scratch.table(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")))
         edges = scratch.table(edges.join(degrees, _NODE))
         moving = arrived = scratch.table(start.withColumn("mass", F.lit(1.0)))
-        units = mass = moving.count()
-        while mass > tolerance * units:
+        mass = moving.count()
+        while mass > tolerance:
             sent = edges.join(moving, _NODE).groupBy("kind", F.col("to").alias("host"))
             moving = scratch.table(sent.agg((damping * F.sum(F.col("mass") / F.col("degree"))).alias("mass")))
             arrived = arrived.unionAll(moving)

@@ -58,5 +58,14 @@ def test_pointing_at_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
     assert blocked == {"farm.com", "feeder.com", "listed.com"}
 
 
+def test_unrelated_seed_hosts_change_no_verdict_or_score(spark):
+    chain = [(1, "http://a.com/", '<a href="http://b.com/">'), (2, "http://b.com/", '<a href="http://spam.net/">')]
+    unrelated = [(i, f"http://host{i}.org/", "") for i in range(3, 2003)]
+    for rows in (chain, chain + unrelated):
+        judged = judge_urls(spark.createDataFrame(rows, PAGES), URL_RULES).where("page_id < 3")
+        expected = [("a.com", BLOCK, 0.7225), ("b.com", BLOCK, 0.85)]
+        assert bag(judged.select("host", "verdict", "distrust")) == bag(expected)
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], PAGES), URL_RULES).collect() == []
