@@ -152,7 +152,9 @@ def _cells(column: pa.Array, rule: PassageRule) -> Columns:
         place = first - words.offsets[of], beyond - first, anchor - first
         bands.append((of, signature[new].view(np.int64), *place, np.full(len(of), number)))
     found = np.hstack([np.stack(band) for band in bands])
-    return dict(zip(("of", *_CELL), found[:, np.argsort(found[0], kind="stable")]))
+    cells = dict(zip(("of", *_CELL), found[:, np.argsort(found[0], kind="stable")]))
+    # A phrase repeated back to back gives one long cell, which may hold a passage and its repeat.
+    return cells | {"recurs": cells["count"] > rule.min_words}
 
 
 def _earliest(records: DataFrame, scratch: Scratch) -> DataFrame:
@@ -489,7 +491,8 @@ def _findings(docs: DataFrame, rule: PassageRule) -> DataFrame:
         candidates = scratch.table(_candidates(_followers(cells, earliest, rule), rule))
         verified = scratch.table(_verified(rows, candidates, rule))
         # Equal passages share their signature in every band, so one band names them all.
-        recurring = cells.where("band = 0").join(earliest, "signature", "semi")
+        band = cells.where("band = 0")
+        recurring = band.join(earliest, "signature", "semi").unionByName(band.where(F.col("count") > rule.min_words))
         spans = verified.unionAll(scratch.table(_hidden_repeats(rows, recurring, verified, scratch, rule)))
         # In a group of two, the later cell has met its only partner.
         crowded = cells.join(earliest.where("records > 2"), "signature", "semi")

@@ -49,8 +49,13 @@ def test_a_passage_in_many_documents_and_long_copies(spark):
 
 
 def test_odd_rows_come_back_unchanged(spark):
-    rows = [*ODD_ROWS, (1, "again " * 5000)]
-    assert bag(deduplicate_passages(documents(spark, rows)).select("doc_id", "text")) == bag(rows)
+    assert bag(deduplicate_passages(documents(spark, ODD_ROWS)).select("doc_id", "text")) == bag(ODD_ROWS)
+
+
+def test_a_phrase_repeated_back_to_back_stays_until_it_fills_one_passage(spark):
+    line = prose(1, 20) + "\n"
+    found = remaining(spark, [(1, "again " * 5000), (2, line * 100), (3, "once " * 99)])
+    assert [found[i].text for i in (1, 2, 3)] == ["again " * 50 + " ", line * 3 + "\n", "once " * 99]
 
 
 def test_the_stage_keeps_all_columns_and_drops_emptied_rows(spark):
