@@ -124,6 +124,18 @@ def as_lists(counts: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The groups of ``values`` between ``offsets`` as a binary column."""
+    bounds = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpacked(column: pa.Array, dtype: str) -> np.ndarray:
+    """The values of a binary column, laid end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 * (1 + np.tanh(0.5 * logits))

@@ -19,6 +19,7 @@ from roadflow.llm import (
     pieces,
     quality_model,
     quality_rules,
+    ranked_search,
     simhash,
     suffix_dedup,
     toxicity,
@@ -37,6 +38,30 @@ URL_RULES = (
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 DECISION_THRESHOLD = 0.7
 
+# What ``benchmark_search`` returns, in DuckDB's dialect, by scoring every document.
+BENCHMARK_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT true AS stored, doc_id AS id, text FROM documents UNION ALL SELECT false, item_id, text FROM benchmark),
+terms AS (
+    SELECT stored, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+counts AS (SELECT stored, id, term, count(*) AS tf FROM terms GROUP BY ALL),
+lengths AS (SELECT id, count(*) AS n FROM terms WHERE stored GROUP BY id),
+norms AS (SELECT id, 75 + 25 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts WHERE stored GROUP BY term),
+scores AS (
+    SELECT item.id AS item_id, doc.id AS doc_id,
+        sum(item.tf * w * (1000000000 * doc.tf // (1000 * doc.tf + 12 * m)))::BIGINT AS score
+    FROM counts item JOIN counts doc USING (term) JOIN weights USING (term) JOIN norms ON norms.id = doc.id
+    WHERE doc.stored AND NOT item.stored GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
 
 def read_table(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -131,3 +156,9 @@ def repeated_byte_removal(spark: SparkSession, data_folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_search(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each benchmark item."""
+    docs, benchmark = (read_table(spark, data_folder, name) for name in ("documents", "benchmark"))
+    return ranked_search.rank_documents(docs, benchmark, k=20)

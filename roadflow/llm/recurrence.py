@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm import sieve
-from roadflow.llm.arrays import changes, offsets_of, owners
+from roadflow.llm.arrays import changes, offsets_of, owners, packed, unpacked
 from roadflow.llm.documents import Columns, map_texts
 from roadflow.llm.staging import Scratch
 
@@ -24,21 +24,9 @@ _HASHES_AT_ONCE = 1 << 20
 _SQL_TYPES = {"int64": "long", "int32": "int"}
 
 
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The groups of ``values`` between ``offsets`` as a binary column."""
-    bounds = (offsets * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values))]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def _unpacked(column: pa.Array, dtype: str) -> np.ndarray:
-    """The values of a binary column, laid end to end."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
-
-
-def _recurring_hashes(packed: DataFrame, count: int) -> DataFrame:
+def _recurring_hashes(stored: DataFrame, count: int) -> DataFrame:
     """Every ``hash`` that the ``count`` in the arrays of ``hashes`` hold more than once."""
-    buckets = max(-(-count // _HASHES_AT_ONCE), packed.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(-(-count // _HASHES_AT_ONCE), stored.sparkSession.sparkContext.defaultParallelism)
 
     def dealt(held: list[np.ndarray]) -> pa.RecordBatch:
         hashes = np.sort(np.concatenate(held))
@@ -46,12 +34,12 @@ def _recurring_hashes(packed: DataFrame, count: int) -> DataFrame:
         hashes = np.delete(hashes, 2 + np.flatnonzero(hashes[2:] == hashes[:-2]))
         bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
         starts = changes(bucket)
-        return pa.record_batch({"bucket": bucket[starts], "hashes": _packed(hashes, np.append(starts, len(hashes)))})
+        return pa.record_batch({"bucket": bucket[starts], "hashes": packed(hashes, np.append(starts, len(hashes)))})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            held.append(_unpacked(batch["hashes"], "uint64"))
+            held.append(unpacked(batch["hashes"], "uint64"))
             if sum(map(len, held)) >= _HASHES_AT_ONCE:
                 yield dealt(held)
                 held = []
@@ -59,11 +47,11 @@ def _recurring_hashes(packed: DataFrame, count: int) -> DataFrame:
             yield dealt(held)
 
     def twice(bucket: pa.Table) -> pa.Table:
-        hashes = np.sort(_unpacked(bucket["hashes"], "int64"))
+        hashes = np.sort(unpacked(bucket["hashes"], "int64"))
         again = hashes[1:][hashes[1:] == hashes[:-1]]
         return pa.table({"hash": again[changes(again)]})
 
-    arrays = packed.select("hashes").mapInArrow(deal, "bucket long, hashes binary")
+    arrays = stored.select("hashes").mapInArrow(deal, "bucket long, hashes binary")
     return arrays.groupBy("bucket").applyInArrow(twice, "hash long")
 
 
@@ -87,24 +75,24 @@ def recurring_records(
         records = compute(batch)
         offsets = offsets_of(np.bincount(records["of"], minlength=batch.num_rows))
         doubled = np.flatnonzero(records.get("recurs", []))
-        arrays = {name: _packed(records[name].astype(dtype), offsets) for name, dtype in fields.items()}
-        return arrays | {"again": _packed(records[hashed][doubled], np.searchsorted(doubled, offsets))}
+        arrays = {name: packed(records[name].astype(dtype), offsets) for name, dtype in fields.items()}
+        return arrays | {"again": packed(records[hashed][doubled], np.searchsorted(doubled, offsets))}
 
     with Scratch(rows.sparkSession) as index:
         arrays = ", ".join(f"{name} binary" for name in [*fields, "again"])
-        packed = index.table(map_texts(rows, pack, arrays, keep, reads))
-        hashes = packed.select(F.concat(hashed, "again").alias("hashes"))
+        stored = index.table(map_texts(rows, pack, arrays, keep, reads))
+        hashes = stored.select(F.concat(hashed, "again").alias("hashes"))
         count = hashes.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0
         bits = sieve.bit_array(_recurring_hashes(hashes, count // 8), "hash")
         known = rows.sparkSession.sparkContext.broadcast(bits)
 
         def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                passed = np.flatnonzero(sieve.may_hold(known.value, _unpacked(batch[hashed], "uint64")))
+                passed = np.flatnonzero(sieve.may_hold(known.value, unpacked(batch[hashed], "uint64")))
                 of = owners(pc.binary_length(batch[hashed]).to_numpy() // 8)[passed]
-                values = [_unpacked(batch[name], dtype)[passed] for name, dtype in fields.items()]
+                values = [unpacked(batch[name], dtype)[passed] for name, dtype in fields.items()]
                 yield pa.record_batch([*batch.select(keep).take(of).columns, *values], names=[*keep, *fields])
 
         columns = [f"{name} {kind}" for name, kind in rows.select(*keep).dtypes]
         columns += [f"{name} {_SQL_TYPES[dtype]}" for name, dtype in fields.items()]
-        return scratch.table(packed.drop("again").mapInArrow(survivors, ", ".join(columns)))
+        return scratch.table(stored.drop("again").mapInArrow(survivors, ", ".join(columns)))

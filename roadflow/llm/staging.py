@@ -31,12 +31,16 @@ class Scratch:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
+    def new_folder(self) -> str:
+        """A path that nothing has been written to yet."""
+        return f"{self._folder}/{uuid4().hex}"
+
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into compressed files, and read them from there.
 
         Aggregates are also staged before they are joined back to their rows: Spark only splits a hot key
         of a join if both sides come straight from a shuffle.
         """
-        path = f"{self._folder}/{uuid4().hex}"
+        path = self.new_folder()
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
