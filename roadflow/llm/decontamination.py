@@ -137,7 +137,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
     in the join, and never changes the result.
 
     A null text has no words. Benchmark rows that share an ``item_id`` are listed once; one with a null id
-    gives hits but is not listed. Against an empty benchmark nothing is hit.
+    gives hits but is not listed. Against an empty benchmark nothing is hit, and no documents give no rows. A text
+    of any length is searched whole, and needs about thirty times its size in memory.
     """
     counted, hits = _scan(docs, benchmark, window, gram_words)
     hits = materialize(hits)

@@ -116,7 +116,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, the likeliest language of each whole text as ``lang_pred``, and its posterior as ``score``.
 
     A text that is null or has no letter is ``UNDETERMINED`` with a score of 0, as is every text under a model
-    without languages. A tie goes to the language that sorts first.
+    without languages. A tie goes to the language that sorts first. Every row is answered, repeated ones and null
+    ids too, and no rows give no rows. A text of any length is read whole, in some ten times its size.
     """
     matrix = prepare(docs.sparkSession).sparkContext.broadcast(model.log_probabilities)
     names, log_priors = np.array([*model.languages, UNDETERMINED], object), model.log_priors

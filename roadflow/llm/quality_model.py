@@ -152,7 +152,10 @@ def train_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and the probability of good quality as ``score``, for each whole text. Null scores as empty."""
+    """``doc_id`` and the probability of good quality as ``score``, for each row; no rows give no rows.
+
+    Null scores as empty, and repeated rows and null ids like any other. A text of any length is read whole.
+    """
 
     def score(batch: pa.RecordBatch) -> Columns:
         chunks, counts = _chunks(Texts(batch["data"]), np.arange(batch.num_rows))

@@ -22,6 +22,8 @@ from roadflow.llm.training import Adam, draw, texts_of
 
 # Beside whole words, their beginnings of so many bytes are terms, which ties inflected forms together.
 _STEM_BYTES = 6
+# Terms are hashed to this many weights, which bounds the model. Only those that may differ from zero are held.
+_SLOTS = 1 << 24
 _STEPS = 400
 _RATE = 0.1
 _PENALTY = 1e-4
@@ -40,13 +42,13 @@ class ToxicityModel(NamedTuple):
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every occurrence of a word or a stem."""
+    """The text and the slot of every occurrence of a word or a stem."""
     texts = Texts(column, lower=True)
     words = texts.words(alphanumeric)
     long = words.ends - words.starts >= _STEM_BYTES
     stems = mix(texts.hashes(words.starts[long], words.starts[long] + _STEM_BYTES))
-    of = words.texts
-    return np.concatenate((of, of[long])), np.concatenate((texts.hashes(words.starts, words.ends), stems))
+    of, hashes = words.texts, np.concatenate((texts.hashes(words.starts, words.ends), stems))
+    return np.concatenate((of, of[long])), hashes & np.uint64(_SLOTS - 1)
 
 
 def _present(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ def _present(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
     return np.divmod(np.unique(of[near[known]] * len(vocabulary) + index[known]), max(len(vocabulary), 1))
 
 
-def _vocabulary(sample: DataFrame, toxic: int, unlabelled: int, size: int) -> np.ndarray:
+def _vocabulary(sample: DataFrame, toxic: int, unlabelled: int) -> np.ndarray:
     """The terms that toxic documents hold significantly and several times more often than unlabelled ones."""
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -78,8 +80,7 @@ def _vocabulary(sample: DataFrame, toxic: int, unlabelled: int, size: int) -> np
     surprises = [F.coalesce(n * F.ln(n / ((p + u) * part)), F.lit(0.0)) for n, part in ((p, share), (u, 1 - share))]
     statistic = 2 * (surprises[0] + surprises[1])
     enriched = totals.where((p >= 2) & (statistic >= _SIGNIFICANT) & (p / toxic >= 3 * u / unlabelled))
-    best = enriched.orderBy(statistic.desc(), "term").limit(size)
-    return np.sort(best.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    return np.sort(enriched.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def fit_non_negative(
@@ -97,7 +98,9 @@ def fit_non_negative(
     for _ in range(_STEPS):
         shown = random.random(len(rows)) >= _DROPOUT
         scores = sigmoid(np.bincount(rows, weights[terms] * shown, len(confirmed)) + bias)
-        pull = clean_share - toxic_share if clean_share @ scores >= 0 else -clean_share
+        # The model is used with all terms, so it is with all terms that its risk must not be negative.
+        risk = clean_share @ sigmoid(np.bincount(rows, weights[terms], len(confirmed)) + bias)
+        pull = clean_share - toxic_share if risk >= 0 else -clean_share
         slope = pull * scores * (1 - scores)
         gradient = np.bincount(terms, slope[rows] * shown, size) + _PENALTY * prior * weights
         optimiser.step([gradient, slope.sum(keepdims=True)], _RATE)
@@ -111,12 +114,11 @@ def train_toxicity(
     prior: float,
     max_toxic: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_terms: int = 1_024,
 ) -> ToxicityModel:
     """Fit a model to the documents named in ``toxic_ids``, with all ``docs`` as the unlabelled text.
 
     ``prior`` is the share of toxic documents among ``docs``. The fit sees a sample of at most ``max_toxic``
-    and ``max_unlabelled`` whole texts, of which only the presence of ``max_terms`` terms leaves the executors.
+    and ``max_unlabelled`` whole texts, of which only the presence of significant terms leaves the executors.
     Null ids are never drawn. Without examples, or with a prior of 0 or 1, every text gets about the prior.
     """
     spark = prepare(docs.sparkSession)
@@ -132,7 +134,7 @@ def train_toxicity(
         sizes = dict(sample.groupBy("confirmed").count().collect())
         if len(sizes) < 2 or prior != bounded_prior:
             return constant
-        vocabulary = _vocabulary(sample, sizes[True], sizes[False], max_terms)
+        vocabulary = _vocabulary(sample, sizes[True], sizes[False])
 
         def features(batch: pa.RecordBatch) -> Columns:
             of, index = _present(batch["data"], vocabulary)
@@ -147,7 +149,10 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and a ``score`` from 0 to 1 for each whole text. A null or empty text gets the least score."""
+    """``doc_id`` and a ``score`` from 0 to 1 for each row, repeated ones and null ids too; no rows give no rows.
+
+    A null or empty text gets the least score. A text of any length is read whole, in some ten times its size.
+    """
 
     def score(batch: pa.RecordBatch) -> Columns:
         of, index = _present(batch["data"], model.terms)
