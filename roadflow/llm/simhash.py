@@ -123,18 +123,20 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4, key_bytes: int =
     return connected_components(forest).withColumnRenamed("node", "fingerprint")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, key_bytes: int) -> DataFrame:
     def fingerprints(batch: pa.RecordBatch) -> dict:
         return {"bits": np.array([_fingerprint(text, shingle_words) for text in batch["data"].to_pylist()])}
 
     prints = materialize(map_texts(keyed(docs), fingerprints, "bits long", ["doc_id", *KEY]))
     # Spark only splits a hot key of a join if the other side is no aggregate, hence the checkpoints before joins.
-    linked = materialize(link_fingerprints(prints, max_distance))
+    linked = materialize(link_fingerprints(prints, max_distance, key_bytes))
     grouped = prints.withColumn("fingerprint", _hex("bits")).join(linked, "fingerprint", "left")
     return materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, key_bytes: int = 3
+) -> DataFrame:
     """Return ``doc_id``, its ``fingerprint`` in 16 hex digits, and ``component_id``: the least id that links lead to.
 
     A to Z are lower-cased and words are separated by ASCII white space. A bit of the fingerprint is set if it
@@ -143,16 +145,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     zero and links like any other. Fingerprints link if they differ in at most ``max_distance`` bits.
 
     Rows link by their texts alone, so two that share an id may lie in different components. Null ids are
-    never the least; a component with no other has a null ``component_id``.
+    never the least; a component with no other has a null ``component_id``. No rows give no rows, and a text
+    of any length is read whole.
+
+    ``key_bytes`` changes no result. With 4 the index has twice the entries in lists 256 times shorter, which pays
+    from about a billion distinct fingerprints.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
+    grouped = _grouped(docs, shingle_words, max_distance, key_bytes)
     least = materialize(grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return grouped.join(least, "component").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, key_bytes: int = 3
+) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, the one with the least id, with all its columns."""
-    grouped = _grouped(docs, shingle_words, max_distance)
+    grouped = _grouped(docs, shingle_words, max_distance, key_bytes)
     firsts = grouped.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("rows"))
     members = grouped.join(materialize(firsts.where("rows > 1")), "component")
     stays = materialize(members.select(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")).distinct())
