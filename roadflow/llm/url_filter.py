@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.columns import evaluated_once
 from roadflow.llm.staging import Scratch, prepare
-from roadflow.session import materialize
+from roadflow.session import cached, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -25,6 +25,8 @@ _URL = r"(?s)://([^/?#]*)([^?#]*)"
 _POINTER = r"""(?i)href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]++)|(?:&copy;|©)\s*+([\w-]++\.[\w.-]*\w)"""
 _POINTER_HOST = r"""[^/;©\s]*$"""
 _NODE = ["kind", "host"]
+# The links of a hub are cut into parts of about this many.
+PART_LINKS = 1 << 16
 
 
 class Rule(NamedTuple):
@@ -47,6 +49,11 @@ def _url_part(group: int) -> Column:
     return F.coalesce(F.regexp_extract(F.col("url").cast("string"), _URL, group), F.lit(""))
 
 
+def _site(host: Column) -> Column:
+    """A host as a node of the graph: without a user and a port, which would let it pass for another."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r":\d*+\z", "")
+
+
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     """The name and verdict of the longest rule that fits; among equals the longer host wins, then blocking."""
     choice = F.lit(None).cast("struct<rule: string, verdict: string>")
@@ -59,8 +66,8 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """The distinct links from a ``source`` host to another ``target`` host, from the pages' ``url`` and ``html``."""
     pointers = F.array_distinct(F.regexp_extract_all(F.col("html").cast("string"), F.lit(_POINTER), 0))
-    found = pages.select(_lower_ascii(_url_part(1)).alias("source"), F.explode(pointers).alias("pointer"))
-    target = _lower_ascii(F.regexp_extract("pointer", _POINTER_HOST, 0))
+    found = pages.select(_site(_lower_ascii(_url_part(1))).alias("source"), F.explode(pointers).alias("pointer"))
+    target = _site(_lower_ascii(F.regexp_extract("pointer", _POINTER_HOST, 0)))
     return found.select("source", evaluated_once(target).alias("target")).where("source not in ('', target)").distinct()
 
 
@@ -83,7 +90,10 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
     neighbours in equal parts, and a score is all that ever arrived. That is personalised PageRank times a
     constant, in units that do not shrink as the graph grows. Steps end when no more than ``tolerance`` of one
     unit is still moving in the whole graph, so no score lacks more than ``tolerance * damping / (1 - damping)``,
-    however many seeds there are. Each is one join, which adaptive execution splits for hubs, and one partial sum.
+    however many seeds there are.
+
+    The links are partitioned once, with those of a hub spread over many parts. A step shuffles only the moving
+    mass to them and its partial sums back, and writes one table of the running scores.
     """
     forward = links.select(F.lit(ALLOW).alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"))
     backward = links.select(F.lit(BLOCK).alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"))
@@ -91,19 +101,24 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
     start = seeds.select("verdict", "host").dropna().distinct().toDF(*_NODE)
 
     def total(kind: str) -> Column:
-        return F.round(F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)), 9)
+        return F.round(F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)), 9)
 
     with Scratch(links.sparkSession) as scratch:
         degrees = scratch.table(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")))
-        edges = scratch.table(edges.join(degrees, _NODE))
-        moving = arrived = scratch.table(start.withColumn("mass", F.lit(1.0)))
-        mass = moving.count()
-        while mass > tolerance:
-            sent = edges.join(moving, _NODE).groupBy("kind", F.col("to").alias("host"))
-            moving = scratch.table(sent.agg((damping * F.sum(F.col("mass") / F.col("degree"))).alias("mass")))
-            arrived = arrived.unionAll(moving)
-            mass = moving.agg(F.sum("mass")).first()[0] or 0
-        return materialize(arrived.groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust")))
+        parts = F.ceil(F.col("degree") / PART_LINKS)
+        hubs = scratch.table(degrees.select(*_NODE, parts.alias("parts")).where("parts > 1"))
+        edges = scratch.table(edges.join(degrees, _NODE).withColumn("part", F.pmod(F.xxhash64("to"), parts)))
+        lists = edges.repartition(*_NODE, "part").groupBy(*_NODE, "part", "degree")
+        scores = scratch.table(start.withColumns({"mass": F.lit(1.0), "score": F.lit(1.0)}))
+        with cached(lists.agg(F.collect_list("to").alias("to"))) as neighbours:
+            while (scores.agg(F.sum("mass")).first()[0] or 0) > tolerance:
+                moving = scores.where("mass > 0").join(hubs, _NODE, "left")
+                moving = moving.select(*_NODE, "mass", F.expr("explode(sequence(0L, nvl(parts, 1) - 1)) AS part"))
+                share = damping * F.col("mass") / F.col("degree")
+                sent = neighbours.join(moving, [*_NODE, "part"]).select("kind", F.explode("to"), share, share)
+                held = scores.withColumn("mass", F.lit(0.0)).unionAll(sent).groupBy(*_NODE)
+                scores = scratch.table(held.agg(F.sum("mass").alias("mass"), F.sum("score").alias("score")))
+        return materialize(scores.groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust")))
 
 
 def judge_urls(
@@ -117,18 +132,20 @@ def judge_urls(
     the ``rule_seeds`` and any further ``seeds``, which may be a table of any size.
 
     A null URL, or one without ``://``, has an empty host and path, no scores, and is allowed. Null HTML has
-    no links. Repeated pages add no weight to a link, and each gets its own row.
+    no links. Repeated pages add no weight to a link, and each gets its own row. Scores belong to the host without
+    any user or port. URLs and pages of any length are read whole, and no pages give no rows.
     """
     prepare(pages.sparkSession)
     located = pages.select("page_id", _lower_ascii(_url_part(1)).alias("host"), _url_part(2).alias("path"))
+    located = located.withColumn("site", _site(F.col("host")))
     with Scratch(pages.sparkSession) as scratch:
         links = scratch.table(host_links(pages))
-        all_seeds = rule_seeds(located.select("host").unionAll(links.select("target")), rules)
+        all_seeds = rule_seeds(located.selectExpr("site AS host").unionAll(links.select("target")), rules)
         if seeds is not None:
-            all_seeds = all_seeds.unionAll(seeds.select(_lower_ascii(F.col("host")), "verdict"))
+            all_seeds = all_seeds.unionAll(seeds.select(_site(_lower_ascii(F.col("host"))), "verdict"))
         scores = host_scores(links, all_seeds)
 
-    scored = located.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
+    scored = located.join(scores.withColumnRenamed("host", "site"), "site", "left").fillna(0.0, ["trust", "distrust"])
     ruled = scored.withColumn("ruling", _longest_rule(rules))
     by_links = F.when(F.col("distrust") - F.col("trust") > threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("ruling.verdict", by_links).alias("verdict")

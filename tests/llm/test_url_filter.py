@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from roadflow.llm.queries import URL_RULES
-from roadflow.llm.url_filter import ALLOW, BLOCK, host_links, host_scores, judge_urls
+from roadflow.llm.url_filter import ALLOW, BLOCK, Rule, host_links, host_scores, judge_urls
 from tests.llm.corpus import bag
 
 # All hosts and pages here are made up.
@@ -18,7 +18,8 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
         "http://example.com/de/x": ("example.com", "/de/x", "example.com/de/", BLOCK),
         "http://example.com/de": ("example.com", "/de", None, ALLOW),
         "x?u=ftp://É.org/fr/a\nb://c": ("É.org", "/fr/a\nb://c", "org/fr/", ALLOW),
-        "http://u@a.net:80/": ("u@a.net:80", "/", None, ALLOW),
+        "http://u@a.net:80/": ("u@a.net:80", "/", None, BLOCK),
+        "http://a.net:80@b.com/": ("a.net:80@b.com", "/", None, ALLOW),
         "example.net/": ("", "", None, ALLOW),
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
@@ -36,7 +37,8 @@ def test_links_come_from_absolute_addresses_and_credits(spark):
     assert bag(host_links(pages)) == bag([("a.test", "b.test"), ("a.test", "c.test"), ("a.test", "d.test")])
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+def test_scores_solve_the_pagerank_equations(spark, monkeypatch):
+    monkeypatch.setattr("roadflow.llm.url_filter.PART_LINKS", 1)
     edges = [(0, 1), (0, 2), (1, 2), (2, 0), (2, 3), (4, 3), (4, 1), (5, 4)]
     links = spark.createDataFrame([(str(a), str(b)) for a, b in edges], "source string, target string")
     seeds = spark.createDataFrame([("0", ALLOW), ("3", BLOCK)], "host string, verdict string")
@@ -69,3 +71,11 @@ def test_unrelated_seed_hosts_change_no_verdict_or_score(spark):
 
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], PAGES), URL_RULES).collect() == []
+
+
+def test_rules_of_one_length_go_by_the_longer_host_and_then_block_and_nothing_is_too_long(spark):
+    rules = [Rule(ALLOW, "a.test"), Rule(BLOCK, "test", "/x/"), Rule(BLOCK, "b.test"), Rule(ALLOW, "b.test")]
+    long = (3, f"http://{'c' * 300_000}.com/{'x' * 300_000}", "<p>words</p>" * 200_000 + '<a href="//bad.net:8080">')
+    pages = spark.createDataFrame([(1, "http://a.test/x/", ""), (2, "http://b.test/", ""), long], PAGES)
+    judged = judge_urls(pages, [*rules, Rule(BLOCK, "net")]).selectExpr("page_id", "length(path)", "rule", "verdict")
+    assert bag(judged) == bag([(1, 3, "a.test/", ALLOW), (2, 1, "b.test/", BLOCK), (3, 300_001, None, BLOCK)])
