@@ -1,102 +1,144 @@
 """The Burrows-Wheeler transform and common prefixes of a string collection, built a column at a time.
 
-This is the construction of Bauer, Cox and Rosone (2011) with its extension to common prefixes (2012). The strings
-lie side by side and are read from their ends. Each step takes one symbol of every string from a file of columns,
-and inserts the next longer suffix of every string into the transform.
+This is the construction of Bauer, Cox and Rosone (2011) with its extension to common prefixes (2012). The strings lie
+side by side, and a file holds their columns from the last to the first. Each step reads one column, and inserts the
+next longer suffix of every string into the one transform of all suffixes so far. That lies in a file too, with its
+common prefixes and suffix array: a step reads it from start to end, and writes the next one to a second file.
 
-Here the strings are aligned, so only suffixes that start in one column can be equal, and a symbol is taken to be its
-column together with its byte. The suffixes of a step then sort next to each other, as in the positional transform of
-Durbin (2014). A step therefore appends a segment to the transform's file, where it would otherwise rewrite all of it.
+As every step rewrites the transform, the work grows with the square of the columns. So a symbol is several bytes, and
+the caller indents the strings so that equal windows are cut alike. Common prefixes are still counted in bytes.
+
+The files are private to their task, which starts over if it is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from tempfile import SpooledTemporaryFile
-from typing import NamedTuple
+from tempfile import TemporaryFile
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
-from roadflow.llm.arrays import range_minima
+from roadflow.llm.arrays import changes, range_minima
 
-# Stands outside a string, and equals nothing, not even itself.
-NO_SYMBOL = 256
+# A symbol has a digit for each of its bytes: the byte plus one, or zero outside the string, which equals nothing.
+SYMBOL_BYTES = 7
+DIGIT_BITS = 9
 
-# A file stays in memory up to this size. It is private to its task, which starts over if it is lost.
-_SPOOL_BYTES = 48 << 20
-_RECORD = (np.int32, np.int32, np.uint16)
+_PLACE_BITS = (1 << 32) - 1
 
 
-class Segment(NamedTuple):
-    """The suffixes that start in one column, in sorted order."""
+class Transform(NamedTuple):
+    """All suffixes that start with a column, in sorted order. Equal ones sort like their strings."""
 
-    strings: np.ndarray
-    """The string that each belongs to: this part of the suffix array."""
-    prefixes: np.ndarray
-    """The length of the prefix that each shares with the one before."""
     symbols: np.ndarray
-    """The symbol before each: this part of the transform."""
+    """The symbol before each, or 0 if it is a whole string."""
+    prefixes: np.ndarray
+    """The bytes that each shares with the one before."""
+    strings: np.ndarray
+    columns: np.ndarray
 
 
-def _extend(segment: Segment, column: np.ndarray) -> Segment:
-    """Put each suffix's symbol before it. ``column`` holds the symbol before that, by string.
+def _columns(data: np.ndarray, lengths: np.ndarray, indents: np.ndarray, symbol_bytes: int) -> np.ndarray:
+    """The symbols of each string as a row, with zeros where it has none."""
+    at = np.arange(-(-(indents + lengths).max() // symbol_bytes) * symbol_bytes)
+    digits = np.zeros((len(lengths), len(at)), np.uint16)
+    digits[(at >= indents[:, None]) & (at < (indents + lengths)[:, None])] = data + np.uint16(1)
+    symbols = digits[:, ::symbol_bytes].astype(np.int64)
+    for digit in range(1, symbol_bytes):
+        symbols = symbols << DIGIT_BITS | digits[:, digit::symbol_bytes]
+    return symbols
 
-    The longer suffixes sort by their first symbol, and then as they did. Two that begin alike share that symbol,
-    and after it the least common prefix between their former places.
-    """
-    order = np.argsort(segment.symbols, kind="stable")
-    first = segment.symbols[order]
-    alike = (first[1:] == first[:-1]) & (first[1:] != NO_SYMBOL)
-    before, after = order[:-1], order[1:]
-    breaks = np.cumsum(segment.prefixes == 0, dtype=np.int32)[order]
-    least = segment.prefixes[after] * (breaks[1:] == breaks[:-1])
-    apart = np.flatnonzero(alike & (after - before > 1) & (least > 0))
-    apart = apart[np.argsort(after[apart])]
-    least[apart] = range_minima(np.append(segment.prefixes, 0), before[apart] + 1, after[apart] + 1)
-    prefixes = np.zeros(len(order), np.int32)
-    prefixes[1:] = (least + 1) * alike
-    strings = segment.strings[order]
-    return Segment(strings, prefixes, column[strings])
-
-
-def collection_transform(data: np.ndarray, offsets: np.ndarray, indents: np.ndarray) -> Iterator[tuple[int, Segment]]:
-    """Each column, from the last, with its segment, for the strings between ``offsets`` that start at ``indents``."""
-    count, lengths = len(indents), np.diff(offsets)
-    width = int((indents + lengths).max())
-    padded = np.append(data.astype(np.uint16), np.uint16(NO_SYMBOL))
-
-    def read(file, dtype: type) -> np.ndarray:
-        return np.frombuffer(file.read(count * np.dtype(dtype).itemsize), dtype)
-
-    with SpooledTemporaryFile(_SPOOL_BYTES) as columns, SpooledTemporaryFile(_SPOOL_BYTES) as transform:
-        for column in range(width - 1, -2, -1):
-            at = column - indents
-            columns.write(padded[np.where((at >= 0) & (at < lengths), offsets[:-1] + at, -1)])
+
+def _leading_bytes(ours: np.ndarray, theirs: np.ndarray, symbol_bytes: int) -> np.ndarray:
+    """How many bytes two symbols share from their start."""
+    shared, agreeing = np.zeros(len(ours), np.int32), True
+    for shift in reversed(range(0, symbol_bytes * DIGIT_BITS, DIGIT_BITS)):
+        agreeing = agreeing & (ours >> shift == theirs >> shift) & (ours >> shift & (1 << DIGIT_BITS) - 1 > 0)
+        shared += agreeing
+    return shared
+
+
+def _read(file: BinaryIO, *shape: int) -> np.ndarray:
+    file.readinto(values := np.empty(shape, np.int32))
+    return values
+
+
+def collection_transform(data: np.ndarray, offsets: np.ndarray, indents: np.ndarray, symbol_bytes: int) -> Transform:
+    """The transform of the non-empty strings between ``offsets``, which start ``indents`` bytes into the columns."""
+    grid = _columns(data, np.diff(offsets), indents, symbol_bytes)
+    count, width = grid.shape
+    alphabet, letters = np.unique(np.column_stack((grid[:, ::-1], np.zeros(count, int))).T, return_inverse=True)
+    ends = -(-(indents + np.diff(offsets)) // symbol_bytes)
+    places, size = np.zeros(0, int), count
+
+    with TemporaryFile() as columns, TemporaryFile() as earlier, TemporaryFile() as later:
+        columns.write(np.ascontiguousarray(letters, np.int32))
         columns.seek(0)
-        segment = Segment(np.arange(count, dtype=np.int32), np.zeros(count, np.int32), read(columns, np.uint16))
-        for _ in range(width):
-            segment = _extend(segment, read(columns, np.uint16))
-            transform.writelines(segment)
-        transform.seek(0)
-        for column in reversed(range(width)):
-            yield column, Segment(*(read(transform, dtype) for dtype in _RECORD))
+        # A record is a letter, a common prefix and a suffix's number. The empty suffixes come first; a spare one ends.
+        records = np.zeros((3, count + 1), np.int32)
+        records[2, :-1] = ends * count + np.arange(count)
+        later.write(records)
+        column = _read(columns, count)
+        for depth in reversed(range(width)):
+            earlier, later = later, earlier
+            earlier.seek(0)
+            symbols, prefixes, suffixes = records = _read(earlier, 3, size + 1)
+            # A string joins in with its last symbol, which stands before its empty suffix, and leaves after its first.
+            joining = np.flatnonzero(ends == depth + 1)
+            symbols[joining] = column[joining]
+            places = np.concatenate((joining, places[symbols[places] > 0]))
+
+            # The longer suffixes sort by their first symbol, and then like the suffixes that they extend.
+            keys = symbols.astype(np.int64) << 32 | np.arange(size + 1)
+            own, keys = keys[places], np.append(np.sort(keys), 0)
+            rank = keys[:-1].searchsorted(own)
+            new, strings = rank + count - keys[:-1].searchsorted(1 << 32), suffixes[places] % count
+            size, column = size + len(new), _read(columns, count)
+            grown, old = np.zeros((3, size + 1), np.int32), np.ones(size + 1, bool)
+            old[new] = False
+            for field, values in zip(grown, records):
+                field[old] = values
+            grown[0, new], grown[2, new] = column[strings], depth * count + strings
+
+            # Neighbours that begin with one symbol share it, and then the least prefix between their former places.
+            breaks = np.cumsum(prefixes == 0, dtype=np.int32)
+            for side in (-1, 1):
+                neighbours = keys[rank + side]
+                shared = _leading_bytes(alphabet[own >> 32], alphabet[neighbours >> 32], symbol_bytes)
+                alike = np.flatnonzero(shared == symbol_bytes)
+                before, after = (places[alike], neighbours[alike] & _PLACE_BITS)[::side]
+                unbroken = breaks[before] == breaks[after]
+                shared[alike[unbroken]] += range_minima(prefixes, before[unbroken] + 1, after[unbroken] + 1)
+                grown[1, new + (side > 0)] = shared
+            later.seek(0)
+            later.write(grown)
+            places = np.sort(new)
+        later.seek(0)
+        symbols, prefixes, suffixes = _read(later, 3, size + 1)[:, :-1]
+    return Transform(alphabet[symbols], prefixes, suffixes % count, suffixes // count)
 
 
 def repeated_spans(
     data: np.ndarray, offsets: np.ndarray, indents: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The string, start and end of each run of ``length``-byte windows that another string has in the same columns."""
-    found = []
-    repeats = np.zeros(len(indents), bool)
-    last = np.zeros(len(indents), np.int64)
-    for column, segment in collection_transform(data, offsets, indents):
-        shares = np.flatnonzero(segment.prefixes >= length)
-        later, repeats = repeats, np.zeros(len(indents), bool)
-        repeats[segment.strings[shares]] = repeats[segment.strings[shares - 1]] = True
-        last[repeats & ~later] = column
-        ended = np.flatnonzero(later & ~repeats)
-        found.append((ended, np.full(len(ended), column + 1), last[ended]))
-    ended = np.flatnonzero(repeats)
-    found.append((ended, np.zeros(len(ended), np.int64), last[ended]))
-    strings, firsts, lasts = np.hstack(found)
-    return strings, firsts - indents[strings], lasts - indents[strings] + length
+    """The string, start and end of each run of ``length``-byte windows that another string has in the same columns.
+
+    A window that starts within a symbol is the end of that symbol and a prefix of the next suffix. It is repeated if
+    another suffix with that prefix has the same end in its symbol of the transform.
+    """
+    symbol_bytes, found = min(SYMBOL_BYTES, length), []
+    transform = collection_transform(data, offsets, indents, symbol_bytes)
+    starts = transform.strings.astype(np.int64) << 32 | transform.columns * symbol_bytes
+    for overhang in range(symbol_bytes):
+        follows = transform.prefixes >= length - overhang
+        sharing = np.flatnonzero(follows | np.append(follows[1:], False))
+        prefix, end = np.cumsum(~follows[sharing]), transform.symbols[sharing] & (1 << overhang * DIGIT_BITS) - 1
+        order = np.lexsort((end, prefix))
+        holders = np.diff(changes(prefix[order], end[order]), append=len(order))
+        whole = end[order] >= (1 << overhang * DIGIT_BITS) >> DIGIT_BITS
+        found.append(starts[sharing[order][whole & np.repeat(holders > 1, holders)]] - overhang)
+    windows = np.sort(np.concatenate(found))
+    firsts = changes(windows - np.arange(len(windows)))
+    strings = windows[firsts] >> 32
+    first = (windows[firsts] & _PLACE_BITS) - indents[strings]
+    return strings, first, first + np.diff(firsts, append=len(windows)) + length - 1

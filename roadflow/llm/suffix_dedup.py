@@ -3,8 +3,8 @@
 Every window of ``length`` bytes has an *anchor*: the first of its shorter substrings with the least hash. Equal
 windows have equal anchors at equal places. So texts are cut into *pieces*, runs of windows around one anchor, and a
 piece only needs to meet those with the same anchor, aligned on it. Identical pieces, known by a 64-bit digest within
-their anchor, travel once with their number. They are gathered into collections, whose suffix arrays and common
-prefixes (see ``bwt``) tell which windows recur.
+their anchor, travel once and are entered twice. Pieces are gathered into collections, whose transforms and common
+prefixes (see ``bwt``) decide every removal.
 
 A frequent line is the anchor of any number of different pieces. Such a group is cut again with longer anchors,
 and at last by whole windows, so no collection is unbounded and nothing is left out.
@@ -40,7 +40,7 @@ from roadflow.session import materialize
 
 # The lengths of the anchors as shares of the window, from the first cut to the last.
 _ANCHOR_SHARES = (0.32, 0.8, 1.0)
-_COLLECTION_PIECES = 4096
+_COLLECTION_PIECES = 1024
 _PIECE = ["anchor", "digest"]
 _FIELDS = dict.fromkeys(_PIECE, "int64") | dict.fromkeys(["start", "size", "indent", "times", "reach"], "int32")
 _POSITION_BITS = np.uint64((1 << 32) - 1)
@@ -117,12 +117,14 @@ def _search(pieces: DataFrame, length: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in _collections(batches):
-            strings = collection["excerpt"].to_pylist()
+            entered = pa.concat_tables((collection, collection.filter(collection["copies"].to_numpy() > 1)))
+            strings = entered["excerpt"].to_pylist()
             data, offsets = np.frombuffer(b"".join(strings), np.uint8), offsets_of(list(map(len, strings)))
-            of, starts, ends = bwt.repeated_spans(data, offsets, collection["indent"].to_numpy(), length)
+            spans = np.stack(bwt.repeated_spans(data, offsets, entered["indent"].to_numpy(), length))
+            of, starts, ends = spans[:, spans[0] < collection.num_rows]
             yield pa.record_batch([*(collection[name].to_numpy()[of] for name in _PIECE), starts, ends], names=names)
 
-    dealt = pieces.select(*_PIECE, "indent", "excerpt").repartition("anchor").sortWithinPartitions("anchor")
+    dealt = pieces.select(*_PIECE, "indent", "copies", "excerpt").repartition("anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(search, ", ".join(f"{name} long" for name in names))
 
 
@@ -134,22 +136,19 @@ def _repeats(strings: DataFrame, scratch: Scratch, length: int, anchors: list[in
     copies = F.sum(F.col("copies") * F.col("times")).alias("copies")
     distinct = scratch.table(pieces.groupBy(*_PIECE).agg(copies, F.min(place).alias("place")))
 
-    # A piece with copies is repeated as a whole. Its group needs a search only for the sake of the others.
-    groups = distinct.groupBy("anchor").agg(F.count("*").alias("pieces"), F.min("copies").alias("fewest"))
+    groups = distinct.groupBy("anchor").agg(F.count("*").alias("pieces"), F.sum("copies").alias("entries"))
     crowded = (F.col("pieces") > max_group) & F.lit(len(anchors) > 1)
-    groups = scratch.table(groups.where("pieces > 1 and fewest = 1").select("anchor", crowded.alias("crowded")))
+    groups = scratch.table(groups.where("entries > 1").select("anchor", crowded.alias("crowded")))
     requests = scratch.table(distinct.join(groups, "anchor").select("place.*", *_PIECE, "copies", "crowded"))
     searched = scratch.table(with_excerpts(requests, strings).select(*_PIECE, "indent", "copies", "crowded", "excerpt"))
 
-    found = distinct.where("copies > 1").select(*_PIECE, F.lit(None).alias("start"), F.lit(None).alias("end"))
-    found = found.unionAll(_search(searched.where("not crowded"), length))
+    found = _search(searched.where("not crowded"), length)
     if not searched.where("crowded").isEmpty():
         again = searched.where("crowded").select(*_PIECE, "copies", "excerpt").toDF(*KEY, "copies", "data")
         found = found.unionAll(_repeats(again, scratch, length, anchors[1:], max_group))
 
     placed = pieces.withColumnRenamed("start", "offset").join(found, _PIECE)
-    start, end = F.coalesce("start", F.lit(0)), F.coalesce("end", F.col("size") + F.col("reach"))
-    return placed.select(*KEY, (F.col("offset") + start).alias("start"), (F.col("offset") + end).alias("end"))
+    return placed.selectExpr(*KEY, "offset + start AS start", "offset + end + reach AS end")
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_group: int = 4096) -> DataFrame:
@@ -159,7 +158,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_group: int = 4
     occurrences go, the first too. Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans``, ``n_removed``
     and the ``kept`` bytes, which need not be valid UTF-8. A null text is an empty one. Every row is a document
     of its own, so a repeated row repeats its text. ``max_group`` bounds the pieces that must meet in one
-    task, and never changes the result.
+    task, and never changes the result. No rows give no rows. A text of any length is searched whole, and needs
+    about thirty times its size in memory.
     """
     if length < 1:
         raise ValueError("the length must be positive")

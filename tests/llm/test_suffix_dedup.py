@@ -15,19 +15,21 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, prose, spans_of
 STRING = st.lists(st.sampled_from(b"\x00a\xff"), min_size=1, max_size=9).map(bytes)
 
 
-@settings(deadline=None, max_examples=200)
-@given(st.lists(st.tuples(st.integers(0, 3), STRING), min_size=1, max_size=12))
-def test_the_transform_equals_sorting_the_suffixes_of_every_column(placed):
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(0, 9), STRING), min_size=1, max_size=12), st.sampled_from([1, 2, 3, 7]))
+def test_the_transform_equals_sorting_the_suffixes_of_all_strings_together(placed, size):
     indents, strings = zip(*placed)
-    offsets, width = offsets_of(list(map(len, strings))), max(indent + len(string) for indent, string in placed)
-    rows = [[bwt.NO_SYMBOL] * indent + list(string) + [bwt.NO_SYMBOL] * width for indent, string in placed]
+    rows = [[0] * indent + [b + 1 for b in text] + [0] * (-(indent + len(text)) % size) for indent, text in placed]
+    columns = [range(indent // size, len(row) // size + 1) for indent, row in zip(indents, rows)]
+    suffixes = sorted((row[column * size :], i, column) for i, row in enumerate(rows) for column in columns[i])
     data = np.frombuffer(b"".join(strings), np.uint8)
-    for column, segment in bwt.collection_transform(data, offsets, np.array(indents)):
-        order = sorted(range(len(rows)), key=lambda i: rows[i][column:width])
-        suffixes = [rows[i][column : rows[i].index(bwt.NO_SYMBOL, column)] for i in order]
-        assert segment.strings.tolist() == order
-        assert segment.prefixes.tolist() == [0, *(len(commonprefix(pair)) for pair in zip(suffixes, suffixes[1:]))]
-        assert segment.symbols.tolist() == [rows[i][column - 1] for i in order]
+    found = bwt.collection_transform(data, offsets_of(list(map(len, strings))), np.array(indents), size)
+
+    assert list(zip(found.strings, found.columns)) == [(i, column) for _, i, column in suffixes]
+    shared = [[*commonprefix([one[0], other[0]]), 0].index(0) for one, other in zip(suffixes, suffixes[1:])]
+    assert found.prefixes.tolist() == [0, *shared]
+    before = [rows[i][: column * size][-size:][::-1] for _, i, column in suffixes]
+    assert found.symbols.tolist() == [sum(d << at * bwt.DIGIT_BITS for at, d in enumerate(digits)) for digits in before]
 
 
 def expected(rows, length):
@@ -60,3 +62,15 @@ def test_crowded_groups_are_cut_again_without_loss(spark, length, max_group):
 
 def test_no_documents(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
+
+
+def test_nothing_is_removed_unless_the_common_prefixes_say_so(spark, monkeypatch):
+    def sharing_nothing(data, offsets, limit):
+        found = transform(data, offsets, limit)
+        return found._replace(prefixes=found.prefixes * 0)
+
+    # Tasks receive it with the library's own functions.
+    transform, sharing_nothing.__module__ = bwt.collection_transform, bwt.__name__
+    monkeypatch.setattr(bwt, "collection_transform", sharing_nothing)
+    rows = [(1, prose(1, 200)), (2, prose(1, 200)), (3, "x" + prose(1, 100)), (4, "z" * 900)]
+    assert [row.n_removed for row in remove_repeated_bytes(documents(spark, rows)).collect()] == [0] * 4
