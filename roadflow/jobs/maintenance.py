@@ -16,11 +16,7 @@ TARGET_FILE_BYTES = 32 * 2**20
 
 def file_statistics(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """One row for the current version: its ``rows``, ``files`` and ``bytes``, and the ``files_needed`` for them."""
-    files = (
-        table.spark.table(table.history()[0])
-        .groupBy("_metadata.file_path", "_metadata.file_size")
-        .agg(F.count("*").alias("rows"))
-    )
+    files = table.read_settled().groupBy("_metadata.file_path", "_metadata.file_size").agg(F.count("*").alias("rows"))
     folders = files.groupBy(F.regexp_replace("file_path", "/[^/]*$", "")).agg(
         F.sum("rows").alias("rows"),
         F.count("*").alias("files"),
@@ -31,15 +27,15 @@ def file_statistics(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Data
 
 
 def maintain(table: Table, keep_versions: int = 3, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Compact the table if it has upserts to fold in or over twice the files it needs, then expire old versions.
+    """Fold upserts into the days that they touched, then expire old versions.
 
-    Returns the folders of the expired versions, which no table refers to any more.
+    A table without upserts is rewritten if it has over twice the files that it needs. Returns the folders that no
+    table refers to any more.
     """
-    statistics = file_statistics(table, target_bytes).first()
     if upserts := table.unfolded_upserts():
         log.info("folding %d upserts into %s", upserts, table.name)
         table.compact()
-    elif statistics.files > 2 * statistics.files_needed:
+    elif (statistics := file_statistics(table, target_bytes).first()).files > 2 * statistics.files_needed:
         log.info("compacting %s: %d files where %d would do", table.name, statistics.files, statistics.files_needed)
         table.compact(statistics.files_needed)
     expired = table.expire(keep_versions)

@@ -1,13 +1,11 @@
 """Catalog tables that jobs can replace and update safely, in plain Parquet.
 
-Overwriting a Parquet table in place leaves nothing to read if the job dies halfway. So the name
-that readers use is a view, and a *replace* writes a new table and then switches the view over.
-An *upsert* appends just its rows, under a number, to a second table, and then switches the view to one that shows
-the latest row of each key. So every write is whole or absent for readers, and can be rolled back. Now and then
-the upserts are folded into a new table.
-
-Everything is ordinary Spark SQL on the session's catalog. A table takes one writer at a time.
-Catalogs with a table format of their own replace and merge tables by themselves, and are left to it.
+Overwriting a Parquet table in place leaves nothing to read if the job dies halfway. So every write is a *run* that
+appends its rows under a new ``run_no``, and the name that readers use is a view: it filters on the numbers of the
+finished runs, and takes the latest row of each key. A failed run is in no filter, and rolling back takes a number out.
+
+No write touches the files of another. Compaction is a run too, which rewrites the partitions that upserts fell into.
+A table takes one writer at a time. Catalogs with a table format of their own replace and merge tables by themselves.
 """
 
 from __future__ import annotations
@@ -15,40 +13,37 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
 from functools import reduce
 from typing import NamedTuple
-from uuid import uuid4
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Properties of a version: what it replaced, whether it only compacts that, its last input, the key of its upserts
-# and the last number given to one. The mark of an upsert has its number appended.
-_PREVIOUS = "roadflow.previous"
-_COMPACTS = "roadflow.compacts"
-_MARK = "roadflow.mark"
-_KEY = "roadflow.key"
-_LAST_UPSERT = "roadflow.last_upsert"
-
-_VERSION_SUFFIX = r"__v\d{8}_\d{6}_[0-9a-f]{8}"
-_UPSERTS_SUFFIX = "_upserts"
+REPLACE, UPSERT, COMPACTION = "replace", "upsert", "compaction"
 
-# After every so many upserts they are folded in if they have grown to this share of the table, and at last anyway.
-_FOLD_EVERY = 16
-_FOLD_AT_SHARE = 0.25
-_FOLD_AT_LATEST = 256
+# Each finished run is noted in a property of the view: as hexadecimal JSON, since Spark hides values that hold "url".
+_RUN_PROPERTY = "roadflow.run."
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class _State(NamedTuple):
-    """What the view shows: a version, and the numbers of the upserts on top of it."""
+class Run(NamedTuple):
+    """One finished write. Its ``number`` is the time of its start in epoch microseconds."""
 
-    version: str
-    upserts: Sequence[int] = ()
+    number: int
+    kind: str
+    store: int
+    """The replace whose Parquet table it wrote to. Each replace starts one, so that it can change the columns."""
+    key: Sequence[str]
+    partitioned_by: Sequence[str]
+    mark: str | None
+    rewrote: Sequence[str] | None = None
+    """The values of the first partition column that a compaction stands for, unless it stands for all."""
 
 
 @dataclass(frozen=True)
@@ -87,6 +82,12 @@ def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def one_row(spark: SparkSession, values: Mapping[str, int | str]) -> DataFrame:
+    """A row for a log table, with its whole numbers as 64-bit ones."""
+    typed = (F.lit(value).cast("long" if isinstance(value, int) else "string") for value in values.values())
+    return spark.range(0, 1, 1, 1).select(*typed).toDF(*values)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Any table or view by its catalog name. A failure is logged, and fails the job."""
     try:
@@ -97,6 +98,42 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
         raise
 
 
+def _next_number(runs: Sequence[Run]) -> int:
+    """A number above all finished ones. Being the time, it is not that of a failed or undone run either."""
+    return max(time.time_ns() // 1000, runs[-1].number + 1 if runs else 0)
+
+
+def _pending(runs: Sequence[Run]) -> list[int]:
+    """The upserts since the last run of another kind."""
+    settled = max(at for at, run in enumerate(runs) if run.kind != UPSERT)
+    return [run.number for run in runs[settled + 1 :]]
+
+
+def _settled(runs: Sequence[Run]) -> dict[int, set[str]]:
+    """The runs that hold the rows beneath those upserts, each with the partitions that a later one stands for."""
+    settled, rewritten = {}, set()
+    for run in (run for run in reversed(runs) if run.kind != UPSERT):
+        if run.rewrote is None:
+            return settled | {run.number: rewritten}
+        if not rewritten.issuperset(run.rewrote):
+            settled[run.number] = rewritten.intersection(run.rewrote)
+        rewritten.update(run.rewrote)
+    return settled
+
+
+def _in_partitions(run: Run, values: Collection[str]) -> str:
+    if not values:
+        return "false"
+    listed = ", ".join(map(sql_text, sorted(values)))
+    return f"coalesce(string({sql_name(run.partitioned_by[0])}), '{_NULL_PARTITION}') IN ({listed})"
+
+
+def _is_settled(runs: Sequence[Run]) -> str:
+    parts = _settled(runs).items()
+    stale = [f" AND NOT (run_no = {n} AND {_in_partitions(runs[-1], values)})" for n, values in parts if values]
+    return f"run_no IN ({', '.join(str(number) for number, _ in parts)}){''.join(stale)}"
+
+
 class Table:
     """A table named ``table`` or ``database.table``; ``catalog.database.table`` takes no marks and keeps no history."""
 
@@ -114,236 +151,215 @@ class Table:
         """Whether the table has been written."""
         return self.spark.catalog.tableExists(self.name)
 
+    def runs(self) -> list[Run]:
+        """The finished runs that have not expired, oldest first; none for a table of other origin."""
+        if self._in_other_catalog or not self.exists():
+            return []
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+        return sorted(Run(*json.loads(bytes.fromhex(run))) for key, run in properties if key.startswith(_RUN_PROPERTY))
+
+    def history(self) -> list[Run]:
+        """The versions that are kept, newest first. Every replace and compaction starts one."""
+        return [run for run in reversed(self.runs()) if run.kind != UPSERT]
+
+    def mark(self) -> str | None:
+        """The mark of the last write that gave one, unless the table has been replaced since."""
+        return runs[-1].mark if (runs := self._own_runs()) else None
+
+    def unfolded_upserts(self) -> int:
+        """How many upserts readers have to merge into the rest."""
+        return len(_pending(runs)) if (runs := self.runs()) else 0
+
     def read(self) -> DataFrame:
         """The current rows, without the partition columns that the catalog shows for the sake of pruning."""
-        rows = read_table(self.spark, self.name)
-        state = self._shown()
-        return rows.drop(*self._partition_columns(state.version)) if state else rows
+        runs = self.runs()
+        return self._rows(runs).drop(*runs[-1].partitioned_by) if runs else read_table(self.spark, self.name)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the partitions that ``rows`` would fall into."""
-        return self._read_partitions(self._partitions_of(rows))
+        """The stored rows of just the partitions that ``rows`` would fall into: days, hours or buckets."""
+        runs, sql = self._written_runs(), next(iter(self.layout.partitions.values()))
+        wanted = rows.selectExpr(f"coalesce(string({sql}), '{_NULL_PARTITION}')").distinct().collect()
+        stored = self._rows(runs).where(_in_partitions(runs[-1], [value for (value,) in wanted]))
+        return stored.drop(*runs[-1].partitioned_by)
+
+    def read_settled(self) -> DataFrame:
+        """The rows beneath the unfolded upserts, straight from their files, whose ``_metadata`` can be selected."""
+        runs = self._written_runs()
+        return read_table(self.spark, self._store(runs[-1].store)).where(_is_settled(runs))
 
     def replace(self, rows: DataFrame, mark: str | None = None) -> None:
         """Create the table or replace all of it. Readers see the old rows until the new ones are complete.
 
-        ``mark`` names the input that the table now includes, and is stored in the same step.
+        ``mark`` names the input that the table now includes, and is stored with the run.
         """
         if self._in_other_catalog and mark is None:
             rows.writeTo(self.name).createOrReplace()
-        else:
-            self._publish(self._with_partitions(rows), list(self.layout.partitions), mark)
+            return
+        runs, rows = self._own_runs(), self._with_partitions(rows)
+        number = _next_number(runs)
+        run = Run(number, REPLACE, number, list(self.layout.key), list(self.layout.partitions), mark)
+        # As a table option, the overwrite mode holds whatever the session's own setting is.
+        self.spark.sql(
+            f"CREATE TABLE {self._store(number)} ({rows.schema.toNullable().toDDL()}, run_no bigint) USING parquet"
+            f" PARTITIONED BY ({', '.join(map(sql_name, ['run_no', *run.partitioned_by]))})"
+            f" OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {sql_text(self._folder(number))}"
+        )
+        self._append(rows, run, runs)
 
     def upsert(self, changes: DataFrame, removed: DataFrame | None = None, mark: str | None = None) -> None:
         """Store ``changes`` in place of the rows with their keys, and delete the other keys of ``removed``.
 
-        Only these rows are written. Both may be derived from the table itself. Readers see all of it, and the
-        ``mark``, or none.
+        Only these rows are written, and no others are read. Both may be derived from the table itself.
         """
         if not self.layout.key:
             raise ValueError(f"an upsert into {self.name} needs a layout with a key")
         if not self.exists():
             self.replace(changes, mark)
             return
-        rows = changes.withColumn("upsert_removes", F.lit(False))
+        rows = changes.withColumn("run_removes", F.lit(False))
         if removed is not None:
-            rows = rows.unionByName(removed.withColumn("upsert_removes", F.lit(True)), allowMissingColumns=True)
+            rows = rows.unionByName(removed.withColumn("run_removes", F.lit(True)), allowMissingColumns=True)
         if self._in_other_catalog and mark is None:
             self._merge(rows, changes.columns)
             return
-
-        version, upserts = self._writable()
-        number = self._next_upsert(version, mark)
-        numbered = self._with_partitions(rows).withColumn("upsert_no", F.lit(number))
-        target = version + _UPSERTS_SUFFIX
-        numbered.select(*self.spark.table(target).columns).write.insertInto(target)
-        self._switch_to(state := _State(version, [*upserts, number]))
-        if self._is_due_to_fold(state):
-            self.compact()
+        *_, last = runs = self._own_runs()
+        run = Run(_next_number(runs), UPSERT, last.store, list(self.layout.key), last.partitioned_by, mark or last.mark)
+        self._append(self._with_partitions(rows), run, runs)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, in place, for rows that a rerun can produce again."""
-        if not self.layout.partitions:
-            raise ValueError(f"overwriting partitions of {self.name} needs a layout with partitions")
-        if state := self._writable():
-            columns = self.spark.table(state.version).columns
-            self._with_partitions(rows).select(*columns).write.insertInto(state.version, overwrite=True)
+        if not self.layout.partitions or self.layout.key:
+            raise ValueError(f"overwriting partitions of {self.name} needs a layout with partitions and without a key")
+        if runs := self._own_runs():
+            self._insert(self._with_partitions(rows), runs[-1], "OVERWRITE")
         else:
-            self._publish(self._with_partitions(rows), list(self.layout.partitions), mark=None)
+            self.replace(rows)
 
-    def mark(self) -> str | None:
-        """The mark of the last write that gave one, unless the table has been replaced since."""
-        if not self.exists():
-            return None
-        version, upserts = self._current()
-        properties = self._properties(version)
-        names = [*(f"{_MARK}.{number}" for number in reversed(upserts)), _MARK]
-        return next((properties[name] for name in names if name in properties), None)
-
-    def unfolded_upserts(self) -> int:
-        """How many upserts readers have to merge into the current version."""
-        return len(self._current().upserts)
-
-    def history(self) -> list[str]:
-        """The versions that can be rolled back to, as catalog names, starting with the current one."""
-        versions = []
-        state = self._current()
-        while state:
-            versions.append(state.version)
-            state = self._replaced_by(state.version)
-        return versions
+    def compact(self, files: int | None = None) -> None:
+        """Rewrite the partitions that have unfolded upserts, or else the whole table in about so many ``files``."""
+        *_, last = runs = self._written_runs()
+        if not (upserts := _pending(runs)) and not files:
+            return
+        rows, touched = self._rows(runs), None
+        if last.partitioned_by and not files:
+            touched = sorted({values[0] for number, *values in self._partitions(last.store) if int(number) in upserts})
+            rows = rows.where(_in_partitions(last, touched))
+        order = list(dict.fromkeys([*last.partitioned_by, *(last.key or rows.columns)]))
+        spread = rows.repartitionByRange(files, *order) if files else rows.hint("rebalance", *last.partitioned_by)
+        run = last._replace(number=_next_number(runs), kind=COMPACTION, rewrote=touched)
+        self._append(spread.sortWithinPartitions(*order).withColumn("run_removes", F.lit(False)), run, runs)
 
     def roll_back(self) -> None:
         """Undo the last replace or upsert. A compaction changes no row, and does not count."""
-        state = self._current()
-        while state and not state.upserts and _COMPACTS in self._properties(state.version):
-            state = self._replaced_by(state.version)
-        if state:
-            state = _State(state.version, state.upserts[:-1]) if state.upserts else self._replaced_by(state.version)
-        if not state:
+        runs = self._written_runs()
+        if not (undone := max((at for at, run in enumerate(runs) if run.kind != COMPACTION), default=0)):
             raise ValueError(f"{self.name} has no earlier version")
-        self._switch_to(state)
-
-    def compact(self, files: int | None = None) -> None:
-        """Write the same rows as a new version: in about this many sorted files, or else in files of even size."""
-        rows, partitions = read_table(self.spark, self.name), self._partition_columns(self._current().version)
-        order = [*partitions, *[name for name in rows.columns if name not in partitions]]
-        spread = rows.repartitionByRange(files, *order) if files else rows.hint("rebalance", *partitions)
-        self._publish(spread.sortWithinPartitions(*order), partitions, self.mark(), compacts=True)
+        self._switch_to(runs[:undone], runs)
 
     def expire(self, keep: int) -> list[str]:
-        """Drop all but the ``keep`` latest versions from the catalog, with their upserts, and return their folders.
+        """Drop from the catalog whatever the ``keep`` latest versions do not need, and return its folders.
 
-        No file is deleted: a long query may still be reading one. Hand the folders to the
-        storage's own retention rules.
+        No file is deleted: a long query may still be reading one. Hand the folders to the storage's retention rules.
         """
         if keep < 1:
             raise ValueError("the current version must be kept")
+        runs = self._written_runs()
+        later = runs.index(self.history()[:keep][-1]) + 1
+        needed = _settled(runs[:later]) | {run.number: set() for run in runs[later:]}
+        self._switch_to(kept := [run for run in runs if run.number in needed], runs)
+
+        columns, folders = {run.store: ["run_no", *run.partitioned_by] for run in kept}, []
         listed = self.spark.sql(f"SHOW TABLES IN {self._database} LIKE '{self._short_name}__v*'").collect()
-        versions = {(name := f"{self._database}.{row.tableName}"): name.removesuffix(_UPSERTS_SUFFIX) for row in listed}
-        kept = self.history()[:keep]
-        expired = sorted(name for name, owner in versions.items() if self._is_version(owner) and owner not in kept)
-        folders = [self._describe(name)["location"] for name in expired]
-        for name in expired:
-            self.spark.sql(f"DROP TABLE {name}")
+        names = (re.fullmatch(re.escape(self._short_name) + r"__v(\d{16})", row.tableName) for row in listed)
+        for store in sorted(int(name[1]) for name in names if name):
+            if store not in columns:
+                self.spark.sql(f"DROP TABLE {self._store(store)}")
+                folders.append(self._folder(store))
+                continue
+            for values in sorted(self._partitions(store)):
+                run, spec = int(values[0]), list(zip(columns[store], values))
+                if run not in needed or needed[run].intersection(values[1:2]):
+                    matching = ", ".join(f"{sql_name(name)} = {sql_text(value)}" for name, value in spec)
+                    self.spark.sql(f"ALTER TABLE {self._store(store)} DROP PARTITION ({matching})")
+                    folders.append("/".join([self._folder(store), *map("=".join, spec)]))
         return folders
 
-    def _publish(self, rows: DataFrame, partitions: Sequence[str], mark: str | None, compacts: bool = False) -> None:
-        previous = self._writable()
-        label = f"v{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid4().hex[:8]}"
-        version = f"{self.name}__{label}"
-        # As a table option, the mode holds whatever the session's own setting is.
-        writer = rows.write.options(path=self._folder(label), partitionOverwriteMode="dynamic")
-        writer.saveAsTable(version, format="parquet", partitionBy=list(partitions) or None)
-        replaced = previous and json.dumps(previous)
-        self._set(version, {_PREVIOUS: replaced, _MARK: mark, _COMPACTS: "true" if compacts else None})
-        self._switch_to(_State(version))
-
-    def _next_upsert(self, version: str, mark: str | None) -> int:
-        """Take a new number. One whose upsert fails or is rolled back is never shown, and never used again."""
-        number = int(self._properties(version).get(_LAST_UPSERT, 0)) + 1
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {version}{_UPSERTS_SUFFIX}"
-            f" ({', '.join(f'{sql_name(name)} {kind}' for name, kind in self.spark.table(version).dtypes)},"
-            " upsert_removes boolean, upsert_no int) USING parquet PARTITIONED BY (upsert_no)"
-            f" LOCATION {sql_text(self._describe(version)['location'] + _UPSERTS_SUFFIX)}"
+    def _select(self, runs: Sequence[Run]) -> str:
+        store = self._store(runs[-1].store)
+        names = [name for name in self.spark.table(store).columns if name not in ("run_no", "run_removes")]
+        select = f"SELECT {', '.join(map(sql_name, names))} FROM"
+        settled = f"{select} (SELECT * FROM {store} WHERE {_is_settled(runs)}) AS settled"
+        if not (upserts := _pending(runs)):
+            return settled
+        # With the partition columns in the key, a filter on them reaches the upserts too.
+        key = [sql_name(name) for name in (*runs[-1].key, *runs[-1].partitioned_by)]
+        upserted = f"{store} WHERE run_no IN ({', '.join(map(str, upserts))})"
+        rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY run_no DESC, run_removes) AS run_rank"
+        return (
+            f"{settled} LEFT ANTI JOIN (SELECT * FROM {upserted}) AS upserted"
+            f" ON {' AND '.join(f'settled.{name} <=> upserted.{name}' for name in key)}"
+            f" UNION ALL {select} (SELECT *, {rank} FROM {upserted}) WHERE run_rank = 1 AND NOT run_removes"
         )
-        self._set(version, {_LAST_UPSERT: str(number), _KEY: json.dumps(self.layout.key), f"{_MARK}.{number}": mark})
-        return number
 
-    def _is_due_to_fold(self, state: _State) -> bool:
-        if len(state.upserts) % _FOLD_EVERY:
-            return False
-        stored, upserted = (self.spark.table(state.version + suffix).count() for suffix in ("", _UPSERTS_SUFFIX))
-        return upserted >= _FOLD_AT_SHARE * stored or len(state.upserts) >= _FOLD_AT_LATEST
+    def _rows(self, runs: Sequence[Run]) -> DataFrame:
+        self.spark.catalog.refreshTable(self._store(runs[-1].store))
+        return self.spark.sql(self._select(runs))
+
+    def _insert(self, rows: DataFrame, run: Run, how: str) -> None:
+        store = self._store(run.store)
+        partition = ", ".join([f"run_no = {run.number}", *map(sql_name, run.partitioned_by)])
+        rows = rows.select(*(sql_name(name) for name in self.spark.table(store).columns if name != "run_no"))
+        self.spark.sql(f"INSERT {how} {store} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=rows)
+
+    def _append(self, rows: DataFrame, run: Run, before: list[Run]) -> None:
+        self._insert(rows, run, "INTO")
+        self._switch_to([*before, run], before)
+        log.info("%s: finished %s %d", self.name, run.kind, run.number)
+
+    def _switch_to(self, runs: list[Run], before: list[Run]) -> None:
+        """Show ``runs``, and then note them. A job that stops in between goes by the notes, and runs again."""
+        added = [f"'{_RUN_PROPERTY}{run.number}' = '{json.dumps(run).encode().hex()}'" for run in runs[len(before) :]]
+        gone = [f"'{_RUN_PROPERTY}{run.number}'" for run in before if run not in runs]
+        if not before:
+            self.spark.sql(f"CREATE VIEW {self.name} TBLPROPERTIES ({added[0]}) AS {self._select(runs)}")
+        elif added or gone:
+            self.spark.sql(f"ALTER VIEW {self.name} AS {self._select(runs)}")
+            change = f"{'SET' if added else 'UNSET'} TBLPROPERTIES ({', '.join(added or gone)})"
+            self.spark.sql(f"ALTER VIEW {self.name} {change}")
 
     def _merge(self, rows: DataFrame, columns: Sequence[str]) -> None:
         """Leave an upsert to the ``MERGE INTO`` of the table's own catalog."""
-        first = Window.partitionBy(*self.layout.key).orderBy("upsert_removes")
+        first = Window.partitionBy(*self.layout.key).orderBy("run_removes")
         source = rows.withColumn("rank", F.row_number().over(first)).where("rank = 1").alias("source")
         same_key = [F.col(f"source.{name}").eqNullSafe(F.col(f"{self.name}.{name}")) for name in self.layout.key]
-        values, removes = {name: F.col(f"source.{name}") for name in columns}, F.col("source.upsert_removes")
+        values, removes = {name: F.col(f"source.{name}") for name in columns}, F.col("source.run_removes")
         merge = source.mergeInto(self.name, reduce(Column.__and__, same_key)).whenMatched(removes).delete()
         merge.whenMatched().update(values).whenNotMatched(~removes).insert(values).merge()
 
-    def _switch_to(self, state: _State) -> None:
-        self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.name} AS {self._view_sql(state)}")
-        log.info("%s now shows %s with %d upserts", self.name, state.version, len(state.upserts))
-
-    def _view_sql(self, state: _State) -> str:
-        stored = f"SELECT * FROM {state.version}"
-        if not state.upserts:
-            return stored
-        # With the partition columns in the key, a filter on them reaches the upserts too.
-        key = [*json.loads(self._properties(state.version)[_KEY]), *self._partition_columns(state.version)]
-        key, columns = list(map(sql_name, key)), map(sql_name, self.spark.table(state.version).columns)
-        upserted = f"{state.version}{_UPSERTS_SUFFIX} WHERE upsert_no IN ({', '.join(map(str, state.upserts))})"
-        rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY upsert_no DESC, upsert_removes)"
-        return (
-            f"{stored} AS stored LEFT ANTI JOIN (SELECT * FROM {upserted}) AS upserted"
-            f" ON {' AND '.join(f'stored.{name} <=> upserted.{name}' for name in key)}"
-            f" UNION ALL SELECT {', '.join(columns)} FROM (SELECT *, {rank} AS upsert_rank FROM {upserted})"
-            " WHERE upsert_rank = 1 AND NOT upsert_removes"
-        )
-
-    def _writable(self) -> _State | None:
+    def _own_runs(self) -> list[Run]:
         if self._in_other_catalog:
             raise ValueError(f"{self.name} is not in the session's catalog, so it takes no marks and no overwrites")
-        return self._current() if self.exists() else None
+        return self._written_runs() if self.exists() else []
 
-    def _replaced_by(self, version: str) -> _State | None:
-        """What the view showed before ``version``, unless that has expired."""
-        previous = self._properties(version).get(_PREVIOUS)
-        state = previous and (_State(*json.loads(previous)) if previous.startswith("[") else _State(previous))
-        return state if state and self.spark.catalog.tableExists(state.version) else None
+    def _written_runs(self) -> list[Run]:
+        if runs := self.runs():
+            return runs
+        raise ValueError(f"{self.name} was not written by this library and is left alone")
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns, and gather each partition into tasks of even size to avoid small files."""
-        if not self.layout.partitions:
-            return rows
+        if "run_removes" not in rows.columns:
+            rows = rows.withColumn("run_removes", F.lit(False))
         columns = {name: F.expr(sql) for name, sql in self.layout.partitions.items()}
-        return rows.withColumns(columns).hint("rebalance", *columns)
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The values of the first partition column: days, hours or buckets, and so never many."""
-        sql = next(iter(self.layout.partitions.values()))
-        return sorted(row[0] for row in rows.select(F.expr(sql).cast("string")).distinct().collect())
-
-    def _read_partitions(self, values: Sequence[str]) -> DataFrame:
-        name = next(iter(self.layout.partitions))
-        stored = self.spark.table(self.name)
-        wanted = [F.lit(value).cast(stored.schema[name].dataType) for value in values]
-        return stored.where(F.col(name).isin(wanted)).drop(*self.layout.partitions)
-
-    def _folder(self, label: str) -> str:
-        return f"{self.spark.catalog.getDatabase(self._database).locationUri}/{self._short_name}/{label}"
-
-    def _is_version(self, name: str) -> bool:
-        return re.fullmatch(re.escape(self.name) + _VERSION_SUFFIX, name) is not None
-
-    def _shown(self) -> _State | None:
-        if self._in_other_catalog:
-            return None
-        view = self._describe(self.name).get("view_text", "")
-        version = view.removeprefix("SELECT * FROM ").partition(" ")[0]
-        upserts = re.search(r"upsert_no IN \(([\d, ]+)\)", view)
-        return _State(version, json.loads(f"[{upserts[1]}]") if upserts else ()) if self._is_version(version) else None
-
-    def _current(self) -> _State:
-        if state := self._shown():
-            return state
-        raise ValueError(f"{self.name} was not written by this library and is left alone")
-
-    def _describe(self, name: str) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+        return rows.withColumns(columns).hint("rebalance", *columns) if columns else rows
 
-    def _partition_columns(self, version: str) -> list[str]:
-        return self._describe(version).get("partition_columns", [])
+    def _partitions(self, store: int) -> list[tuple[str, ...]]:
+        """The run and the further values of each partition, from the catalog."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._store(store)}").collect()
+        return [tuple(unquote(part.partition("=")[2]) for part in path.split("/")) for (path,) in listed]
 
-    def _properties(self, version: str) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {version}").collect())
+    def _store(self, number: int) -> str:
+        return f"{self.name}__v{number}"
 
-    def _set(self, version: str, properties: Mapping[str, str | None]) -> None:
-        pairs = ", ".join(f"'{key}' = {sql_text(value)}" for key, value in properties.items() if value is not None)
-        if pairs:
-            self.spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({pairs})")
+    def _folder(self, store: int) -> str:
+        return f"{self.spark.catalog.getDatabase(self._database).locationUri}/{self._short_name}/v{store}"

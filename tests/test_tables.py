@@ -1,10 +1,13 @@
 """Tables stay whole when a write fails or stops halfway."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import DAY, KPI_WINDOW
-from roadflow.jobs.kpi_table import BY_WINDOW_DAY
+from roadflow.jobs.kpi_table import BY_WINDOW_DAY, read_kpis
 from roadflow.jobs.maintenance import file_statistics, maintain
 from roadflow.schemas import ZONE_WINDOW
 from roadflow.sources.database import embedded_database
@@ -90,13 +93,43 @@ def test_rolling_back_a_bad_upsert_keeps_the_good_one(spark, table, compact_afte
     assert_rows(table.read(), OLD)
 
 
-def test_upserts_are_folded_in_now_and_then_and_expire_with_their_version(spark, table, monkeypatch):
-    monkeypatch.setattr("roadflow.sources.tables._FOLD_EVERY", 2)
+def files_by_day(table):
+    return {re.search("event_day=([^/]*)", path)[1]: path for path in table.read().inputFiles()}
+
+
+def test_compaction_rewrites_only_the_days_that_upserts_touched(spark, table):
+    before = files_by_day(table)
     for row in CHANGES:
         table.upsert(kpi_frame(spark, [row]), mark="kept")
+    assert table.unfolded_upserts() == 2
+    expired = maintain(Table(spark, table.name), keep_versions=1)
+    after = files_by_day(table)
     assert (table.unfolded_upserts(), table.mark()) == (0, "kept")
-    assert len(table.expire(keep=1)) == 2
-    assert_rows(table.read(), MERGED)
+    assert after["2025-03-18"] == before["2025-03-18"] and after["2025-03-17"] != before["2025-03-17"]
+    assert len(expired) == 3 and before["2025-03-17"].rpartition("/")[0].endswith(expired[0].removeprefix("file:"))
+    assert_rows(spark.table(table.name).drop("event_day"), MERGED)
+    with pytest.raises(ValueError, match="no earlier version"):
+        table.roll_back()
+
+
+def test_any_order_of_writes_compactions_expiries_and_rollbacks_equals_a_dictionary(spark, work):
+    chance, table, states = random.Random(5), Table(spark, work.table("hourly_tokens"), BY_WINDOW_DAY), [{}]
+    table.replace(kpi_frame(spark, []))
+    keys = [(zone, start) for zone in ("Ring", None) for start in (NOON, NOON + DAY, NOON + 2 * DAY, None)]
+    for step, action in enumerate("u u c u r c e u c b u u b c e r c e".split()):
+        rows = {key: (key[0], float(step), 1, 0.5, "NORMAL", key[1], None) for key in chance.sample(keys, 3)}
+        if action == "u":
+            table.upsert(kpi_frame(spark, rows.values()))
+            states.append(states[-1] | rows)
+        elif action == "r":
+            table.upsert(kpi_frame(spark, []), removed=kpi_frame(spark, rows.values()))
+            states.append({key: row for key, row in states[-1].items() if key not in rows})
+        elif action == "b":
+            table.roll_back()
+            states.pop()
+        else:
+            table.compact() if action == "c" else table.expire(keep=1)
+        assert_rows(read_kpis(spark, table.name), states[-1].values())
 
 
 def test_a_table_without_partitions_takes_upserts_too(spark, work):
