@@ -21,8 +21,9 @@ from roadflow.operators.reports import STANDING_REPORTS
 from roadflow.plans import sql
 from roadflow.schemas import CAMERA, KPI, READING, STREAM_RECORD
 from roadflow.sources.dataset import Dataset
-from roadflow.sources.exports import read_alerts, write_report
+from roadflow.sources.exports import read_alerts, write_alerts, write_report
 from roadflow.sources.files import read_camera_sheets, read_json_readings, read_numbered_lines, unpack_lines
+from roadflow.sources.folders import Location
 from roadflow.sources.tables import Table
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_in_duckdb
 from tests.datasets import NOON, frame, kpi, kpi_frame, payload, reading, timed_frame
@@ -66,6 +67,31 @@ def test_alert_files_are_standard_csv_and_no_earlier_alert_remains(spark, work):
     assert csv_files(work.folder("alerts")) == [header]
 
 
+def test_a_failed_export_leaves_the_earlier_alerts_and_a_good_one_keeps_them_beside_it(spark, work, monkeypatch):
+    folder, later = work.folder("alerts"), kpi_frame(spark, [kpi(NOON + HOUR, 0.9)])
+    write_alerts(kpi_frame(spark, [kpi(NOON, 0.8)]), folder)
+    earlier, move = csv_files(folder), Location.move_to
+
+    failing = F.when(F.spark_partition_id() >= 0, F.raise_error("lost the input")).otherwise("")
+    with pytest.raises(Exception, match="lost the input"):
+        write_alerts(later.repartition(2).withColumn("zone", failing), folder)
+    assert csv_files(folder) == earlier
+
+    def refuse_new_files(source, target):
+        if "/staging/" in str(source):
+            raise OSError("refused")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="refused"):
+        patch.setattr(Location, "move_to", refuse_new_files)
+        write_alerts(later, folder)
+    assert csv_files(folder) == earlier
+
+    write_alerts(later.unionByName(read_alerts(spark, folder)), folder)
+    assert_rows(read_alerts(spark, folder), [kpi(NOON, 0.8), kpi(NOON + HOUR, 0.9)])
+    assert sorted(path.read_text() for path in Path(work.folder("_alerts.work")).rglob("*.csv")) == sorted(earlier)
+
+
 def test_an_export_refuses_a_folder_that_holds_something_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
