@@ -7,6 +7,7 @@ task. These helpers partition by key and by block of time, cut crowded blocks in
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from itertools import accumulate
@@ -24,10 +25,10 @@ Totals = Mapping[str, Callable[[str], Column]]
 
 _NO_MARGIN = timedelta(0)
 
-# A part has about this many rows at least. Of the blocks with more, only the fullest so many are cut, which keeps
-# their list small enough for Spark to broadcast; any other then holds less than one in so many of all rows.
+# A block with more rows than this is crowded, and is cut into parts of about this many.
 PART_ROWS = 250_000
-_CROWDED_BLOCKS = 20_000
+# More copies of one row than this are a flood.
+FLOOD_COPIES = 1_000
 
 UNTIL, BEFORE, AFTER = "until", "before", "after"
 
@@ -61,20 +62,23 @@ def with_parts(rows: DataFrame, block: Sequence[str], position: str) -> DataFram
     """
     extent = F.count("*").alias("part_count"), F.min(position).alias("part_from"), F.max(position).alias("part_to")
     crowded = rows.groupBy(*block).agg(*extent).where(F.col("part_count") > PART_ROWS)
-    crowded = crowded.orderBy(F.desc("part_count"), *block).limit(_CROWDED_BLOCKS)
-    size = F.greatest(F.lit(PART_ROWS), F.sum("part_count").over(Window.partitionBy(F.lit(0))) / _CROWDED_BLOCKS)
-    length = F.ceil((F.col("part_to") - F.col("part_from") + 1) / F.ceil(F.col("part_count") / size))
+    length = F.ceil((F.col("part_to") - F.col("part_from") + 1) / F.ceil(F.col("part_count") / PART_ROWS))
     cuts = crowded.select(*block, "part_from", length.alias("part_length"))
     part = F.col(position) - (F.col(position) - F.col("part_from")) % F.col("part_length")
     return join_on_key(rows, cuts, block, "left").withColumn("part", part).drop("part_from", "part_length")
 
 
-def with_running(rows: DataFrame, block: Sequence[str], position: str, totals: Mapping[str, Running]) -> DataFrame:
+def with_running(
+    rows: DataFrame, block: Sequence[str], position: str, totals: Mapping[str, Running], fullest: float = math.inf
+) -> DataFrame:
     """Add running ``totals`` in the order of the whole number ``position`` within each ``block``.
 
     Each part of a crowded block runs in a task of its own, and starts from the total of the parts on that side.
-    Where no block is crowded, adaptive execution drops both joins.
+    Where no block is crowded, adaptive execution drops both joins. A caller that knows how many rows the ``fullest``
+    block has at most can save it that search.
     """
+    if fullest <= PART_ROWS:
+        return rows.withColumns({name: t.over(t.column, block, position, t.side) for name, t in totals.items()})
     parts, key = with_parts(rows, block, position), [*block, "part"]
     whole = [total.aggregate(total.column).alias(name) for name, total in totals.items()]
     others = [
@@ -102,16 +106,23 @@ def in_time_blocks(
     return blocks.withColumn("own", F.col("block") == floor_micros(at, length))
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Repeat each row as often as its column ``times`` says.
+def repeat_rows(rows: DataFrame, times: str, most: float = math.inf) -> DataFrame:
+    """Repeat each row as often as its column ``times`` says, which is ``most`` at the most.
 
-    A flood of n copies is dealt out to all tasks first, in lots of the square root of n.
+    Rows are repeated where they are. Only a flood of n copies is dealt out to all tasks, in lots of the root of n.
     """
-    lots = rows.withColumn("lot", F.ceil(F.sqrt(times)))
+
+    def in_place(counted: DataFrame) -> DataFrame:
+        return counted.withColumn(times, F.explode(F.array_repeat(F.lit(True), F.col(times).cast("int")))).drop(times)
+
+    if most <= FLOOD_COPIES:
+        return in_place(rows)
+    rows, is_flood = materialize(rows), F.col(times) > FLOOD_COPIES
+    lots = rows.where(is_flood).withColumn("lot", F.ceil(F.sqrt(times)))
     lots = lots.withColumn(times, F.explode(F.sequence(times, F.lit(1), -F.col("lot"))))
-    lots = lots.hint("rebalance", *rows.columns)
-    copies = F.array_repeat(F.lit(True), F.least(times, "lot").cast("int"))
-    return lots.withColumn(times, F.explode(copies)).drop(times, "lot")
+    # Lots are small before they are repeated, so adaptive execution would gather them into one task if it could.
+    dealt = lots.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+    return in_place(rows.where(~is_flood).unionAll(dealt.withColumn(times, F.least(times, "lot")).drop("lot")))
 
 
 def value_before(value: ColumnOrName, keys: Sequence[str], time: ColumnOrName, offset: timedelta) -> Column:

@@ -164,3 +164,16 @@ def test_cutting_a_burst_changes_no_result(spark, monkeypatch, operator):
     whole = operator(readings).collect()
     monkeypatch.setattr("roadflow.operators.series.PART_ROWS", 7)
     assert whole and sorted(map(str, operator(readings).collect())) == sorted(map(str, whole))
+
+
+def test_rolling_averages_scan_the_readings_once_and_shuffle_single_rows_once_more(spark, monkeypatch):
+    rows = [reading(NOON + n * MINUTE / 60) for n in range(200)] + [reading(NOON)] * 50
+    assert operators(dashboard.rolling_averages(timed_frame(spark, rows))).count("Exchange") == 1
+    whole = rows_of(dashboard.rolling_averages(timed_frame(spark, rows)))
+
+    monkeypatch.setattr("roadflow.operators.series.PART_ROWS", 20)
+    monkeypatch.setattr("roadflow.operators.series.FLOOD_COPIES", 10)
+    readings, scanned = timed_frame(spark, rows), spark.sparkContext.accumulator(0)
+    counted = readings.mapInArrow(lambda batches: (scanned.add(len(b)) or b for b in batches), readings.schema)
+    assert_rows(dashboard.rolling_averages(counted), whole)
+    assert scanned.value == len(rows)
