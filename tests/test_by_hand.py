@@ -1,10 +1,12 @@
 """The edges of the analytic operators, on a few rows whose results are worked out by hand."""
 
+import math
+
 import pytest
 
 from roadflow.functions.times import DAY, HOUR, MINUTE
-from roadflow.operators import congestion, dashboard, feed, flow, forecasts, kpis, spread
-from roadflow.schemas import CAMERA, FILE_LINE, STREAM_RECORD
+from roadflow.operators import congestion, dashboard, feed, flow, forecasts, kpis, readings, spread
+from roadflow.schemas import CAMERA, FILE_LINE, READING, STREAM_RECORD
 from tests.compare import assert_rows
 from tests.datasets import NOON, TICK, frame, kpi, kpi_frame, payload, reading, timed_frame
 
@@ -97,3 +99,56 @@ def test_trips_are_compared_with_the_free_flow_of_the_whole_day(spark):
     rows += [reading(MIDNIGHT, speed=60.0)] * 5
     noon = flow.travel_time_reliability(timed_frame(spark, rows)).where("hour_of_day = 12").first()
     assert noon[2:] == pytest.approx((5, 60.0, 2.0, 6.0))
+
+
+def test_only_an_id_that_is_registered_as_it_stands_finds_its_camera(spark):
+    cameras = frame(spark, CAMERA, [("C0", "Quay", 52.5, 13.4, 2019), ("C1", None, None, None, None)])
+    sent = [reading(NOON, camera=camera) for camera in ("C0", "C0", "C1", None, "C0 ", "c0", "C9")]
+    enriched = readings.enrich_with_cameras(frame(spark, READING, sent), cameras)
+    assert_rows(
+        enriched.select("camera_id", "zone", "camera_zone", "latitude", "longitude", "installation_year", "registered"),
+        [
+            *[("C0", "Ring", "Quay", 52.5, 13.4, 2019, True)] * 2,
+            ("C1", "Ring", None, None, None, None, True),
+            *[(camera, "Ring", None, None, None, None, False) for camera in (None, "C0 ", "c0", "C9")],
+        ],
+    )
+
+
+def test_the_trend_runs_across_midnight_stops_at_a_missing_hour_and_is_zero_between_equal_means(spark):
+    levels = [(-60, 0.1), (-1, 0.2), (0, 0.15), (60, 0.4), (180, 0.9), (240, None), (300, 0.3)]
+    rows = [reading(at(minutes), level) for minutes, level in levels] + [reading(at(120), 0.7, None)]
+    trend = dashboard.hourly_congestion_trend(kpis.hourly_congestion(timed_frame(spark, rows)))
+    assert_rows(
+        trend,
+        [
+            ("Ring", at(-60), 0.15, None, None),
+            ("Ring", at(0), 0.15, 0.15, 0.0),
+            ("Ring", at(60), 0.4, 0.15, 0.25),
+            ("Ring", at(180), 0.9, None, None),
+            ("Ring", at(240), None, 0.9, None),
+            ("Ring", at(300), 0.3, None, None),
+            (None, at(120), 0.7, None, None),
+        ],
+    )
+    assert trend.where("change = 0").count() == 1
+
+
+def test_the_heatmap_merges_dates_skips_what_is_no_number_and_keeps_an_empty_zone(spark):
+    levels = [(0, 0.2), (55, 0.3), (1440, 0.7), (5, math.nan), (-5, 0.9), (60, math.inf)]
+    rows = [kpi(at(minutes), level) for minutes, level in levels] + [kpi(NOON, None, "Quay"), kpi(NOON, 0.5, None)]
+    heatmap = dashboard.congestion_heatmap(kpi_frame(spark, rows))
+    assert heatmap.columns[:2] == ["zone", "h00"] and heatmap.columns[-1] == "h23"
+    assert_rows(heatmap, [("Ring", 0.4, *[None] * 22, 0.9), ("Quay", *[None] * 24), (*[None] * 13, 0.5, *[None] * 11)])
+
+
+def test_the_zone_summary_weighs_windows_alike_and_counts_only_the_exact_flag(spark):
+    rows = [
+        kpi(at(0), 0.9, vehicles=100, speed=10.0),
+        kpi(at(5), 0.8, flag="Y", vehicles=1, speed=50.0),
+        kpi(at(10), 0.1, flag="CRITICAL", vehicles=None, speed=math.nan),
+        kpi(at(15), None, flag="critical", vehicles=4, speed=None),
+        kpi(at(0), None, None, vehicles=None, speed=math.inf),
+    ]
+    summary = dashboard.zone_kpi_summary(kpi_frame(spark, rows))
+    assert_rows(summary, [("Ring", 30.0, 0.6, 105, 4, 2), (None, None, None, None, 1, 0)])
