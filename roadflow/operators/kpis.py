@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.columns import first_that_applies, holds
 from roadflow.functions.levels import ALERT_ABOVE, CRITICAL, flag_of, is_flagged
-from roadflow.functions.measures import count_sum, finite, mean_of_units, to_units
+from roadflow.functions.measures import count_sum, finite, is_finite, mean_of_units, to_units
 from roadflow.functions.times import HOUR, KPI_WINDOW, floor_micros, micros, period_start, shifted
 from roadflow.operators.joins import join_on_key
 from roadflow.operators.series import in_time_blocks
 from roadflow.schemas import KPI, ZONE_WINDOW
 
 TOTALS = ("readings", "vehicles", "speed_units", "speed_count", "congestion_units", "congestion_count")
+RUN_COUNTS = ("impossible_rows", "new_rows", "unchanged_rows", "changed_rows", "flag_changes")
 
 
 def reading_totals() -> list[Column]:
@@ -53,10 +54,14 @@ def window_totals(readings: DataFrame, length: timedelta = KPI_WINDOW, by: Seque
     return readings.groupBy(*by, period_start("event_time", length).alias("window_start")).agg(*reading_totals())
 
 
+def summed_totals() -> list[Column]:
+    """Aggregates: the ``TOTALS`` of a group of rows of totals."""
+    return [(count_sum if name == "vehicles" else F.sum)(name).alias(name) for name in TOTALS]
+
+
 def add_up(totals: DataFrame, key: Sequence[str] = ZONE_WINDOW) -> DataFrame:
     """Combine rows of totals that share a key."""
-    sums = [(count_sum if name == "vehicles" else F.sum)(name).alias(name) for name in TOTALS]
-    return totals.groupBy(*key).agg(*sums)
+    return totals.groupBy(*key).agg(*summed_totals())
 
 
 def sliding_totals(readings: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
@@ -178,3 +183,28 @@ def serving_differences(stored: DataFrame, served: DataFrame) -> DataFrame:
         )
         .where(F.col("action").isNotNull())
     )
+
+
+def daily_checksums(kpis: DataFrame) -> DataFrame:
+    """A ``checksum`` of the rows of each UTC ``day``, which does not depend on their order."""
+    # The hash skips nulls, so it is told where they are.
+    row = F.xxhash64(*KPI.names, *(F.col(name).isNull() for name in KPI.names)).cast("decimal(20, 0)")
+    return kpis.groupBy(F.to_date("window_start").alias("day")).agg(F.sum(row).cast("string").alias("checksum"))
+
+
+def is_impossible() -> Column:
+    """Whether a KPI row has a measure that is negative or not finite, or a congestion above 1. Null is possible."""
+    speed, vehicles, congestion = F.col("avg_speed"), F.col("vehicle_count_total"), F.col("rolling_congestion_index")
+    return holds((speed < 0) | ~is_finite(speed) | (vehicles < 0) | ~congestion.between(0, 1))
+
+
+def run_effects(run: DataFrame, kpis: DataFrame) -> DataFrame:
+    """One row of ``RUN_COUNTS``: what upserting the rows of a ``run`` would do to the stored ``kpis``.
+
+    Values compare exactly, with null equal to null and NaN to NaN.
+    """
+    stored = kpis.select(*ZONE_WINDOW, F.struct(*KPI.names).alias("stored"))
+    known, same = F.col("stored").isNotNull(), F.col("stored").eqNullSafe(F.struct(*KPI.names))
+    reflagged = known & ~F.col("stored.critical_flag").eqNullSafe(F.col("critical_flag"))
+    counted = zip(RUN_COUNTS, (is_impossible(), ~known, same, known & ~same, reflagged))
+    return join_on_key(run, stored, ZONE_WINDOW, "left").agg(*[F.count_if(rows).alias(name) for name, rows in counted])

@@ -10,9 +10,11 @@ from __future__ import annotations
 import logging
 import math
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,13 @@ _STAND_INS = (
 )
 
 
+def _on_days(days: Collection[date]) -> str:
+    """A condition that the index on the windows can serve: one range for each run of consecutive days."""
+    runs = [list(run) for _, run in groupby(enumerate(sorted(days)), lambda day: day[1].toordinal() - day[0])]
+    ranges = (f"\"window_start\" BETWEEN '{run[0][1]} 00:00:00' AND '{run[-1][1]} 23:59:59.999999'" for run in runs)
+    return " OR ".join([*ranges, '"window_start" IS NULL'])
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection. ``properties`` holds the user, password and any other JDBC options.
@@ -49,9 +58,9 @@ class Database:
     connections: int = 8
     batch_size: int = 10_000
 
-    def read_kpis(self, spark: SparkSession, table: str) -> DataFrame:
-        """A serving table, read over several connections that each take an equal share of its windows."""
-        predicates = self._window_ranges(spark, table)
+    def read_kpis(self, spark: SparkSession, table: str, days: Collection[date] | None = None) -> DataFrame:
+        """A serving table or some UTC ``days`` of it, over connections that each take an equal share of the windows."""
+        predicates = self._window_ranges(spark, table, "1 = 1" if days is None else _on_days(days))
         rows = spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options())
         return self._swap_stand_ins(rows, [(stored, real) for real, stored in _STAND_INS]).select(*KPI.names)
 
@@ -119,9 +128,9 @@ class Database:
             tuning["pushDownPredicate"] = "false"
         return {**tuning, **self.properties, **extra}
 
-    def _window_ranges(self, spark: SparkSession, table: str) -> list[str]:
+    def _window_ranges(self, spark: SparkSession, table: str, wanted: str) -> list[str]:
         """Conditions that split a table by quantiles of its windows. Even strides would be wasted on one from 1970."""
-        distinct = f'(SELECT DISTINCT "window_start" FROM {table}) windows'
+        distinct = f'(SELECT DISTINCT "window_start" FROM {table} WHERE {wanted}) windows'
         shares = [index / self.connections for index in range(self.connections)]
         quantiles = F.percentile_approx("window_start", shares).cast("array<string>")
         starts = spark.read.jdbc(self.url, distinct, properties=self._options()).select(quantiles).first()[0] or []
@@ -129,7 +138,7 @@ class Database:
         lower = ["1 = 1", *[f"\"window_start\" >= '{cut}'" for cut in cuts]]
         upper = [*[f"\"window_start\" < '{cut}'" for cut in cuts], "1 = 1"]
         first, *others = [f"{low} AND {high}" for low, high in zip(lower, upper)]
-        return [f'{first} OR "window_start" IS NULL', *others]
+        return [f"({wanted}) AND ({share})" for share in (f'{first} OR "window_start" IS NULL', *others)]
 
     def _swap_stand_ins(self, rows: DataFrame, pairs: Sequence[tuple[float, float]]) -> DataFrame:
         if not self._is_derby:

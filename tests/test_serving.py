@@ -5,8 +5,8 @@ import math
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from roadflow.functions.times import KPI_WINDOW
-from roadflow.jobs.serving import publish_kpis, sync_kpis
+from roadflow.functions.times import DAY, KPI_WINDOW
+from roadflow.jobs.serving import publish_kpis, sync_changed_days, sync_kpis
 from roadflow.sources.database import Database
 from roadflow.sources.dataset import SERVING_SETTINGS, Dataset
 from roadflow.sources.tables import Table
@@ -91,3 +91,35 @@ def test_the_session_can_name_the_database_and_its_login_is_never_shown(spark, w
             spark.conf.unset(SERVING_SETTINGS + key)
     assert (database.url, database.properties) == (named["url"], {"password": "made-up"})
     assert "made-up" not in repr(database)
+
+
+def test_only_changed_days_are_read_also_after_a_stop_and_a_rollback(spark, work, served, monkeypatch):
+    name, database, target = served
+    table, read, apply, rows_read = Table(spark, name), Database.read_kpis, Database.apply_changes, []
+
+    def counting(*arguments):
+        rows_read.append(read(*arguments).count())
+        return read(*arguments)
+
+    def stopping(*arguments):
+        apply(*arguments)
+        raise RuntimeError("stopped")
+
+    def synchronised():
+        sync_changed_days(spark, *served, work.table("checksums"))
+        return read(database, spark, target)
+
+    monkeypatch.setattr(Database, "read_kpis", counting)
+    history = [kpi(NOON + days * DAY) for days in range(1, 6)]
+    later = [*NEW, kpi(NOON + DAY, 0.9), *history[2:], kpi(NOON + 9 * DAY)]
+    for rows in ([*NEW, *history], later, later):
+        table.replace(kpi_frame(spark, rows))
+        assert_rows(synchronised(), rows)
+
+    table.replace(kpi_frame(spark, [*later, kpi(NOON + 20 * DAY)]))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Database, "apply_changes", stopping)
+        synchronised()
+    table.roll_back()
+    assert_rows(synchronised(), later)
+    assert rows_read == [len(OLD), 2, 0, 0, 1]
