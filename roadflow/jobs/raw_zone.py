@@ -1,38 +1,141 @@
-"""Looking after the raw files: compacting them, and recovering readings from their damaged lines."""
+"""Looking after the raw files: compacting them, rolling the live ones over, and recovering damaged readings."""
 
 from __future__ import annotations
 
-from math import ceil
+import logging
+import re
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from functools import partial
+from hashlib import sha256
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.operators.feed import decode_lines
 from roadflow.operators.raw_files import file_copies, salvage_readings
+from roadflow.operators.readings import ACCEPTED
+from roadflow.schemas import READING
 from roadflow.session import materialize
-from roadflow.sources.files import partition_value, read_lines
+from roadflow.sources.files import (
+    COMPACTED,
+    FILE_BYTES,
+    deal_to_writers,
+    is_compacted,
+    keeping_leading_marks,
+    path_below,
+    read_lines,
+)
+from roadflow.sources.folders import Handover, Location
 from roadflow.sources.tables import Table
+from roadflow.streaming.landing import land_records, landing_hour, raw_zone
+from roadflow.streaming.runner import StreamOptions
 
-FILE_BYTES = 128 << 20
+log = logging.getLogger(__name__)
+
+# A level of a folder name that is empty or begins with a dot or an underscore would leave the target or be hidden from
+# readers. It gets a tilde in front, as does one that could be taken for the result.
+_UNSAFE_LEVEL = r"(?=~*(?:[._/]|$))"
+
+
+def _write_compacted(
+    lines: DataFrame, sizes: Mapping[str, int], file_bytes: int, salt: Column, order: Sequence[str], staged: Location
+) -> None:
+    """Write the lines of each ``folder`` below ``staged``. Spark names folders its own way, so the files are moved."""
+    dealt = deal_to_writers(lines, sizes, file_bytes, salt).withColumn("digest", F.sha2("folder", 256))
+    written = staged.beside("written")
+    ordered = keeping_leading_marks(dealt, ["digest"], order).select("digest", "line")
+    ordered.write.partitionBy("digest").text(str(written))
+    for folder in sizes:
+        for file in (written / f"digest={sha256(folder.encode()).hexdigest()}").entries():
+            name = file.name.removeprefix("part-").replace(".txt", ".json")
+            file.move_to(staged / f"{_safe_path(folder)}/{COMPACTED}{name}")
+
+
+def _safe_path(folder: str) -> str:
+    return folder and re.sub(f"(?:^|(?<=/)){_UNSAFE_LEVEL}", "~", folder)
 
 
 def compact_raw_files(lines: DataFrame, target: str, copies_table: str, file_bytes: int = FILE_BYTES) -> None:
-    """Rewrite numbered lines as files of about ``file_bytes`` below ``target``, one subfolder for each ``folder``.
+    """Rewrite numbered lines as files of about ``file_bytes`` below ``target``, in the folders that their names give.
 
     A file's lines stay together and in order. Files that repeat another of their folder are left out, and listed
-    in ``copies_table``. The source is never touched, and a rerun replaces each folder that it writes.
+    in ``copies_table``. The source is never touched, and a rerun replaces the compacted files of each of its folders.
     """
+    spark = lines.sparkSession
     files = materialize(file_copies(lines))
-    Table(lines.sparkSession, copies_table).replace(files.where("file_name != same_as").select("file_name", "same_as"))
-    kept = lines.join(files.where("file_name = same_as"), "file_name")
-    size = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0] or 1
-    spread = kept.repartitionByRange(ceil(size / file_bytes), "folder", "file_name")
-    ordered = spread.sortWithinPartitions("folder", "file_name", "line_no").select("folder", "line")
-    ordered.write.partitionBy("folder").options(partitionOverwriteMode="dynamic").mode("overwrite").text(target)
+    Table(spark, copies_table).replace(files.where("file_name != same_as").select("file_name", "same_as"))
+    before = F.sum("bytes").over(Window.partitionBy("folder").orderBy("file_name")) - F.col("bytes")
+    kept = files.where("file_name = same_as").withColumn("lot", F.floor(before / file_bytes))
+    handover = Handover(Location(spark, target), "compaction")
+    handover.target.make()
+    handover.resume()
+    if sizes := dict(kept.groupBy("folder").agg(F.sum("bytes")).collect()):
+        paths = map(_safe_path, sizes)
+        earlier = [f"{path}/{name}" for path in paths for name in (handover.target / path).sizes(f"{COMPACTED}*")]
+        placed = lines.join(kept.select("file_name", "folder", "lot"), "file_name")
+        write = partial(_write_compacted, placed, sizes, file_bytes, F.col("lot"), ["file_name", "line_no"])
+        handover.deliver(write, earlier)
 
 
 def read_compacted(spark: SparkSession, target: str) -> DataFrame:
     """The ``folder`` and ``line`` of everything that ``compact_raw_files`` wrote."""
-    return read_lines(spark, target).select(partition_value("file_name", "folder").alias("folder"), "line")
+    path = F.regexp_extract(path_below(spark, target, "file_name"), r"(?s)\A(.*)/", 1)
+    folder = F.regexp_replace(path, f"(?:^|(?<=/))~{_UNSAFE_LEVEL}", "")
+    return read_lines(spark, target).select(folder.alias("folder"), "line")
+
+
+def roll_over(spark: SparkSession, raw_folder: str, file_bytes: int = FILE_BYTES, open_hours: int = 1) -> None:
+    """Put files of about ``file_bytes`` in place of the landed ones, in all hours but the latest ``open_hours``.
+
+    Only the files seen at the start are replaced, so landing may go on meanwhile. Compacted files are never rewritten:
+    what lands in their hour later gets one of its own. Each day is a step that a rerun finishes or does anew. A load
+    that runs during the moment in which a day's files change places can miss lines, but never sees one twice.
+    """
+    if open_hours < 1:
+        raise ValueError("the latest hour is not finished, and must stay open")
+    handover = Handover(zone := raw_zone(spark, raw_folder), "rollover")
+    handover.resume()
+    landed = zone.sizes("arrival_date=*/arrival_hour=*/intact=*/part-*")
+    finished = set(sorted({path.rsplit("/", 2)[0] for path in landed})[:-open_hours])
+    due = sorted(path for path in landed if path.rsplit("/", 2)[0] in finished)
+    for day, files in groupby(due, lambda path: path.partition("/")[0]):
+        paths, sizes = list(files), Counter()
+        for path in paths:
+            sizes[path.rpartition("/")[0]] += landed[path]
+        folder = F.regexp_extract("_metadata.file_path", "([^/]*/[^/]*/[^/]*)/[^/]*$", 1).alias("folder")
+        lines = spark.read.text([str(zone / path) for path in paths], recursiveFileLookup=True)
+        lines = lines.select(folder, F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+        handover.deliver(partial(_write_compacted, lines, sizes, file_bytes, F.col("place"), ["place"]), paths)
+        log.info("rolled over %d files of %s in %s", len(paths), day, raw_folder)
+
+
+def land_and_roll_over(
+    records: DataFrame, raw_folder: str, options: StreamOptions, file_bytes: int = FILE_BYTES, open_hours: int = 1
+) -> StreamingQuery:
+    """Land the stream, and ``roll_over`` each hour as soon as records have arrived in ``open_hours`` later ones."""
+    latest = ""
+
+    def after_batch(hours: set[str]) -> None:
+        nonlocal latest
+        if hours - {latest}:
+            roll_over(records.sparkSession, raw_folder, file_bytes, open_hours)
+            latest = max(latest, *hours)
+
+    return land_records(records, raw_folder, options, file_bytes, after_batch)
+
+
+def load_raw_zone(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """A row for each landed line: its ``arrival_hour``, if it is ``compacted``, and its reading if ``accepted``."""
+    accepted = F.col("verdict") == ACCEPTED
+    return decode_lines(read_lines(spark, raw_folder)).select(
+        landing_hour("file_name").alias("arrival_hour"),
+        is_compacted("file_name").alias("compacted"),
+        accepted.alias("accepted"),
+        *[F.when(accepted, F.col("event_time" if name == "timestamp" else name)).alias(name) for name in READING.names],
+    )
 
 
 def salvage_raw_files(lines: DataFrame, salvaged_table: str) -> DataFrame:

@@ -6,6 +6,8 @@ Both take the files as rows of ``file_name``, ``line_no`` and ``line``.
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -23,16 +25,17 @@ def _in_file() -> WindowSpec:
 
 
 def file_copies(lines: DataFrame) -> DataFrame:
-    """Each ``file_name`` with its ``folder`` and ``same_as``: the first file there with the same lines in order.
+    """Each ``file_name`` with its ``folder``, ``bytes`` and ``same_as``: the first file there with the same lines.
 
     Files are compared by a 128-bit digest of their numbered lines, so no file is ever held in one piece.
     """
     placed = lines.select("file_name", F.row_number().over(_in_file()).alias("place"), "line")
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "place", "line")) for seed in (1, 2)]
-    files = placed.groupBy("file_name").agg(F.struct(F.count("*"), *halves).alias("digest"))
+    size = (F.coalesce(F.sum(F.octet_length("line")), F.lit(0)) + F.count("*")).alias("bytes")
+    files = placed.groupBy("file_name").agg(F.struct(F.count("*"), *halves).alias("digest"), size)
     files = files.withColumn("folder", F.regexp_extract("file_name", r"(?s)\A(.*)/", 1))
     firsts = files.groupBy("folder", "digest").agg(F.min("file_name").alias("same_as"))
-    return files.join(firsts, ["folder", "digest"]).select("file_name", "folder", "same_as")
+    return files.join(firsts, ["folder", "digest"]).select("file_name", "folder", "bytes", "same_as")
 
 
 def _suspect_stretches(lines: DataFrame) -> DataFrame:
@@ -66,18 +69,31 @@ def salvage_readings(lines: DataFrame) -> DataFrame:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    def object_length(decoder: json.JSONDecoder, text: str, start: int) -> int:
+        # A decoder that fails counts all lines before the fault, so it is shown little more than it needs.
+        shown = 1024
+        while True:
+            try:
+                return decoder.raw_decode(text[start : start + shown])[1]
+            except json.JSONDecodeError as fault:
+                cut_short = fault.pos > shown - 16 or fault.msg.startswith("Unterminated string")
+                if not cut_short or start + shown >= len(text):
+                    return 0
+            except (ValueError, RecursionError):
+                return 0
+            shown *= 4
+
     def misplaced_objects(text: str) -> list[tuple[int, int, str]]:
         decoder, found, start = json.JSONDecoder(parse_constant=refuse, parse_int=str), [], text.find("{")
+        lines = text.split("\n")
+        line_starts = list(accumulate((len(line) + 1 for line in lines), initial=0))
+        contents = [line.strip(json_space) for line in lines]
         while start >= 0:
-            try:
-                end = decoder.raw_decode(text, start)[1]
-            except (ValueError, RecursionError):
-                end = start + 1
-            else:
-                line_start = text.rfind("\n", 0, start) + 1
-                if text[line_start:].partition("\n")[0].strip(json_space) != text[start:end]:
-                    found.append((text.count("\n", 0, start), start - line_start + 1, text[start:end]))
-            start = text.find("{", end)
+            if length := object_length(decoder, text, start):
+                index, whole = bisect_right(line_starts, start) - 1, text[start : start + length]
+                if contents[index] != whole:
+                    found.append((index, start - line_starts[index] + 1, whole))
+            start = text.find("{", start + max(length, 1))
         return found
 
     @F.arrow_udf("array<struct<index: int, start_at: long, object: string>>")

@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.jobs import raw_zone
 from roadflow.jobs.kpi_table import read_kpis
 from roadflow.models.hour_ahead import CongestionModel
 from roadflow.operators.feed import line_readings, record_readings
@@ -36,6 +37,13 @@ def stream_land_raw(spark: SparkSession, data_folder: str) -> DataFrame:
     return landing.read_landed(spark, work.folder("raw"))
 
 
+def raw_zone_rollover(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Land the records, put compacted files in place of each finished hour's, and load the raw zone."""
+    data, work, options = _prepare(spark, data_folder)
+    wait_for(raw_zone.land_and_roll_over(data.stream("stream_records"), work.folder("raw"), options))
+    return raw_zone.load_raw_zone(spark, work.folder("raw"))
+
+
 def stream_deduplicate(spark: SparkSession, data_folder: str) -> DataFrame:
     """The records that are no producer retries."""
     data, work, options = _prepare(spark, data_folder)

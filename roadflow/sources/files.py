@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from math import ceil
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.feed import line_readings
 from roadflow.operators.register import latest_entries, parse_camera_sheets
 from roadflow.schemas import READING
+from roadflow.session import materialize
+from roadflow.sources.folders import Location
 from roadflow.sources.records import file_stream_options
 
+FILE_BYTES = 128 << 20
+# How the names of compacted raw files begin. Those that Spark has just written begin with "part-".
+COMPACTED = "compacted-"
+BYTE_ORDER_MARK = "\ufeff"
+
 _LINE_END = "\r\n|\n|\r"
 
 
@@ -33,6 +45,11 @@ def own_file_name(file_name: str) -> Column:
     return F.when(original != "", original).otherwise(_unescaped(F.col(file_name)))
 
 
+def path_below(spark: SparkSession, folder: str, file_name: str) -> Column:
+    """The path of a file from ``folder``."""
+    return F.regexp_replace(_unescaped(F.col(file_name)), rf"(?s)\A.*?\Q{Location(spark, folder).path}/\E", "")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line`` for every line below ``folder``. Large files are split among tasks."""
     return _as_lines(spark.read.text(folder, recursiveFileLookup=True))
@@ -41,9 +58,17 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def watch_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The same as a stream, which takes each file once, whenever it appears and however old it is."""
+    """The same as a stream, which takes each file once, whenever it appears and however old it is.
+
+    Compacted files are skipped, since their lines have appeared before. So it must keep ahead of any rollover.
+    """
     reader = spark.readStream.options(recursiveFileLookup=True, **file_stream_options(files_per_batch, batch_bytes))
-    return _as_lines(reader.text(folder))
+    return _as_lines(reader.text(folder)).where(~is_compacted("file_name"))
+
+
+def is_compacted(file_name: str) -> Column:
+    """Whether the path in a column is that of a file which took the place of landed ones."""
+    return F.col(file_name).rlike(f"/intact=[^/]*/{COMPACTED}[^/]*$")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,11 +80,41 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the files below ``folder``, which are named by their path from there."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    root = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toUri().getPath()
-    relative = F.regexp_replace(own_file_name("file_name"), rf"(?s)\A.*?\Q{root}/\E", "")
-    return read_numbered_lines(spark, folder).withColumn("file_name", relative)
+    """The numbered lines of the files below ``folder``, which are named by their path from there.
+
+    Files of any size are read in splits, once. A split's lines are numbered on from those of the splits before it.
+    """
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    lines = materialize(text.select("value", *place).toDF("line", "path", "split", "place"))
+    splits = lines.groupBy("path", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    shift = F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("last_place")
+    relative = F.coalesce(F.nullif(partition_value("path", "file_name"), F.lit("")), path_below(spark, folder, "path"))
+    numbered = lines.join(splits.withColumns({"shift": shift, "file_name": relative}), ["path", "split"])
+    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
+def deal_to_writers(lines: DataFrame, sizes: Mapping[str, int], file_bytes: int, salt: Column) -> DataFrame:
+    """Give the rows of each ``folder`` to as many ``writer`` tasks as its bytes in ``sizes`` need.
+
+    Rows with equal ``salt`` stay together. Small folders share tasks, so there are no more than the bytes call for.
+    """
+    spark, counts = lines.sparkSession, [max(ceil(size / file_bytes), 1) for size in sizes.values()]
+    shares = pa.table([list(sizes), counts, list(accumulate(counts))], names=["folder", "writers", "beyond"])
+    writer = (F.col("beyond") - 1 - F.pmod(salt, "writers")).cast("int")
+    dealt = lines.join(spark.createDataFrame(shares), "folder").select(*lines.columns, writer.alias("writer"))
+    tasks = max(2 * ceil(sum(sizes.values()) / file_bytes), spark.sparkContext.defaultParallelism)
+    return dealt.repartitionById(min(sum(counts), tasks), "writer")
+
+
+def keeping_leading_marks(dealt: DataFrame, file: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort each writer's lines by ``file`` and ``order``, and double a byte-order mark that would open a file.
+
+    Readers take such a mark for the file's own and drop it, which would change the line.
+    """
+    opens_file = F.row_number().over(Window.partitionBy("writer", *file).orderBy(*order)) == 1
+    marked = F.when(opens_file & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    return dealt.withColumn("line", F.concat_ws("", marked, "line")).sortWithinPartitions(*file, *order)
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:

@@ -1,88 +1,141 @@
 """Starting the live KPIs on a waiting backlog, in batches of an exact size that each save and log their progress.
 
-A source can bound a micro-batch only roughly, by files or by offsets per shard. So whatever it hands over is numbered
-in the order of arrival, queued in a table, and worked off from there.
+A source hands over its backlog in an order of its own, by files or by shards. So the records are first decoded, once,
+and their few measures appended to a queue below the checkpoint. The bounds of the batches are then found from arrival
+times and ids alone and stored, and each batch reads just its range of the queue.
 """
 
 from __future__ import annotations
 
 import json
-from math import ceil
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.levels import is_flagged
-from roadflow.operators.feed import is_early, is_late, record_readings
-from roadflow.operators.joins import join_on_key
-from roadflow.operators.kpis import add_up, kpis_from_totals, window_totals
+from roadflow.functions.times import KPI_WINDOW, micros
+from roadflow.operators.feed import CLOCK_TOLERANCE, decode_keyed_records, is_early, is_late
+from roadflow.operators.kpis import (
+    TOTALS,
+    flag_critical,
+    kpis_from_totals,
+    mean_congestion,
+    summed_totals,
+    window_totals,
+)
 from roadflow.operators.series import with_position
 from roadflow.schemas import ZONE_WINDOW
-from roadflow.session import materialize
-from roadflow.sources.tables import Layout, Table
-from roadflow.streaming.runner import StreamOptions, for_each_batch, query_id
+from roadflow.session import cached, materialize
+from roadflow.sources.records import watch_parquet
+from roadflow.sources.tables import Layout, Table, one_row
+from roadflow.streaming.runner import StreamOptions, compact_when_due, for_each_batch, query_id, start, wait_for
 
 _COUNTS = ("batch_no", "records", "used_readings", "waiting", "touched_windows", "total_windows", "critical_windows")
-_QUEUE = Layout(partitions={"step": "step"})
+_BY_BATCH = Layout(("batch_no",))
 
 
-def _totals(records: DataFrame) -> DataFrame:
-    return window_totals(record_readings(records).where(~is_early() & ~is_late()))
+def _queue_entries(records: DataFrame) -> DataFrame:
+    """Each record's place in the order of arrival, the ``intake`` that queued it, and its ``reading`` if it counts."""
+    reading = F.struct("zone", "event_time", "vehicle_count", "avg_speed", "congestion_index")
+    return decode_keyed_records(records).select(
+        F.unix_micros(F.current_timestamp()).alias("intake"),
+        F.unix_micros("arrival_time").alias("arrival"),
+        "record_id",
+        F.when(~is_early() & ~is_late(), reading).alias("reading"),
+    )
+
+
+def _plan(entries: DataFrame, batch_records: int, done: int) -> DataFrame:
+    """The batches that follow on from number ``done``, each with its ``first`` and ``last`` record."""
+    place = F.struct("arrival", "record_id")
+    numbered = with_position(entries, ["arrival", "record_id"], "position")
+    return numbered.groupBy(F.expr(f"{done + 1} + position div {batch_records}").alias("batch_no")).agg(
+        F.count("*").alias("records"),
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
+        F.collect_set("intake").alias("intakes"),
+    )
 
 
-def _add_to(kpis: Table, records: DataFrame) -> tuple[DataFrame, Row]:
-    """The rows of the KPI table that ``records`` change, and by how much that changes its counts."""
-    added = materialize(_totals(records))
-    stored = join_on_key(kpis.read_partitions_of(added), added.select(*ZONE_WINDOW), ZONE_WINDOW, "left_semi")
-    stored = materialize(stored)
-    changed = materialize(kpis_from_totals(add_up(stored.select(*added.columns).unionAll(added)), keep_totals=True))
-    signed = changed.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
-    growth = signed.agg(
-        F.sum(F.col("sign") * F.col("readings")).alias("readings"),
-        F.count_if(F.col("sign") > 0).alias("touched"),
-        F.sum("sign").alias("windows"),
-        F.sum(F.when(is_flagged(), F.col("sign"))).alias("critical"),
+def _taken_by(batch: Row) -> Column:
+    """Whether a queue entry belongs to a planned batch. Its plain comparisons skip the other files and row groups."""
+    arrival, record_id = F.col("arrival"), F.col("record_id")
+    return (
+        F.col("intake").isin(batch.intakes)
+        & arrival.between(batch.first.arrival, batch.last.arrival)
+        & ((arrival > batch.first.arrival) | (record_id >= batch.first.record_id))
+        & ((arrival < batch.last.arrival) | (record_id <= batch.last.record_id))
     )
-    return changed, growth.fillna(0).first()
+
+
+def _totals(entries: DataFrame) -> DataFrame:
+    return window_totals(entries.where("reading IS NOT NULL").select("reading.*"))
+
+
+def _add_to(kpis: Table, queue: DataFrame, batch: Row) -> tuple[DataFrame, Row]:
+    """The rows of the KPI table that a batch changes, and by how much that changes its counts."""
+    reach = micros(CLOCK_TOLERANCE + KPI_WINDOW)
+    bounds = (F.timestamp_micros(F.lit(at)) for at in (batch.first.arrival - reach, batch.last.arrival + reach))
+    with cached(_totals(queue.where(_taken_by(batch)))) as added:
+        stored = kpis.read_partitions_of(added).where(F.col("window_start").between(*bounds))
+        both = added.select(*ZONE_WINDOW, *TOTALS, F.col("readings").alias("used")).unionByName(
+            stored.select(*ZONE_WINDOW, *TOTALS, is_flagged().alias("was_critical")), allowMissingColumns=True
+        )
+        sides = (F.max(name).alias(name) for name in ("used", "was_critical"))
+        changed = materialize(both.groupBy(*ZONE_WINDOW).agg(*summed_totals(), *sides).where("used > 0"))
+    growth = flag_critical(changed.withColumn("rolling_congestion_index", mean_congestion())).agg(
+        F.coalesce(F.sum("used"), F.lit(0)).alias("readings"),
+        F.count("*").alias("touched"),
+        F.count_if(F.col("was_critical").isNull()).alias("windows"),
+        (F.count_if(is_flagged()) - F.count_if("was_critical")).alias("critical"),
+    )
+    return kpis_from_totals(changed, keep_totals=True), growth.first()
 
 
 def work_off_backlog(
     records: DataFrame, kpi_table: str, log_table: str, options: StreamOptions, batch_records: int
 ) -> StreamingQuery:
-    """Merge the stream into a KPI table ``batch_records`` at a time, and add a row to ``log_table`` for each batch.
+    """Merge all waiting records into a KPI table, ``batch_records`` at a time, with a row in ``log_table`` for each.
 
-    Readings dated over four hours from their arrival are not used. The log counts the ``records`` taken, the
-    ``used_readings``, those still ``waiting`` in the queue, the ``touched_windows``, and the table's
-    ``total_windows`` and ``critical_windows``. The table's mark names its last batch, where a restart resumes.
+    Batches follow the order of arrival, however the source cuts its own. Readings dated over four hours from their
+    arrival are not used. The log counts the ``records`` taken, the ``used_readings``, those still ``waiting``, the
+    ``touched_windows``, and the table's ``total_windows`` and ``critical_windows``.
+
+    This returns once the backlog is queued, and the query ends when that is worked off. A later call first finishes
+    the stored plan, from the batch that the table's mark names, and then plans the records that have come since.
     """
-    spark = records.sparkSession
+    if batch_records < 1:
+        raise ValueError("a batch must take at least one record")
+    spark, folder, entries = records.sparkSession, f"{options.checkpoint}/queue", _queue_entries(records)
+    intake = StreamOptions(f"{options.checkpoint}/intake")
+    wait_for(start(entries, lambda writer: writer.format("parquet").options(path=folder), intake))
+    queue = spark.read.schema(entries.schema).parquet(folder)
+
     kpis = Table(spark, kpi_table, options.partitioning("window_start", ZONE_WINDOW))
-    log, queue = Table(spark, log_table, Layout(("batch_no",))), Table(spark, f"{log_table}_queue", _QUEUE)
+    log, plan = Table(spark, log_table, _BY_BATCH), Table(spark, f"{log_table}_plan", _BY_BATCH)
     if not kpis.exists():
-        log.replace(spark.range(0).select(*[F.col("id").alias(name) for name in _COUNTS]))
-        kpis.replace(kpis_from_totals(_totals(spark.createDataFrame([], records.schema)), keep_totals=True))
+        log.replace(one_row(spark, dict.fromkeys(_COUNTS, 0)).limit(0))
+        kpis.replace(kpis_from_totals(_totals(queue.limit(0)), keep_totals=True))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stream = query_id(batch)
-        done = json.loads(kpis.mark() or "null") or {"stream": stream, "at": [-1, 0], "totals": [0, 0, 0]}
-        if done["stream"] != stream:
+    def work_off(waiting: DataFrame, part: int) -> None:
+        stream = query_id(waiting)
+        owner, done, windows, critical = json.loads(kpis.mark() or "null") or (stream, 0, 0, 0)
+        if owner != stream:
             raise RuntimeError(f"{kpis.name} was filled from another checkpoint")
-        numbered = with_position(batch, ["arrival_time", "record_id"], "position")
-        queue.replace(numbered.withColumn("step", F.expr(f"position div {batch_records}")).drop("position"))
-        queued = spark.table(queue.name)
-        waiting, (batch_no, windows, critical) = queued.count(), done["totals"]
-        for step in range(ceil(waiting / batch_records)):
-            taken = min(batch_records, waiting)
-            waiting -= taken
-            if [batch_id, step] <= done["at"]:
-                continue
-            changed, more = _add_to(kpis, queued.where(F.col("step") == step).drop("step"))
-            batch_no, windows, critical = batch_no + 1, windows + more.windows, critical + more.critical
-            counts = zip(_COUNTS, (batch_no, taken, more.readings, waiting, more.touched, windows, critical))
+        if plan.mark() != f"{stream}/{part}":
+            plan.upsert(_plan(waiting, batch_records, done), mark=f"{stream}/{part}")
+        batches = sorted(plan.read().where(F.col("batch_no") > done).collect())
+        left = sum(batch.records for batch in batches)
+        for batch in batches:
+            changed, more = _add_to(kpis, queue, batch)
+            left, windows, critical = left - batch.records, windows + more.windows, critical + more.critical
+            counts = batch.batch_no, batch.records, more.readings, left, more.touched, windows, critical
             # The log goes first: a batch that is cut short after it writes the same row again.
-            log.upsert(spark.range(0, 1, 1, 1).select(*[F.lit(n).cast("long").alias(name) for name, n in counts]))
-            mark = {"stream": stream, "at": [batch_id, step], "totals": [batch_no, windows, critical]}
-            kpis.upsert(changed, mark=json.dumps(mark))
+            log.upsert(one_row(spark, dict(zip(_COUNTS, counts))))
+            kpis.upsert(changed, mark=json.dumps([stream, batch.batch_no, windows, critical]))
+            for table in (log, kpis):
+                compact_when_due(table, options)
 
-    return for_each_batch(records, handle, options)
+    unplanned = watch_parquet(spark, folder, entries.schema).drop("reading")
+    return for_each_batch(unplanned, work_off, StreamOptions(f"{options.checkpoint}/work"))

@@ -1,13 +1,14 @@
 """Starting streams, and getting their micro-batches into tables exactly once.
 
 State is kept in one of two places. Where time is trustworthy, because it is the broker's or has
-been checked against it, Spark's state store holds the open windows and a watermark clears them.
+been checked against it, Spark's RocksDB store holds the open windows and a watermark clears them.
 Where every reading must count however late or early it is, a watermark will not do: one camera
 set to 2036 would close every window. Then the target table itself holds running totals.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -22,6 +23,17 @@ from roadflow.operators.kpis import add_up
 from roadflow.session import cached
 from roadflow.sources.tables import Layout, Table, by_day
 
+log = logging.getLogger(__name__)
+
+# Unless the session says otherwise, state lies outside the heap in bounded memory, and a batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -31,22 +43,40 @@ class StreamOptions:
     until it is stopped and buffers that long between batches; without one it catches up and ends.
     ``shard_lag`` is how far one shard may be read behind another, in arrival time. A batch looks up
     stored totals in the partitions that it touches, so large feeds should use ``by_hour`` as their ``partitioning``.
+
+    A running stream is the only writer of its table, so it also maintains it: after ``compact_every`` upserts it
+    rewrites the partitions that they touched, and keeps ``keep_versions`` such steps to roll back through.
     """
 
     checkpoint: str
     interval: timedelta | None = None
     shard_lag: timedelta = HOUR
     partitioning: Callable[[str, Sequence[str]], Layout] = by_day
+    compact_every: int = 50
+    keep_versions: int = 3
 
     def for_output(self, name: str) -> StreamOptions:
         """The options for one of several queries of a job, each of which needs its own checkpoint."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
-def start(writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
-    """Start a query with its checkpoint and trigger."""
+def start(
+    rows: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], options: StreamOptions
+) -> StreamingQuery:
+    """Start writing ``rows`` with their checkpoint, trigger and state store; ``sink`` says where to."""
+    for key, value in STATE_SETTINGS.items():
+        if rows.sparkSession.conf.get(key, None) is None:
+            rows.sparkSession.conf.set(key, value)
     trigger = {"processingTime": interval_text(options.interval)} if options.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
+    return sink(rows.writeStream).option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
+
+
+def compact_when_due(table: Table, options: StreamOptions) -> None:
+    """Maintain a stream's table between two batches. Partitions without upserts are neither read nor counted."""
+    if table.unfolded_upserts() >= options.compact_every:
+        table.compact()
+        for folder in table.expire(options.keep_versions):
+            log.info("%s is no longer in use", folder)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -86,14 +116,19 @@ def for_each_batch(
         finally:
             spark.catalog.dropGlobalTempView(view)
 
-    return start(rows.writeStream.outputMode(mode).foreachBatch(run), options)
+    return start(rows, lambda writer: writer.outputMode(mode).foreachBatch(run), options)
 
 
 def upsert_into(
     table: Table, changes: DataFrame, options: StreamOptions, finish: Callable[[DataFrame], DataFrame] | None = None
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate. Changed rows replace stored ones, so a replay is harmless."""
-    return for_each_batch(changes, lambda batch, _: table.upsert(finish(batch) if finish else batch), options, "update")
+
+    def store(batch: DataFrame, _: int) -> None:
+        table.upsert(finish(batch) if finish else batch)
+        compact_when_due(table, options)
+
+    return for_each_batch(changes, store, options, "update")
 
 
 def query_id(batch: DataFrame) -> str:
@@ -118,6 +153,7 @@ def once_per_batch(
         if not follows_on:
             raise RuntimeError(f"batch {mark} does not follow {stored_mark}, the last one in {table.name}")
         merge(batch, mark)
+        compact_when_due(table, options)
 
     return for_each_batch(rows, handle, options)
 

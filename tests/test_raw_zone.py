@@ -1,5 +1,6 @@
 """Compacting raw files and salvaging their readings. The damaged lines here are made up."""
 
+import time
 from pathlib import Path
 
 from roadflow.functions.times import MINUTE
@@ -51,5 +52,37 @@ def test_only_whole_copies_in_one_folder_are_dropped_and_a_rerun_leaves_one_copy
     for _ in range(2):
         raw_zone.compact_raw_files(read_raw_files(spark, str(tmp_path)), target, work.table("copies"))
     assert_rows(spark.table(work.table("copies")), [("09/c", "09/b")])
-    assert [path.read_text() for path in Path(target, "folder=09").glob("part-*")] == ["x\n\ny\ny\n\nx\ny\n\nx\nx\n"]
+    assert [path.read_text() for path in Path(target, "09").glob("*.json")] == ["x\n\ny\ny\n\nx\ny\n\nx\nx\n"]
     assert_rows(raw_zone.read_compacted(spark, target).groupBy("folder").count(), [("09", 10), ("10", 3), ("", 1)])
+
+
+def test_folders_keep_their_names_and_lines_their_marks_and_no_name_leads_outside(spark, work):
+    folders = ["2025/03/17/09", "2025/03", "a b%2F+é=[1]", "../up", "/root", "_x/.y//", "~_x", "~"]
+    rows = [(f"{folder}/f.json", number, f"\ufeff{number}") for folder in folders for number in (1, 2)]
+    raw_zone.compact_raw_files(frame(spark, FILE_LINE, rows), target := work.folder("zone"), work.table("copies"))
+    assert_rows(raw_zone.read_compacted(spark, target), [(name[:-7], line) for name, _, line in rows])
+    assert all(len(list(Path(target, folder).glob("*.json"))) == 1 for folder in folders[:3])
+
+
+def test_large_files_are_read_in_splits_and_compacted_to_the_size_asked_for(spark, work, tmp_path, settings):
+    texts = [[f"{name} {number:04}" for number in range(500)] for name in "abcd"]
+    for lines in texts:
+        (tmp_path / lines[0][0]).write_text("\n".join(lines))
+    settings("spark.sql.files.maxPartitionBytes", 1000)
+    lines = read_raw_files(spark, str(tmp_path))
+    assert_rows(lines, [(line[0], number, line) for text in texts for number, line in enumerate(text, 1)])
+    raw_zone.compact_raw_files(lines, work.folder("zone"), work.table("copies"), file_bytes=7000)
+    written = sorted(path.read_text().splitlines() for path in Path(work.folder("zone")).glob("*.json"))
+    assert written == [texts[0] + texts[1], texts[2] + texts[3]]
+
+
+def test_salvage_takes_time_in_proportion_to_the_glued_and_cut_records(spark):
+    def seconds(count):
+        long = record(1).replace("{", '{"note": "' + "x" * 5000 + '", ', 1)
+        lines = frame(spark, FILE_LINE, [("a", 1, (record(0) + record(0)[:40]) * count + "\t" + long)])
+        started = time.perf_counter()
+        assert salvage_readings(lines).count() == count + 1
+        return time.perf_counter() - started
+
+    few = seconds(2_000)
+    assert seconds(60_000) < 30 * few

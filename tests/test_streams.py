@@ -14,50 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import DAY, HOUR, MINUTE
-from roadflow.jobs.kpi_table import read_kpis
+from roadflow.jobs.kpi_table import BY_WINDOW_DAY, read_kpis
 from roadflow.operators.feed import line_readings, record_readings
 from roadflow.operators.readings import timed
 from roadflow.plans import sql
-from roadflow.schemas import READING, STREAM_RECORD
+from roadflow.schemas import READING
 from roadflow.sources.dataset import TABLES, Dataset, Workspace
 from roadflow.sources.exports import read_alerts
 from roadflow.sources.files import read_json_readings, watch_lines
-from roadflow.sources.records import watch_parquet, watch_records
+from roadflow.sources.records import watch_records
 from roadflow.sources.tables import Table, by_day, by_hour
 from roadflow.streaming import backlog, jams, kpis, landing, monitoring
 from roadflow.streaming.runner import StreamOptions, wait_for
 from tests.compare import assert_rows, run_in_duckdb
-from tests.datasets import NOON, as_arrow, kpi, payload, reading
-
-
-class Feed:
-    """A folder that a stream watches, one file per batch."""
-
-    def __init__(self, work: Workspace, schema=STREAM_RECORD):
-        self.work, self.schema = work, schema
-        self.folder = Path(work.folder("feed"))
-        self.folder.mkdir(parents=True)
-        self.options = StreamOptions(work.folder("checkpoint"))
-
-    def add(self, rows) -> None:
-        number = len(list(self.folder.iterdir()))
-        path = self.folder / f"{number}.parquet"
-        pq.write_table(as_arrow(self.schema, rows) if isinstance(rows, list) else rows, path)
-        os.utime(path, (1e9 + number, 1e9 + number))
-
-    def stream(self) -> DataFrame:
-        return watch_parquet(self.work.spark, str(self.folder), self.schema, files_per_batch=1)
-
-    def forget_last_commit(self) -> None:
-        """Leave the checkpoints as if the job had died between writing its last batch and noting that."""
-        for commits in Path(self.options.checkpoint).rglob("commits"):
-            last = max(int(path.name) for path in commits.glob("[0-9]*"))
-            for path in (commits / str(last), commits / f".{last}.crc"):
-                path.unlink(missing_ok=True)
-
-
-def records(*rows) -> list[tuple]:
-    return [(random.getrandbits(60), "shard", row[0], arrival, payload(row)) for arrival, row in rows]
+from tests.datasets import NOON, kpi, kpi_frame, payload, reading
+from tests.feeds import Feed, records
 
 
 @dataclass(frozen=True)
@@ -142,8 +113,10 @@ def test_landing_is_exactly_once_across_a_replay(spark, work, awkward):
         wait_for(landing.land_records(feed.stream(), work.folder("raw"), feed.options))
         feed.forget_last_commit()
     # What a task leaves behind when its executor is lost.
-    hour_folder = next(Path(work.folder("raw")).glob("*/*/intact=true"))
+    hour_folder = Path(work.folder("_raw.work/landing/staging/lost/files/arrival_date=2025-03-17/arrival_hour=12"))
+    hour_folder.mkdir(parents=True)
     (hour_folder / "part-stray.txt").write_bytes(payload(reading(NOON)))
+    wait_for(landing.land_records(feed.stream(), work.folder("raw"), feed.options))
 
     expected = run_in_duckdb(awkward, sql.statement("stream_land_raw"))
     assert_rows(landing.read_landed(spark, work.folder("raw")), expected)
@@ -249,11 +222,11 @@ def test_a_backlog_is_landed_in_several_batches_and_few_files(spark, work):
     for part in range(3):
         feed.add(records(*[(NOON + n % 2 * HOUR, reading(NOON + (50 * part + n) * MINUTE)) for n in range(50)]))
     backlog = watch_records(spark, str(feed.folder), batch_bytes=1)
-    wait_for(query := landing.land_records(backlog, work.folder("raw"), feed.options, files_per_hour=2))
+    wait_for(query := landing.land_records(backlog, work.folder("raw"), feed.options))
     landed = spark.read.text(work.folder("raw"))
     assert [progress.numInputRows for progress in query.recentProgress] == [50, 50, 50]
     assert landed.select("value").distinct().count() == landed.count() == 150
-    assert len(landed.inputFiles()) <= 3 * 2 * 2
+    assert len(landed.inputFiles()) == 3 * 2
 
 
 def test_a_backlog_is_worked_off_in_exact_batches_across_a_stop(spark, work, monkeypatch):
@@ -276,3 +249,41 @@ def test_a_backlog_is_worked_off_in_exact_batches_across_a_stop(spark, work, mon
     run()
     assert_rows(spark.table(work.table("log")), [(1, 2, 2, 3, 2, 2, 2), (2, 2, 1, 1, 1, 2, 1), (3, 1, 0, 0, 0, 2, 1)])
     assert_rows(read_kpis(spark, work.table("kpis")), [kpi(NOON, 0.7, vehicles=20), kpi(NOON, 0.9, None)])
+
+
+def test_the_log_of_a_backlog_does_not_depend_on_how_its_source_is_cut(spark, work):
+    feed, sent = Feed(work), records(*[(NOON + n // 2 * MINUTE, reading(NOON + n * 5 * MINUTE)) for n in range(7)])
+
+    def log_after(*files):
+        for rows in files:
+            feed.add(rows)
+        wait_for(backlog.work_off_backlog(feed.stream(), work.table("kpis"), work.table("log"), feed.options, 3))
+        feed.forget_last_commit()
+        return spark.table(work.table("log")).select("batch_no", "records", "used_readings", "waiting", "total_windows")
+
+    expected = [(1, 3, 3, 4, 3), (2, 3, 3, 1, 6), (3, 1, 1, 0, 7)]
+    assert_rows(log_after(sent[5:], sent[:1], sent[1:5]), expected)
+    queued = sorted(Path(feed.options.checkpoint, "queue").glob("*.parquet"))
+    assert_rows(log_after(), expected)
+    assert sorted(Path(feed.options.checkpoint, "queue").glob("*.parquet")) == queued
+    # A shard that lagged hands over a record from before those that are done.
+    assert_rows(log_after(records((NOON, reading(NOON)))), [*expected, (4, 1, 1, 0, 7)])
+
+
+def test_live_kpis_keep_only_windows_in_state_and_rewrite_only_the_days_they_touch(spark, work):
+    feed, history = Feed(work), [kpi(NOON - days * DAY) for days in (2, 3)]
+    table = Table(spark, work.table("kpis"), BY_WINDOW_DAY)
+    table.replace(kpi_frame(spark, history))
+    untouched = set(table.read().inputFiles())
+    for batch in range(4):
+        feed.add(records((NOON, reading(NOON)), *[(NOON, reading(f"no time {batch} {n}")) for n in range(50)]))
+    options = StreamOptions(work.folder("checkpoint"), compact_every=2)
+    wait_for(query := kpis.keep_zone_kpis(feed.stream(), table.name, work.folder("aside"), options))
+
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert {state.numRowsTotal for state in states} == {1}
+    assert all("rocksdbGetCount" in state.customMetrics for state in states)
+    assert spark.read.parquet(work.folder("aside")).count() == 200
+    assert [run.rewrote for run in table.history()] == [["2025-03-17"], ["2025-03-17"], None]
+    assert untouched < set(table.read().inputFiles())
+    assert_rows(table.read(), [*history, kpi(NOON, vehicles=40)])
