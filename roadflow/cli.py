@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow import plans
 from roadflow.functions.levels import ALERT_ABOVE
-from roadflow.jobs import ingest, maintenance, raw_zone, reporting, serving
+from roadflow.jobs import ingest, maintenance, raw_zone, reporting, run_gate, serving
 from roadflow.jobs.chain import ChainSettings, run_chain
 from roadflow.jobs.governance import ReaderGroup, create_governed_views
 from roadflow.jobs.kpi_table import KpiRefresh, backfill_kpis, export_alerts, read_kpis, read_raw_readings, rebuild_kpis
@@ -30,7 +30,8 @@ from roadflow.schemas import STREAM_RECORD
 from roadflow.session import open_session
 from roadflow.sources.database import Database
 from roadflow.sources.exports import write_report
-from roadflow.sources.files import read_numbered_lines, read_raw_files, watch_lines
+from roadflow.sources.files import FILE_BYTES, read_numbered_lines, read_raw_files, watch_lines
+from roadflow.sources.folders import Location
 from roadflow.sources.records import BATCH_BYTES, send_records, watch_records
 from roadflow.sources.tables import Table, read_table
 from roadflow.streaming import backlog, jams, monitoring
@@ -47,10 +48,14 @@ _OPTION_HELP = {
     "checkpoint": "a shared folder that only this stream uses",
     "interval_seconds": "keep running and buffer this long between batches; 0 catches up and ends",
     "batch_megabytes": "how much input one batch takes at most; the rest waits for the next",
-    "files_per_hour": "how many tasks write each hour of a batch",
+    "file_megabytes": "about how large a file gets at most",
+    "roll_over": "also compact each hour in place as soon as it is finished",
+    "open_hours": "how many of the latest hours are left as they landed",
+    "allowed_share": "the share of impossible rows above which a run is held back",
     "policy_file": 'JSON: {"sources": {NAME: TABLE}, "groups": [{"name", "columns": {NAME: [...]}, "all_zones"}]}',
     "lateness_minutes": "how far event time may be from arrival time",
     "jdbc_url": f"the serving database; log in with {' and '.join(_CREDENTIAL_VARIABLES.values())}",
+    "checksum_table": "where to note each day as it was served, so that the next run reads only changed days",
     "connections": "how many tasks may talk to the database at once",
     "output": "a folder to save the result in as CSV; without one, the first rows are shown",
     "start_from": "a raw table to begin both tables anew from",
@@ -95,13 +100,23 @@ def land(
     source: str,
     raw_folder: str,
     checkpoint: str,
-    files_per_hour: int = 4,
+    file_megabytes: int = FILE_BYTES >> 20,
+    roll_over: bool = False,
     interval_seconds: float = 0,
     batch_megabytes: int = BATCH_BYTES >> 20,
 ) -> None:
     """Land the record stream as raw JSON-lines files in hourly folders."""
     records = watch_records(spark, source, batch_megabytes << 20)
-    wait_for(land_records(records, raw_folder, _stream_options(checkpoint, interval_seconds), files_per_hour))
+    job = raw_zone.land_and_roll_over if roll_over else land_records
+    wait_for(job(records, raw_folder, _stream_options(checkpoint, interval_seconds), file_megabytes << 20))
+
+
+@_command
+def roll_over(
+    spark: SparkSession, raw_folder: str, file_megabytes: int = FILE_BYTES >> 20, open_hours: int = 1
+) -> None:
+    """Put compacted files in place of those of the finished hours of a landing folder, while landing goes on."""
+    raw_zone.roll_over(spark, raw_folder, file_megabytes << 20, open_hours)
 
 
 @_command
@@ -134,9 +149,11 @@ def compact_raw(
     raw_folder: str,
     target_folder: str,
     copies_table: str,
-    file_megabytes: int = raw_zone.FILE_BYTES >> 20,
+    file_megabytes: int = FILE_BYTES >> 20,
 ) -> None:
     """Rewrite small raw files as large ones, and list those that were delivered twice."""
+    if f"{Location(spark, target_folder)}/".startswith(f"{Location(spark, raw_folder)}/"):
+        raise ValueError("the target must lie outside the raw folder; roll-over compacts a landing folder in place")
     raw_zone.compact_raw_files(read_raw_files(spark, raw_folder), target_folder, copies_table, file_megabytes << 20)
 
 
@@ -146,6 +163,12 @@ def curate(spark: SparkSession, raw_table: str, curated_table: str, quarantine_t
     ingest.curate_readings(conform(read_table(spark, raw_table)), curated_table, quarantine_table)
 
 
+@_command
+def repair(spark: SparkSession, raw_table: str, camera_table: str, repaired_table: str) -> None:
+    """Store the readings with camera ids and zones respelt, and missing zones filled, from the camera register."""
+    ingest.repair_raw_table(spark, raw_table, camera_table, repaired_table)
+
+
 @_command
 def cameras(
     spark: SparkSession, sheet_folder: str, camera_table: str, quarantine_table: str, merge: bool = False
@@ -194,6 +217,19 @@ def refresh(
         job.catch_up(records)
 
 
+@_command
+def gate(
+    spark: SparkSession,
+    runs_table: str,
+    kpi_table: str,
+    log_table: str,
+    held_table: str,
+    allowed_share: float = run_gate.ALLOWED_SHARE,
+) -> None:
+    """Upsert each new run into the KPI table or hold it back as a whole, and log what it changes."""
+    run_gate.gate_runs(read_table(spark, runs_table), kpi_table, log_table, held_table, allowed_share)
+
+
 @_command
 def publish(spark: SparkSession, kpi_table: str, jdbc_url: str, target_table: str, connections: int = 8) -> None:
     """Replace the serving table with the KPI table."""
@@ -201,9 +237,19 @@ def publish(spark: SparkSession, kpi_table: str, jdbc_url: str, target_table: st
 
 
 @_command
-def sync(spark: SparkSession, kpi_table: str, jdbc_url: str, target_table: str, connections: int = 8) -> None:
+def sync(
+    spark: SparkSession,
+    kpi_table: str,
+    jdbc_url: str,
+    target_table: str,
+    checksum_table: str = "",
+    connections: int = 8,
+) -> None:
     """Apply only the differences between the KPI table and the serving table."""
-    serving.sync_kpis(spark, kpi_table, _database(jdbc_url, connections), target_table)
+    if checksum_table:
+        serving.sync_changed_days(spark, kpi_table, _database(jdbc_url, connections), target_table, checksum_table)
+    else:
+        serving.sync_kpis(spark, kpi_table, _database(jdbc_url, connections), target_table)
 
 
 @_command
@@ -260,10 +306,16 @@ def live_kpis(
 
 @_command
 def catch_up(
-    spark: SparkSession, source: str, kpi_table: str, log_table: str, checkpoint: str, batch_records: int = 10_000_000
+    spark: SparkSession,
+    source: str,
+    kpi_table: str,
+    log_table: str,
+    checkpoint: str,
+    batch_records: int = 10_000_000,
+    batch_megabytes: int = BATCH_BYTES >> 20,
 ) -> None:
     """Work a backlog of records into a KPI table in bounded batches, and log the progress of each."""
-    records, options = watch_records(spark, source), StreamOptions(checkpoint)
+    records, options = watch_records(spark, source, batch_megabytes << 20), StreamOptions(checkpoint)
     wait_for(backlog.work_off_backlog(records, kpi_table, log_table, options, batch_records))
 
 
@@ -366,6 +418,13 @@ def maintain(spark: SparkSession, table: str, keep_versions: int = 3) -> None:
         print(folder)
 
 
+@_command
+def history(spark: SparkSession, table: str) -> None:
+    """Print the time, kind and mark of each run that a table keeps."""
+    for run in Table(spark, table).runs():
+        print(datetime.fromtimestamp(run.number // 10**6, UTC).isoformat(), run.kind, run.mark or "")
+
+
 @_command
 def roll_back(spark: SparkSession, table: str) -> None:
     """Undo the last run that replaced a table or upserted into it."""

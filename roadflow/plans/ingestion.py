@@ -64,6 +64,13 @@ def readings_curate(spark: SparkSession, data_folder: str) -> DataFrame:
     return ingest.curate_readings(raw, work.table("curated"), work.table("quarantine"))
 
 
+def readings_repair(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Store the readings with their camera ids and zones spelt as the register has them, and return the table."""
+    data, work = Dataset(spark, data_folder), Workspace(spark)
+    sources = (data.register(name, work) for name in ("readings", "cameras"))
+    return ingest.repair_raw_table(spark, *sources, work.table("repaired"))
+
+
 def readings_deduplicate(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store one reading per camera and instant, and return the table."""
     table = Table(spark, Workspace(spark).table("unique_readings"), by_day("event_time"))
