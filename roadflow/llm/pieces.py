@@ -281,7 +281,7 @@ def encode_checked(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_
     """``doc_id``, ``token_ids`` and ``n_tokens``, with ``lossless`` true where decoding restores the text.
 
     The ids are those of ``encode``. A single chunk is decoded in the step that encodes it, so that a task needs
-    only one Python worker.
+    only one Python worker. Repeated rows and null ids are kept, and no rows give no rows.
     """
     singles, giants = _by_size(docs, chunk_chars)
 

@@ -115,7 +115,8 @@ def judge_repetition(
     - ``kept``: it did not fail, and no coverage is above its limit.
 
     A null or empty text has zero counts and fails. Every row is judged alone, so repeated rows and null
-    ids need no rule.
+    ids need no rule, and no rows give no rows. A text of any length is measured whole, and needs about thirty times
+    its size in memory.
     """
     return _judged(keyed(docs), "doc_id", max_line_coverage, max_gram_coverage)
 

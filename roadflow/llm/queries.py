@@ -68,9 +68,16 @@ def read_table(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{str(data_folder).rstrip('/')}/{name}.parquet")
 
 
+def piece_model_file(folder: str | None = None) -> Path:
+    """The path of the SentencePiece model, which must exist."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"name the folder that holds {PIECE_MODEL_FILE}, or set the variable TOKENIZER_DIR")
+    return Path(folder, PIECE_MODEL_FILE).resolve(strict=True)
+
+
 def piece_model(spark: SparkSession, folder: str | None = None) -> pieces.PieceModel:
     """The SentencePiece model in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
-    return pieces.share_model(spark, Path(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE).read_bytes())
+    return pieces.share_model(spark, piece_model_file(folder).read_bytes())
 
 
 def _in_fold(folds: int, fold: int) -> Column:

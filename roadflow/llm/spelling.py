@@ -140,8 +140,8 @@ def group_variants(occurrences: DataFrame, min_length: int = 7, min_count: int =
     """Tie each rare spelling among the rows of ``word`` to a far more common one that is one edit away.
 
     The vocabulary is the words of ``min_length`` code points and ``min_count`` rows or more. Each comes back with its
-    count ``n``, and ``n_near``: how many differ from it by one inserted, deleted or replaced code point. Its ``form`` is
-    the most frequent of those, on a tie the first by code point, if its count ``form_n`` is ``ratio`` times as high;
+    count ``n``, and ``n_near``: how many differ from it by one inserted, deleted or replaced code point. Its ``form``
+    is the most frequent of those, on a tie the first by code point, if its count ``form_n`` is ``ratio`` times as high;
     else both are null. Following forms to the last gives the ``root``, which names the group.
 
     Null and empty words and other columns are ignored, a word may be of any length, and no rows give no rows.

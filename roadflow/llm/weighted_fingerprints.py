@@ -1,9 +1,9 @@
 """Fingerprints by consistent weighted sampling (Ioffe, 2010), in Spark SQL functions alone.
 
 For each sample, every term draws ``r`` and ``c`` from Gamma(2, 1) and ``beta`` from the unit interval, as functions of
-the term and the sample's number. Its weight falls on the step ``t = floor(ln(weight) / r + beta)``, and it bids
-``ln(c) - r * (t - beta + 1)``. The sample is the term and step of the lowest bid. Two sets of weights give the same
-sample with a chance equal to their generalised Jaccard similarity: the sum of the lesser weights over that of the greater.
+the term and the sample's number. Its weight falls on the step ``t = floor(ln(weight) / r + beta)``, and it bids ``ln(c)
+- r * (t - beta + 1)``. The sample is the term and step of the lowest bid. Two sets of weights give the same sample with
+a chance equal to their generalised Jaccard similarity: the sum of the lesser weights over that of the greater.
 
 A text's terms are counted within its row, and its lowest bids are found before the shuffle, which moves only those.
 """

@@ -48,6 +48,7 @@ def test_digests(spark, tmp_path):
 def test_every_stage_takes_effect(spark, tmp_path):
     rows = [
         (1, prose(1, 200)),
+        (6, prose(6, 120_000)),
         (2, "again and " * 100),
         (3, prose(1, 200).replace("k", "K")),
         (4, f"{prose(4, 300)} {prose(1, 80)}"),
@@ -56,7 +57,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ]
     folder = write_tables(spark, tmp_path, rows, [(1, prose(50, 20))])
     docs = original = queries.read_table(spark, folder, "documents")
-    odd = [9006, 9007, 9007, None, -5]
+    odd = [6, 9006, 9007, 9007, None, -5]
     survivors = [[1, 3, 4, 5, 9006, *odd], [1, 4, 5, *odd], [1, 4, 5, *odd], [1, 4, *odd]]
     for (name, stage), ids in zip(corpus_pipeline.STAGES, survivors):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
@@ -69,3 +70,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_without_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+
+
+def test_the_pipeline_asks_for_its_tokenizer_before_it_reads_anything(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "nowhere")

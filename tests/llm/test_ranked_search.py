@@ -21,6 +21,8 @@ from roadflow.llm.ranked_search import (
 )
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
+IMPACTS = st.dictionaries(st.integers(0, 30), st.integers(0, 9), min_size=1)
+
 
 def terms(text):
     return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
@@ -53,11 +55,7 @@ def posting_lists(impacts, paired=True):
 
 
 @settings(max_examples=400, deadline=None)
-@given(
-    st.lists(st.tuples(st.dictionaries(st.integers(0, 30), st.integers(0, 9), min_size=1), st.integers(1, 5)), min_size=1),
-    st.integers(1, 4),
-    st.integers(1, 60),
-)
+@given(st.lists(st.tuples(IMPACTS, st.integers(1, 5)), min_size=1), st.integers(1, 4), st.integers(1, 60))
 def test_bounds_hold_and_skipping_changes_nothing(asked, k, threshold):
     impacts, weights = zip(*asked)
     lists, totals = posting_lists(impacts), Counter()

@@ -30,7 +30,8 @@ def corpus():
     return [(1, " ".join(original)), (2, "\n".join(original).replace("k", "K")), (3, "a b c d e"), *edited, *ODD_ROWS]
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("key_bytes", [3, 4])
+def test_groups_equal_those_of_comparing_all_pairs(spark, key_bytes):
     rows = [*corpus(), (5, prose(5, 40_000))]
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     group = components(value for _, value in prints)
@@ -39,7 +40,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
         for value, members in group.items()
     }
     expected = bag((doc_id, f"{value:016x}", least[value]) for doc_id, value in prints)
-    assert bag(near_duplicate_groups(documents(spark, rows))) == expected
+    assert bag(near_duplicate_groups(documents(spark, rows), key_bytes=key_bytes)) == expected
 
 
 @pytest.mark.parametrize("distance, key_bytes, block_size", [(4, 3, 512), (4, 1, 16), (6, 3, 64)])
