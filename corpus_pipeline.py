@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all
 that the stage before it kept. All but the last return the columns of ``documents``. Null, empty and very short
-texts go in the first stage, and repeated rows in the second.
+texts go in the first stage, and repeated rows in the second. Every stage reads texts of any length whole, carries
+further columns of any name, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -13,22 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm import decontamination, passages, pieces, quality_rules, simhash
-from roadflow.llm.queries import piece_model, read_table
+from roadflow.llm.queries import piece_model, piece_model_file, read_table
 from roadflow.session import shared_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves too much."""
+    """Drop documents that are too short or repeat themselves too much. One that is exactly at a limit stays."""
     return quality_rules.drop_repetitive(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints link within four bits."""
+    """Keep one document of each group whose SimHash fingerprints link within four bits: that with the least id."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that nearly repeat an earlier one, drop documents left empty, and bring ``n_chars`` up to date."""
+    """Cut passages that nearly repeat an earlier one, drop documents left empty, and bring ``n_chars`` up to date.
+
+    Of equal passages, the one in the document with the least id stays. Null and short texts pass unchanged.
+    """
     cut = passages.cut_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -36,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item."""
+    """Drop documents that share ten consecutive words with a benchmark item. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
@@ -56,6 +60,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each writes Parquet to a new shared folder, which the next one reads."""
+    # A missing tokenizer should not show only after four stages.
+    piece_model_file()
     docs = read_table(spark, sf_dir, "documents")
     folder = f"{shared_folder(spark)}/corpus-pipeline-{uuid4().hex}"
     for name, stage in STAGES:
