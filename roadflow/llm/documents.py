@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.llm import sieve
+from roadflow.llm.arrays import changes
 from roadflow.llm.staging import prepare
 from roadflow.llm.texts import Texts, small_batches
 
 # Names a document even where ids are null or repeated, and orders documents by id, null ids last.
 KEY = ["doc_no", "text_key"]
 NO_ID = (1 << 63) - 1
+_EXCERPT_BYTES = 1 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 Locator = Callable[[Texts, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -81,8 +83,8 @@ def byte_ranges(texts: Texts, of: np.ndarray, starts: np.ndarray, ends: np.ndarr
 def with_excerpts(requests: DataFrame, rows: DataFrame, locate: Locator = byte_ranges) -> DataFrame:
     """Add to each request the ``excerpt`` from ``start`` to ``end`` of its document, and that one's byte ``offset``.
 
-    A text moves once, however many requests it has. The caller bounds those by the text's length.
-    Rows that share a ``KEY`` answer once.
+    A text moves once, however many requests it has. The caller bounds those by the text's length, and their
+    excerpts leave in batches of bounded size. Rows that share a ``KEY`` answer once.
     """
     fields = [name for name in requests.columns if name not in KEY]
     lists = requests.groupBy(*KEY).agg(F.collect_list(F.struct(*fields)).alias("requests"))
@@ -95,8 +97,10 @@ def with_excerpts(requests: DataFrame, rows: DataFrame, locate: Locator = byte_r
             of = pc.list_parent_indices(batch["requests"]).to_numpy()
             asked = batch["requests"].flatten()
             starts, ends = locate(texts, of, asked.field("start").to_numpy(), asked.field("end").to_numpy())
-            found = [starts - texts.offsets[of], texts.excerpts(starts, ends)]
-            yield pa.record_batch([*batch.select(KEY).take(of).columns, *asked.flatten(), *found], names=schema.names)
+            for lot in np.split(np.arange(len(of)), changes(np.cumsum(ends - starts) // _EXCERPT_BYTES)[1:]):
+                named = *batch.select(KEY).take(of[lot]).columns, *asked.take(lot).flatten()
+                found = starts[lot] - texts.offsets[of[lot]], texts.excerpts(starts[lot], ends[lot])
+                yield pa.record_batch([*named, *found], names=schema.names)
 
     return wanted.join(lists, KEY).mapInArrow(cut, schema)
 

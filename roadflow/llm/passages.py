@@ -12,21 +12,22 @@ Verification takes every passage of the least length, and every longer one from
 The earliest cell of a group may share only a common phrase with the others, and so hide two that are equal.
 Passages of recurring cells that verification leaves standing are therefore grouped once more, by all their shingles.
 
-It may hide an edited copy too, so the shingles around the cells of groups of three or more are indexed. Each that
-still stands among enough repeated ones is verified against its earliest holder. A passage that outlasts this as
-well is verified against every earlier holder of its rarest shingles, and any similar passage is among those.
+It may hide an edited copy too. So a group in which a passage still stands whole is folded into *classes* of equal
+cells. In a small group, such a passage meets every earlier class. A crowded group is split by the windows of further
+hash functions, in several independent ways and ever finer; the passage meets the earliest class of each part, and all
+of a part that is small. Classes that never part agree in all those hashes, and so are all but equal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm import sieve
@@ -48,6 +49,7 @@ from roadflow.llm.documents import (
     NO_ID,
     Columns,
     keyed,
+    map_texts,
     merged_spans,
     or_empty,
     total_length,
@@ -64,7 +66,14 @@ from roadflow.session import materialize
 _SOURCE = ["source_no", "source_key"]
 _CELL = {"signature": "int64", "first": "int32", "count": "int32", "anchor": "int32", "band": "int32"}
 _PASSAGE = {"signature": "int64", "anchor": "int32", "start": "int32", "end": "int32"}
-_PROBE = ["signature", "anchor", "first", "count"]
+# A span has its bounds in bytes, and in words from ``anchor`` to ``beyond``.
+_SPAN = [*KEY, "source_no", "start", "end", "anchor", "beyond"]
+# A group of more classes than this is crowded. It is split in so many ways, by so many further hash functions.
+_SMALL_GROUP = 16
+_WAYS = 3
+_FURTHER = (2, 4, 8, 16)
+# The 512 bits that stand for the shingles of a class.
+_SKETCH = [f"bits_{number}" for number in range(8)]
 # Multiplying by the first scatters 32-bit positions, and by the second restores them.
 _SCATTER = 0x9E3779B1
 _RESTORE = pow(_SCATTER, -1, 1 << 32)
@@ -128,26 +137,41 @@ def _shingles(texts: Texts, rule: PassageRule) -> tuple[Spans, np.ndarray]:
     return words, grams(texts.hashes(words.starts, words.ends), rule.shingle_words)
 
 
+def _seeds(first: int, count: int) -> np.ndarray:
+    return mix(np.arange(first + 1, first + count + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _trees(words: Spans, shingles: np.ndarray, seeds: np.ndarray, rule: PassageRule) -> Iterator[list[tuple]]:
+    """For each row of ``seeds``, the windows of each seed: the first passage start of each, and its least shingle."""
+    long = words.counts >= rule.min_words
+    starts, ends = words.offsets[:-1][long], words.offsets[1:][long] - rule.shingle_words + 1
+    ties = _tie_breakers(len(shingles), starts, ends)
+    for row in seeds:
+        trees = (compact_windows(shingles * seed >> np.uint64(32), starts, ends, rule.width, ties) for seed in row)
+        yield [(np.maximum(left, least - rule.width + 1), least) for left, least, _ in trees]
+
+
+def _overlaps(trees: list[tuple], shingles: np.ndarray, salt: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join windows on their intervals: each overlap's first passage start, signature and first least shingle."""
+    # The windows of one tree divide the passage starts among them, so the overlaps begin where any window does.
+    first = np.sort(np.concatenate([entries for entries, _ in trees]))
+    first = first[changes(first)]
+    holders = [least[np.searchsorted(entries, first, "right") - 1] for entries, least in trees]
+    signature = np.full(len(first), salt)
+    for least in holders:
+        signature = mix(signature * GOLDEN + shingles[least])
+    return first, signature, holders[0]
+
+
 def _cells(column: pa.Array, rule: PassageRule) -> Columns:
     """Every band's cells: the ``signature``, the range of passage starts, and how far in the first min-hash lies."""
     words, shingles = _shingles(Texts(column, lower=True), rule)
-    long = words.counts >= rule.min_words
-    starts, ends = words.offsets[:-1][long], words.offsets[1:][long] - rule.shingle_words + 1
-    seeds = mix(np.arange(1, rule.bands * rule.agreeing + 1, dtype=np.uint64)) | np.uint64(1)
-    ties, bands = _tie_breakers(len(shingles), starts, ends), []
-    for number, band in enumerate(seeds.reshape(rule.bands, rule.agreeing)):
-        trees = [compact_windows(shingles * seed >> np.uint64(32), starts, ends, rule.width, ties) for seed in band]
-        # The windows of one tree divide the passage starts among them, so the overlaps begin where any window does.
-        entries = [np.maximum(left, least - rule.width + 1) for left, least, _ in trees]
-        first = np.sort(np.concatenate(entries))
-        first = first[changes(first)]
-        holders = [least[np.searchsorted(entry, first, "right") - 1] for entry, (_, least, _) in zip(entries, trees)]
-        signature = np.full(len(first), band[0])
-        for least in holders:
-            signature = mix(signature * GOLDEN + shingles[least])
+    seeds, bands = _seeds(0, rule.bands * rule.agreeing).reshape(rule.bands, rule.agreeing), []
+    for number, trees in enumerate(_trees(words, shingles, seeds, rule)):
+        first, signature, anchor = _overlaps(trees, shingles, seeds[number, 0])
         of = np.searchsorted(words.offsets, first, "right") - 1
         new = changes(signature, of)
-        first, of, anchor = first[new], of[new], holders[0][new]
+        first, of, anchor = first[new], of[new], anchor[new]
         beyond = np.minimum(np.append(first[1:], len(shingles)), words.offsets[of + 1] - rule.min_words + 1)
         place = first - words.offsets[of], beyond - first, anchor - first
         bands.append((of, signature[new].view(np.int64), *place, np.full(len(of), number)))
@@ -293,14 +317,29 @@ def _longer_passages(
     return np.array(found, np.int64).reshape(-1, 2).T
 
 
+def _matching_ends(
+    ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last of so many words that their counterpart has in the same place, or one beside it."""
+    at, of = ranges(starts, counts), owners(counts)
+    beside = (ranges(0, counts) + np.array([[-1], [0], [1]])).clip(0, counts[of] - 1)
+    matches = (theirs[source_starts[of] + beside] == ours[at]).any(0)
+    first, last = starts + counts, starts - 1
+    np.minimum.at(first, of[matches], at[matches])
+    np.maximum.at(last, of[matches], at[matches])
+    return first, last
+
+
 def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """The byte spans of each candidate's excerpt that near-duplicate passages cover."""
-    words, ours = _shingles(texts := Texts(batch["excerpt"], lower=True), rule)
-    source_words, theirs = _shingles(Texts(batch["source_excerpt"], lower=True), rule)
+    """The spans of each candidate's excerpt that near-duplicate passages cover."""
+    texts, source_texts = Texts(batch["excerpt"], lower=True), Texts(batch["source_excerpt"], lower=True)
+    words, source_words = texts.words(), source_texts.words()
+    spelt = texts.hashes(words.starts, words.ends), source_texts.hashes(source_words.starts, source_words.ends)
+    ours, theirs = (grams(hashes, rule.shingle_words) for hashes in spelt)
     counts, source_counts = (np.maximum(side.counts - rule.shingle_words + 1, 0) for side in (words, source_words))
-    of, word = owners(counts), words.windows(rule.shingle_words)
+    of, word, source_word = owners(counts), words.windows(rule.shingle_words), source_words.windows(rule.shingle_words)
     salt = mix(np.arange(batch.num_rows, dtype=np.uint64))
-    ours, theirs = ours[word] + salt[of], theirs[source_words.windows(rule.shingle_words)] + salt.repeat(source_counts)
+    ours, theirs = ours[word] + salt[of], theirs[source_word] + salt.repeat(source_counts)
 
     skipped = batch["skipped"].to_numpy()
     aligned = ranges(offsets_of(source_counts)[:-1] + skipped, counts)
@@ -319,12 +358,21 @@ def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     first = shared[np.searchsorted(shared_place, starts)]
     last = shared[np.searchsorted(shared_place, ends) - 1]
     long = last - first + 1 >= rule.width
+
+    # An edit near its end leaves a passage no shared shingle there. If that makes it too short, single words count.
+    tail, opening = rule.shingle_words - 1, (starts - of[first])[~long]
+    low, high = _matching_ends(*spelt, word[opening], source_word[aligned[opening]], (ends - starts)[~long] + tail)
+    edged = np.stack((low, high))[:, high - low + 1 >= rule.min_words]
+
     first, last = first[long], last[long]
     covered = depth(len(ours), first, last + 1) > 0
     first, last = np.hstack(([first, last], _longer_passages(ours, theirs, of, counterparts, latest, covered, rule)))
-    offset = (batch["offset"].to_numpy() - texts.offsets[:-1])[of[first]]
-    end = words.ends[word[last] + rule.shingle_words - 1]
-    return {"of": of[first], "start": words.starts[word[first]] + offset, "end": end + offset}
+    first, last = np.hstack(([word[first], word[last] + tail], edged))
+    of = np.searchsorted(words.offsets, first, "right") - 1
+    offset = (batch["offset"].to_numpy() - texts.offsets[:-1])[of]
+    number = (batch["start"].to_numpy() - words.offsets[:-1])[of]
+    in_bytes = {"start": words.starts[first] + offset, "end": words.ends[last] + offset}
+    return {"of": of, **in_bytes, "anchor": first + number, "beyond": last + 1 + number}
 
 
 def _verified(rows: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
@@ -337,20 +385,19 @@ def _verified(rows: DataFrame, candidates: DataFrame, rule: PassageRule) -> Data
     leeway = F.when(F.struct(*KEY) == F.struct(*_SOURCE), -F.col("shift") - rule.min_words).otherwise(1 << 40)
     ours = with_excerpts(candidates, rows, _word_ranges).withColumns(stretch)
     placing = (low - F.col("source_start")).alias("skipped"), leeway.alias("leeway")
-    ours = ours.select(*KEY, *_SOURCE, *stretch, "offset", "excerpt", *placing)
+    ours = ours.select(*KEY, *_SOURCE, *stretch, "start", "offset", "excerpt", *placing)
     wanted = candidates.withColumns(stretch).select(*_SOURCE, *stretch).distinct().toDF(*KEY, "start", "end")
     theirs = with_excerpts(wanted, rows, _word_ranges).select(*KEY, "start", "end", "excerpt")
     theirs = theirs.toDF(*_SOURCE, *stretch, "source_excerpt")
-    names = [*KEY, "source_no", "start", "end"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "source_excerpt"):
             found = _verify(batch, rule)
-            documents = batch.select(names[:3]).take(found["of"])
-            yield pa.record_batch([*documents.columns, found["start"], found["end"]], names=names)
+            documents = batch.select(_SPAN[:3]).take(found["of"])
+            yield pa.record_batch([*documents.columns, *(found[name] for name in _SPAN[3:])], names=_SPAN)
 
     pairs = ours.join(theirs, [*_SOURCE, *stretch])
-    return pairs.mapInArrow(verify, ", ".join(f"{name} long" for name in names))
+    return pairs.mapInArrow(verify, ", ".join(f"{name} long" for name in _SPAN))
 
 
 def _standing_passages(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
@@ -391,93 +438,88 @@ def _hidden_repeats(
     asked = _with_spans(_texts_with_cells(rows, cells, scratch), spans)
     compute = partial(_standing_passages, rule=rule)
     standing = recurring_records(asked, compute, _PASSAGE, KEY, scratch, reads=["cells", "spans"])
-    return _followers(standing, _earliest(standing, scratch), rule).select(*spans.columns)
+    repeats = _followers(standing, _earliest(standing, scratch), rule)
+    return repeats.withColumn("beyond", F.col("anchor") + rule.min_words).select(*_SPAN)
 
 
-def _shingles_around(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """The shingles in and around each text's ``cells``, each as its own signature."""
-    words, shingles = _shingles(texts := Texts(batch["data"], lower=True), rule)
-    cells, of = batch["cells"].flatten(), pc.list_parent_indices(batch["cells"]).to_numpy()
-    first = words.offsets[of] + cells.field("first").to_numpy()
-    beyond = first + cells.field("count").to_numpy() + rule.width
-    low = np.maximum(first - rule.margin, words.offsets[of])
-    high = np.minimum(beyond + rule.margin, words.offsets[of + 1] - rule.shingle_words + 1)
-    at = np.flatnonzero(depth(len(shingles), low, high))
-    of = words.texts[at]
-    return {
-        "of": of,
-        "signature": shingles[at].view(np.int64),
-        "anchor": at - words.offsets[of],
-        "start": words.starts[at] - texts.offsets[of],
-        "end": words.ends[at + rule.shingle_words - 1] - texts.offsets[of],
-    }
-
-
-def _probes(batch: pa.RecordBatch, rule: PassageRule, exhaustive: bool) -> Columns:
-    """Those of each text's recurring ``shingles`` by whose holders more could be cut, with the range to verify.
-
-    They are the ones outside the ``spans`` that lie among enough repeated ones for a similar passage. If
-    ``exhaustive``, the passage must stand whole, and those others must be about as frequent or more so: that
-    leaves out a common line in rare surroundings, but never the rarest shingle that a passage shares with another.
-    """
-    shingles, of = batch["shingles"].flatten(), pc.list_parent_indices(batch["shingles"]).to_numpy().astype(np.int64)
-    anchor, signature, start, end, holders = (shingles.field(i).to_numpy() for i in range(5))
-    start, end = start + (of << 32), end + (of << 32)
-    spans, base = batch["spans"].flatten(), pc.list_parent_indices(batch["spans"]).to_numpy().astype(np.int64) << 32
-    cut_starts, cut_ends = (base + spans.field(name).to_numpy() for name in ("start", "end"))
-    begun = np.searchsorted(cut_starts, end)
-    standing = np.append(0, cut_ends)[begun] < (start + 1 if exhaustive else end)
-    stretch = of + begun if exhaustive else of
-    levels = np.where(standing, np.frexp(holders)[1], 0) if exhaustive else np.minimum(holders, 1)
-    place = anchor + of * (int(anchor.max()) + 1)
-    again = previous_equal(signature.view(np.uint64) + mix(of.astype(np.uint64))) >= 0
-
-    found = [np.empty((3, 0), np.int64)]
-    for level in np.unique(levels[levels > 0]):
-        held = np.flatnonzero(levels >= level)
-        foreign = place[held] - np.cumsum((levels >= level) | again)[held]
-        lasts = _dense_reach(foreign, stretch[held], rule)
-        firsts = np.flatnonzero(place[held[lasts]] - place[held] + 1 >= rule.width)
-        dense = np.flatnonzero(depth(len(held), firsts, lasts[firsts] + 1))
-        dense = dense[(levels[held[dense]] == level) & standing[held[dense]]]
-        reach = np.maximum.accumulate(lasts[firsts])
-        low, high = firsts[np.searchsorted(reach, dense)], reach[np.searchsorted(firsts, dense, "right") - 1]
-        found.append(held[np.stack((dense, low, high) if exhaustive else (dense,) * 3)])
-    at, low, high = np.hstack(found)
-    values = signature[at], anchor[at], anchor[low], anchor[high] - anchor[low]
-    return {"of": of[at]} | {name: column.astype(np.int64) for name, column in zip(_PROBE, values)}
-
-
-def _probed(listed: DataFrame, spans: DataFrame, rule: PassageRule, exhaustive: bool) -> DataFrame:
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            found = _probes(batch, rule, exhaustive)
-            documents = batch.select(KEY).take(found["of"])
-            yield pa.record_batch([*documents.columns, *(found[name] for name in _PROBE)], names=[*KEY, *_PROBE])
-
-    return _with_spans(listed, spans).mapInArrow(probe, ", ".join(f"{name} long" for name in [*KEY, *_PROBE]))
-
-
-def _with_hidden_edits(
-    rows: DataFrame, cells: DataFrame, spans: DataFrame, scratch: Scratch, rule: PassageRule
+def _open_cells(
+    cells: DataFrame, earliest: DataFrame, spans: DataFrame, scratch: Scratch, rule: PassageRule
 ) -> DataFrame:
-    """The ``spans``, and those of the passages around ``cells`` that nearly repeat any earlier one there."""
-    asked, compute = _texts_with_cells(rows, cells, scratch), partial(_shingles_around, rule=rule)
-    shingles = recurring_records(asked, compute, _PASSAGE, KEY, scratch, reads=["cells"])
-    earliest = _earliest(shingles, scratch)
-    place = F.struct(*KEY, "anchor")
-    holders = F.when(place == F.col("source"), 0).otherwise(F.col("records")).alias("holders")
-    entries = F.sort_array(F.collect_list(F.struct("anchor", "signature", "start", "end", holders)))
-    listed = scratch.table(shingles.join(earliest, "signature").groupBy(*KEY).agg(entries.alias("shingles")))
-    for exhaustive in (False, True):
-        probes = scratch.table(_probed(listed, spans, rule, exhaustive))
-        if probes.isEmpty():
-            break
-        every = sieve.sifted(shingles, probes, ["signature"]).select("signature", place.alias("source"))
-        candidates = scratch.table(_candidates(_followers(probes, every if exhaustive else earliest, rule), rule))
-        if not candidates.isEmpty():
-            spans = spans.unionAll(scratch.table(_verified(rows, candidates, rule)))
-    return spans
+    """All cells of the groups in which a later one is ``standing``: it has a passage that no span touches."""
+    # In a group of two, the later cell has met its only partner.
+    grouped = cells.join(earliest.where("records > 2"), "signature")
+    touching = spans.select(*KEY, (F.col("anchor") - rule.min_words + 1).alias("start"), F.col("beyond").alias("end"))
+    first, beyond = F.col("first"), F.col("first") + F.col("count")
+    touched = F.exists("spans", lambda span: (span["start"] <= first) & (span["end"] >= beyond))
+    standing = ~touched & (F.struct(*KEY, "anchor") != F.col("source"))
+    bounds = first.alias("start"), (beyond + rule.min_words - 1).alias("end")
+    marked = _with_spans(grouped, touching).select("signature", *KEY, "anchor", *bounds, standing.alias("standing"))
+    marked = scratch.table(marked)
+    unsettled = scratch.table(marked.where("standing").select("signature").distinct())
+    return scratch.table(marked.join(unsettled, "signature"))
+
+
+def _sketches(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """A bit for each shingle of a class, and how many of them a class with a similar passage has ``at_least``."""
+    words, shingles = _shingles(Texts(batch["data"], lower=True), rule)
+    at, passages = words.windows(rule.shingle_words), words.windows(rule.min_words)
+    slots = shingles % np.uint64(64 * len(_SKETCH))
+    present = np.zeros((batch.num_rows, 64 * len(_SKETCH)), bool)
+    present[words.texts[at], slots[at]] = True
+    distinct = _distinct_in_windows(mix(slots), rule.width)[passages]
+    fewest = np.minimum.reduceat(distinct, offsets_of(words.counts - rule.min_words + 1)[:-1])
+    bits = dict(zip(_SKETCH, np.packbits(present, axis=1).view(np.int64).T))
+    return bits | {"at_least": fewest - int((1 - rule.similarity) * rule.width)}
+
+
+def _classes(rows: DataFrame, cells: DataFrame, rule: PassageRule) -> DataFrame:
+    """The earliest of the cells that are equal in signature and text, as a ``member`` with its ``data`` and sketch."""
+    fetched = with_excerpts(cells, rows, _word_ranges).withColumnRenamed("excerpt", "data")
+    earliest = F.min(F.struct(*KEY, "anchor", "start", "end", "standing", "data")).alias("cell")
+    folded = fetched.groupBy("signature", F.xxhash64("signature", "data").alias("member")).agg(earliest)
+    folded = folded.select("signature", "member", "cell.*")
+    sketch = ", ".join(f"{name} long" for name in [*_SKETCH, "at_least"])
+    return map_texts(folded, partial(_sketches, rule=rule), sketch, folded.columns)
+
+
+def _parts(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The signatures of the parts that the further hash functions put the passages of each class into."""
+    words, shingles = _shingles(Texts(batch["data"], lower=True), rule)
+    seeds = _seeds(rule.bands * rule.agreeing, _WAYS * _FURTHER[-1]).reshape(_WAYS, -1)
+    ways = zip(_trees(words, shingles, seeds, rule), seeds[:, 0])
+    found = [_overlaps(trees[:count], shingles, salt)[:2] for trees, salt in ways for count in _FURTHER]
+    first, signature = map(np.concatenate, zip(*found))
+    order = np.argsort(first, kind="stable")
+    of = words.texts[first[order]]
+    return {"of": of, "part": mix(signature[order] + batch["signature"].to_numpy().view(np.uint64)[of]).view(np.int64)}
+
+
+def _meetings(classes: DataFrame, scratch: Scratch, rule: PassageRule) -> DataFrame:
+    """Each standing ``member`` with each earlier ``partner`` that it meets, of which it has a bounded number."""
+    columns = [*KEY, "anchor", "member", "standing"]
+    crowded = scratch.table(classes.groupBy("signature").count().where(F.col("count") > _SMALL_GROUP))
+    parts = classes.select(*columns, F.col("signature").alias("part"))
+    if not crowded.isEmpty():
+        split, compute = classes.join(crowded, "signature", "semi"), partial(_parts, rule=rule)
+        parts = parts.unionAll(recurring_records(split, compute, {"part": "int64"}, columns, scratch, ["signature"]))
+    place = F.struct(*KEY, "anchor", "member")
+    totals = F.count("*").alias("size"), F.min(place).alias("other"), F.bool_or("standing").alias("asked")
+    sizes = scratch.table(parts.groupBy("part").agg(*totals).where("size > 1 AND asked").drop("asked"))
+    small = F.col("size") <= _SMALL_GROUP
+    others = parts.join(sizes.where(small), "part", "semi").select("part", place.alias("other"))
+    met = parts.where("standing").join(others.unionAll(sizes.where(~small).drop("size")), "part")
+    return met.where(F.col("other") < place).select("member", F.col("other.member").alias("partner")).distinct()
+
+
+def _hidden_edits(rows: DataFrame, cells: DataFrame, scratch: Scratch, rule: PassageRule) -> DataFrame:
+    """The candidates among the open ``cells``: those that meet, and share enough bits to hold similar passages."""
+    classes = scratch.table(_classes(rows, cells, rule))
+    sources = classes.select(F.col("member").alias("partner"), F.struct(*KEY, "anchor", *_SKETCH).alias("source"))
+    met = _meetings(classes, scratch, rule).join(sources, "partner").selectExpr("member AS signature", "source")
+    starts = {"first": F.col("start"), "count": F.col("end") - F.col("start") - rule.min_words + 1}
+    askers = classes.where("standing").withColumns({"signature": F.col("member"), **starts})
+    shared = reduce(Column.__add__, (F.bit_count(F.col(name).bitwiseAND(F.col(f"source.{name}"))) for name in _SKETCH))
+    return _candidates(_followers(askers, met, rule).where(shared >= F.col("at_least")), rule)
 
 
 def _findings(docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -494,9 +536,9 @@ def _findings(docs: DataFrame, rule: PassageRule) -> DataFrame:
         band = cells.where("band = 0")
         recurring = band.join(earliest, "signature", "semi").unionByName(band.where(F.col("count") > rule.min_words))
         spans = verified.unionAll(scratch.table(_hidden_repeats(rows, recurring, verified, scratch, rule)))
-        # In a group of two, the later cell has met its only partner.
-        crowded = cells.join(earliest.where("records > 2"), "signature", "semi")
-        spans = _with_hidden_edits(rows, crowded, spans, scratch, rule)
+        if not (unsettled := _open_cells(cells, earliest, spans, scratch, rule)).isEmpty():
+            if not (candidates := scratch.table(_hidden_edits(rows, unsettled, scratch, rule))).isEmpty():
+                spans = spans.unionAll(scratch.table(_verified(rows, candidates, rule)))
         named = F.when(F.col("source_no") != NO_ID, F.col("source_no"))
         sources = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(named)).alias("source_ids"))
         return materialize(merged_spans(spans).join(sources, KEY))
@@ -508,12 +550,13 @@ def deduplicate_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     Words are separated by ASCII white space, with A to Z lower-cased. A passage is earlier if its document has
     the lesser id (null ids come last, and texts that share an id are ordered by a hash), or if it ends before
     the other starts in the same text. A removed span has at least ``rule.min_words`` words, begins and ends
-    with shingles that the source has too, and is covered by passages of ``rule.similarity`` or more. No
-    passage stays word for word in two documents, and no third text hides an edited copy from its source.
+    with words that the source has there too, and is covered by passages of ``rule.similarity`` or more. No
+    passage stays word for word in two documents. An edited copy is found with the chance that ``PassageRule`` gives.
 
     Returns ``doc_id``, the remaining ``text``, the removed byte ``spans``, ``n_removed`` (their bytes) and the
     ``source_ids`` that they repeat. Null, empty and short texts come back as they are. Rows equal in both id
-    and text are one document, and all get its result.
+    and text are one document, and all get its result. No rows give no rows. A text of any length is searched
+    whole, and needs about thirty times its size in memory.
     """
     found = with_findings(keyed(docs), _findings(docs, rule)).withColumn("spans", or_empty("spans"))
     return found.select(

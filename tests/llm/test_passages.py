@@ -138,3 +138,13 @@ def test_an_edited_copy_goes_even_if_earlier_texts_share_its_signatures_and_shin
         rows.append((seed + 21, " ".join(["two", *passage[:28], "edit", *passage[29:]])))
         expected |= dict(rows[-9:-1]) | {seed + 21: "two "}
     assert {doc_id: row.text for doc_id, row in remaining(spark, rows).items()} == expected
+
+
+def test_a_copy_just_over_the_least_length_goes_even_if_it_is_edited_near_an_end(spark):
+    rows = []
+    for seed in range(1, 101):
+        passage, at = words(seed, 52), (3, 48, 1, 50)[seed % 4]
+        rows += [(seed, " ".join(passage)), (seed + 1000, " ".join(["own", *passage[:at], "edit", *passage[at + 1 :]]))]
+    found = remaining(spark, rows)
+    assert all(found[seed].n_removed == 0 for seed in range(1, 101))
+    assert sum(len(found[seed + 1000].text.split()) <= 3 for seed in range(1, 101)) >= 98
