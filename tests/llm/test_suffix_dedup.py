@@ -65,8 +65,8 @@ def test_no_documents(spark):
 
 
 def test_nothing_is_removed_unless_the_common_prefixes_say_so(spark, monkeypatch):
-    def sharing_nothing(data, offsets, limit):
-        found = transform(data, offsets, limit)
+    def sharing_nothing(*collection):
+        found = transform(*collection)
         return found._replace(prefixes=found.prefixes * 0)
 
     # Tasks receive it with the library's own functions.
