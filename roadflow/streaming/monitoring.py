@@ -12,7 +12,7 @@ from roadflow.functions.times import KPI_WINDOW, interval_text, micros, micros_b
 from roadflow.operators.feed import decode_keyed_records, is_early, is_late, record_readings
 from roadflow.operators.quality import SILENCE_LIMIT
 from roadflow.sources.tables import Table, by_hash
-from roadflow.streaming.runner import StreamOptions, for_each_batch, upsert_into
+from roadflow.streaming.runner import StreamOptions, compact_when_due, for_each_batch, upsert_into
 
 _PER_CAMERA = by_hash("camera_id")
 
@@ -86,5 +86,6 @@ def keep_silent_cameras(
 
     def update(batch: DataFrame, _: int) -> None:
         table.upsert(silent_cameras(batch, cameras, limit), removed=table.read() if table.exists() else None)
+        compact_when_due(table, options)
 
     return for_each_batch(heard, update, options, "complete")
