@@ -109,15 +109,15 @@ def _new_name() -> str:
 
 
 class Handover:
-    """One job's way into ``target``. Different jobs may use theirs at the same time, but each runs only once at a time.
+    """One job's way into a folder or a subfolder of it. Different jobs may use theirs at the same time.
 
     A *delivery* is written in full, then made binding by one move into ``pending``, and only then carried out.
     So a job that stops has either changed nothing, or left all that ``resume`` needs to finish.
     """
 
-    def __init__(self, target: Location, job: str):
-        self.target = target
-        self._work = target.beside(f"_{target.name}.work")
+    def __init__(self, folder: Location, job: str, subfolder: str = ""):
+        self.target = folder / subfolder
+        self._work = folder.beside(f"_{folder.name}.work") / subfolder
         self._staging, self._pending, self._done = (self._work / job / step for step in ("staging", "pending", "done"))
         self._receipt: Location | None = None
 
