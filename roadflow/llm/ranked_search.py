@@ -1,11 +1,11 @@
 """BM25 search by MaxScore (Turtle and Flood, 1995), with bounds from pairs of terms.
 
 The index is cut by document into *segments* of bounded size, with one row for each segment and term: the documents that
-hold it, and its *impact* in each. MaxScore reads a query's lists from the weightiest down, until the rest together cannot
-lift an unseen document among the best. From there it only looks up the documents that can still get there.
+hold it, and its *impact* in each. MaxScore reads a query's lists from the weightiest down, until the rest together
+cannot lift an unseen document among the best. From there it only looks up the documents that can still get there.
 
-The rest is usually bounded by the sum of each list's greatest impact, which no document may come near. So the index also
-intersects the lists of terms that go together in a log of queries, and stores their joint maximum impacts. A query
+The rest is usually bounded by the sum of each list's greatest impact, which no document may come near. So the index
+also intersects the lists of terms that go together in a log of queries, and stores their joint maximum impacts. A query
 combines single and joint maxima into the least bound that they prove. Bounds only save work and never change a result.
 
 Queries meet the index in blocks, by a join on the term, so nothing is collected or broadcast by hand. Scores are whole
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from roadflow.llm.arrays import changes, offsets_of, owners, packed, ranges, unpacked
 from roadflow.llm.documents import keyed, map_texts
 from roadflow.llm.staging import Scratch, prepare
-from roadflow.llm.texts import Texts, alphanumeric, small_batches
+from roadflow.llm.texts import Texts, alphanumeric, release_memory, small_batches
 from roadflow.session import materialize
 
 # A segment is closed at this much text, or at this many documents, whose numbers must fit 16 bits.
@@ -44,6 +44,7 @@ _LISTS = "segment long, term string, df long, numbers binary, impacts binary, do
 _PAIRS = "segment long, term string, partners array<struct<partner: string, maxima: binary>>"
 _PARQUET = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.enable.dictionary": False}
 _IMPACT_BITS = 20
+_POSTINGS_AT_ONCE = 1 << 16
 
 
 class Postings(NamedTuple):
@@ -117,6 +118,7 @@ def _lists(docs: DataFrame, segment_bytes: int) -> DataFrame:
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment, held in enumerate(_segments(batches, segment_bytes), TaskContext.get().partitionId() << 32):
             yield from _invert(held, segment, documents, terms)
+        release_memory()
 
     return rows.mapInArrow(invert, _LISTS)
 
@@ -127,7 +129,7 @@ def _numbered(queries: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _wanted_lists(index: SearchIndex, queries: DataFrame, scratch: Scratch, block_terms: int) -> DataFrame:
-    """The lists that each ``block`` of queries needs, once, with their ``askers``: each ``query`` and its ``weight``."""
+    """The lists that each ``block`` of queries needs, once, with ``askers``: each ``query`` and its ``weight``."""
     alphabet = "abcdefghijklmnopqrstuvwxyz"
     terms = F.regexp_extract_all(F.translate("text", alphabet.upper(), alphabet), F.lit(_TERM), 0)
     asked = scratch.table(queries.select("query", F.explode(terms).alias("term")).groupBy("query", "term").count())
@@ -176,7 +178,7 @@ def _pair_up(lists: pa.Table) -> pa.Table:
     firsts, seconds = np.divmod(np.unique((rows[1:] * len(lists) + rows[:-1])[queries[1:] == queries[:-1]]), len(lists))
     postings = unpacked(lists["numbers"], "uint16"), unpacked(lists["impacts"], "int32")
     sizes = pc.binary_length(lists["numbers"]).to_numpy().astype(np.int64) // 2
-    lots = np.split(np.arange(len(firsts)), changes(np.cumsum(sizes[firsts]) >> 20)[1:])
+    lots = np.split(np.arange(len(firsts)), changes(np.cumsum(sizes[firsts]) // _POSTINGS_AT_ONCE)[1:])
     maxima = pa.concat_arrays([joint_maxima(*postings, sizes, firsts[lot], seconds[lot]) for lot in lots])
     found = lists.select(["segment", "term"]).take(firsts)
     return found.append_column("partner", lists["term"].take(seconds)).append_column("maxima", maxima)
@@ -288,8 +290,8 @@ def build_index(
 def search(index: SearchIndex, queries: DataFrame, k: int = 20, block_terms: int = BLOCK_TERMS) -> DataFrame:
     """``item_id``, ``rank``, ``doc_id`` and ``score`` of the ``k`` best documents that score above 0 for each query.
 
-    A term counts as often as the query has it. Equal scores go by ascending id, null ids last. Query rows that are equal
-    in ``item_id`` and ``text`` are answered once, and a query without a term that any document holds gets no row.
+    A term counts as often as the query has it. Equal scores go by ascending id, null ids last. Query rows that are
+    equal in ``item_id`` and ``text`` are answered once, and a query without a term that any document holds gets no row.
     """
     if k < 1:
         raise ValueError("at least one document must be asked for")
@@ -309,9 +311,9 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 20, block_terms: int
 def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """``search`` all ``docs`` once, through an index that is built for these queries and then removed.
 
-    Terms have A to Z lower-cased. Null, empty and wordless texts are neither counted nor found, and every other row is a
-    document, also a repeated one. Other columns are ignored, and an empty table on either side gives no rows. A text of
-    any length is indexed whole, and needs about twenty times its size in memory.
+    Terms have A to Z lower-cased. Null, empty and wordless texts are neither counted nor found, and every other row is
+    a document, also a repeated one. Other columns are ignored, and an empty table on either side gives no rows. A text
+    of any length is indexed whole, and needs about twenty times its size in memory.
     """
     with Scratch(docs.sparkSession) as scratch:
         return search(build_index(docs, queries, scratch.new_folder()), queries, k)

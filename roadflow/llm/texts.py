@@ -114,6 +114,10 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "data") -> It
             rows = min(max(fitting, 1), BATCH_ROWS)
             yield batch.slice(first, rows)
             first += rows
-    # Workers outlive their tasks, and each would otherwise keep the most memory that it ever needed.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and would keep the most they ever needed."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
