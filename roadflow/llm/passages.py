@@ -8,6 +8,7 @@ The windows of the ``agreeing`` hash functions of a band are joined on their int
 *cell*: a range of passages that share all those min-hashes. Cells with one signature are grouped over the
 corpus, and each is verified against the earliest of its group, which settles most without any pairs.
 Verification takes every passage of the least length, and every longer one from one shared shingle to another.
+Documents with one text are a class, of which only the earliest is searched.
 
 The earliest cell of a group may share only a common phrase with the others, and so hide two that are equal.
 Passages of recurring cells that verification leaves standing are therefore grouped once more, by all their shingles.
@@ -181,18 +182,18 @@ def _cells(column: pa.Array, rule: PassageRule) -> Columns:
     return cells | {"recurs": cells["count"] > rule.min_words}
 
 
-def _earliest(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each ``signature`` that recurs, its ``records`` and its ``source``: the first document and ``anchor``."""
+def _grouped(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add to each record whose ``signature`` recurs its ``records`` and ``source``: the first document and anchor."""
     first = F.min(F.struct(*KEY, "anchor")).alias("source")
     groups = records.groupBy("signature").agg(first, F.count("*").alias("records"))
-    return scratch.table(groups.where("records > 1"))
+    return records.join(scratch.table(groups.where("records > 1")), "signature")
 
 
-def _followers(records: DataFrame, earliest: DataFrame, rule: PassageRule) -> DataFrame:
-    """The records that lie after their source, with its key and the ``shift`` from their anchor to its own."""
+def _followers(records: DataFrame, rule: PassageRule) -> DataFrame:
+    """The records that lie after their ``source``, with its key and the ``shift`` from their anchor to its own."""
     source = {theirs: F.col(f"source.{ours}") for ours, theirs in zip(KEY, _SOURCE)}
     shift = F.col("source.anchor") - F.col("anchor")
-    linked = records.join(earliest, "signature").withColumns({**source, "shift": shift})
+    linked = records.withColumns({**source, "shift": shift})
     ours, theirs = F.struct(*KEY), F.struct(*_SOURCE)
     return linked.where((ours > theirs) | (ours == theirs) & (F.col("shift") <= -rule.min_words))
 
@@ -268,6 +269,13 @@ def _longest_similar(ours: np.ndarray, theirs: np.ndarray, matches: list, limit:
     A match is a range of ``ours`` and an equal one of ``theirs``. A counterpart ends at ``limit`` at the latest.
     """
     start, _, first_low, first_high = matches[0]
+    # In a near copy the whole reach is similar, which a few sorts show.
+    end, low, high = matches[-1][1], min(matches[-1][2], first_low), max(matches[-1][3], first_high)
+    sides = ours[start:end], theirs[low:high]
+    sizes = [len(changes(np.sort(shingles))) for shingles in (*sides, np.concatenate(sides))]
+    similar = (sizes[0] + sizes[1] - sizes[2]) / sizes[2] >= rule.similarity
+    if similar and min(map(len, sides)) >= rule.width and high <= limit:
+        return end
     longest, read, source_start, source_read = 0, start, first_low, first_low
     mine, other, either = set(), set(), set()
     for _, end, low, high in matches:
@@ -438,16 +446,17 @@ def _hidden_repeats(
     asked = _with_spans(_texts_with_cells(rows, cells, scratch), spans)
     compute = partial(_standing_passages, rule=rule)
     standing = recurring_records(asked, compute, _PASSAGE, KEY, scratch, reads=["cells", "spans"])
-    repeats = _followers(standing, _earliest(standing, scratch), rule)
-    return repeats.withColumn("beyond", F.col("anchor") + rule.min_words).select(*_SPAN)
+    repeats = _followers(_grouped(standing, scratch), rule)
+    # Passages that start within their length of each other overlap, and so make one span.
+    overlapping = repeats.groupBy(*KEY, "source_no", F.expr(f"anchor div {rule.min_words}").alias("stretch"))
+    bounds = F.min("start"), F.max("end"), F.min("anchor"), F.max("anchor") + rule.min_words
+    return overlapping.agg(*bounds).drop("stretch").toDF(*_SPAN)
 
 
-def _open_cells(
-    cells: DataFrame, earliest: DataFrame, spans: DataFrame, scratch: Scratch, rule: PassageRule
-) -> DataFrame:
+def _open_cells(cells: DataFrame, spans: DataFrame, scratch: Scratch, rule: PassageRule) -> DataFrame:
     """All cells of the groups in which a later one is ``standing``: it has a passage that no span touches."""
     # In a group of two, the later cell has met its only partner.
-    grouped = cells.join(earliest.where("records > 2"), "signature")
+    grouped = cells.where("records > 2")
     touching = spans.select(*KEY, (F.col("anchor") - rule.min_words + 1).alias("start"), F.col("beyond").alias("end"))
     first, beyond = F.col("first"), F.col("first") + F.col("count")
     touched = F.exists("spans", lambda span: (span["start"] <= first) & (span["end"] >= beyond))
@@ -515,11 +524,28 @@ def _hidden_edits(rows: DataFrame, cells: DataFrame, scratch: Scratch, rule: Pas
     """The candidates among the open ``cells``: those that meet, and share enough bits to hold similar passages."""
     classes = scratch.table(_classes(rows, cells, rule))
     sources = classes.select(F.col("member").alias("partner"), F.struct(*KEY, "anchor", *_SKETCH).alias("source"))
-    met = _meetings(classes, scratch, rule).join(sources, "partner").selectExpr("member AS signature", "source")
+    met = _meetings(classes, scratch, rule).join(sources, "partner")
     starts = {"first": F.col("start"), "count": F.col("end") - F.col("start") - rule.min_words + 1}
-    askers = classes.where("standing").withColumns({"signature": F.col("member"), **starts})
+    askers = classes.where("standing").withColumns(starts).join(met, "member")
     shared = reduce(Column.__add__, (F.bit_count(F.col(name).bitwiseAND(F.col(f"source.{name}"))) for name in _SKETCH))
-    return _candidates(_followers(askers, met, rule).where(shared >= F.col("at_least")), rule)
+    return _candidates(_followers(askers, rule).where(shared >= F.col("at_least")), rule)
+
+
+def _whole_copies(rows: DataFrame, scratch: Scratch, rule: PassageRule) -> DataFrame:
+    """A span over all words of each text that an earlier document has too. That one is searched for all of them."""
+
+    def whole(batch: pa.RecordBatch) -> Columns:
+        words = (texts := Texts(batch["data"])).words()
+        of = np.flatnonzero(words.counts >= rule.min_words)
+        start, end = (words.starts[words.offsets[of]], words.ends[words.offsets[of + 1] - 1]) - texts.offsets[of]
+        return {"of": of, "start": start, "end": end, "beyond": words.counts[of]}
+
+    keys = scratch.table(rows.select(*KEY))
+    classes = keys.groupBy("text_key").agg(F.min("doc_no").alias("source_no"), F.max("doc_no").alias("last_no"))
+    members = keys.join(scratch.table(classes.where("source_no < last_no")), "text_key")
+    later = scratch.table(members.where("doc_no > source_no"))
+    spans = map_texts(sieve.sifted(rows, later, KEY), whole, "start long, end long, beyond long", KEY).distinct()
+    return spans.join(later.distinct(), KEY).withColumn("anchor", F.lit(0)).select(*_SPAN)
 
 
 def _findings(docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -527,19 +553,21 @@ def _findings(docs: DataFrame, rule: PassageRule) -> DataFrame:
         raise ValueError("a passage must hold a shingle, and the similarity must be above 0 and at most 1")
     rows = keyed(docs)
     with Scratch(docs.sparkSession) as scratch:
-        shared = recurring_records(rows, lambda batch: _cells(batch["data"], rule), _CELL, KEY, scratch)
+        copies = scratch.table(_whole_copies(rows, scratch, rule))
+        originals = with_findings(rows, copies.select(*KEY, "source_no")).where("source_no IS NULL")
+        shared = recurring_records(originals, lambda batch: _cells(batch["data"], rule), _CELL, KEY, scratch)
         cells = shared.withColumn("anchor", F.col("first") + F.col("anchor"))
-        earliest = _earliest(cells, scratch)
-        candidates = scratch.table(_candidates(_followers(cells, earliest, rule), rule))
+        grouped = scratch.table(_grouped(cells, scratch))
+        candidates = scratch.table(_candidates(_followers(grouped, rule), rule))
         verified = scratch.table(_verified(rows, candidates, rule))
         # Equal passages share their signature in every band, so one band names them all.
-        band = cells.where("band = 0")
-        recurring = band.join(earliest, "signature", "semi").unionByName(band.where(F.col("count") > rule.min_words))
+        recurring = grouped.select(*cells.columns).unionAll(cells.where(F.col("count") > rule.min_words))
+        recurring = recurring.where("band = 0")
         spans = verified.unionAll(scratch.table(_hidden_repeats(rows, recurring, verified, scratch, rule)))
-        if not (unsettled := _open_cells(cells, earliest, spans, scratch, rule)).isEmpty():
+        if not (unsettled := _open_cells(grouped, spans, scratch, rule)).isEmpty():
             if not (candidates := scratch.table(_hidden_edits(rows, unsettled, scratch, rule))).isEmpty():
                 spans = spans.unionAll(scratch.table(_verified(rows, candidates, rule)))
-        named = F.when(F.col("source_no") != NO_ID, F.col("source_no"))
+        spans, named = spans.unionAll(copies), F.when(F.col("source_no") != NO_ID, F.col("source_no"))
         sources = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(named)).alias("source_ids"))
         return materialize(merged_spans(spans).join(sources, KEY))
 
