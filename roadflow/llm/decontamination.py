@@ -2,7 +2,9 @@
 
 Of the word k-grams in each window of ``window`` words, only the one with the least hash is kept as a
 fingerprint. Two texts that share a window keep the same k-gram of it, so a join on fingerprints misses
-no shared window. Each fingerprint carries the words around it, over which a hit is then extended.
+no shared window. Each fingerprint carries the words around it, over which a hit is then extended to whole
+windows. Documents meet only the benchmark's distinct fingerprints and windows, never its items one by one, so a
+phrase that many documents and many items share gives a few rows for each document.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm import sieve
@@ -27,6 +29,7 @@ from roadflow.llm.documents import (
     whole_row,
     with_findings,
 )
+from roadflow.llm.staging import prepare
 from roadflow.llm.texts import Texts, alphanumeric
 from roadflow.session import materialize
 
@@ -34,6 +37,8 @@ _FIELDS = ["fingerprint", "window", "position", "behind", "ahead"]
 _PRINTS = "array<struct<fingerprint: long, window: long, position: long, behind: array<long>, ahead: array<long>>>"
 # Stands for the words beyond either end of a text.
 _OUTSIDE = 0
+# Names a window: a fingerprint inside it, and a digest of all its words.
+_PASSAGE = ["fingerprint", "passage"]
 
 Wanted = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
@@ -86,8 +91,18 @@ class _Winnower:
         return as_lists(np.full(len(positions), len(steps)), around.ravel())
 
 
-def _item_prints(benchmark: DataFrame, window: int, gram_words: int) -> DataFrame:
-    """The fingerprints of the benchmark. An item shorter than a window is winnowed with its own length."""
+def _extended(prints: DataFrame, *keep: str) -> DataFrame:
+    """Every whole window around each fingerprint, with the ``keep`` columns and the word that is its ``start``."""
+    shifted = prints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("behind"))))
+    first = F.size("behind") - F.col("shift") + 1
+    words = F.slice(F.concat(F.reverse("behind"), "ahead"), first, F.size("ahead"))
+    start = (F.col("position") - F.col("shift")).alias("start")
+    whole = shifted.where(~F.array_contains(words, _OUTSIDE))
+    return whole.select(*keep, "fingerprint", F.xxhash64(words).alias("passage"), "window", start)
+
+
+def _item_windows(benchmark: DataFrame, window: int, gram_words: int) -> DataFrame:
+    """The windows around the benchmark's fingerprints. An item shorter than one is winnowed with its own length."""
 
     def compute(batch: pa.RecordBatch) -> Columns:
         items = _Winnower(batch["data"], gram_words)
@@ -95,25 +110,34 @@ def _item_prints(benchmark: DataFrame, window: int, gram_words: int) -> DataFram
         lengths = {window, *own[own > 0].tolist()}
         return {"prints": items.lists(lengths, lambda length, positions, _: own[items.text_of(positions)] == length)}
 
+    prepare(benchmark.sparkSession)
     items = benchmark.select("item_id", F.col("text").cast("string").cast("binary").alias("data"))
     prints = map_texts(items, compute, f"prints {_PRINTS}", ["item_id"]).select("item_id", F.inline("prints"))
-    renamed = [F.col(side).alias(f"item_{side}") for side in ("behind", "ahead")]
-    return materialize(prints.select("item_id", "fingerprint", "window", *renamed).distinct())
+    return materialize(_extended(prints, "item_id").drop("start").distinct())
+
+
+def _distinct_windows(items: DataFrame) -> DataFrame:
+    """Each window once, with ``holders``: a 128-bit digest of the set of items that it lies in."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("low", "high")]
+    return materialize(items.groupBy(*_PASSAGE, "window").agg(F.struct(*halves).alias("holders")))
 
 
-def _agreeing(side: str) -> Column:
-    """How many words the document and the item share on one side of a fingerprint before they differ."""
-    same = F.zip_with(side, f"item_{side}", lambda ours, theirs: (ours == theirs) & (ours != _OUTSIDE))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _item_lists(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """The sorted ``item_ids`` of each document with hits. Documents that meet the same holders share one list."""
+    met = hits.groupBy(*KEY).agg(F.sort_array(F.collect_set("holders")).alias("met"))
+    met = materialize(met.withColumn("list_key", F.sha2(F.to_json("met"), 256)))
+    listed = met.select("list_key", F.explode("met").alias("holders")).distinct().join(members, "holders")
+    lists = materialize(listed.groupBy("list_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+    return met.join(lists, "list_key").select(*KEY, "item_ids")
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, window: int, gram_words: int) -> tuple[DataFrame, DataFrame]:
-    """The documents' word counts, and their hits: the ``item_id`` and word span of every extended match."""
+def _scan(docs: DataFrame, sought: DataFrame, window: int, gram_words: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' word counts, and their hits: the word span and ``holders`` of every ``sought`` window in them."""
     rows = keyed(docs)
-    items = _item_prints(benchmark, window, gram_words)
+    fingerprints = materialize(sought.select("fingerprint", "window").distinct())
     # There are at most ``window`` lengths, and the filter has a fixed size, however large the benchmark is.
-    windows = sorted({window, *(row.window for row in items.select("window").distinct().collect())})
-    known = docs.sparkSession.sparkContext.broadcast(sieve.bit_array(items, "fingerprint"))
+    windows = sorted({window, *(row.window for row in fingerprints.select("window").distinct().collect())})
+    known = docs.sparkSession.sparkContext.broadcast(sieve.bit_array(fingerprints, "fingerprint"))
 
     def compute(batch: pa.RecordBatch) -> Columns:
         texts = _Winnower(batch["data"], gram_words)
@@ -121,10 +145,9 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, gram_words: int) -
         return {"n_words": texts.words.counts, "prints": prints}
 
     scanned = materialize(map_texts(rows, compute, f"n_words long, prints {_PRINTS}", ["doc_id", *KEY]))
-    matches = scanned.select(*KEY, F.inline("prints")).join(items, ["fingerprint", "window"])
-    start, end = F.col("position") - _agreeing("behind"), F.col("position") + _agreeing("ahead")
-    extended = matches.select(*KEY, "item_id", "window", start.alias("start"), end.alias("end"))
-    return scanned.drop("prints"), extended.where(F.col("end") - F.col("start") >= F.col("window"))
+    matches = scanned.select(*KEY, F.inline("prints")).join(fingerprints, ["fingerprint", "window"])
+    hits = _extended(matches, *KEY).join(sought, [*_PASSAGE, "window"])
+    return scanned.drop("prints"), hits.select(*KEY, "holders", "start", F.expr("start + window").alias("end"))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram_words: int = 6) -> DataFrame:
@@ -140,9 +163,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
     gives hits but is not listed. Against an empty benchmark nothing is hit, and no documents give no rows. A text
     of any length is searched whole, and needs about thirty times its size in memory.
     """
-    counted, hits = _scan(docs, benchmark, window, gram_words)
+    item_windows = _item_windows(benchmark, window, gram_words)
+    sought = _distinct_windows(item_windows)
+    counted, hits = _scan(docs, sought, window, gram_words)
     hits = materialize(hits)
-    items = hits.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    items = _item_lists(hits, item_windows.join(sought, _PASSAGE).select("holders", "item_id").distinct())
     found = counted.join(merged_spans(hits).join(items, KEY), KEY, "left").withColumn("spans", or_empty("spans"))
     item_ids = F.coalesce("item_ids", F.array().cast(items.schema["item_ids"].dataType))
     return found.select("doc_id", "n_words", "spans", total_length("spans").alias("n_hit"), item_ids.alias("item_ids"))
@@ -150,7 +175,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram_words: int = 6) -> DataFrame:
     """The rows in which ``benchmark_overlap`` finds no hit, with all their columns."""
-    _, hits = _scan(docs, benchmark, window, gram_words)
+    _, hits = _scan(docs, _distinct_windows(_item_windows(benchmark, window, gram_words)), window, gram_words)
     contaminated = materialize(hits.select(*KEY, F.lit(True).alias("hit")).distinct())
     judged = with_findings(keyed(docs, whole_row()).select(*KEY, "row"), contaminated)
     return judged.where("hit is null").select("row.*")
