@@ -1,6 +1,6 @@
 """Work on raw files as wholes: files that were delivered twice, and readings that delivery moved across lines.
 
-Both take the files as rows of ``file_name``, ``line_no`` and ``line``.
+Both take the files as rows of ``file_name``, ``line_no`` and ``line``, and share a large file among many tasks.
 """
 
 from __future__ import annotations
@@ -10,50 +10,96 @@ from bisect import bisect_right
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import holds
 from roadflow.operators.feed import with_reading
+from roadflow.operators.series import UNTIL, Running, with_running
 from roadflow.schemas import READING
+from roadflow.session import materialize
 
-_JSON_SPACE = " \t\r"
-
+# Salvage sorts a file in blocks of at most this many lines.
+BLOCK_LINES = 1 << 16
 
-def _in_file() -> WindowSpec:
-    return Window.partitionBy("file_name").orderBy("line_no")
+_JSON_SPACE = " \t\r"
+# JSON breaks lines only between tokens. These are the pairs of characters that can end one token and begin the next.
+_ADJACENT_TOKENS = r"""[}\]"0-9el][,}\]]|":|\{["}]|\[\]|[\[,:][-{\["0-9tfn]"""
+
+
+def _digests(lines: DataFrame, place: str) -> DataFrame:
+    """Each file's ``bytes``, the ``digest`` of its lines at their ``place``, and whether the places are ``gapless``."""
+    count = F.count("*")
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), F.col(place).cast("long"), "line")) for seed in (1, 2)]
+    return lines.groupBy("file_name").agg(
+        F.array(count, *halves).alias("digest"),
+        (F.coalesce(F.sum(F.octet_length("line")), F.lit(0)) + count).alias("bytes"),
+        holds((F.min(place) == 1) & (F.max(place) == count)).alias("gapless"),
+    )
 
 
 def file_copies(lines: DataFrame) -> DataFrame:
     """Each ``file_name`` with its ``folder``, ``bytes`` and ``same_as``: the first file there with the same lines.
 
-    Files are compared by a 128-bit digest of their numbered lines, so no file is ever held in one piece.
+    Files are compared by a 128-bit digest of their numbered lines, which is added up where the lines are read.
+    Only files with gaps in their numbers are shuffled, to be numbered anew.
     """
-    placed = lines.select("file_name", F.row_number().over(_in_file()).alias("place"), "line")
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "place", "line")) for seed in (1, 2)]
-    size = (F.coalesce(F.sum(F.octet_length("line")), F.lit(0)) + F.count("*")).alias("bytes")
-    files = placed.groupBy("file_name").agg(F.struct(F.count("*"), *halves).alias("digest"), size)
+    files = materialize(_digests(lines, "line_no"))
+    gapped = files.where("NOT gapless")
+    if not gapped.isEmpty():
+        counted = lines.join(gapped, "file_name", "semi").withColumn("one", F.lit(1))
+        placed = with_running(counted, ["file_name"], "line_no", {"place": Running(F.sum, "one", UNTIL)})
+        files = materialize(files.where("gapless").unionAll(_digests(placed, "place")))
     files = files.withColumn("folder", F.regexp_extract("file_name", r"(?s)\A(.*)/", 1))
     firsts = files.groupBy("folder", "digest").agg(F.min("file_name").alias("same_as"))
     return files.join(firsts, ["folder", "digest"]).select("file_name", "folder", "bytes", "same_as")
 
 
+def _breaks_off(order: WindowSpec) -> Column:
+    """Whether no JSON text can go on from the ``tail`` character of the row before to this row's ``head``."""
+    return ~holds(F.concat(F.lag("tail").over(order), "head").rlike(_ADJACENT_TOKENS))
+
+
+def _is_suspect(lines: str) -> Column:
+    """Whether a stretch can hold a misplaced object. One pair of braces at the ends of a line holds all or nothing."""
+    plain = (F.size(lines) == 1) & F.col(lines)[0]["line"].rlike(r"\A\{[^{}]*+\}\z")
+    return ~plain & F.array_join(f"{lines}.line", "").contains("{")
+
+
+def _block_stretches(lines: DataFrame) -> DataFrame:
+    """The stretches of each block of a file, and whether they are the first or last of it. Blank lines are left out."""
+    trimmed = F.trim("line", F.lit(_JSON_SPACE))
+    ends = {"head": F.substring(trimmed, 1, 1), "tail": F.substring(trimmed, -1, 1)}
+    filled = lines.where(trimmed != "").select("file_name", "line_no", "line")
+    blocks = filled.withColumns({"block": F.floor(F.col("line_no") / BLOCK_LINES), **ends})
+    order = Window.partitionBy("file_name", "block").orderBy("line_no")
+    marked = blocks.withColumns({"begins": _breaks_off(order), "closes_block": F.lead("head").over(order).isNull()})
+    numbered = marked.withColumn("stretch", F.count_if("begins").over(order))
+    return numbered.groupBy("file_name", "block", "stretch").agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"),
+        F.min("line_no").alias("first_line"),
+        F.min_by("head", "line_no").alias("head"),
+        F.max_by("tail", "line_no").alias("tail"),
+        (F.col("stretch") == 1).alias("opens_block"),
+        F.bool_or("closes_block").alias("closes_block"),
+    )
+
+
 def _suspect_stretches(lines: DataFrame) -> DataFrame:
-    """The stretches of lines that objects can lie in, without those that are plainly a single line of one object.
+    """The stretches of lines that misplaced objects can lie in. No JSON text reaches from one into the next.
 
-    No JSON text goes on from a closing brace at the end of a line to an opening one at the start of the next.
+    Only the first and last stretch of a block can go on in another, so only those of a file meet to be joined up.
     """
-    line = F.coalesce("line", F.lit(""))
-    trimmed = F.trim(line, F.lit(_JSON_SPACE))
-    begins = trimmed.startswith("{") & holds(F.lag(trimmed.endswith("}")).over(_in_file()))
-    marked = lines.select("file_name", "line_no", line.alias("line"), begins.cast("long").alias("begins"))
-    numbered = marked.withColumn("stretch", F.sum("begins").over(_in_file()))
-    stretches = numbered.groupBy("file_name", "stretch").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines")
-    )
-    # One pair of braces at the ends of a line holds that whole line or nothing.
-    plain = (F.size("lines") == 1) & F.col("lines")[0]["line"].rlike(r"\A\{[^{}]*+\}\z")
-    return stretches.where(~plain).select("file_name", "lines.line_no", F.array_join("lines.line", "\n").alias("text"))
+    at_seam = F.col("opens_block") | F.col("closes_block")
+    pieces = _block_stretches(lines).where(at_seam | _is_suspect("lines"))
+    # The pieces at seams share the null part of their file; every other one is final, and a part of its own.
+    parts = pieces.withColumn("part", F.when(~at_seam, F.col("first_line")))
+    order = Window.partitionBy("file_name", "part").orderBy("first_line")
+    marked = parts.withColumn("begins", ~F.col("opens_block") | _breaks_off(order))
+    numbered = marked.withColumn("stretch", F.count_if("begins").over(order))
+    joined = F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines")
+    stretches = numbered.groupBy("file_name", "part", "stretch").agg(joined).where(_is_suspect("lines"))
+    return stretches.select("file_name", "lines.line_no", F.array_join("lines.line", "\n").alias("text"))
 
 
 def salvage_readings(lines: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """Compacting raw files and salvaging their readings. The damaged lines here are made up."""
 
+import json
+import random
 import time
 from pathlib import Path
 
+import pytest
+
 from roadflow.functions.times import MINUTE
 from roadflow.jobs import raw_zone
-from roadflow.operators.raw_files import salvage_readings
+from roadflow.operators import raw_files, series
+from roadflow.operators.raw_files import file_copies, salvage_readings
 from roadflow.schemas import FILE_LINE
 from roadflow.sources.files import read_raw_files
 from tests.compare import assert_rows
@@ -86,3 +91,46 @@ def test_salvage_takes_time_in_proportion_to_the_glued_and_cut_records(spark):
 
     few = seconds(2_000)
     assert seconds(60_000) < 30 * few
+
+
+def misplaced_readings(lines):
+    """Search a whole file as one text, from brace to brace."""
+    text = "\n".join(lines)
+    start = text.find("{")
+    while start >= 0:
+        try:
+            value, end = json.JSONDecoder().raw_decode(text, start)
+        except ValueError:
+            value, end = {}, start + 1
+        index, found = text.count("\n", 0, start), text[start:end]
+        if "timestamp" in value and found != lines[index].strip():
+            yield index, start - text.rfind("\n", 0, start), "spread" if "\n" in found else "glued"
+        start = text.find("{", end)
+
+
+@pytest.mark.parametrize("block_lines", [1, 20, raw_files.BLOCK_LINES])
+def test_salvage_in_blocks_equals_a_search_of_whole_files(spark, monkeypatch, block_lines):
+    monkeypatch.setattr(raw_files, "BLOCK_LINES", block_lines)
+    chance = random.Random(5)
+    values = '[ [ ] , { } , -1 , 2e3 , true , false , null , "é" , [ 1 ] , { "a" : null } ]'
+    tokens = f'{{ "timestamp" : "2025-03-17T12:00:00" , "more" : {values} , "vehicle_count" : 7 }}'.split()
+
+    def piece():
+        spread = "".join(token + chance.choice(["", "", "\n", " \n\n\t"]) for token in tokens)
+        cut = spread[: chance.randrange(len(spread))]
+        return chance.choice([record(0), record(1), spread, cut, "plain text", '{"around":', "}", ","])
+
+    files = {name: "".join(piece() + chance.choice(["\n", "\n", ""]) for _ in range(150)).split("\n") for name in "abc"}
+    rows = [(name, 3 * index, line) for name, lines in files.items() for index, line in enumerate(lines)]
+    expected = [(name, 3 * index, *rest) for name, lines in files.items() for index, *rest in misplaced_readings(lines)]
+    found = salvage_readings(frame(spark, FILE_LINE, rows))
+    assert len(expected) > 60
+    assert_rows(found.select("file_name", "line_no", "start_at", "damage"), expected)
+
+
+def test_copies_are_told_by_the_order_of_their_lines_and_not_by_their_numbers(spark, monkeypatch):
+    monkeypatch.setattr(series, "PART_ROWS", 4)
+    numbers = {"a": range(1, 21), "b": range(5, 25), "c": range(1, 140, 7), "d": range(40, 0, -2)}
+    rows = [(name, number, str(place)) for name, own in numbers.items() for place, number in enumerate(own)]
+    copies = file_copies(frame(spark, FILE_LINE, rows)).select("file_name", "same_as")
+    assert_rows(copies, [("a", "a"), ("b", "a"), ("c", "a"), ("d", "d")])
