@@ -25,7 +25,6 @@ from roadflow.jobs.kpi_table import KpiRefresh, backfill_kpis, export_alerts, re
 from roadflow.models.hour_ahead import train_congestion_model
 from roadflow.operators.feed import line_readings, record_readings
 from roadflow.operators.forecasts import hourly_history
-from roadflow.operators.readings import conform
 from roadflow.schemas import STREAM_RECORD
 from roadflow.session import open_session
 from roadflow.sources.database import Database
@@ -91,7 +90,7 @@ def _deliver(result: DataFrame, output: str) -> None:
 @_command
 def replay(spark: SparkSession, raw_table: str, target: str, unkeyed_table: str) -> None:
     """Feed the readings of a table into the broker, keyed by camera, and report those that have none."""
-    send_records(ingest.prepare_replay(conform(read_table(spark, raw_table)), unkeyed_table), target)
+    send_records(ingest.prepare_replay(ingest.read_readings(spark, raw_table), unkeyed_table), target)
 
 
 @_command
@@ -160,7 +159,7 @@ def compact_raw(
 @_command
 def curate(spark: SparkSession, raw_table: str, curated_table: str, quarantine_table: str) -> None:
     """Store the sound readings by day, and quarantine the others."""
-    ingest.curate_readings(conform(read_table(spark, raw_table)), curated_table, quarantine_table)
+    ingest.curate_readings(ingest.read_readings(spark, raw_table), curated_table, quarantine_table)
 
 
 @_command

@@ -62,6 +62,14 @@ def is_well_formed_sql(parsed: str, text: str) -> str:
     return f"CASE WHEN {is_one_value_sql(parsed, text)} THEN ({not_text}) IS NOT TRUE ELSE false END"
 
 
+def well_formed_readings_sql(lines: str) -> str:
+    """A query for the rightly typed readings in the column ``value`` of the query ``lines``."""
+    return f"""SELECT inline(array({value_sql("parsed")}))
+        FROM ({lines})
+        LATERAL VIEW explode(array({parse_sql("value")})) AS parsed
+        WHERE is_valid_utf8(value) AND {is_well_formed_sql("parsed", "value")}"""
+
+
 def reading_as_payload() -> Column:
     """The reading columns of a row as UTF-8 JSON and a line feed. JSON has no NaN; it becomes null."""
     fields = [finite(f.name).alias(f.name) if f.dataType == DoubleType() else F.col(f.name) for f in READING]

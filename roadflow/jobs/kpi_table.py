@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.levels import ALERT_ABOVE
 from roadflow.functions.times import DAY, HOUR, period_start
+from roadflow.jobs.ingest import read_readings
 from roadflow.operators.feed import record_readings
 from roadflow.operators.joins import join_on_key
 from roadflow.operators.kpis import add_up, critical_alerts, hourly_from_totals, kpis_from_totals, window_totals
-from roadflow.operators.readings import conform, timed
+from roadflow.operators.readings import timed
 from roadflow.schemas import KPI, ZONE_WINDOW
 from roadflow.session import cached, materialize
 from roadflow.sources.exports import write_alerts
@@ -32,7 +33,7 @@ def read_raw_readings(spark: SparkSession, raw_table: str) -> DataFrame:
     raw = read_table(spark, raw_table)
     if ("event_time", "timestamp") in raw.dtypes:
         return raw.dropna(subset=["event_time"])
-    return timed(conform(raw))
+    return timed(read_readings(spark, raw_table))
 
 
 def read_kpis(spark: SparkSession, kpi_table: str) -> DataFrame:

@@ -189,6 +189,19 @@ def test_a_second_crawl_picks_up_drift_and_the_table_feeds_the_rebuild(spark, wo
     assert_rows(read_kpis(spark, work.table("kpis")), [kpi(NOON)])
 
 
+def test_a_crawl_and_a_load_give_the_same_kpis_whatever_is_mistyped(spark, work, tmp_path):
+    # Made-up faults: a count as text, a count with a fraction, and a number as the zone.
+    sound = payload(reading(NOON))
+    faulty = [payload(reading(NOON, vehicles=count)) for count in ("70", 7.5)] + [sound.replace(b'"Ring"', b"5")]
+    (tmp_path / "feed.json").write_bytes(b"".join([sound, *faulty]))
+    ingest.crawl_raw_files(spark, str(tmp_path), work.table("crawled"))
+    ingest.load_raw_files(spark, str(tmp_path), work.table("loaded"), work.table("quarantine"))
+    assert spark.table(work.table("crawled")).count() == 4
+    for raw in ("crawled", "loaded"):
+        rebuild_kpis(spark, work.table(raw), work.table("kpis"), work.folder("alerts"))
+        assert_rows(read_kpis(spark, work.table("kpis")), [kpi(NOON)])
+
+
 def test_a_crawl_never_drops_a_table_that_owns_its_data(spark, work, raw_folder):
     spark.range(1).write.saveAsTable(work.table("owned"))
     with pytest.raises(ValueError, match="left alone"):
