@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.functions.columns import holds
 from roadflow.functions.levels import CRITICAL_ABOVE
 from roadflow.functions.measures import finite
-from roadflow.functions.times import DAY, HOUR, MINUTE, floor_micros, micros, micros_between, period_start, shifted
+from roadflow.functions.times import DAY, HOUR, MINUTE, micros, micros_between, period_start, shifted
 from roadflow.operators.series import AFTER, BEFORE, Running, in_time_blocks, with_running
 from roadflow.session import cached, materialize
 from roadflow.sources.tables import Table, by_hour
@@ -49,6 +49,17 @@ def merge_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     )
 
 
+def covering_ranges(sessions: DataFrame) -> list[tuple[int, int]]:
+    """Ranges of epoch microseconds that cover every session: fewer than a hundred, whatever the cameras' clocks say.
+
+    They are narrow around the median time, where the sound clocks are, and grow with the distance from it.
+    """
+    first, last = F.unix_micros("first_time"), F.unix_micros("last_time")
+    days_off = (first - (sessions.agg(F.percentile_approx(first, 0.5)).first()[0] or 0)) / micros(DAY)
+    band = (F.signum(days_off) * 2 * F.log2(F.abs(days_off) + 1)).cast("int")
+    return [(start, end) for _, start, end in sessions.groupBy(band).agg(F.min(first), F.max(last)).collect()]
+
+
 def keep_congestion_sessions(
     readings: DataFrame, table_name: str, options: StreamOptions, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
@@ -60,16 +71,15 @@ def keep_congestion_sessions(
     table = Table(readings.sparkSession, table_name, options.partitioning("first_time", ("camera_id", "first_time")))
 
     def stored_near(pieces: DataFrame) -> DataFrame:
-        # Plain bounds on both times let Parquet statistics skip the files of all other days.
-        days = [day for (day,) in pieces.select(floor_micros(F.unix_micros("first_time"), DAY)).distinct().collect()]
-        near_a_day = [
-            (F.col("last_time") >= F.timestamp_micros(F.lit(day - micros(gap))))
-            & (F.col("first_time") <= F.timestamp_micros(F.lit(day + micros(DAY + 2 * gap))))
-            for day in days
+        # Plain bounds on both times let Parquet statistics skip the files of all other times.
+        near_a_range = [
+            (F.col("last_time") >= F.timestamp_micros(F.lit(first - micros(gap))))
+            & (F.col("first_time") <= F.timestamp_micros(F.lit(last + micros(gap))))
+            for first, last in covering_ranges(pieces)
         ]
         reach = pieces.select("camera_id", shifted("first_time", -gap), shifted("last_time", gap))
         touches = F.expr("camera_id = piece_camera AND last_time >= reach_start AND first_time <= reach_end")
-        stored = table.read().where(_any_of(near_a_day))
+        stored = table.read().where(_any_of(near_a_range))
         return stored.join(reach.toDF("piece_camera", "reach_start", "reach_end"), touches, "left_semi")
 
     def merge(batch: DataFrame, mark: str) -> None:
