@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterable
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.jobs.kpi_table import BY_WINDOW_DAY
-from roadflow.operators.kpis import RUN_COUNTS, run_effects
+from roadflow.operators.kpis import RUN_COUNTS, is_impossible, rows_before_runs, run_effects
 from roadflow.schemas import KPI, KPI_RUN, ZONE_WINDOW
-from roadflow.session import cached
+from roadflow.session import cached, materialize
 from roadflow.sources.tables import Layout, Table, by_day, one_row
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,17 @@ def _log_row(spark: SparkSession, entry: dict) -> DataFrame:
     return one_row(spark, entry).withColumn("run_time", F.timestamp_micros("run_time"))
 
 
+def _of_runs(run_times: Iterable[int]) -> Column:
+    return F.col("run_time").isin([F.timestamp_micros(F.lit(run_time)) for run_time in run_times])
+
+
+def _verdicts(runs: DataFrame, allowed_share: float) -> dict[int, str]:
+    """The verdict of each run by its time in epoch microseconds. It depends on the run's own rows alone."""
+    sizes = runs.groupBy(F.unix_micros("run_time")).agg(F.count("*"), F.count_if(is_impossible())).collect()
+    share = Fraction(str(allowed_share))
+    return {run_time: HELD if impossible > share * size else APPLIED for run_time, size, impossible in sizes}
+
+
 def gate_runs(
     runs: DataFrame, kpi_table: str, log_table: str, held_table: str, allowed_share: float = ALLOWED_SHARE
 ) -> DataFrame:
@@ -34,8 +46,8 @@ def gate_runs(
 
     A run of which more than ``allowed_share`` is impossible, as after a change of units, is ``held``: all its rows go
     to ``held_table``, and readers of the KPI table never see one. Any other is ``applied``: all its rows are upserted
-    in one step. Either way the log gets its ``run_effects`` on the table as it was just before, for which only the
-    days that the run touches are read.
+    in one step. Either way the log gets its ``run_effects`` on the table as it was just before. For that, only the
+    days that the runs touch are read, and once for all of them.
 
     An upsert carries its log row as its mark. So after a stop at any point, a rerun applies and logs each run once.
     """
@@ -52,14 +64,21 @@ def gate_runs(
     if (mark := kpis.mark() or "").startswith(_MARK) and (entry := json.loads(mark[len(_MARK) :]))["run_time"] in due:
         logbook.upsert(_log_row(spark, entry))
         due.remove(entry["run_time"])
+    if not due:
+        return logbook.read()
+
+    waiting = runs.where(_of_runs(due))
+    verdicts = _verdicts(waiting, allowed_share)
+    is_applied = _of_runs(run_time for run_time in due if verdicts[run_time] == APPLIED)
+    # A cache would not do: each upsert into the KPI table clears it.
+    before = materialize(rows_before_runs(waiting, kpis.read_partitions_of(waiting), is_applied))
 
     for run_time in due:
-        with cached(runs.where(F.col("run_time") == F.timestamp_micros(F.lit(run_time)))) as run:
-            counts = run_effects(run, kpis.read_partitions_of(run)).first()
+        with cached(runs.where(_of_runs([run_time]))) as run:
+            counts = run_effects(run, before.where(_of_runs([run_time]))).first()
             size = counts.new_rows + counts.unchanged_rows + counts.changed_rows
-            verdict = HELD if counts.impossible_rows > Fraction(str(allowed_share)) * size else APPLIED
-            entry = {"run_time": run_time, "verdict": verdict, **counts.asDict()}
-            if verdict == HELD:
+            entry = {"run_time": run_time, "verdict": verdicts[run_time], **counts.asDict()}
+            if verdicts[run_time] == HELD:
                 held.upsert(run)
                 log.warning("held back a run with %d impossible rows of %d in %s", counts[0], size, held.name)
             else:

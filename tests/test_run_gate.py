@@ -63,6 +63,31 @@ def test_each_run_is_taken_and_logged_once_wherever_the_gate_stops(spark, work,
     assert_rows(read_kpis(spark, names[2]), RUNS[1])
 
 
+def test_the_stored_rows_are_read_once_however_many_runs_wait(spark, work, runs, monkeypatch):
+    names, read = [work.table(name) for name in ("kpis", "log", "held")], Table.read_partitions_of
+    Table(spark, names[0], BY_WINDOW_DAY).replace(kpi_frame(spark, STORED))
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(table, rows):
+        stored = read(table, rows)
+        return stored.mapInArrow(lambda batches: (scanned.add(len(b)) or b for b in batches), stored.schema)
+
+    monkeypatch.setattr(Table, "read_partitions_of", counting)
+    assert_rows(gate_runs(runs, *names), LOG)
+    assert scanned.value == len(STORED)
+
+
+def test_a_run_is_compared_with_the_last_applied_row_of_each_key(spark, work):
+    names = [work.table(name) for name in ("kpis", "log", "held")]
+    Table(spark, names[0], BY_WINDOW_DAY).replace(kpi_frame(spark, [kpi(NOON, 0.5, None), kpi(NOON, 0.9, "")]))
+    written = [kpi(NOON, level, None) for level in (90.0, 0.5, 0.9, 0.2, 90.0, 0.2)]
+    runs = frame(spark, KPI_RUN, [(NOON + n * HOUR, *row) for n, row in enumerate(written)])
+    log = gate_runs(runs, *names).orderBy("run_time").select("verdict", "unchanged_rows", "flag_changes").collect()
+    assert [row.verdict for row in log] == ["held", "applied", "applied", "applied", "held", "applied"]
+    assert [row[1:] for row in log] == [(0, 1), (1, 0), (0, 1), (0, 1), (0, 1), (1, 0)]
+    assert_rows(read_kpis(spark, names[0]), [written[-1], kpi(NOON, 0.9, "")])
+
+
 def test_the_command_starts_a_new_table_and_takes_the_allowed_share(spark, work, runs):
     Table(spark, work.table("runs")).replace(runs)
     tables = [f"--{name}-table={work.table(name)}" for name in ("runs", "kpi", "log", "held")]
