@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadflow import plans
 from roadflow.functions.times import HOUR, KPI_WINDOW, MINUTE
 from roadflow.operators import congestion, dashboard, feed, flow, quality, reports, series
+from roadflow.operators.kpis import sliding_totals
 from roadflow.plans import sql
 from roadflow.session import shared_folder
 from roadflow.sources.database import embedded_database
@@ -89,6 +90,16 @@ def test_a_flood_of_copies_comes_out_of_all_tasks(spark, settings):
     assert sum(row["count"] for row in per_task) == 40_000 and max(row["count"] for row in per_task) < 14_000
 
 
+@pytest.mark.parametrize("zones", [20, 80])
+def test_more_sliding_windows_make_more_tasks_and_not_fuller_ones(spark, monkeypatch, zones):
+    monkeypatch.setattr("roadflow.operators.kpis.WINDOWS_PER_TASK", 2000)
+    rows = [reading(NOON + 5 * n * MINUTE, zone=f"Z{zone}") for zone in range(zones) for n in range(200)]
+    windows = sliding_totals(timed_frame(spark, rows), KPI_WINDOW, MINUTE)
+    per_task = windows.groupBy(F.spark_partition_id(), "readings").count().collect()
+    assert {row.readings for row in per_task} == {1}
+    assert sum(row["count"] for row in per_task) == 5 * len(rows) and max(row["count"] for row in per_task) < 4000
+
+
 def test_an_absurd_value_does_not_spoil_the_frames_after_it(spark):
     rows = [reading(NOON + minutes * MINUTE, speed=speed) for minutes, speed in ((0, 3.4e38), (1, 20.5), (5, 30.0))]
     averages = dashboard.rolling_averages(timed_frame(spark, rows)).select("frame_readings", "rolling_speed")
