@@ -7,11 +7,13 @@ from pyspark.sql import DataFrameWriter
 
 from roadflow.functions.times import DAY, KPI_WINDOW
 from roadflow.jobs.serving import publish_kpis, sync_changed_days, sync_kpis
+from roadflow.plans import kpis as plans
 from roadflow.sources.database import Database
 from roadflow.sources.dataset import SERVING_SETTINGS, Dataset
 from roadflow.sources.tables import Table
 from tests.compare import assert_rows
-from tests.datasets import NOON, kpi, kpi_frame
+from tests.datasets import NOON, kpi, kpi_frame, reading, write_dataset
+from tests.feeds import records
 
 OLD = [kpi(NOON - KPI_WINDOW), kpi(NOON, 0.1)]
 NEW = [kpi(NOON, math.nan, None, speed=-math.inf), kpi(NOON, 0.9, ""), kpi(NOON, None, "Ring ", vehicles=None)]
@@ -123,3 +125,18 @@ def test_only_changed_days_are_read_also_after_a_stop_and_a_rollback(spark, work
     table.roll_back()
     assert_rows(synchronised(), later)
     assert rows_read == [len(OLD), 2, 0, 0, 1]
+
+
+@pytest.fixture
+def shared_by_uri(tmp_path_factory, monkeypatch):
+    """The shared folder, which workspaces are given as ``file:///...``."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr("roadflow.sources.dataset.shared_folder", lambda spark: f"file://{folder}")
+    return folder
+
+
+def test_the_chain_runs_in_a_shared_folder_named_by_a_uri(spark, tmp_path, shared_by_uri):
+    arrived = records((NOON, reading(NOON, 0.9)), (NOON, reading(NOON + KPI_WINDOW, speed=20.0)))
+    summary = plans.feed_to_reports_run(spark, write_dataset(tmp_path, stream_records=arrived))
+    assert_rows(summary, [("Ring", 2, 1, 20, 30.0)])
+    assert len(list(shared_by_uri.glob("*/serving/service.properties"))) == 1
