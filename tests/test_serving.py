@@ -140,3 +140,7 @@ def test_the_chain_runs_in_a_shared_folder_named_by_a_uri(spark, tmp_path, share
     summary = plans.feed_to_reports_run(spark, write_dataset(tmp_path, stream_records=arrived))
     assert_rows(summary, [("Ring", 2, 1, 20, 30.0)])
     assert len(list(shared_by_uri.glob("*/serving/service.properties"))) == 1
+
+
+def test_publishing_runs_in_a_shared_folder_named_by_a_uri(spark, tmp_path, shared_by_uri):
+    assert_rows(plans.kpi_publish_database(spark, write_dataset(tmp_path, stored_kpis=NEW, served_kpis=OLD)), NEW)
