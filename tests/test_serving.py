@@ -144,3 +144,10 @@ def test_the_chain_runs_in_a_shared_folder_named_by_a_uri(spark, tmp_path, share
 
 def test_publishing_runs_in_a_shared_folder_named_by_a_uri(spark, tmp_path, shared_by_uri):
     assert_rows(plans.kpi_publish_database(spark, write_dataset(tmp_path, stored_kpis=NEW, served_kpis=OLD)), NEW)
+
+
+def test_a_sync_runs_in_a_shared_folder_named_by_a_uri(spark, tmp_path, shared_by_uri):
+    stored = [kpi(NOON, 0.9), kpi(NOON, zone="Quay")]
+    changes = plans.serving_table_sync(spark, write_dataset(tmp_path, stored_kpis=stored, served_kpis=OLD))
+    gone = ("Ring", None, None, None, None, NOON - KPI_WINDOW, None)
+    assert_rows(changes, [(*stored[0], "update", 1), (*stored[1], "insert", 0), (*gone, "delete", 1)])
