status_time_share: shuffle a camera's ordinary days only once

Symptom: On 58 MB of readings (4.5 million rows) the query wrote 657 MB of shuffle and read 682 MB.
Evidence: Three scans each folded repeats (185 MB), the search for crowded hours and its joins moved 313 MB and found none, and the window moved 143 MB.
Fix: A small counting pass sets crowded days apart, which are still folded and spread by the hour; every other day is shuffled once and drops its repeats in the window's own sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1110 -> 469 s, shuffle 7.29 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.85 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 805 -> 437 MB; at 6 GB of input CPU 5587 -> 2360 s, shuffle 45.66 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 7.65 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1074 -> 806 MB; with hot keys, at 1 GB of input CPU 979 -> 686 s, shuffle 6.90 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 738 -> 504 MB.

@@ -13,13 +13,13 @@ from datetime import timedelta
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import ColumnOrName, holds
 from roadflow.functions.times import floor_micros, micros, micros_between
 from roadflow.operators.joins import join_on_key
-from roadflow.session import materialize
+from roadflow.session import materialize, shuffle_partitions
 
 Totals = Mapping[str, Callable[[str], Column]]
 
@@ -27,8 +27,12 @@ _NO_MARGIN = timedelta(0)
 
 # A block with more rows than this is crowded, and is cut into parts of about this many.
 PART_ROWS = 250_000
+# Stands for the rows of the fullest block where it is only known that no block is crowded.
+UNCROWDED = 0
 # More copies of one row than this are a flood.
 FLOOD_COPIES = 1_000
+# Ordinary blocks fill these counters only once a shuffle partition has this many times PART_ROWS rows.
+_COUNTERS_PER_PARTITION = 128
 
 UNTIL, BEFORE, AFTER = "until", "before", "after"
 
@@ -55,6 +59,32 @@ class Running(NamedTuple):
         return (F.least if self.aggregate is F.min else F.greatest)(one, other)
 
 
+def split_off_crowded(rows: DataFrame, block: Sequence[ColumnOrName], totals: Totals) -> tuple[DataFrame, DataFrame]:
+    """The rows of each ``block`` that one task can sort as it is, and apart from them those of the other blocks.
+
+    Only the latter can hold a flood too large for a task, so only they are folded: rows that differ in nothing
+    but the ``totals`` become one, and are checkpointed.
+
+    A count per block would shuffle nearly as many rows as there are. So blocks share counters by their hash, and
+    the numbers of the overfull counters are collected. An ordinary block may thus go with the crowded ones, whole.
+    """
+    counter = F.pmod(F.xxhash64(*block), F.lit(_COUNTERS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+    overfull = [number for number, _ in rows.groupBy(counter).count().where(F.col("count") > PART_ROWS).collect()]
+    crowded = rows.where(counter.isin(overfull))
+    folded = crowded.groupBy(*rows.drop(*totals).columns).agg(*[total(n).alias(n) for n, total in totals.items()])
+    # Without an overfull counter the filter is plainly false, and Spark drops all work on the folded rows.
+    return rows.where(~counter.isin(overfull)), materialize(folded) if overfull else folded
+
+
+def first_per_position(rows: DataFrame, position: str, order: WindowSpec) -> DataFrame:
+    """Of the rows at one ``position``, the first in an ``order`` that begins with that position.
+
+    Unlike an aggregate, this shares its shuffle and its sort with the windows that follow in the same order.
+    """
+    is_repeat = (F.row_number().over(order) > 1) & F.lag(position).over(order).eqNullSafe(F.col(position))
+    return rows.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat")).drop("is_repeat")
+
+
 def with_parts(rows: DataFrame, block: Sequence[str], position: str) -> DataFrame:
     """Add ``part``: null in an ordinary ``block``, and in a crowded one the start of a stretch of ``position``.
 

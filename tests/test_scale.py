@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import math
 import random
 import re
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow import plans
-from roadflow.functions.times import HOUR, KPI_WINDOW, MINUTE
+from roadflow.functions.times import DAY, HOUR, KPI_WINDOW, MINUTE
 from roadflow.operators import congestion, dashboard, feed, flow, quality, reports, series
 from roadflow.operators.kpis import sliding_totals
 from roadflow.plans import sql
@@ -20,7 +21,7 @@ from roadflow.sources.database import embedded_database
 from roadflow.sources.dataset import Dataset
 from roadflow.streaming import jams
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.datasets import NOON, reading, timed_frame
+from tests.datasets import NOON, TICK, reading, timed_frame, write_dataset
 
 QUERIES = plans.available()
 
@@ -188,3 +189,44 @@ def test_rolling_averages_scan_the_readings_once_and_shuffle_single_rows_once_mo
     counted = readings.mapInArrow(lambda batches: (scanned.add(len(b)) or b for b in batches), readings.schema)
     assert_rows(dashboard.rolling_averages(counted), whole)
     assert scanned.value == len(rows)
+
+
+@pytest.fixture(scope="module")
+def uneven(tmp_path_factory) -> str:
+    """Made-up readings: one busy day between two quiet ones, with copies, conflicts, nulls and wrong clocks."""
+    rng, first, second = random.Random(5), NOON - 12 * HOUR, NOON + 12 * HOUR
+    times = [first + n * MINUTE / 4 for n in range(150)] + [second - n * MINUTE / 4 for n in range(150)]
+    times += [first - n * MINUTE for n in (1, 5, 16)] + [second + n * MINUTE for n in (1, 5, 15)]
+    times += [first - TICK, second - TICK, NOON, NOON.replace(year=1969), NOON.replace(year=2036)]
+    levels = [level for _ in times for level in [rng.choice([0.6, 0.85, 0.9])] * rng.randint(1, 14)]
+    rows = [reading(time, level) for time, level in zip(sorted(times), levels)]
+    rows += rng.choices(rows, k=40) + [reading(first, 0.9)] * 120
+    rows += [reading(time, 0.7, vehicles=rng.choice([9, 10, 11]), speed=40.5) for time in rng.sample(times, 12)]
+    for odd in (None, math.nan, math.inf):
+        rows += [reading(rng.choice(times), odd), reading(rng.choice(times) + TICK, speed=odd)]
+    for name in (None, "", "c0"):
+        rows += [reading(first + n * MINUTE, zone=name, camera=name) for n in range(-3, 3)] * 2
+    rows += [reading(first + n * DAY, camera="C1") for n in range(-2, 4)]
+    rows += [reading(None), reading("n/a"), reading(NOON + TICK, vehicles=None)]
+    return write_dataset(tmp_path_factory.mktemp("uneven"), readings=rng.sample(rows, len(rows)))
+
+
+@pytest.mark.parametrize("part_rows", [1, 100, 10_000], ids=["all crowded", "some crowded", "none crowded"])
+@pytest.mark.parametrize("name", ["status_time_share"])
+def test_odd_readings_give_the_same_results_in_crowded_and_ordinary_blocks(spark, uneven, monkeypatch, name, part_rows):
+    monkeypatch.setattr("roadflow.operators.series.PART_ROWS", part_rows)
+    assert_matches_sql(QUERIES[name](spark, uneven), uneven, sql.statement(name))
+
+
+def test_a_crowded_block_is_split_off_whole_and_only_its_copies_are_folded(spark, monkeypatch):
+    monkeypatch.setattr("roadflow.operators.series.PART_ROWS", 100)
+    camera = F.when(F.col("id") < 100, "C0").alias("camera")
+    rows = spark.range(1100).select(camera, (F.col("id") % 2).alias("at"), F.lit(1).alias("copies"))
+    ordinary, crowded = series.split_off_crowded(rows, ["camera"], {"copies": F.sum})
+    assert_rows(ordinary, [("C0", 0, 1), ("C0", 1, 1)] * 50)
+    assert_rows(crowded, [(None, 0, 500), (None, 1, 500)])
+
+
+def test_time_shares_shuffle_and_sort_the_readings_once_and_then_shuffle_only_daily_totals(spark, small):
+    steps = operators(QUERIES["status_time_share"](spark, small))
+    assert [steps.count(step) for step in ("Scan", "Exchange", "Sort")] == [1, 2, 1]
