rolling_averages: enter readings into their buckets after the shuffle

Symptom: On 58 MB of readings (4.5 million rows) the query wrote and read 547 MB of shuffle.
Evidence: Each reading was sent twice with fourteen columns (356 MB), after a fold that removed about 1% of the rows (143 MB) and a count per bucket (48 MB).
Fix: Ordinary hours of a zone are shuffled once with six columns and doubled afterwards, in tasks that grow with the row count; crowded hours are still folded and spread by bucket.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1204 -> 921 s, shuffle 6.28 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 6845 -> 3772 s, shuffle 36.80 -> 8.43 GB, spill 7.22 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 1174 -> 839 MB; with hot keys, at 1 GB of input CPU 1070 -> 926 s, shuffle 6.02 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 436 MB.

@@ -59,17 +59,21 @@ class Running(NamedTuple):
         return (F.least if self.aggregate is F.min else F.greatest)(one, other)
 
 
-def split_off_crowded(rows: DataFrame, block: Sequence[ColumnOrName], totals: Totals) -> tuple[DataFrame, DataFrame]:
+def split_off_crowded(
+    rows: DataFrame, block: Sequence[ColumnOrName], totals: Totals, share: float = 1.0
+) -> tuple[DataFrame, DataFrame]:
     """The rows of each ``block`` that one task can sort as it is, and apart from them those of the other blocks.
 
     Only the latter can hold a flood too large for a task, so only they are folded: rows that differ in nothing
-    but the ``totals`` become one, and are checkpointed.
+    but the ``totals`` become one, and are checkpointed. A block is crowded beyond this ``share`` of ``PART_ROWS``.
 
     A count per block would shuffle nearly as many rows as there are. So blocks share counters by their hash, and
     the numbers of the overfull counters are collected. An ordinary block may thus go with the crowded ones, whole.
     """
-    counter = F.pmod(F.xxhash64(*block), F.lit(_COUNTERS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-    overfull = [number for number, _ in rows.groupBy(counter).count().where(F.col("count") > PART_ROWS).collect()]
+    counters = math.ceil(_COUNTERS_PER_PARTITION / share) * shuffle_partitions(rows.sparkSession)
+    counter = F.pmod(F.xxhash64(*block), F.lit(counters))
+    counts = rows.groupBy(counter).count()
+    overfull = [number for number, _ in counts.where(F.col("count") > share * PART_ROWS).collect()]
     crowded = rows.where(counter.isin(overfull))
     folded = crowded.groupBy(*rows.drop(*totals).columns).agg(*[total(n).alias(n) for n, total in totals.items()])
     # Without an overfull counter the filter is plainly false, and Spark drops all work on the folded rows.

@@ -212,7 +212,7 @@ def uneven(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("part_rows", [1, 100, 10_000], ids=["all crowded", "some crowded", "none crowded"])
-@pytest.mark.parametrize("name", ["status_time_share"])
+@pytest.mark.parametrize("name", ["status_time_share", "rolling_averages"])
 def test_odd_readings_give_the_same_results_in_crowded_and_ordinary_blocks(spark, uneven, monkeypatch, name, part_rows):
     monkeypatch.setattr("roadflow.operators.series.PART_ROWS", part_rows)
     assert_matches_sql(QUERIES[name](spark, uneven), uneven, sql.statement(name))
@@ -230,3 +230,38 @@ def test_a_crowded_block_is_split_off_whole_and_only_its_copies_are_folded(spark
 def test_time_shares_shuffle_and_sort_the_readings_once_and_then_shuffle_only_daily_totals(spark, small):
     steps = operators(QUERIES["status_time_share"](spark, small))
     assert [steps.count(step) for step in ("Scan", "Exchange", "Sort")] == [1, 2, 1]
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run the plan, and add up the rows that its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_rolling_averages_shuffle_only_the_last_five_minutes_of_an_hour_twice(spark):
+    readings = timed_frame(spark, [reading(NOON + n * MINUTE) for n in range(120)])
+    assert shuffled_rows(dashboard.rolling_averages(readings)) == 130
+
+
+@pytest.mark.parametrize("part_rows", [10, 10_000], ids=["crowded", "ordinary"])
+def test_rolling_averages_keep_rows_without_a_time_apart_from_the_others(spark, monkeypatch, part_rows):
+    monkeypatch.setattr("roadflow.operators.series.PART_ROWS", part_rows)
+    readings = timed_frame(spark, [reading("1970-01-01 00:00:00", speed=speed) for speed in (10.0, 20.0, 40.0)])
+    readings = readings.withColumn("event_time", F.when(F.col("avg_speed") == 10, F.col("event_time")))
+    averages = dashboard.rolling_averages(readings).select(F.unix_micros("event_time"), "rolling_speed")
+    assert_rows(averages, [(0, 10.0), (None, 30.0), (None, 30.0)])
+
+
+@pytest.mark.parametrize("zones", [20, 80])
+def test_more_rolling_averages_make_more_tasks_and_not_fuller_ones(spark, monkeypatch, zones):
+    monkeypatch.setattr("roadflow.operators.dashboard.READINGS_PER_TASK", 500)
+    rows = [reading(NOON + 5 * n * MINUTE, zone=f"Z{zone}") for zone in range(zones) for n in range(200)]
+    per_task = dashboard.rolling_averages(timed_frame(spark, rows)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == len(rows) and max(row["count"] for row in per_task) < 1000
