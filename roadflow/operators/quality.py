stuck_sensor_runs: drop repeats in the sort that finds the runs

Symptom: On 58 MB of readings (4.5 million rows) the query wrote and read 486 MB of shuffle.
Evidence: Repeats were folded twice (158 MB), the search for crowded blocks and its join moved 175 MB and found none, the window moved 131 MB and the seams 22 MB.
Fix: A camera's ordinary day is shuffled and sorted once for both repeats and runs, and lone readings stay out of the aggregate so that fuller tasks need no more memory; crowded days are still folded and cut, for one more scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 434 s, shuffle 5.16 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 973 -> 375 MB; at 6 GB of input CPU 4281 -> 2099 s, shuffle 33.87 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 9.39 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 872 -> 370 MB; with hot keys, at 1 GB of input CPU 935 -> 583 s, shuffle 5.00 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.55 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 1007 -> 375 MB.

@@ -154,12 +154,9 @@ def stuck_sensor_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
     complete = readings.dropna(subset=["camera_id", "vehicle_count"]).where(
         is_finite("avg_speed") & is_finite("congestion_index")
     )
-    instants = (
-        complete.groupBy("camera_id", "event_time")
-        .agg(F.max(F.struct(*measures)).alias("kept"))
-        .select("camera_id", "event_time", "kept.*")
+    runs = consecutive_runs(
+        complete, ["camera_id"], "event_time", 6 * HOUR, same=measures, min_length=min_length, unique=False
     )
-    runs = consecutive_runs(instants, ["camera_id"], "event_time", 6 * HOUR, same=measures, min_length=min_length)
     return runs.select(
         "camera_id",
         F.col("first_time").alias("run_start"),

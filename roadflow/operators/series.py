@@ -33,6 +33,8 @@ UNCROWDED = 0
 FLOOD_COPIES = 1_000
 # Ordinary blocks fill these counters only once a shuffle partition has this many times PART_ROWS rows.
 _COUNTERS_PER_PARTITION = 128
+# So many blocks may be searched for runs as one, if they are not crowded together.
+_BLOCKS_PER_PART = 4
 
 UNTIL, BEFORE, AFTER = "until", "before", "after"
 
@@ -178,17 +180,22 @@ def consecutive_runs(
     max_gap: timedelta | None = None,
     totals: Totals | None = None,
     min_length: int = 1,
+    unique: bool = True,
 ) -> DataFrame:
     """Collapse each longest run of consecutive rows of a key into one row.
 
     A run continues while the ``same`` columns keep their values and rows are at most ``max_gap``
-    apart. ``rows`` must be unique by key and time. ``totals`` maps columns to aggregates that can
-    be applied to their own results, such as ``sum`` and ``max``. The result has the keys, the
-    ``same`` columns, ``first_time``, ``last_time``, ``length`` and the totals.
+    apart. ``totals`` maps columns to aggregates that can be applied to their own results, such as
+    ``sum`` and ``max``. The result has the keys, the ``same`` columns, ``first_time``, ``last_time``,
+    ``length`` and the totals.
+
+    ``rows`` must be unique by key and time, unless ``unique`` is false. Then only the greatest at each
+    time counts, by the ``same`` columns and after them by those of the totals.
 
     Runs are found within blocks of time, or the parts of crowded ones, first. Only the first and last run
     of each can continue in another, so joining those up moves at most two rows per key and part.
     """
+    values = [*same, *(totals or {})]
     totals = {"first_time": F.min, "last_time": F.max, "length": F.sum, **(totals or {})}
 
     def join_up(pieces: DataFrame, may_continue: Column, kept: Totals) -> DataFrame:
@@ -207,19 +214,38 @@ def consecutive_runs(
                 "closes_part": F.lead("first_time").over(order).isNull(),
             }
         )
-        numbered = marked.withColumn("run", F.sum("starts_run").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        return numbered.groupBy(*keys, "part", "run", *same).agg(*[total(n).alias(n) for n, total in kept.items()])
-
-    timed = rows.withColumns({"at": F.unix_micros(time), "block": floor_micros(F.unix_micros(time), block)})
-    pieces = with_parts(timed, [*keys, "block"], "at").withColumns(
-        {
-            "first_time": F.col(time),
-            "last_time": F.col(time),
-            "length": F.lit(1).cast("long"),
-            "part": F.coalesce("part", "block"),
-        }
-    )
-    in_blocks = join_up(pieces, F.lit(True), {**totals, "opens_part": F.bool_or, "closes_part": F.bool_or})
+        numbered = marked.withColumns(
+            {
+                "run": F.sum("starts_run").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+                "is_whole_run": holds((F.col("starts_run") == 1) & (F.lead("starts_run").over(order) == 1)),
+            }
+        )
+        # The aggregate holds every run in memory, so pieces that cannot become long enough stay out of it.
+        needed = numbered.where(~F.col("is_whole_run") | F.col("opens_part") | (F.col("length") >= min_length))
+        return needed.groupBy(*keys, "part", "run", *same).agg(*[total(n).alias(n) for n, total in kept.items()])
+
+    def runs_within(parts: DataFrame) -> DataFrame:
+        single = {"first_time": F.col(time), "last_time": F.col(time), "length": F.lit(1).cast("long")}
+        seams = {"opens_part": F.bool_or, "closes_part": F.bool_or}
+        return join_up(parts.withColumns(single), F.lit(True), {**totals, **seams})
+
+    def runs_by_block(instants: DataFrame) -> DataFrame:
+        timed = instants.withColumns({"at": F.unix_micros(time), "block": floor_micros(F.unix_micros(time), block)})
+        return runs_within(with_parts(timed, [*keys, "block"], "at").withColumn("part", F.coalesce("part", "block")))
+
+    if unique:
+        in_blocks = runs_by_block(rows)
+    else:
+        # An ordinary stretch is one part: it has only two seams, and loses its repeats in the sort that finds its runs.
+        stretch = floor_micros(F.unix_micros(time), _BLOCKS_PER_PART * block)
+        compared = rows.select(*keys, time, F.struct(*values).alias("values"))
+        ordinary, crowded = (
+            side.select(*keys, time, "values.*")
+            for side in split_off_crowded(compared, [*keys, stretch], {"values": F.max})
+        )
+        greatest_first = Window.partitionBy(*keys, "part").orderBy(time, *map(F.desc, values))
+        ordinary = first_per_position(ordinary.withColumn("part", stretch), time, greatest_first)
+        in_blocks = runs_within(ordinary).unionByName(runs_by_block(crowded))
     at_seam = F.col("opens_part") | F.col("closes_part")
     # The runs at seams share the null part of their key; every other run is final, and a part of its own.
     candidates = in_blocks.where(at_seam | (F.col("length") >= min_length)).withColumns(

@@ -212,7 +212,7 @@ def uneven(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("part_rows", [1, 100, 10_000], ids=["all crowded", "some crowded", "none crowded"])
-@pytest.mark.parametrize("name", ["status_time_share", "rolling_averages"])
+@pytest.mark.parametrize("name", ["status_time_share", "rolling_averages", "stuck_sensor_runs"])
 def test_odd_readings_give_the_same_results_in_crowded_and_ordinary_blocks(spark, uneven, monkeypatch, name, part_rows):
     monkeypatch.setattr("roadflow.operators.series.PART_ROWS", part_rows)
     assert_matches_sql(QUERIES[name](spark, uneven), uneven, sql.statement(name))
@@ -265,3 +265,11 @@ def test_more_rolling_averages_make_more_tasks_and_not_fuller_ones(spark, monkey
     rows = [reading(NOON + 5 * n * MINUTE, zone=f"Z{zone}") for zone in range(zones) for n in range(200)]
     per_task = dashboard.rolling_averages(timed_frame(spark, rows)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == len(rows) and max(row["count"] for row in per_task) < 1000
+
+
+def test_frozen_sensors_take_one_shuffle_of_the_readings_and_one_of_the_runs_at_the_ends_of_a_day(spark):
+    rows = [reading(NOON + n * KPI_WINDOW, vehicles=max(n, -140)) for n in range(-144, 144)]
+    runs = quality.stuck_sensor_runs(timed_frame(spark, rows))
+    assert operators(runs).count("Sort") == 2
+    assert shuffled_rows(runs) == len(rows) + 2
+    assert_rows(runs, [("C0", NOON - 12 * HOUR, NOON - 140 * KPI_WINDOW, 5, -140, 40.0, 0.5)])
